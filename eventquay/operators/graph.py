@@ -1,0 +1,108 @@
+"""Iterative graph algorithms as joins and aggregations.
+
+Each iteration's result goes to shared storage, so plans stay short and a lost executor costs one
+iteration at most.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from eventquay.functions.expressions import named
+from eventquay.operators.skew import salted_join
+from eventquay.sources.workspace import cached, materialize
+
+# A node with more outgoing links than this has them dealt over several tasks.
+LINKS_PER_LANE = 10_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges (`a`, `b`), each `node` on an edge and a label of its `component`.
+
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
+    neighbour with the lowest hash, until no edge is left. The graph shrinks by a constant factor
+    each time, whatever its shape, so even a long chain takes logarithmically many iterations.
+    """
+    merges = []
+    remaining = materialize(edges.select("a", "b"), "edges")
+    for iteration in count():
+        ends = remaining.selectExpr(
+            "explode(array(a, b)) AS node",
+            f"""least(struct(xxhash64({iteration}, a) AS luck, a AS id),
+                      struct(xxhash64({iteration}, b) AS luck, b AS id)) AS pick""",
+        )
+        merged = materialize(ends.groupBy("node").agg(*named(component="min(pick).id")), "merges")
+        merges.append(merged)
+        contracted = (
+            remaining.join(merged.toDF("a", "new_a"), "a")
+            .join(merged.toDF("b", "new_b"), "b")
+            .where("new_a <> new_b")
+            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        )
+        remaining = materialize(contracted.distinct(), "edges")
+        if remaining.isEmpty():
+            break
+
+    labels = merges.pop()
+    for merged in reversed(merges):
+        labels = merged.join(labels.toDF("component", "final"), "component", "left").selectExpr(
+            "node", "coalesce(final, component) AS component"
+        )
+    return labels
+
+
+def page_rank(
+    links: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    links_per_lane: int = LINKS_PER_LANE,
+) -> DataFrame:
+    """The `score` and number of `in_links` of each `node` after so many `iterations`.
+
+    `links` has one row per (`source`, `target`) with a positive `weight`. A row with a null
+    target only says that its source is a node. Nodes without outgoing links spread their score
+    over all nodes, so scores always add up to 1.
+    """
+    links = materialize(links, "links")
+    real = links.where("target IS NOT NULL")
+    mentions = links.selectExpr(
+        "source AS node", "if(target IS NULL, NULL, weight) AS sent", "0 AS received"
+    ).union(real.selectExpr("target", "NULL", "1"))
+    nodes = materialize(
+        mentions.groupBy("node").agg(
+            *named(
+                out_weight="sum(sent)",
+                lanes=f"int(ceil(count(sent) / {links_per_lane}))",
+                in_links="sum(received)",
+            )
+        ),
+        "nodes",
+    )
+    node_count = max(1, nodes.count())
+    senders = nodes.selectExpr("node AS source", "out_weight", "lanes")
+    shares = salted_join(real, senders, ["source"], spread_by=["target"]).selectExpr(
+        "source AS node",
+        "pmod(hash(target), lanes) AS lane",
+        "target",
+        "weight / out_weight AS share",
+    )
+
+    scores = nodes.selectExpr("node", "lanes", f"1 / {node_count} AS score")
+    # Partitioned once and kept, the links stay in place while the scores come to them.
+    with cached(shares.repartition("node", "lane")) as routes:
+        for _ in range(iterations):
+            offers = scores.where("lanes > 0").selectExpr(
+                "node", "score", "explode(sequence(0, lanes - 1)) AS lane"
+            )
+            passed = routes.join(offers, ["node", "lane"]).selectExpr(
+                "target AS node", "0 AS lanes", f"{damping}D * score * share AS received"
+            )
+            totals = passed.union(nodes.selectExpr("node", "lanes", "0D")).groupBy("node")
+            received = materialize(
+                totals.agg(*named(lanes="max(lanes)", received="sum(received)")), "scores"
+            )
+            # Whatever did not travel along a link is shared out evenly.
+            (travelled,) = received.selectExpr("coalesce(sum(received), 0)").first()
+            rest = (1 - travelled) / node_count
+            scores = received.selectExpr("node", "lanes", f"received + {rest!r}D AS score")
+    return scores.join(nodes, "node").select("node", "score", "in_links")

@@ -1,0 +1,114 @@
+"""Writing Parquet so that readers see all of a write or none of it.
+
+Every write goes to a new numbered folder, and counts only once Spark has put its `_SUCCESS`
+marker there. Nothing is overwritten, renamed or removed, so this also holds on object stores, a
+failed write needs no cleaning up, and a reader of an earlier write is never disturbed.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from eventquay.sources import filesystem
+
+_FOLDER_NAME = re.compile(r"(\d{10})_([A-Za-z0-9-]*)_[0-9a-f]{8}")
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One write. Its `label` lets a repeated attempt see that the work is done."""
+
+    number: int
+    label: str
+    path: str
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A DataFrame that Catalyst knows to be empty, so that joins and unions with it are free."""
+    row_type = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS {row_type}) AS row) WHERE false")
+
+
+class CommitFolder:
+    """A folder of writes, read either all together as a log or by its latest as a versioned table.
+
+    Commit numbers give the order of writes as long as there is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def write(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> Commit:
+        """Write `rows` as the next commit, unless a commit with the non-empty `label` exists."""
+        return (label and self.find(label)) or self.fill(self.reserve(label), rows, partition_by)
+
+    def reserve(self, label: str = "") -> Commit:
+        """Choose the folder of the next commit, for a caller with side files to put there."""
+        attempts = self._attempts()
+        number = attempts[-1].number + 1 if attempts else 0
+        name = f"{number:010d}_{label}_{uuid4().hex[:8]}"
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"a label has only letters, digits and hyphens, not {label!r}")
+        return Commit(number, label, f"{self.path}/{name}")
+
+    def fill(self, commit: Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
+        """Write the rows of a reserved commit, which completes it."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(commit.path, mode="append", partitionBy=list(partition_by) or None)
+        return commit
+
+    def find(self, label: str) -> Commit | None:
+        """The complete commit with `label`, if there is one."""
+        labelled = (commit for commit in self._attempts() if commit.label == label)
+        return next(filter(self._is_complete, labelled), None)
+
+    def latest(self) -> Commit | None:
+        """The newest complete commit, if there is one."""
+        return next(filter(self._is_complete, reversed(self._attempts())), None)
+
+    def commits(self, after: int = -1) -> list[Commit]:
+        """The complete commits numbered above `after`, oldest first."""
+        return [c for c in self._attempts() if c.number > after and self._is_complete(c)]
+
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of `commits`, by default of all."""
+        commits = self.commits() if commits is None else commits
+        if not commits:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest commit alone."""
+        latest = self.latest()
+        return self.read([latest] if latest else [])
+
+    def _attempts(self) -> list[Commit]:
+        matches = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        return [Commit(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m]
+
+    def _is_complete(self, commit: Commit) -> bool:
+        return filesystem.exists(self.spark, f"{commit.path}/_SUCCESS")
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as the newest version of the table at `path`, and return them as written."""
+    versions = CommitFolder(rows.sparkSession, path, rows.schema)
+    return versions.read([versions.write(rows, partition_by=partition_by)])
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by `publish`."""
+    latest = CommitFolder(spark, path, StructType()).latest()
+    if not latest:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(latest.path)

@@ -1,0 +1,84 @@
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM, for the Java APIs that PySpark doesn't wrap."""
+    return getattr(spark._jvm, name)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _resolve(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create the folder {path}")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a new, uniquely named folder that is removed when the application exits."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    make_folder(spark, path)
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+    return path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark hides; none if it is absent."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    # Printed in the JVM as {path,path}, so that a long listing is one call and not one per entry.
+    files = java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    arrays = java_class(spark, "org.apache.commons.lang3.ArrayUtils")
+    listing = arrays.toString(files.stat2Paths(system.listStatus(location)))
+    entries = listing.split(f"{system.makeQualified(location).toString()}/")[1:]
+    return sorted(entry[:-1] for entry in entries if not entry.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, source: str, target: str, modified_ms: int | None = None) -> None:
+    """Rename a file to a free name, first setting its modification time if one is given."""
+    system, location = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(target)
+    if modified_ms is not None:
+        system.setTimes(location, modified_ms, -1)
+    if not system.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)

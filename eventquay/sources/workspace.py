@@ -1,0 +1,55 @@
+"""Working space for a job, in the shared folder that the cluster names for checkpoints."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventquay.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventquay-"))
+    return context.getCheckpointDir()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def new_workspace(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    return filesystem.make_temporary_folder(spark, shared_root(spark), f"eventquay-{label}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once and read them back from shared storage.
+
+    This cuts the lineage in a way that outlives any executor. Compared with `checkpoint()` it
+    computes the rows once and not twice, and later steps can prune columns and see the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{new_workspace(spark, label)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` while several actions read them. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
