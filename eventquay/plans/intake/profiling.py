@@ -64,12 +64,11 @@ def field_usage(lines: DataFrame) -> DataFrame:
                     'metadata', try_variant_get(example, '$.metadata')) AS (scope, document)""",
     )
     fields = scopes.lateralJoin(lines.sparkSession.tvf.variant_explode(F.col("document").outer()))
-    usage = fields.groupBy(
-        "scope", F.col("key").alias("field_name"), json_type("value").alias("json_type")
-    ).agg(
-        *named(
-            record_count="sum(records)", first_seen="min(first_seen)", last_seen="max(last_seen)"
-        )
+    seen = named(first_seen="min(first_seen)", last_seen="max(last_seen)")
+    usage = (
+        fields.where("key IS NOT NULL")
+        .groupBy("scope", *named(field_name="key"), json_type("value").alias("json_type"))
+        .agg(*named(record_count="sum(records)"), *seen)
     )
     name = F.col("field_name")
     declared = F.when(F.expr("scope = 'event'"), name.isin(*WIRE_FIELDS))

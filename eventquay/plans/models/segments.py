@@ -26,11 +26,11 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     counts = {name: f"count_if(event_type = '{kind}')" for name, kind in _ACTIVITY.items()}
     users = events.where("user_id IS NOT NULL").groupBy("user_id").agg(*named(**counts))
     users = materialize(users, "user-activity")
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-
     point = array_to_vector(F.array(*map(F.log1p, _ACTIVITY)))
     points = users.groupBy(*_ACTIVITY).count().withColumn("features", point)
+    if points.count() < 2:
+        return users.withColumn("segment", F.lit(0))
+
     learner = KMeans(
         k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, tol=0.005
     )

@@ -12,7 +12,7 @@ import json
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.rules import Rules
@@ -32,7 +32,11 @@ MAX_LENDING_SNAPSHOTS = 8
 _ROW_COLUMNS = (*EVENT_COLUMNS, ARRIVAL, EVENT_DATE)
 _ROW_SCHEMA = f"{STORED_EVENTS.schema}, {ARRIVAL} {ARRIVAL_TYPE.simpleString()}, {EVENT_DATE} date"
 _CHANGE_SCHEMA = f"{_ROW_SCHEMA}, deliveries bigint, newest_time timestamp"
+
+# Notes kept in a snapshot's folder: the dates that it leaves in earlier snapshots, by the name of
+# their folder, and the microsecond at which its newest delivery landed.
 _BORROWED = "_borrowed.json"
+_NEWEST_LANDING = "_newest_landing.json"
 
 
 class EventTable:
@@ -82,7 +86,7 @@ class EventTable:
         parts = self._snapshot_rows(snapshot), self._log.changes.read(pending)
         if matching is not None:
             parts = (part.join(matching, EVENT_KEY, "left_semi") for part in parts)
-        return _overlay(*parts, len(pending))
+        return _overlay(*parts, len(pending), self._note(snapshot, _NEWEST_LANDING))
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The events from `start` up to but not including `end`.
@@ -135,10 +139,11 @@ class EventTable:
         folder = self._log.reserve_snapshot(snapshot, pending)
         if snapshot:
             borrowed = self._untouched(snapshot, _touched_dates(settled, changed))
-            filesystem.write_text(self.spark, f"{folder.path}/{_BORROWED}", json.dumps(borrowed))
+            self._write_note(folder, _BORROWED, borrowed)
             if dates := [f"DATE'{date}'" for lent in borrowed.values() for date in lent]:
                 settled = settled.where(f"{EVENT_DATE} NOT IN ({', '.join(dates)})")
-        self._write_snapshot(folder, _overlay(settled, changed, len(pending)))
+        newest_landing = self._note(snapshot, _NEWEST_LANDING)
+        self._write_snapshot(folder, _overlay(settled, changed, len(pending), newest_landing))
 
     def obsolete_folders(self) -> list[str]:
         """The snapshots and upserts that current readers no longer need.
@@ -169,7 +174,7 @@ class EventTable:
         snapshots = self._log.snapshots
         if snapshot:
             parts = [snapshots.read([snapshot])]
-            for name, dates in self._borrowed(snapshot).items():
+            for name, dates in self._note(snapshot, _BORROWED, {}).items():
                 home = f"{snapshots.path}/{name}"
                 reader = self.spark.read.schema(_ROW_SCHEMA).option("basePath", home)
                 parts.append(reader.parquet(*(f"{home}/{EVENT_DATE}={date}" for date in dates)))
@@ -179,21 +184,30 @@ class EventTable:
         return snapshots.read([])
 
     def _write_snapshot(self, folder: Commit, rows: DataFrame) -> Commit:
+        landings = Observation()
+        newest = F.expr(f"coalesce(max(unix_micros({ARRIVAL}.landed_at)), 0) AS newest")
         # Rebalancing gives each date few files but spreads a heavy date over many tasks.
-        laid_out = rows.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, "timestamp")
-        return self._log.snapshots.fill(folder, laid_out, [EVENT_DATE])
+        laid_out = (
+            rows.hint("rebalance", EVENT_DATE)
+            .observe(landings, newest)
+            .sortWithinPartitions(EVENT_DATE, "timestamp")
+        )
+        self._log.snapshots.fill(folder, laid_out, [EVENT_DATE])
+        self._write_note(folder, _NEWEST_LANDING, landings.get["newest"])
+        return folder
+
+    def _write_note(self, snapshot: Commit, name: str, content: object) -> None:
+        filesystem.write_text(self.spark, f"{snapshot.path}/{name}", json.dumps(content))
 
-    def _borrowed(self, snapshot: Commit) -> dict[str, list[str]]:
-        """The dates that `snapshot` leaves in earlier snapshots, by the name of their folder."""
-        path = f"{snapshot.path}/{_BORROWED}"
-        if not filesystem.exists(self.spark, path):
-            return {}
-        return json.loads(filesystem.read_text(self.spark, path))
+    def _note(self, snapshot: Commit | None, name: str, default=None):
+        if not (snapshot and filesystem.exists(self.spark, f"{snapshot.path}/{name}")):
+            return default
+        return json.loads(filesystem.read_text(self.spark, f"{snapshot.path}/{name}"))
 
     def _date_homes(self, snapshot: Commit) -> dict[str, list[str]]:
         """All dates of `snapshot`, by the name of the folder that holds them."""
         own = [name.partition("=")[2] for name in filesystem.list_names(self.spark, snapshot.path)]
-        return {**self._borrowed(snapshot), snapshot.name: own}
+        return {**self._note(snapshot, _BORROWED, {}), snapshot.name: own}
 
     def _untouched(self, snapshot: Commit, touched: set[str]) -> dict[str, list[str]]:
         """The dates that the next snapshot can borrow, from the folders that have most of them."""
@@ -221,7 +235,9 @@ def _as_rows(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_DATE, utc_date("timestamp"))
 
 
-def _overlay(settled: DataFrame, changed: DataFrame, commits: int) -> DataFrame:
+def _overlay(
+    settled: DataFrame, changed: DataFrame, commits: int, newest_landing: int | None
+) -> DataFrame:
     """The snapshot rows `settled` with the rows `changed` by so many `commits` laid over them.
 
     Both steps are anti-joins, so the snapshot is not shuffled as long as the changes are few.
@@ -237,9 +253,11 @@ def _overlay(settled: DataFrame, changed: DataFrame, commits: int) -> DataFrame:
         return rows.join(marks, F.expr(f"{EVENT_KEY} = rival_key AND ({beats})"), "left_anti")
 
     # Only snapshot rows that landed after the oldest pending delivery can beat one. There are
-    # seldom any, and the filter keeps the rest of the snapshot out of that join.
+    # seldom any, which the snapshot's `newest_landing` shows without any file being opened.
     oldest = changed.selectExpr(f"min({ARRIVAL}.landed_at)").scalar()
     recent = settled.where(F.col(f"{ARRIVAL}.landed_at") >= oldest)
+    if newest_landing is not None:
+        recent = recent.where(F.unix_micros(oldest) <= newest_landing)
     kept = unbeaten(settled, changed, f"{ARRIVAL} IS NULL OR rival >= {ARRIVAL}")
     return kept.unionByName(unbeaten(latest, recent, f"rival > {ARRIVAL}"))
 

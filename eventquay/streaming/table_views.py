@@ -109,7 +109,7 @@ class CategoryTotals(LiveView):
         return (
             new.join(old, EVENT_KEY, "left")
             .where(f"old.{ARRIVAL} IS NULL OR new.{ARRIVAL} > old.{ARRIVAL}")
-            .selectExpr("stack(2, 1, new, -1, old) AS (sign, image)")
+            .selectExpr("explode(map(1, new, -1, old)) AS (sign, image)")
             .where("image IS NOT NULL")
             .select("sign", "image.*")
             .groupBy("product_category", "sign")
