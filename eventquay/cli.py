@@ -16,11 +16,16 @@ from eventquay.plans.table import loading, lookups
 from eventquay.schema import EVENT_TYPES
 from eventquay.session import build_session
 from eventquay.sources.archive import Replay, archive_lines, read_lines
-from eventquay.sources.commits import read_published
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.jdbc import JdbcEventTable
-from eventquay.sources.landing import FILES_PER_BATCH, LINES_PER_FILE, write_events
+from eventquay.sources.landing import (
+    FILES_PER_BATCH,
+    LINES_PER_FILE,
+    TRIGGER_INTERVAL_S,
+    write_events,
+)
 from eventquay.sources.quarantine import Quarantine
+from eventquay.storage.commits import read_published
 from eventquay.streaming import runner
 from eventquay.streaming.ingest import EventTarget, Ingestion
 from eventquay.streaming.monitor import ProgressMonitor
@@ -183,8 +188,7 @@ def _type_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _trigger_options(parser: argparse.ArgumentParser) -> None:
-    interval_s = runner.TRIGGER_INTERVAL_S
-    parser.add_argument("--trigger", type=float, default=interval_s, metavar="SECONDS")
+    parser.add_argument("--trigger", type=float, default=TRIGGER_INTERVAL_S, metavar="SECONDS")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
     parser.add_argument("--once", action="store_true", help="stop when the backlog is worked off")
     parser.add_argument("--monitor", action="store_true", help="log rates and backlog per batch")

@@ -12,6 +12,9 @@ _ISO_TIME = (
 )
 _START_OF_YEAR = "0000-01-01T00:00:00"
 
+# The spelling that nearly all times have. It only lacks a zone, which is much quicker to mend.
+_USUAL_TIME = r"^[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?\z"
+
 # Exponents are held to four digits because Java would expand a longer one digit by digit.
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
 
@@ -27,7 +30,9 @@ def parse_time(text: Column | str) -> Column:
     local = F.regexp_extract(trimmed, _ISO_TIME, 1)
     rest = F.nullifzero(F.length(local)) + 1
     zone = F.coalesce(F.nullif(F.substr(trimmed, rest), F.lit("")), F.lit("Z"))
-    return F.concat(local, F.substr(F.lit(_START_OF_YEAR), rest), zone).try_cast("timestamp")
+    completed = F.concat(local, F.substr(F.lit(_START_OF_YEAR), rest), zone)
+    usual = F.when(F.rlike(text, F.lit(_USUAL_TIME)), F.concat(text, F.lit("Z")))
+    return usual.otherwise(completed).try_cast("timestamp")
 
 
 def parse_epoch_time(text: Column | str) -> Column:

@@ -19,3 +19,12 @@ def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, in order and comma-separated; empty if none is."""
     return F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items()))
+
+
+def computed_once(value: Column | str) -> Column:
+    """`value`, for a costly column that will be filtered on. A select can hold one such column.
+
+    Catalyst copies a plain column's whole expression into every filter on it, but it leaves the
+    output of a generator alone.
+    """
+    return F.explode(F.array(value))

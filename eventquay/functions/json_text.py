@@ -1,7 +1,5 @@
 """Checking and querying JSON documents that are kept as text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +8,11 @@ from eventquay.schema import METADATA_FIELDS
 # Spark's JSON parser takes single quotes and bare NaN unless told otherwise; databases don't.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Most metadata is just the declared fields, in order and as strings without escapes. Recognising
+# that and cutting it at the quotes takes a fifth of the time of parsing it.
+_PLAIN_FIELDS = ", ?".join(rf'"{name}": ?"[^"\\\x00-\x1f]*+"' for name in METADATA_FIELDS)
+_USUAL_METADATA = rf"^\{{{_PLAIN_FIELDS}\}}\z"
+
 # For each SQL type, the JSON values that count as one, by the name Spark gives their type.
 _JSON_KINDS = {
     "string": "^STRING",
@@ -20,6 +23,21 @@ _JSON_KINDS = {
     "array<variant>": "^ARRAY",
 }
 
+# The type of a JSON value by its first character. All others are numbers.
+_TYPE_BY_OPENING = {
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "{": "object",
+    "[": "array",
+    "n": "null",
+}
+
+
+def is_usual_metadata(text: Column | str) -> Column:
+    """Whether `text` is an object with the declared metadata fields, plainly spelt, and no more."""
+    return F.rlike(text, F.lit(_USUAL_METADATA))
+
 
 def is_json(text: Column | str) -> Column:
     """Whether `text` is exactly one complete JSON value. False for null.
@@ -29,7 +47,8 @@ def is_json(text: Column | str) -> Column:
     """
     end_mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))
-    return F.equal_null(F.try_variant_get(F.try_parse_json(wrapped), "$[1]", "bigint"), end_mark)
+    found_mark = F.try_variant_get(F.try_parse_json(wrapped), "$[1]", "bigint")
+    return F.when(is_usual_metadata(text), True).otherwise(F.equal_null(found_mark, end_mark))
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -37,10 +56,21 @@ def is_json_object(text: Column | str) -> Column:
     return is_json(text) & F.rlike(text, F.lit(r"^\s*\{"))
 
 
-def parse_metadata(text: Column | str, fields: Sequence[str] = METADATA_FIELDS) -> Column:
-    """A struct of a document's top-level `fields` as text; all null unless it is an object."""
+def parse_metadata(text: Column | str) -> Column:
+    """A struct of a document's declared fields as text, all null unless it is an object.
+
+    The struct itself is null if `text` isn't JSON.
+    """
+    cut = F.struct(
+        *(
+            F.substring_index(F.substring_index(text, '"', 4 * place), '"', -1).alias(name)
+            for place, name in enumerate(METADATA_FIELDS, 1)
+        )
+    )
+    # from_json alone would keep the fields that it read before a document broke off.
     complete = F.when(is_json(text), F.col(text) if isinstance(text, str) else text)
-    return F.from_json(complete, ", ".join(f"`{name}` string" for name in fields), STRICT_JSON)
+    parsed = F.from_json(complete, ", ".join(f"{n} string" for n in METADATA_FIELDS), STRICT_JSON)
+    return F.when(is_usual_metadata(text), cut).otherwise(parsed)
 
 
 def metadata_value(document: Column | str, path: str, sql_type: str = "string") -> Column:
@@ -65,9 +95,5 @@ def metadata_string(text: Column | str, key: str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    return (
-        F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
-        .when(kind == "VOID", "null")
-        .otherwise("number")
-    )
+    types = F.map_from_arrays(F.lit([*_TYPE_BY_OPENING]), F.lit([*_TYPE_BY_OPENING.values()]))
+    return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))

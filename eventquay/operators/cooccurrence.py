@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
 from eventquay.operators.ordered import SlicedWindow, overall
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 # A large basket is paired block against block, so that no task gets more than two blocks of it.
 BLOCK_ITEMS = 256

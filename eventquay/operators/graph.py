@@ -1,19 +1,27 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Each iteration's result goes to shared storage, so plans stay short and a lost executor costs one
-iteration at most.
+Results go to shared storage as they progress, so plans stay short and a lost executor costs a few
+iterations at most.
 """
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
-from eventquay.operators.skew import salted_join
-from eventquay.sources.workspace import cached, materialize
+from eventquay.storage.workspace import cached, materialize
 
 # A node with more outgoing links than this has them dealt over several tasks.
 LINKS_PER_LANE = 10_000
+ITERATIONS_PER_WRITE = 5
+
+
+class _Pool(NamedTuple):
+    """The pool of PageRank: the SQL of its node id, which is null, and its number of lanes."""
+
+    node: str
+    lanes: int
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,38 +79,61 @@ def page_rank(
     nodes = materialize(
         mentions.groupBy("node").agg(
             *named(
-                out_weight="sum(sent)",
-                lanes=f"int(ceil(count(sent) / {links_per_lane}))",
                 in_links="sum(received)",
+                out_weight="sum(sent)",
+                lanes=f"int(1 + count(sent) DIV {links_per_lane})",
+                pooled=f"if(count(sent) = 0, 1, 1 - {damping}D)",
             )
         ),
         "nodes",
     )
-    node_count = max(1, nodes.count())
-    senders = nodes.selectExpr("node AS source", "out_weight", "lanes")
-    shares = salted_join(real, senders, ["source"], spread_by=["target"]).selectExpr(
-        "source AS node",
-        "pmod(hash(target), lanes) AS lane",
-        "target",
-        "weight / out_weight AS share",
-    )
+    totals = nodes.selectExpr("greatest(count(*), 1)", "coalesce(avg(pooled), 0)")
+    node_count, first_pool = totals.first()
+    pool = _Pool(f"CAST(NULL AS {dict(links.dtypes)['source']})", 1 + node_count // links_per_lane)
 
-    scores = nodes.selectExpr("node", "lanes", f"1 / {node_count} AS score")
-    # Partitioned once and kept, the links stay in place while the scores come to them.
-    with cached(shares.repartition("node", "lane")) as routes:
-        for _ in range(iterations):
-            offers = scores.where("lanes > 0").selectExpr(
-                "node", "score", "explode(sequence(0, lanes - 1)) AS lane"
-            )
-            passed = routes.join(offers, ["node", "lane"]).selectExpr(
-                "target AS node", "0 AS lanes", f"{damping}D * score * share AS received"
-            )
-            totals = passed.union(nodes.selectExpr("node", "lanes", "0D")).groupBy("node")
-            received = materialize(
-                totals.agg(*named(lanes="max(lanes)", received="sum(received)")), "scores"
+    scores = nodes.selectExpr("array(node) AS place", "lanes", f"1 / {node_count} AS score").union(
+        links.sparkSession.sql(f"SELECT array({pool.node}), {pool.lanes}, {first_pool!r}D")
+    )
+    routes = materialize(_routes(real, nodes, node_count, pool, damping), "routes")
+    # Partitioned once and kept, the routes stay in place while the scores come to them.
+    origin = ["place", "lane"]
+    with cached(routes.repartition(*origin).sortWithinPartitions(*origin)) as routes:
+        for iteration in range(1, iterations + 1):
+            scores = (
+                scores.selectExpr("place", "score", "explode(sequence(0, lanes - 1)) AS lane")
+                .join(routes, origin)
+                .groupBy(*named(place="target", lanes="target_lanes"))
+                .agg(*named(score="sum(score * share)"))
             )
-            # Whatever did not travel along a link is shared out evenly.
-            (travelled,) = received.selectExpr("coalesce(sum(received), 0)").first()
-            rest = (1 - travelled) / node_count
-            scores = received.selectExpr("node", "lanes", f"received + {rest!r}D AS score")
-    return scores.join(nodes, "node").select("node", "score", "in_links")
+            if iteration == iterations or iteration % ITERATIONS_PER_WRITE == 0:
+                scores = materialize(scores, "scores")
+    final = scores.selectExpr("place[0] AS node", "score")
+    return final.join(nodes, "node").select("node", "score", "in_links")
+
+
+def _routes(
+    links: DataFrame, nodes: DataFrame, node_count: int, pool: _Pool, damping: float
+) -> DataFrame:
+    """The `share` of the score at each `place` that one iteration moves to each `target`.
+
+    A place is a node, or the pool that holds what is about to be spread evenly. Whatever reaches
+    a node also sends that node's `pooled` part ahead to the pool. With the pool in the graph, an
+    iteration is one join and one sum, and needs no total over all nodes.
+    """
+    along_links = links.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source", "lanes", "target", f"{damping}D * weight / out_weight AS share"
+    )
+    from_pool = nodes.selectExpr(pool.node, str(pool.lanes), "node", f"1 / {node_count}")
+    receivers = nodes.selectExpr("node AS target", "lanes AS target_lanes", "pooled")
+    return (
+        along_links.union(from_pool)
+        .join(receivers, "target")
+        .selectExpr(
+            "array(source) AS place",
+            "pmod(hash(target), lanes) AS lane",
+            f"""stack(2, target, target_lanes, share, {pool.node}, {pool.lanes}, share * pooled)
+                AS (receiver, target_lanes, share)""",
+        )
+        .groupBy("place", "lane", *named(target="array(receiver)"), "target_lanes")
+        .agg(*named(share="sum(share)"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
 from eventquay.operators.ordered import SlicedWindow, overall, running
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 
 def top_k(rows: DataFrame, groups: Sequence[str], order: str, k: int, rank: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventquay.functions.expressions import labels_where
+from eventquay.functions.expressions import computed_once, labels_where
 from eventquay.functions.rules import (
     VALIDITY_REASONS,
     Rules,
@@ -17,7 +17,7 @@ from eventquay.functions.rules import (
 )
 from eventquay.operators.normalize import CONVERSIONS, normalize
 from eventquay.schema import COLUMN_LIMITS, EVENT_COLUMNS, EVENT_TYPES, WIRE_FIELDS
-from eventquay.sources.commits import publish
+from eventquay.storage.commits import publish
 
 # In judged rows, the text of the fields that were converted.
 _AS_SENT = "as_sent"
@@ -35,6 +35,7 @@ IS_VALID = f"NOT {has_reason(*VALIDITY_REASONS)}"
 
 def validate(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """The typed rows that have a key, a time and one of `event_types`."""
+    events = events.withColumn("timestamp", computed_once("timestamp"))
     for condition in validity_rules(event_types).values():
         events = events.where(condition)
     return events
@@ -49,9 +50,7 @@ def judge(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     typed = normalize(records.withColumn(_AS_SENT, F.struct(*CONVERSIONS)))
     rules = acceptance_rules() if rules is None else rules
     broken = {reason: ~F.coalesce(rule, F.lit(False)) for reason, rule in rules.items()}
-    # Catalyst would copy all the parsing into any filter on a plain column. It leaves the output
-    # of a generator alone, so this way each record is parsed once.
-    return typed.withColumn("reasons", F.explode(F.array(labels_where(broken))))
+    return typed.withColumn("reasons", computed_once(labels_where(broken)))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
 
-# Hot keys are cut into slices of about equal size. Several slices per shuffle partition even out
-# the luck of hashing.
-SLICES_PER_PARTITION = 4
+# A key is hot if it would fill two slices. Slices are a good deal smaller than shuffle partitions,
+# which evens out the luck of hashing.
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 8192
-MIN_SLICE_ROWS = 1000
+MIN_SLICE_ROWS = 500
 _SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more rows than one slice takes, and where to cut each.
+    """The hot keys of a DataFrame, and where to cut each.
 
     `cuts` maps a key's hash to its cut points, as JSON text of the type `point_type`. There are
     about `MAX_SLICES` points at most, whatever the size of the data.
@@ -55,7 +55,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     row_count = rows.count()
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     slice_rows = max(MIN_SLICE_ROWS, row_count // slices)
-    if row_count <= slice_rows:
+    if row_count <= 2 * slice_rows:
         return HotKeys(key_hash, point, point_type, {})
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -63,7 +63,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         points.sample(step / slice_rows, seed=0)
         .groupBy("point.f0")
         .agg(*named(seen="sort_array(collect_list(point))"))
-        .where(f"size(seen) > {step}")
+        .where(f"size(seen) > {2 * step}")
         .selectExpr(
             "f0",
             f"""transform(sequence({step}, size(seen) - 1, {step}), at -> to_json(seen[at], map(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
 from eventquay.operators.skew import salted_join
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 STEPS = ("step_1", "step_2", "step_3", "step_4")
 

@@ -6,7 +6,7 @@ from eventquay.functions.expressions import named
 from eventquay.operators.graph import connected_components
 from eventquay.operators.ordered import SlicedWindow, overall
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 MAX_NEIGHBOURS = 20
 

@@ -6,9 +6,9 @@ from eventquay.functions.expressions import named
 from eventquay.functions.measures import PURCHASES, REVENUE, money
 from eventquay.functions.utc import utc_date
 from eventquay.schema import METADATA_FIELDS
-from eventquay.sources.commits import publish
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import new_workspace
+from eventquay.storage.commits import publish
+from eventquay.storage.workspace import new_workspace
 
 # A sketch of 2^13 buckets takes 4 KB and has a standard error of about 1.2%.
 REACH_SKETCH_BITS = 13

@@ -11,7 +11,7 @@ from eventquay.operators.ordered import SlicedWindow, previous, running
 from eventquay.operators.ranking import value_at, value_counts, value_positions
 from eventquay.schema import EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 ACTIVITY_SPANS_DAYS = (1, 7, 28)
 

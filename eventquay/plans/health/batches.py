@@ -7,7 +7,7 @@ from eventquay.functions.utc import MICROS_PER_SECOND
 from eventquay.operators.ordered import SlicedWindow, running
 from eventquay.operators.upsert import latest_by_key
 from eventquay.sources.datasets import BATCH_LOG
-from eventquay.streaming.runner import TRIGGER_INTERVAL_S
+from eventquay.sources.landing import TRIGGER_INTERVAL_S
 
 
 def last_attempts(log: DataFrame, *columns: str) -> DataFrame:

@@ -9,9 +9,9 @@ from eventquay.functions.expressions import named
 from eventquay.functions.rules import has_key
 from eventquay.operators.bloom import build_filter, probe_filter
 from eventquay.schema import EVENT_KEY
-from eventquay.sources.commits import publish
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
-from eventquay.sources.workspace import new_workspace
+from eventquay.storage.commits import publish
+from eventquay.storage.workspace import new_workspace
 
 SKEW_PRONE_COLUMNS = ("user_id", "product_id", "session_id")
 

@@ -6,7 +6,7 @@ from eventquay.functions.expressions import named
 from eventquay.operators.ordered import SlicedWindow, overall, running
 from eventquay.sources.archive import LANDED_DATE, archive_lines
 from eventquay.sources.datasets import LANDING_FILES, LANDING_LINES
-from eventquay.sources.workspace import materialize, new_workspace
+from eventquay.storage.workspace import materialize, new_workspace
 
 # Lines are stored without their one-byte line break.
 _BYTES = "sum(octet_length(line_text) + 1)"

@@ -9,7 +9,7 @@ from eventquay.operators.normalize import convert_fields, lift_metadata
 from eventquay.operators.screening import judge, store_split, validate, violations
 from eventquay.schema import EVENT_TYPES
 from eventquay.sources.datasets import WIRE_EVENTS
-from eventquay.sources.workspace import new_workspace
+from eventquay.storage.workspace import new_workspace
 
 _PASSED = ("file_name", "line_no", "event_id", "event_type", "user_id", "timestamp")
 

@@ -14,7 +14,7 @@ from eventquay.operators.upsert import with_arrival
 from eventquay.schema import ARRIVAL, EVENT_KEY, WIRE_FIELDS
 from eventquay.sources.datasets import WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
-from eventquay.sources.workspace import new_workspace
+from eventquay.storage.workspace import new_workspace
 
 
 def repair(records: DataFrame) -> DataFrame:

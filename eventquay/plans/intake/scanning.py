@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from eventquay.functions.json_text import STRICT_JSON
 from eventquay.schema import WIRE_FIELDS
 from eventquay.sources.archive import restore_lines
-from eventquay.sources.commits import publish
 from eventquay.sources.datasets import LANDING_LINES
 from eventquay.sources.landing import read_events
-from eventquay.sources.workspace import new_workspace
+from eventquay.storage.commits import publish
+from eventquay.storage.workspace import new_workspace
 
 
 def is_well_formed(line: str) -> Column:

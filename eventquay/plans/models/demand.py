@@ -11,11 +11,14 @@ from eventquay.functions.expressions import named
 from eventquay.functions.measures import IS_PURCHASE
 from eventquay.functions.utc import epoch_micros, micros
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 HISTORY_WEEKS = 4
 TRAINING_WEEKS = 3
 
+_WEEK_US = micros(timedelta(weeks=1))
+
+# Attention is events of any type: per week on average, and in the last week.
 _FEATURES = (
     "log1p(attention)",
     "pow(log1p(attention), 2)",
@@ -32,12 +35,13 @@ def weekly_cases(events: DataFrame, cutoff: datetime) -> DataFrame:
     Week 0 starts at `cutoff`, and the weeks before it are the ones to learn from. A product has
     a case only for weeks that begin after its first event.
     """
-    week = f"floor((unix_micros(timestamp) - {epoch_micros(cutoff)}) / {micros(timedelta(weeks=1))})"
+    week = f"floor((unix_micros(timestamp) - {epoch_micros(cutoff)}) / {_WEEK_US})"
+    units = f"sum(if({IS_PURCHASE} AND quantity > 0, quantity, 0))"
     long_ago = -(HISTORY_WEEKS + TRAINING_WEEKS + 1)
     weekly = (
         events.where(f"product_id IS NOT NULL AND {week} <= 0")
         .groupBy("product_id", *named(seen_in=f"greatest({week}, {long_ago})"))
-        .agg(*named(events="count(*)", units=f"sum(if({IS_PURCHASE} AND quantity > 0, quantity, 0))"))
+        .agg(*named(events="count(*)", units=units))
     )
 
     def total(measure: str, first_lag: int, last_lag: int) -> str:

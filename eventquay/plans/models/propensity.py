@@ -13,7 +13,7 @@ from eventquay.functions.measures import IS_PURCHASE
 from eventquay.functions.utc import instant
 from eventquay.operators.ordered import SlicedWindow, running
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 # What is known when a session opens. A newcomer starts as if one session in four had bought.
 _FEATURES = {
@@ -25,7 +25,7 @@ _FEATURES = {
     "is_discounted": "discount_applied",
     "is_anonymous": "user_id IS NULL",
 }
-_HASHED_FEATURES = 256
+_HASH_BUCKETS = 256
 _MIN_PROBABILITY = 1e-6
 
 
@@ -75,7 +75,7 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
         ),
         "session-features",
     )
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=[*_FEATURES], outputCol="features")
+    hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=[*_FEATURES], outputCol="features")
     past, present = sessions.where(is_past), sessions.where(~is_past)
     if past.select("label").distinct().count() == 2:
         learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)

@@ -17,7 +17,7 @@ from eventquay.operators.ranking import top_k
 from eventquay.operators.skew import salted_join
 from eventquay.schema import EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 # A smaller share of a product's moves is taken for chance and not for a tie.
 MIN_TIE = 0.02

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 _ACTIVITY = {
     "view_count": "view",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventquay.functions.measures import IS_PURCHASE
 from eventquay.operators.cooccurrence import repeated_pairs
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.workspace import materialize
+from eventquay.storage.workspace import materialize
 
 
 def product_affinities(events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventquay.functions.expressions import named
+from eventquay.functions.expressions import computed_once, named
 from eventquay.functions.json_text import metadata_string
 from eventquay.functions.measures import EVENT_REVENUE, IS_PURCHASE, money
 from eventquay.operators.asof import asof_join
@@ -20,9 +20,8 @@ def last_touch_attribution(
     A touch is any event whose metadata names a campaign, the purchase itself included. Purchases
     with no user, or no touch in the `look_back`, fall under a null campaign.
     """
-    touches = events.select(
-        "user_id", *EVENT_ORDER, metadata_string("metadata", "campaign").alias("campaign")
-    ).where("campaign IS NOT NULL")
+    campaign = computed_once(metadata_string("metadata", "campaign")).alias("campaign")
+    touches = events.select("user_id", *EVENT_ORDER, campaign).where("campaign IS NOT NULL")
     purchases = events.where(IS_PURCHASE).select(
         "user_id", *EVENT_ORDER, *named(earned=EVENT_REVENUE)
     )

@@ -10,9 +10,9 @@ from eventquay.operators.periods import value_periods
 from eventquay.operators.screening import accepted_events
 from eventquay.operators.upsert import arrival_window
 from eventquay.schema import ARRIVAL_COLUMNS, COMPARED_COLUMNS, EVENT_KEY
-from eventquay.sources.commits import publish
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
-from eventquay.sources.workspace import new_workspace
+from eventquay.storage.commits import publish
+from eventquay.storage.workspace import new_workspace
 
 
 def event_versions(feed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from eventquay.operators.upsert import arrival_window, last_arrivals, upsert, wi
 from eventquay.schema import ARRIVAL, ARRIVAL_COLUMNS, EVENT_COLUMNS, EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EVENT_DATE, EventTable
-from eventquay.sources.workspace import new_workspace
+from eventquay.storage.workspace import new_workspace
 
 
 def deduplicate(feed: DataFrame) -> DataFrame:

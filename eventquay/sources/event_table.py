@@ -19,10 +19,10 @@ from eventquay.functions.rules import Rules
 from eventquay.functions.utc import instant, utc_date
 from eventquay.operators.upsert import latest_by_key
 from eventquay.schema import ARRIVAL, ARRIVAL_TYPE, EVENT_COLUMN_TYPES, EVENT_COLUMNS, EVENT_KEY
-from eventquay.sources import filesystem
-from eventquay.sources.commits import Commit
 from eventquay.sources.datasets import STORED_EVENTS
 from eventquay.sources.keyed_table import ChangeLog
+from eventquay.storage import filesystem
+from eventquay.storage.commits import Commit
 
 EVENT_DATE = "event_date"
 

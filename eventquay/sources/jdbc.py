@@ -19,8 +19,8 @@ from eventquay.functions.utc import from_utc_clock, to_utc_clock
 from eventquay.operators.upsert import latest_by_key
 from eventquay.schema import ARRIVAL, EVENT_COLUMNS, EVENT_KEY
 from eventquay.sources.dialects import dialect_for
-from eventquay.sources.filesystem import java_class
-from eventquay.sources.workspace import is_local
+from eventquay.storage.filesystem import java_class
+from eventquay.storage.workspace import is_local
 
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w{0,39}", re.ASCII)
 _TIME_COLUMNS = ("timestamp", "ingestion_timestamp")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import same_values
 from eventquay.operators.upsert import latest_by_key
-from eventquay.sources.commits import Commit, CommitFolder
+from eventquay.storage.commits import Commit, CommitFolder
 
 # Reading merges the pending upserts, so it slows down as they pile up.
 MAX_PENDING_UPSERTS = 64

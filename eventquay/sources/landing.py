@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from eventquay.functions.json_text import STRICT_JSON, is_json_object
 from eventquay.schema import ARRIVAL, WIRE_FIELDS
-from eventquay.sources import filesystem
 from eventquay.sources.datasets import KEEP_ALL_FILES
+from eventquay.storage import filesystem
 
+# Unless told otherwise, ingestion takes up to ten new files every five seconds.
 FILES_PER_BATCH = 10
+TRIGGER_INTERVAL_S = 5.0
+
 LINES_PER_FILE = 250_000
 MALFORMED_LINE = "malformed_line"
 

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventquay.sources import filesystem
+from eventquay.storage import filesystem
 
 _FOLDER_NAME = re.compile(r"(\d{10})_([A-Za-z0-9-]*)_[0-9a-f]{8}")
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventquay.sources import filesystem
+from eventquay.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

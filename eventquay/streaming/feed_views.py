@@ -13,11 +13,11 @@ from eventquay.operators.normalize import convert_fields
 from eventquay.operators.ordered import SlicedWindow, running
 from eventquay.operators.screening import IS_REJECTED, IS_VALID, has_reason, judge, validate
 from eventquay.schema import ARRIVAL_COLUMNS, EVENT_KEY
-from eventquay.sources.commits import CommitFolder
 from eventquay.sources.datasets import WIRE_EVENTS
 from eventquay.sources.keyed_table import KeyedTable
-from eventquay.sources.landing import FILES_PER_BATCH
-from eventquay.sources.workspace import cached, new_workspace
+from eventquay.sources.landing import FILES_PER_BATCH, TRIGGER_INTERVAL_S
+from eventquay.storage.commits import CommitFolder
+from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming import runner
 from eventquay.streaming.views import LiveView
 
@@ -91,7 +91,7 @@ class SlidingTraffic(LiveView):
         )
 
     def start(
-        self, stream: DataFrame, interval_s: float | None = runner.TRIGGER_INTERVAL_S
+        self, stream: DataFrame, interval_s: float | None = TRIGGER_INTERVAL_S
     ) -> list[StreamingQuery]:
         implausible = self._valid(stream).where(f"NOT ({self._IS_PLAUSIBLE})")
         checkpoint = f"{self.folder}/set_aside_checkpoint"

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from eventquay.sources.datasets import LANDING_LINES
-from eventquay.sources.journal import Journal
+from eventquay.sources.landing import TRIGGER_INTERVAL_S
+from eventquay.storage.journal import Journal
 from eventquay.streaming import runner
 from eventquay.streaming.ingest import INTAKE_METRICS, Ingestion
 from eventquay.streaming.replays import prepare_replay
@@ -49,7 +50,7 @@ class ProgressMonitor:
     sessions can `read` them as they come.
     """
 
-    def __init__(self, job: Ingestion, interval_s: float | None = runner.TRIGGER_INTERVAL_S):
+    def __init__(self, job: Ingestion, interval_s: float | None = TRIGGER_INTERVAL_S):
         self.job = job
         self.interval_s = interval_s
         self.query: StreamingQuery | None = None
@@ -72,14 +73,17 @@ class ProgressMonitor:
         finally:
             self.job.spark.streams.removeListener(self._inbox)
 
-    def poll(self) -> None:
-        """Record a reading for each batch that has finished since the last call."""
+    def poll(self) -> list[Reading]:
+        """Record and return a reading for each batch that has finished since the last call."""
+        readings = []
         while not self._inbox.progress.empty():
             progress = self._inbox.progress.get()
             if str(progress.runId) == self.query.runId and "addBatch" in progress.durationMs:
-                reading = self._take_reading(progress)
-                logger.info("%s", reading)
-                self._readings.append(reading)
+                readings.append(self._take_reading(progress))
+        for reading in readings:
+            logger.info("%s", reading)
+            self._readings.append(reading)
+        return readings
 
     def read(self) -> DataFrame:
         """All readings so far."""
@@ -121,8 +125,8 @@ class _Inbox(StreamingQueryListener):
 def stream_progress_monitor(
     spark: SparkSession,
     data_dir: str,
-    interval_s: float = runner.TRIGGER_INTERVAL_S,
-    load: float = 2.0,
+    interval_s: float = TRIGGER_INTERVAL_S,
+    load: float = 3.0,
 ) -> DataFrame:
     """Rates, duration and backlog of each batch while the landed lines keep coming in.
 
@@ -130,13 +134,13 @@ def stream_progress_monitor(
     """
     replay, job = prepare_replay(LANDING_LINES.read(spark, data_dir), min_batches=3)
     replay.land(job.files_per_batch)
-    with ProgressMonitor(job, interval_s) as monitor:
+    with ThreadPoolExecutor(1) as waiter, ProgressMonitor(job, interval_s) as monitor:
         while replay.waiting and monitor.query.isActive:
-            replay.land()
             monitor.poll()
             time.sleep(interval_s / (load * job.files_per_batch))
-        with ThreadPoolExecutor(1) as waiter:
-            drained = waiter.submit(monitor.query.processAllAvailable)
-            while not wait([drained], timeout=0.1).done:
-                monitor.poll()
+            replay.land(1)
+        # A reading without backlog shows the end a whole interval before the stream itself does.
+        idle = waiter.submit(monitor.query.processAllAvailable)
+        while not idle.done() and all(reading.backlog_files for reading in monitor.poll()):
+            wait([idle], timeout=0.1)
     return monitor.read()

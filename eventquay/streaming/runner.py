@@ -4,15 +4,16 @@ import signal
 import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventquay.sources import filesystem
-
-TRIGGER_INTERVAL_S = 5.0
+from eventquay.sources.landing import TRIGGER_INTERVAL_S
+from eventquay.storage import filesystem
 
 # State that no watermark expires must not live on the heap. These apply unless set otherwise.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -104,6 +105,25 @@ def run_until_stopped(query: StreamingQuery, on_tick: Callable[[], object] | Non
         stop_between_batches(query)
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
+    """Gives a function that starts a Spark action on another thread.
+
+    Independent actions of a batch then overlap, which shortens it. The block ends when they all
+    have, and raises if any failed. Stopping the stream cancels them with the rest of its work.
+    """
+    started = []
+
+    def submit(action: Callable) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action)))
+        return started[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield submit
+    for action in started:
+        action.result()
+
+
 def _last_batch(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
     return progress.batchId if progress else None

@@ -10,10 +10,10 @@ from eventquay.functions.utc import micros, utc_date
 from eventquay.operators.asof import asof_join
 from eventquay.operators.ranking import top_k
 from eventquay.schema import EVENT_KEY, EVENT_ORDER
-from eventquay.sources.commits import CommitFolder
 from eventquay.sources.datasets import STORED_EVENTS
 from eventquay.sources.keyed_table import KeyedTable
-from eventquay.sources.workspace import cached, new_workspace
+from eventquay.storage.commits import CommitFolder
+from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming.runner import Batch
 from eventquay.streaming.views import LiveView
 

@@ -9,11 +9,11 @@ from eventquay.operators.screening import accepted_events
 from eventquay.operators.upsert import latest_by_key, with_arrival
 from eventquay.plans.sales.categories import CATEGORY_MEASURES, category_totals
 from eventquay.schema import ARRIVAL, EVENT_COLUMNS, EVENT_KEY
-from eventquay.sources.commits import CommitFolder
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.keyed_table import KeyedTable
-from eventquay.sources.workspace import cached, new_workspace
+from eventquay.storage.commits import CommitFolder
+from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming.runner import Batch
 from eventquay.streaming.views import LiveView
 
@@ -42,12 +42,12 @@ class RunningCount(LiveView):
     def apply(self, batch: Batch) -> None:
         with cached(batch.rows) as landings, cached(self._earlier_than_known(landings)) as moved:
             changes = (
-                moved.selectExpr("stack(2, landed_hour, 1, known_hour, -1) AS (landed_hour, change)")
+                moved.selectExpr("stack(2, landed_hour, 1, known_hour, -1) AS (landed_hour, gain)")
                 .where("landed_hour IS NOT NULL")
                 .union(landings.selectExpr("landed_hour", "0"))
                 .union(self.read().select("landed_hour", "new_events"))
             )
-            hourly = changes.groupBy("landed_hour").agg(*named(new_events="sum(change)"))
+            hourly = changes.groupBy("landed_hour").agg(*named(new_events="sum(gain)"))
             # This window has one row per hour, however many events there are.
             total = f"{self._stored_count} + sum(new_events) OVER (ORDER BY landed_hour)"
             self._counts.write(hourly.select("*", *named(stored_count=total)), batch.label)
@@ -92,9 +92,9 @@ class CategoryTotals(LiveView):
     def apply(self, batch: Batch) -> None:
         with cached(batch.rows) as events:
             entries = self._adjustments(events).unionByName(self.read().selectExpr("*", "1 sign"))
-            sums = named(**{name: f"sum(if(sign > 0, {name}, -{name}))" for name in CATEGORY_MEASURES})
-            totals = entries.groupBy("product_category").agg(*sums).where("event_count > 0")
-            self._totals.write(totals, batch.label)
+            sums = {name: f"sum(if(sign > 0, {name}, -{name}))" for name in CATEGORY_MEASURES}
+            totals = entries.groupBy("product_category").agg(*named(**sums))
+            self._totals.write(totals.where("event_count > 0"), batch.label)
             self.table.upsert(events, batch.label)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventquay.sources.landing import TRIGGER_INTERVAL_S
 from eventquay.streaming import runner
 
 
@@ -35,7 +36,7 @@ class LiveView(ABC):
         """The result as of the last complete batch."""
 
     def start(
-        self, stream: DataFrame, interval_s: float | None = runner.TRIGGER_INTERVAL_S
+        self, stream: DataFrame, interval_s: float | None = TRIGGER_INTERVAL_S
     ) -> list[StreamingQuery]:
         """Follow `stream` until the returned queries are stopped."""
         checkpoint = f"{self.folder}/checkpoint"

@@ -7,10 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from eventquay.operators import skew
 from eventquay.session import build_session
-from eventquay.sources import datasets
-from tests.support.hostile import write_hostile_data
+from tests.support.hostile import scaled_down, write_hostile_data
 
 
 @pytest.fixture(scope="session")
@@ -59,15 +57,14 @@ def hostile_files(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 
 @pytest.fixture
-def tiny_slices(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few dozen rows enough for a key to be split, as millions are on a cluster."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
+def tiny_slices() -> Iterator[None]:
+    with scaled_down():
+        yield
 
 
 @pytest.fixture
-def hostile_dir(hostile_files: str, tiny_slices: None, monkeypatch: pytest.MonkeyPatch) -> str:
+def hostile_dir(hostile_files: str, tiny_slices: None) -> str:
     """The hostile data, with hot keys split and streams reading one file per batch."""
-    monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", 1)
     return hostile_files
 
 

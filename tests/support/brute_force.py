@@ -11,7 +11,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from eventquay.schema import COLUMN_LIMITS, EVENT_TYPES, METADATA_FIELDS, WIRE_FIELDS
 
 _BROKEN = object()
-_FLAGS = dict.fromkeys("true t yes y 1".split(), True) | dict.fromkeys("false f no n 0".split(), False)
+_FLAGS = dict.fromkeys(["true", "t", "yes", "y", "1"], True)
+_FLAGS |= dict.fromkeys(["false", "f", "no", "n", "0"], False)
 
 
 class _Number(str):

@@ -6,12 +6,18 @@ and each dataset is scattered over several files in no order.
 """
 
 import json
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
+from eventquay.operators import skew
 from eventquay.schema import WIRE_FIELDS
+from eventquay.sources import datasets
 from eventquay.sources.datasets import (
     BATCH_LOG,
     LANDING_FILES,
@@ -74,6 +80,13 @@ _ODD_LINES = [
 ]
 
 
+@contextmanager
+def scaled_down() -> Iterator[None]:
+    """Make a few dozen rows enough to split a key, and one small file enough to fill a batch."""
+    with patch.object(skew, "MIN_SLICE_ROWS", 2), patch.object(datasets, "BATCH_BYTES_PER_CORE", 1):
+        yield
+
+
 def write_hostile_data(data_dir: Path, seed: int = 1) -> None:
     """Write all five datasets."""
     random = Random(seed)
@@ -117,6 +130,7 @@ def _stored_events(random: Random) -> list[dict]:
             product = _key(random, "p", 40) if random.random() < 0.5 else product
             user = _key(random, "u", 90) if random.random() < 0.04 else user
             price = random.choice([None, "0", "-5", "9.99", "9.99", "10", "99999999.99"])
+            written_at = at(days=random.randrange(3), seconds=random.choice([0, 10, 99]))
             event = stored(
                 next(ids),
                 event_type=random.choice(_TYPES),
@@ -124,7 +138,7 @@ def _stored_events(random: Random) -> list[dict]:
                 product_id=product,
                 session_id=session,
                 timestamp=time,
-                ingestion_timestamp=at(days=random.randrange(3), seconds=random.choice([0, 10, 99])),
+                ingestion_timestamp=written_at,
                 device=random.choice(["mobile", "desktop", "", None]),
                 browser=random.choice(["safari", None]),
                 location=random.choice(["DE", "de", None]),
@@ -196,9 +210,9 @@ def _landing_lines(random: Random, feed: list[dict]) -> list[dict]:
 
 
 def _listing(random: Random, lines: list[dict]) -> list[dict]:
-    sizes = {}
+    sizes = Counter()
     for row in lines:
-        sizes[row["file_name"]] = sizes.get(row["file_name"], 0) + len(row["line_text"].encode()) + 1
+        sizes[row["file_name"]] += len(row["line_text"].encode()) + 1
     listed = {name: size + random.choice([0, 0, 1, -1]) for name, size in sorted(sizes.items())[3:]}
     return [
         {"file_name": name, "modified_at": at(days=9), "size_bytes": size}
@@ -221,6 +235,7 @@ def _batch_log(random: Random) -> list[dict]:
                         "duration_ms": random.choice([None, 0, 900, 5000, 5001]),
                         "input_rows": random.choice([None, 0, 70, 500]),
                         "valid_rows": random.choice([None, 0, 60]),
+                        "written_rows": random.choice([None, 0, 50, 400]),
                         "outcome": "failed" if is_down else random.choice(["upserted", None]),
                     }
                 )

@@ -33,7 +33,8 @@ def prices(spark, path) -> list[tuple]:
 def test_ingest_repair_compact_and_query(spark, tmp_path, cli):
     cli("create-table", table="events")
     assert cli("count", table="events") == "0\n"
-    cli("ingest", "--once", "--monitor", source="landing", table="events", checkpoint="c", audit="a")
+    folders = {"source": "landing", "table": "events", "checkpoint": "c", "audit": "a"}
+    cli("ingest", "--once", "--monitor", **folders)
     assert "applied" in cli("repair", table="events", quarantine="a/quarantine", verdicts="v")
     cli("compact", table="events")
 

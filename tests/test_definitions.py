@@ -1,22 +1,46 @@
 """Every job that has a definition in SQL returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from eventquay.catalog import jobs
 from eventquay.definitions import definition_of
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.hostile import scaled_down
 
 DEFINED_JOBS = [name for name, job in jobs().items() if definition_of(job)]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "hostile_files"])
+def runs(spark, request):
+    """A data folder, and the future result of each selected job on it.
+
+    One small job can't keep the cores busy, so several run at a time.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = dict.fromkeys(
+        test.callspec.params["name"] for test in request.session.items if test.path == request.path
+    )
+
+    def run(name):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    with scaled_down() if request.param == "hostile_files" else nullcontext():
+        pool = ThreadPoolExecutor(4)
+        yield data_dir, {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    job = jobs()[name]
-    expected = run_sql(definition_of(job), data_dir)
-    result = job(spark, data_dir)
-
-    if "ingestion_timestamp" not in expected.column_names:
-        result = result.drop("ingestion_timestamp")
-    assert result.columns == expected.column_names
+def test_job_matches_its_definition(runs, name):
+    data_dir, results = runs
+    expected = run_sql(definition_of(jobs()[name]), data_dir)
+    result = results[name].result()
+
+    if "ingestion_timestamp" in {*result.column_names} - {*expected.column_names}:
+        result = result.drop_columns("ingestion_timestamp")
+    assert result.column_names == expected.column_names
     assert expected.num_rows > 0
-    assert_same_rows(result, expected.to_pylist())
+    assert_same_rows(result.to_pylist(), expected.to_pylist())

@@ -44,7 +44,8 @@ def test_upsert_into_stored_events_matches_brute_force(spark, data_dir):
     table = rows_of(replays.stream_upsert(spark, data_dir))
 
     delivered = expected_outcome(data_dir).events
-    kept = [row for row in dataset_rows(data_dir, "stored_events") if row["event_id"] not in delivered]
+    before = dataset_rows(data_dir, "stored_events")
+    kept = [row for row in before if row["event_id"] not in delivered]
     assert_same_rows([row for row in table if row["event_id"] not in delivered], kept)
     written = [row for row in table if row["event_id"] in delivered]
     assert all(row.pop("ingestion_timestamp") >= started for row in written)
@@ -66,8 +67,9 @@ def test_timed_trigger_picks_up_files_that_land_later(spark, sample_dir):
 def test_interrupted_ingestion_matches_brute_force(spark, data_dir):
     result = stream_checkpoint_resume(spark, data_dir)
     outcome = expected_outcome(data_dir)
+    columns = ("event_id", "event_type", "timestamp", "price", "quantity", "session_id")
     expected = (
-        {name: event[name] for name in result.columns[:-1]} | {"deliveries": outcome.deliveries[key]}
+        {name: event[name] for name in columns} | {"deliveries": outcome.deliveries[key]}
         for key, event in outcome.events.items()
     )
     assert_same_rows(result, expected)

@@ -7,9 +7,9 @@ import pytest
 
 from eventquay.plans.intake.scanning import scan_declared_schema
 from eventquay.sources.archive import Replay, archive_lines, read_lines
-from eventquay.sources.commits import read_published
 from eventquay.sources.datasets import LANDING_LINES, STORED_EVENTS
 from eventquay.sources.landing import read_events, write_events
+from eventquay.storage.commits import read_published
 from eventquay.streaming.replays import stream_bounded_intake, stream_ndjson_source
 from tests.support import brute_force
 from tests.support.builders import START, at, frame, land, line, stored

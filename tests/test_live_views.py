@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from eventquay.catalog import jobs
 from eventquay.definitions import definition_of
-from eventquay.sources.commits import CommitFolder
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
+from eventquay.storage.commits import CommitFolder
 from eventquay.streaming.feed_views import BatchCounts, RejectRates, SlidingTraffic
 from eventquay.streaming.shopping_views import CartMatches, SessionStates, TrendingProducts
 from eventquay.streaming.table_views import CategoryTotals, LateOverwrites, RunningCount

@@ -15,7 +15,7 @@ from eventquay.plans.health.key_summaries import (
     heavy_hitters,
 )
 from eventquay.plans.health.timeliness import approx_freshness_quantiles
-from eventquay.sources.commits import publish
+from eventquay.storage.commits import publish
 from tests.support.compare import dataset_rows, rows_of, values_of
 
 
@@ -95,7 +95,7 @@ def test_filter_is_small_and_rarely_wrong(spark, tmp_path):
     bloom = publish(build_filter(keys.where("id < 1e5"), "key"), str(tmp_path))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 100_000
 
-    probed = probe_filter(keys, "key", bloom, "maybe")
-    present, mistaken = probed.where("maybe").selectExpr("count_if(id < 1e5)", "count_if(id >= 1e5)").first()
+    flagged = probe_filter(keys, "key", bloom, "maybe").where("maybe")
+    present, mistaken = flagged.selectExpr("count_if(id < 1e5)", "count_if(id >= 1e5)").first()
     assert present == 100_000
     assert mistaken < 300

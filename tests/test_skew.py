@@ -20,9 +20,9 @@ pytestmark = pytest.mark.usefixtures("tiny_slices")
 @pytest.fixture
 def skewed(spark):
     """A third of the rows under one key and a third under null, all at the same instant."""
-    random = Random(0)
+    pick = Random(0).choice
     rows = [
-        (random.choice(["hot", None, f"k{n % 200}"]), START, f"id{n}", random.choice([None, n % 17]))
+        (pick(["hot", None, f"k{n % 200}"]), START, f"id{n}", pick([None, n % 17]))
         for n in range(3000)
     ]
     return frame(spark, rows, "key string, time timestamp, id string, n int")

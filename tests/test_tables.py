@@ -14,10 +14,10 @@ from eventquay.operators.upsert import with_arrival
 from eventquay.plans.table.merging import catch_up, merge_feed
 from eventquay.schema import EVENT_COLUMN_TYPES
 from eventquay.sources import event_table, keyed_table
-from eventquay.sources.commits import CommitFolder
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.keyed_table import KeyedTable
+from eventquay.storage.commits import CommitFolder
 from tests.support.builders import START, at, frame, sent, stored
 from tests.support.compare import values_of
 
@@ -150,7 +150,8 @@ def test_obsolete_folders_are_not_read(spark, table, monkeypatch):
 
 def test_time_range_prunes_dates_and_follows_moved_events(spark, table):
     load_days(table, range(6))
-    table.upsert(deliveries(spark, sent("day2", timestamp="2020"), sent("day5", timestamp=on_day(1))))
+    moved_out, moved_in = sent("day2", timestamp="2020"), sent("day5", timestamp=on_day(1))
+    table.upsert(deliveries(spark, moved_out, moved_in))
     # Reading this date would fail, so the query below proves that it is skipped.
     for file in Path(table.path).glob("snapshots/*/event_date=2025-03-24/*.parquet"):
         file.write_bytes(b"not parquet")
