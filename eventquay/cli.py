@@ -33,6 +33,9 @@ from eventquay.streaming.monitor import ProgressMonitor
 # A password on the command line would show in the process list.
 PASSWORD_VARIABLE = "EVENTQUAY_JDBC_PASSWORD"
 
+# An hour's worth at the default trigger interval.
+COMPACT_AFTER_UPSERTS = 720
+
 Arguments = argparse.Namespace
 
 
@@ -52,12 +55,17 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
         args.files_per_batch,
         args.event_types,
     )
+
+    def upkeep() -> None:
+        if args.table and args.compact_after and job.target.pending_upserts() >= args.compact_after:
+            job.target.compact()
+
     interval_s = None if args.once else args.trigger
     if args.monitor:
         with ProgressMonitor(job, interval_s) as monitor:
-            runner.run_until_stopped(monitor.query, monitor.poll)
+            runner.run_until_stopped(monitor.query, monitor.poll, upkeep)
     else:
-        runner.run_until_stopped(job.start(interval_s))
+        runner.run_until_stopped(job.start(interval_s), upkeep)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -191,6 +199,13 @@ def _trigger_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trigger", type=float, default=TRIGGER_INTERVAL_S, metavar="SECONDS")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
     parser.add_argument("--once", action="store_true", help="stop when the backlog is worked off")
+    parser.add_argument(
+        "--compact-after",
+        type=int,
+        default=COMPACT_AFTER_UPSERTS,
+        metavar="N",
+        help="compact a Parquet table beside the stream when N upserts are pending; 0 for never",
+    )
     parser.add_argument("--monitor", action="store_true", help="log rates and backlog per batch")
 
 

@@ -11,9 +11,8 @@ The result is exactly that of the plain window, and without hot keys so is the p
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
@@ -122,7 +121,7 @@ class SlicedWindow:
         the shuffle.
         """
         if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self._slice)
+            rows = self._with_slice(rows)
         groups = [*self.keys, SLICE] if self.hot.cuts or not self.keys else self.keys
         window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(self.order)}"
         own = rows.select("*", *named(**{n: m.within_slice(window) for n, m in measures.items()}))
@@ -152,20 +151,19 @@ class SlicedWindow:
         columns |= {name: measure.across_slices(name, window) for name, measure in measures.items()}
         return summaries.select(named(**{f"_carried_{n}": sql for n, sql in columns.items()}))
 
-    @cached_property
-    def _slice(self) -> Column:
-        """For a hot key's row, the number of cuts up to it, found by bisection; else -1."""
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the slice: for a hot key's row the number of cuts up to it, by bisection; else -1."""
         cuts = [cut for of_key in self.hot.cuts.values() for cut in of_key]
         if not cuts:
-            return F.lit(-1)
-        as_json = F.lit(f"[{','.join(cuts)}]")
-        points = F.sort_array(F.from_json(as_json, f"array<{self.hot.point_type}>"))
-        strides = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = passed + stride
-            is_past = F.try_element_at(points, reached) <= F.expr(self.hot.point)
-            return F.when(is_past, reached).otherwise(passed)
-
-        passed = F.aggregate(strides, F.lit(0), advance)
-        return F.when(F.expr(self.hot.condition), passed).otherwise(-1)
+            return rows.withColumn(SLICE, F.lit(-1))
+        # Catalyst folds this subquery into a constant. Written inline, it would be evaluated for
+        # every row of a local DataFrame before constants are folded.
+        parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.hot.point_type}>")
+        points = rows.sparkSession.sql("SELECT 1").select(F.sort_array(parsed)).scalar()
+        strides = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
+        passed = f"""aggregate(array({strides}), 0, (_passed, _stride) ->
+            if(try_element_at(_cuts, _passed + _stride) <= {self.hot.point},
+               _passed + _stride, _passed))"""
+        return rows.withColumn("_cuts", points).selectExpr(
+            "* EXCEPT (_cuts)", f"if({self.hot.condition}, {passed}, -1) AS {SLICE}"
+        )

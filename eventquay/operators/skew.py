@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
 
@@ -19,6 +20,9 @@ MAX_SLICES = 8192
 MIN_SLICE_ROWS = 500
 _SAMPLES_PER_SLICE = 32
 
+# With keys as long as the event table allows, this many rows take some ten megabytes.
+MAX_BROADCAST_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -95,3 +99,16 @@ def salted_join(
     dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {lanes}) AS _lane")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def filter_by_keys(
+    rows: DataFrame, listed: DataFrame, spread_by: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """Keep (left_semi) or drop (left_anti) the `rows` that agree with a row of `listed`.
+
+    For lists that are usually short, though nothing says they must be. The list is counted, and
+    broadcast only if it is short; otherwise the join is salted.
+    """
+    if listed.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(listed), listed.columns, how)
+    return salted_join(rows, listed, listed.columns, spread_by, how)

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
-from eventquay.operators.skew import salted_join
+from eventquay.operators.skew import filter_by_keys, salted_join
 from eventquay.storage.workspace import materialize
 
 STEPS = ("step_1", "step_2", "step_3", "step_4")
@@ -37,7 +37,7 @@ def frequent_paths(steps: DataFrame, min_support: float, min_count: int) -> Data
 
     def only_frequent(rows: DataFrame, *path: str) -> DataFrame:
         # No part of a frequent path is rare, so rare parts can go before they are combined.
-        return rows.join(frequent(rows, *path), list(path), "left_semi")
+        return filter_by_keys(rows, frequent(rows, *path).select(*path), spread_by=["sequence"])
 
     spans = only_frequent(spans, "item")
     pairs = only_frequent(materialize(_pair_spans(steps, spans), "pair-spans"), "one", "other")

@@ -34,16 +34,18 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], version: str, **totals:
     return latest.select(*keys, "_row.*", *totals)
 
 
-def last_arrivals(
-    feed: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, **totals: str
-) -> DataFrame:
+def good_deliveries(feed: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The `columns` and `arrival` of a raw feed's acceptable rows."""
+    return with_arrival(accepted_events(feed)).select(*columns, ARRIVAL)
+
+
+def last_arrivals(feed: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """The `columns` and `arrival` of each event's last acceptable delivery in a raw feed.
 
     Screening comes first, so a rejected update never hides an earlier good one. Naming only the
     columns needed keeps the others out of the shuffle.
     """
-    events = accepted_events(with_arrival(feed)).select(*columns, ARRIVAL)
-    return latest_by_key(events, [EVENT_KEY], ARRIVAL, **totals)
+    return latest_by_key(good_deliveries(feed, columns), [EVENT_KEY], ARRIVAL)
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: str = EVENT_KEY) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventquay.functions.expressions import named
 from eventquay.operators.graph import connected_components
 from eventquay.operators.ordered import SlicedWindow, overall
+from eventquay.operators.skew import filter_by_keys
 from eventquay.sources.datasets import STORED_EVENTS
 from eventquay.storage.workspace import materialize
 
@@ -36,7 +37,7 @@ def identity_groups(events: DataFrame, max_neighbours: int = MAX_NEIGHBOURS) ->
     )
 
     # Tying each user to the session's first is enough to connect them all.
-    ties = small.join(shared, "user_id", "left_anti").selectExpr(
+    ties = filter_by_keys(small, shared, spread_by=["session_id"], how="left_anti").selectExpr(
         "min(user_id) OVER (PARTITION BY session_id) AS a", "user_id AS b"
     )
     linked = materialize(connected_components(ties.where("a <> b")), "components")

@@ -37,7 +37,7 @@ def replay_rejects(rejects: DataFrame, table: EventTable, target: str) -> DataFr
     """
     repaired = repair(rejects.select(*WIRE_FIELDS, ARRIVAL).distinct())
     mended, hopeless = store_split(judge(repaired), target)
-    written = table.upsert(mended)
+    written = table.upsert(mended).read()
     winners = table.rows(matching=written.select(EVENT_KEY)).selectExpr(
         EVENT_KEY, ARRIVAL, "'applied' AS outcome"
     )

@@ -14,7 +14,7 @@ from eventquay.functions.expressions import named
 from eventquay.functions.utc import instant
 from eventquay.operators.ordered import SlicedWindow, following, overall, running
 from eventquay.operators.ranking import top_k
-from eventquay.operators.skew import salted_join
+from eventquay.operators.skew import find_hot_keys, salted_join
 from eventquay.schema import EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS
 from eventquay.storage.workspace import materialize
@@ -54,11 +54,15 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     audiences = materialize(pairs.groupBy("product_id").count(), "audiences")
     by_audience = SlicedWindow(audiences, [], ["-count", "product_id"])
     charts = by_audience.add(audiences, place=running("sum", "1")).select("product_id", "place")
-    seen = materialize(pairs.join(charts, "product_id"), "seen")
+    hot_products = find_hot_keys(events, ["product_id"])
 
-    ties = companions(events).join(charts.toDF("companion", "place"), "companion")
+    def join_by_product(rows: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
+        return salted_join(rows, lookup, ["product_id"], [spread_by], hot=hot_products)
+
+    seen = materialize(join_by_product(pairs, charts, "user_id"), "seen")
+    ties = join_by_product(companions(events).toDF("origin", "product_id", "tie"), charts, "origin")
     tied = (
-        salted_join(seen.drop("place"), ties, ["product_id"], spread_by=["user_id"])
+        join_by_product(seen.drop("place"), ties.withColumn("product_id", ties.origin), "user_id")
         .select("user_id", "place", "tie")
         .union(_first_unseen_places(seen, k).selectExpr("*", "0D"))
         .union(seen.selectExpr("user_id", "place", "NULL"))
@@ -68,9 +72,10 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
         .agg(*named(score=f"sum(tie) + {MIN_TIE}D / (1 + place)", is_seen="any(tie IS NULL)"))
         .where("NOT is_seen")
     )
-    best = top_k(unseen, ["user_id"], "score DESC, place", k, "product_rank")
+    best = materialize(top_k(unseen, ["user_id"], "score DESC, place", k, "product_rank"), "best")
     # Places past the end of the charts rank last, and have no product to join.
-    return best.join(charts, "place").select("user_id", "product_rank", "product_id", "score")
+    listed = salted_join(best, charts, ["place"], spread_by=["user_id"])
+    return listed.select("user_id", "product_rank", "product_id", "score")
 
 
 def product_recommendations(

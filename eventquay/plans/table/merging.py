@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from eventquay.functions.expressions import named
 from eventquay.operators.ordered import following, running
 from eventquay.operators.screening import accepted_events
-from eventquay.operators.upsert import arrival_window, last_arrivals, upsert, with_arrival
-from eventquay.schema import ARRIVAL, ARRIVAL_COLUMNS, EVENT_COLUMNS, EVENT_KEY
+from eventquay.operators.upsert import arrival_window, good_deliveries, last_arrivals, upsert
+from eventquay.schema import ARRIVAL, ARRIVAL_COLUMNS, EVENT_COLUMNS, EVENT_DATE, EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
-from eventquay.sources.event_table import EVENT_DATE, EventTable
+from eventquay.sources.event_table import EventTable
 from eventquay.storage.workspace import new_workspace
 
 
@@ -34,7 +34,7 @@ def merge_feed(table: EventTable, feed: DataFrame) -> DataFrame:
     For feeds that are large next to the table. Returns the merged table with `merge_action`.
     """
     merged = upsert(table.rows().drop(EVENT_DATE), last_arrivals(feed))
-    return table.replace(merged).select(*EVENT_COLUMNS, "merge_action")
+    return table.replace(merged).read().select(*EVENT_COLUMNS, "merge_action")
 
 
 def catch_up(table: EventTable, feed: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def catch_up(table: EventTable, feed: DataFrame) -> DataFrame:
             }
         )
     )
-    return table.upsert(missed.drop("stored_at")).select(*EVENT_COLUMNS, "merge_action")
+    return table.upsert(missed.drop("stored_at")).read().select(*EVENT_COLUMNS, "merge_action")
 
 
 def fold_in_feed(table: EventTable, feed: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def fold_in_feed(table: EventTable, feed: DataFrame) -> DataFrame:
     so the two confirm each other.
     """
     before = table.rows().selectExpr(EVENT_KEY, f"{EVENT_DATE} AS old_date", f"{ARRIVAL} AS held")
-    changes = table.upsert(accepted_events(with_arrival(feed)).select(*EVENT_COLUMNS, ARRIVAL))
+    changes = table.upsert(good_deliveries(feed)).read()
     table.compact()
 
     applied = changes.join(before, EVENT_KEY, "left").where(f"held IS NULL OR {ARRIVAL} >= held")
@@ -93,19 +93,19 @@ def dedup_latest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events merged with the feed, each marked inserted, updated or kept."""
-    return merge_feed(working_copy(spark, data_dir), WIRE_EVENTS.read(spark, data_dir))
+    return merge_feed(_working_copy(spark, data_dir), WIRE_EVENTS.read(spark, data_dir))
 
 
 def catch_up_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the feed that the stored ones were missing or behind on, as now written."""
-    return catch_up(working_copy(spark, data_dir), WIRE_EVENTS.read(spark, data_dir))
+    return catch_up(_working_copy(spark, data_dir), WIRE_EVENTS.read(spark, data_dir))
 
 
 def compact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each date's rows changed when the feed was folded into a new snapshot."""
-    return fold_in_feed(working_copy(spark, data_dir), WIRE_EVENTS.read(spark, data_dir))
+    return fold_in_feed(_working_copy(spark, data_dir), WIRE_EVENTS.read(spark, data_dir))
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> EventTable:
+def _working_copy(spark: SparkSession, data_dir: str) -> EventTable:
     """A new table that starts as the stored events and leaves their files untouched."""
     return EventTable(spark, new_workspace(spark, "events")).create(STORED_EVENTS.path(data_dir))

@@ -13,6 +13,9 @@ from pyspark.sql.types import (
 
 EVENT_KEY = "event_id"
 
+# The UTC date of an event's time, by which the table is partitioned.
+EVENT_DATE = "event_date"
+
 # The kinds of event that the table takes unless the caller names others.
 EVENT_TYPES = ("view", "click", "purchase", "add_to_cart")
 
@@ -74,9 +77,6 @@ COMPARED_COLUMNS = tuple(
 )
 
 WIRE_SCHEMA = StructType([StructField(name, StringType()) for name in WIRE_FIELDS])
-EVENT_SCHEMA = StructType(
-    [StructField(name, kind, name != EVENT_KEY) for name, kind in EVENT_COLUMN_TYPES.items()]
-)
 
 # A record's place in the order of arrival. Structs compare field by field, so greater is later.
 # `split_start` is the byte at which the record's split begins when a large file is read in parts.

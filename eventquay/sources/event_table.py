@@ -10,39 +10,36 @@ batches nor on the order in which those were applied.
 
 import json
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.rules import Rules
 from eventquay.functions.utc import instant, utc_date
 from eventquay.operators.upsert import latest_by_key
-from eventquay.schema import ARRIVAL, ARRIVAL_TYPE, EVENT_COLUMN_TYPES, EVENT_COLUMNS, EVENT_KEY
+from eventquay.schema import (
+    ARRIVAL,
+    ARRIVAL_TYPE,
+    EVENT_COLUMN_TYPES,
+    EVENT_COLUMNS,
+    EVENT_DATE,
+    EVENT_KEY,
+)
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.keyed_table import ChangeLog
+from eventquay.sources.snapshot import Snapshot
 from eventquay.storage import filesystem
-from eventquay.storage.commits import Commit
-
-EVENT_DATE = "event_date"
-
-# A snapshot borrows untouched dates from earlier ones. Each lender is one more scan to plan.
-MAX_LENDING_SNAPSHOTS = 8
+from eventquay.storage.change_log import ChangeLog, TableState
+from eventquay.storage.commits import Commit, Written
 
 _ROW_COLUMNS = (*EVENT_COLUMNS, ARRIVAL, EVENT_DATE)
 _ROW_SCHEMA = f"{STORED_EVENTS.schema}, {ARRIVAL} {ARRIVAL_TYPE.simpleString()}, {EVENT_DATE} date"
 _CHANGE_SCHEMA = f"{_ROW_SCHEMA}, deliveries bigint, newest_time timestamp"
 
-# Notes kept in a snapshot's folder: the dates that it leaves in earlier snapshots, by the name of
-# their folder, and the microsecond at which its newest delivery landed.
-_BORROWED = "_borrowed.json"
-_NEWEST_LANDING = "_newest_landing.json"
-
 
 class EventTable:
     """The 15-column event table at `path`.
 
-    One job upserts at a time. Any number may read, and `compact` may run alongside.
+    Any number of jobs may read it. One may write, and one `compact` may run beside upserts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -77,16 +74,13 @@ class EventTable:
         """The current events."""
         return self.rows().select(*EVENT_COLUMNS)
 
-    def rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current events with `arrival` and `event_date`; only the ids in `matching` if given.
+    def rows(self, matching: DataFrame | None = None, before: Written | None = None) -> DataFrame:
+        """The events with `arrival` and `event_date`, now or just `before` an upsert.
 
-        Events that were loaded and not delivered have no arrival, and any delivery replaces them.
+        With `matching`, only the ids in it. Events that were loaded and not delivered have no
+        arrival, and any delivery replaces them.
         """
-        snapshot, pending = self._log.state()
-        parts = self._snapshot_rows(snapshot), self._log.changes.read(pending)
-        if matching is not None:
-            parts = (part.join(matching, EVENT_KEY, "left_semi") for part in parts)
-        return _overlay(*parts, len(pending), self._note(snapshot, _NEWEST_LANDING))
+        return self._merge(self._log.state(before and before.commit), matching)
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The events from `start` up to but not including `end`.
@@ -103,11 +97,11 @@ class EventTable:
         """Every upsert so far: a row per event and batch, with `deliveries` and `newest_time`."""
         return self._log.changes.read()
 
-    def upsert(self, events: DataFrame, label: str = "") -> DataFrame:
+    def upsert(self, events: DataFrame, label: str = "") -> Written:
         """Insert or replace typed `events`, whole or not at all and once per `label`.
 
-        `events` have an `arrival` and may repeat an id. Returns the rows as written, one per id.
-        Other columns are kept in them as a record, but are not part of the table.
+        `events` have an `arrival` and may repeat an id. One row per id is written. Any other
+        columns are kept in it as a record, but are not part of the table.
         """
         latest = latest_by_key(
             _checked(events),
@@ -117,14 +111,18 @@ class EventTable:
             newest_time="max(timestamp)",
         )
         rows = _as_rows(latest)
-        commit = self._log.changes.write(rows, label)
-        return self.spark.read.schema(rows.schema).parquet(commit.path)
+        return Written(self.spark, self._log.changes.write(rows, label), rows.schema)
 
-    def replace(self, events: DataFrame) -> DataFrame:
-        """Make `events`, one per id, the table's whole content, and return them as written."""
+    def replace(self, events: DataFrame) -> Written:
+        """Make `events`, one per id, the table's whole content, at once or not at all."""
         rows = _as_rows(_checked(events))
-        commit = self._write_snapshot(self._log.reserve_snapshot(*self._log.state()), rows)
-        return self.spark.read.schema(rows.schema).parquet(commit.path)
+        commit = self._log.reserve_snapshot(self._log.state())
+        self._snapshot(commit).write(rows)
+        return Written(self.spark, commit, rows.schema)
+
+    def pending_upserts(self) -> int:
+        """How many upserts every reader has to merge until the next compaction."""
+        return len(self._log.state().pending)
 
     def compact(self) -> None:
         """Fold the pending upserts into a new snapshot, rewriting only the dates they touch.
@@ -132,18 +130,11 @@ class EventTable:
         The old snapshot stays current until the new one is complete, so a failed run is simply
         run again.
         """
-        snapshot, pending = self._log.state()
-        if snapshot and not pending:
+        state = self._log.state()
+        if state.snapshot and not state.pending:
             return
-        settled, changed = self._snapshot_rows(snapshot), self._log.changes.read(pending)
-        folder = self._log.reserve_snapshot(snapshot, pending)
-        if snapshot:
-            borrowed = self._untouched(snapshot, _touched_dates(settled, changed))
-            self._write_note(folder, _BORROWED, borrowed)
-            if dates := [f"DATE'{date}'" for lent in borrowed.values() for date in lent]:
-                settled = settled.where(f"{EVENT_DATE} NOT IN ({', '.join(dates)})")
-        newest_landing = self._note(snapshot, _NEWEST_LANDING)
-        self._write_snapshot(folder, _overlay(settled, changed, len(pending), newest_landing))
+        borrowed = state.snapshot and self._snapshot(state.snapshot).lendable(self._touched(state))
+        self._snapshot(self._log.reserve_snapshot(state)).write(self._merge(state), borrowed)
 
     def obsolete_folders(self) -> list[str]:
         """The snapshots and upserts that current readers no longer need.
@@ -151,73 +142,53 @@ class EventTable:
         The table never deletes them: how long old readers and audits need them is for its owner
         to decide.
         """
-        snapshot = self._log.snapshots.latest()
-        if not snapshot:
+        latest = self._log.snapshots.latest()
+        if not latest:
             return []
-        lenders = self._date_homes(snapshot)
-        old = [
-            commit
-            for commit in self._log.snapshots.commits()
-            if commit.number < snapshot.number and commit.name not in lenders
-        ]
-        # The newest upsert stays in any case: it numbers the next, and its batch may be replayed.
-        changes = self._log.changes.commits()[:-1]
-        old += [commit for commit in changes if commit.number < self._log.first_pending(snapshot)]
-        return [commit.path for commit in old]
+        lenders = self._snapshot(latest).borrowed()
+        return [old.path for old in self._log.superseded_by(latest) if old.name not in lenders]
 
     def _read_definition(self) -> dict:
         if not self.exists():
             raise FileNotFoundError(f"there is no event table at {self.path}")
         return json.loads(filesystem.read_text(self.spark, self._definition))
 
-    def _snapshot_rows(self, snapshot: Commit | None) -> DataFrame:
-        snapshots = self._log.snapshots
-        if snapshot:
-            parts = [snapshots.read([snapshot])]
-            for name, dates in self._note(snapshot, _BORROWED, {}).items():
-                home = f"{snapshots.path}/{name}"
-                reader = self.spark.read.schema(_ROW_SCHEMA).option("basePath", home)
-                parts.append(reader.parquet(*(f"{home}/{EVENT_DATE}={date}" for date in dates)))
-            return reduce(DataFrame.unionByName, parts)
+    def _snapshot(self, commit: Commit) -> Snapshot:
+        return Snapshot(self._log.snapshots, commit)
+
+    def _settled(self, state: TableState) -> DataFrame:
+        """The rows without the pending upserts."""
+        if state.snapshot:
+            return self._snapshot(state.snapshot).read()
         if origin := self._read_definition()["starting_from"]:
             return _as_rows(self.spark.read.schema(STORED_EVENTS.schema).parquet(origin))
-        return snapshots.read([])
-
-    def _write_snapshot(self, folder: Commit, rows: DataFrame) -> Commit:
-        landings = Observation()
-        newest = F.expr(f"coalesce(max(unix_micros({ARRIVAL}.landed_at)), 0) AS newest")
-        # Rebalancing gives each date few files but spreads a heavy date over many tasks.
-        laid_out = (
-            rows.hint("rebalance", EVENT_DATE)
-            .observe(landings, newest)
-            .sortWithinPartitions(EVENT_DATE, "timestamp")
-        )
-        self._log.snapshots.fill(folder, laid_out, [EVENT_DATE])
-        self._write_note(folder, _NEWEST_LANDING, landings.get["newest"])
-        return folder
-
-    def _write_note(self, snapshot: Commit, name: str, content: object) -> None:
-        filesystem.write_text(self.spark, f"{snapshot.path}/{name}", json.dumps(content))
-
-    def _note(self, snapshot: Commit | None, name: str, default=None):
-        if not (snapshot and filesystem.exists(self.spark, f"{snapshot.path}/{name}")):
-            return default
-        return json.loads(filesystem.read_text(self.spark, f"{snapshot.path}/{name}"))
-
-    def _date_homes(self, snapshot: Commit) -> dict[str, list[str]]:
-        """All dates of `snapshot`, by the name of the folder that holds them."""
-        own = [name.partition("=")[2] for name in filesystem.list_names(self.spark, snapshot.path)]
-        return {**self._note(snapshot, _BORROWED, {}), snapshot.name: own}
-
-    def _untouched(self, snapshot: Commit, touched: set[str]) -> dict[str, list[str]]:
-        """The dates that the next snapshot can borrow, from the folders that have most of them."""
-        lenders = [
-            (name, intact)
-            for name, dates in self._date_homes(snapshot).items()
-            if (intact := sorted(set(dates) - touched))
-        ]
-        lenders.sort(key=lambda lender: len(lender[1]), reverse=True)
-        return dict(lenders[:MAX_LENDING_SNAPSHOTS])
+        return self._log.snapshots.read([])
+
+    def _merge(self, state: TableState, matching: DataFrame | None = None) -> DataFrame:
+        """The settled rows with the pending upserts laid over them.
+
+        This takes anti-joins only, so the settled rows are not shuffled while changes are few.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, EVENT_KEY, "left_semi")
+
+        settled = self._settled(state)
+        if not state.pending:
+            return wanted(settled)
+        changed = self._log.changes.read(state.pending).select(*_ROW_COLUMNS)
+        if state.snapshot:
+            changed = _not_overtaken(changed, settled, self._snapshot(state.snapshot))
+        changed = wanted(changed)
+        latest = latest_by_key(changed, [EVENT_KEY], ARRIVAL) if len(state.pending) > 1 else changed
+        return wanted(settled).join(changed, EVENT_KEY, "left_anti").unionByName(latest)
+
+    def _touched(self, state: TableState) -> set[str]:
+        """The dates that changed events are on or were on. The calendar bounds their number."""
+        changed = self._log.changes.read(state.pending)
+        replaced = self._settled(state).join(changed, EVENT_KEY, "left_semi")
+        dates = replaced.select(EVENT_DATE).union(changed.select(EVENT_DATE)).distinct()
+        return {date for (date,) in dates.selectExpr(f"string({EVENT_DATE})").collect()}
 
 
 def _checked(events: DataFrame) -> DataFrame:
@@ -235,35 +206,15 @@ def _as_rows(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_DATE, utc_date("timestamp"))
 
 
-def _overlay(
-    settled: DataFrame, changed: DataFrame, commits: int, newest_landing: int | None
-) -> DataFrame:
-    """The snapshot rows `settled` with the rows `changed` by so many `commits` laid over them.
+def _not_overtaken(changed: DataFrame, settled: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The `changed` rows, without those for which `snapshot` already holds a later delivery.
 
-    Both steps are anti-joins, so the snapshot is not shuffled as long as the changes are few.
+    Only `settled` rows that landed after the oldest change can be later. There are seldom any,
+    which the snapshot's newest landing time shows without any of its files being opened.
     """
-    if not commits:
-        return settled
-    latest = changed.select(*_ROW_COLUMNS)
-    if commits > 1:
-        latest = latest_by_key(latest, [EVENT_KEY], ARRIVAL)
-
-    def unbeaten(rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
-        marks = rivals.selectExpr(f"{EVENT_KEY} AS rival_key", f"{ARRIVAL} AS rival")
-        return rows.join(marks, F.expr(f"{EVENT_KEY} = rival_key AND ({beats})"), "left_anti")
-
-    # Only snapshot rows that landed after the oldest pending delivery can beat one. There are
-    # seldom any, which the snapshot's `newest_landing` shows without any file being opened.
     oldest = changed.selectExpr(f"min({ARRIVAL}.landed_at)").scalar()
     recent = settled.where(F.col(f"{ARRIVAL}.landed_at") >= oldest)
-    if newest_landing is not None:
-        recent = recent.where(F.unix_micros(oldest) <= newest_landing)
-    kept = unbeaten(settled, changed, f"{ARRIVAL} IS NULL OR rival >= {ARRIVAL}")
-    return kept.unionByName(unbeaten(latest, recent, f"rival > {ARRIVAL}"))
-
-
-def _touched_dates(settled: DataFrame, changed: DataFrame) -> set[str]:
-    """The dates that changed events are on or were on. The calendar bounds their number."""
-    left = settled.join(changed, EVENT_KEY, "left_semi")
-    dates = left.select(EVENT_DATE).union(changed.select(EVENT_DATE)).distinct()
-    return {date for (date,) in dates.selectExpr(f"string({EVENT_DATE})").collect()}
+    if (newest := snapshot.newest_landing()) is not None:
+        recent = recent.where(F.unix_micros(oldest) <= newest)
+    rivals = recent.selectExpr(f"{EVENT_KEY} AS rival_key", f"{ARRIVAL} AS rival")
+    return changed.join(rivals, F.expr(f"{EVENT_KEY} = rival_key AND rival > {ARRIVAL}"), "anti")

@@ -7,56 +7,34 @@ from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import same_values
 from eventquay.operators.upsert import latest_by_key
-from eventquay.storage.commits import Commit, CommitFolder
+from eventquay.storage.change_log import ChangeLog, TableState
+from eventquay.storage.commits import Written
 
 # Reading merges the pending upserts, so it slows down as they pile up.
 MAX_PENDING_UPSERTS = 64
 
 _COMMIT = "_commit"
-_FOLDED_BEFORE = "before-"
-
-
-class ChangeLog:
-    """A table kept as a snapshot plus the upserts that were committed after it."""
-
-    def __init__(self, spark: SparkSession, path: str, snapshot_schema: str, change_schema: str):
-        self.snapshots = CommitFolder(spark, f"{path}/snapshots", snapshot_schema)
-        self.changes = CommitFolder(spark, f"{path}/changes", change_schema)
-
-    def state(self) -> tuple[Commit | None, list[Commit]]:
-        """The current snapshot, if any, and the upserts that it doesn't hold yet."""
-        snapshot = self.snapshots.latest()
-        return snapshot, self.changes.commits(after=self.first_pending(snapshot) - 1)
-
-    def reserve_snapshot(self, snapshot: Commit | None, pending: Sequence[Commit]) -> Commit:
-        """The folder for a snapshot that takes the place of the given state.
-
-        Upserts that were committed since that state was read stay pending.
-        """
-        boundary = pending[-1].number + 1 if pending else self.first_pending(snapshot)
-        return self.snapshots.reserve(f"{_FOLDED_BEFORE}{boundary}")
-
-    @staticmethod
-    def first_pending(snapshot: Commit | None) -> int:
-        """The number of the first upsert that `snapshot` doesn't hold."""
-        return int(snapshot.label.removeprefix(_FOLDED_BEFORE)) if snapshot else 0
 
 
 class KeyedTable:
     """One row per key, where the latest upsert wins. Null is a key value like any other."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.spark = spark
+        self.schema = schema
         self.keys = list(keys)
         self._log = ChangeLog(spark, path, schema, f"{schema}, {_COMMIT} bigint")
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
+    def upsert(self, rows: DataFrame, label: str = "") -> Written:
         """Insert or replace `rows`, one per key, whole or not at all and once per `label`."""
         changes = self._log.changes
-        if not (label and self.has_applied(label)):
+        commit = changes.find(label)
+        if not commit:
             commit = changes.reserve(label)
             changes.fill(commit, rows.withColumn(_COMMIT, F.expr(f"{commit.number}L")))
-        if len(self._log.state()[1]) >= MAX_PENDING_UPSERTS:
+        if len(self._log.state().pending) >= MAX_PENDING_UPSERTS:
             self.compact()
+        return Written(self.spark, commit, self.schema)
 
     def has_applied(self, label: str) -> bool:
         """Whether an upsert with `label` is complete."""
@@ -68,27 +46,24 @@ class KeyedTable:
         `matching` has some or all of the key columns. It is applied before versions are merged,
         so a small lookup shuffles only the rows that it finds.
         """
-        return self._merge(*self._log.state(), matching)
+        return self._merge(self._log.state(), matching)
 
     def compact(self) -> None:
         """Fold the pending upserts into a new snapshot."""
-        snapshot, pending = self._log.state()
-        if pending:
-            folder = self._log.reserve_snapshot(snapshot, pending)
-            self._log.snapshots.fill(folder, self._merge(snapshot, pending, None))
+        state = self._log.state()
+        if state.pending:
+            self._log.snapshots.fill(self._log.reserve_snapshot(state), self._merge(state))
 
-    def _merge(
-        self, snapshot: Commit | None, pending: Sequence[Commit], matching: DataFrame | None
-    ) -> DataFrame:
+    def _merge(self, state: TableState, matching: DataFrame | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        changed = wanted(self._log.changes.read(pending))
-        if len(pending) > 1:
+        changed = wanted(self._log.changes.read(state.pending))
+        if len(state.pending) > 1:
             changed = latest_by_key(changed, self.keys, _COMMIT).select(changed.columns)
         changed = changed.drop(_COMMIT)
-        if not snapshot:
+        if not state.snapshot:
             return changed
-        settled = wanted(self._log.snapshots.read([snapshot])).alias("old")
+        settled = wanted(self._log.snapshots.read([state.snapshot])).alias("old")
         same_key = same_values("old", "new", self.keys)
         return settled.join(changed.alias("new"), same_key, "left_anti").unionByName(changed)

@@ -6,7 +6,7 @@ failed write needs no cleaning up, and a reader of an earlier write is never dis
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -31,6 +31,18 @@ class Commit:
         return self.path.rpartition("/")[2]
 
 
+@dataclass(frozen=True)
+class Written:
+    """The receipt for a write, from which just those rows can be read back."""
+
+    spark: SparkSession
+    commit: Commit
+    schema: StructType | str
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.commit.path)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that Catalyst knows to be empty, so that joins and unions with it are free."""
     row_type = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
@@ -50,7 +62,7 @@ class CommitFolder:
 
     def write(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> Commit:
         """Write `rows` as the next commit, unless a commit with the non-empty `label` exists."""
-        return (label and self.find(label)) or self.fill(self.reserve(label), rows, partition_by)
+        return self.find(label) or self.fill(self.reserve(label), rows, partition_by)
 
     def reserve(self, label: str = "") -> Commit:
         """Choose the folder of the next commit, for a caller with side files to put there."""
@@ -68,13 +80,13 @@ class CommitFolder:
         return commit
 
     def find(self, label: str) -> Commit | None:
-        """The complete commit with `label`, if there is one."""
-        labelled = (commit for commit in self._attempts() if commit.label == label)
+        """The complete commit with the non-empty `label`, if there is one."""
+        labelled = (commit for commit in self._attempts() if label and commit.label == label)
         return next(filter(self._is_complete, labelled), None)
 
-    def latest(self) -> Commit | None:
-        """The newest complete commit, if there is one."""
-        return next(filter(self._is_complete, reversed(self._attempts())), None)
+    def latest(self, condition: Callable[[Commit], bool] | None = None) -> Commit | None:
+        """The newest complete commit, or the newest that meets `condition`, if there is one."""
+        return next(filter(self._is_complete, filter(condition, reversed(self._attempts()))), None)
 
     def commits(self, after: int = -1) -> list[Commit]:
         """The complete commits numbered above `after`, oldest first."""

@@ -12,6 +12,7 @@ from eventquay.functions.utc import micros, utc_hour
 from eventquay.operators.normalize import convert_fields
 from eventquay.operators.ordered import SlicedWindow, running
 from eventquay.operators.screening import IS_REJECTED, IS_VALID, has_reason, judge, validate
+from eventquay.operators.skew import salted_join
 from eventquay.schema import ARRIVAL_COLUMNS, EVENT_KEY
 from eventquay.sources.datasets import WIRE_EVENTS
 from eventquay.sources.keyed_table import KeyedTable
@@ -156,8 +157,9 @@ class BatchCounts(LiveView):
         self._lines = KeyedTable(
             spark,
             f"{folder}/lines",
-            "file_name string, line_no int, is_valid boolean, written_id string",
-            ["file_name", "line_no"],
+            "file_name string, line_no int, line_landed timestamp, is_valid boolean,"
+            " written_id string",
+            ["file_name", "line_no", "line_landed"],
         )
         self._files = KeyedTable(
             spark,
@@ -166,34 +168,36 @@ class BatchCounts(LiveView):
             ["file_name"],
         )
         counts = ", ".join(f"{name} long" for name in self._COUNTS)
-        schema = f"batch_no long, {counts}, first_landed timestamp"
-        self._log = KeyedTable(spark, f"{folder}/log", schema, ["batch_no"])
+        self._log = KeyedTable(spark, f"{folder}/log", f"batch_no long, {counts}", ["batch_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         verdict = named(is_valid=IS_VALID, written_id=f"if({IS_REJECTED}, NULL, {EVENT_KEY})")
-        return judge(stream).select(*ARRIVAL_COLUMNS, *verdict)
+        place = ("file_name", "line_no", *named(line_landed="landed_at"))
+        return judge(stream).select(*place, *verdict)
 
     def apply(self, batch: runner.Batch) -> None:
-        with cached(batch.rows) as lines:
-            self._lines.upsert(lines.drop("landed_at").distinct(), batch.label)
-            with cached(self._admit(lines.select("file_name", "landed_at"))) as files:
-                counts = (
-                    self._lines.read(matching=files.select("file_name"))
-                    .join(files, "file_name")
-                    .groupBy("batch_no")
-                    .agg(*named(**self._COUNTS, first_landed="min(landed_at)"))
-                )
-                self._log.upsert(counts, batch.label)
-                self._files.upsert(files, batch.label)
+        lines = self._lines.upsert(batch.rows.distinct(), batch.label).read()
+        first_lines = lines.groupBy("file_name").agg(*named(landed_at="min(line_landed)"))
+        with cached(first_lines) as arrived:
+            files = self._files.upsert(self._admit(arrived), batch.label).read()
+        # No line of these files landed before this, so older parts of the table are skipped.
+        since = files.selectExpr("min(landed_at)").scalar()
+        recent = self._lines.read().where(F.col("line_landed") >= since)
+        counts = (
+            salted_join(recent, files, ["file_name"], spread_by=["line_no"])
+            .groupBy("batch_no")
+            .agg(*named(**self._COUNTS))
+        )
+        self._log.upsert(counts, batch.label)
 
     def read(self) -> DataFrame:
-        return self._log.read().drop("first_landed")
+        return self._log.read()
 
     def _admit(self, arrived: DataFrame) -> DataFrame:
-        """The `batch_no` of every file from the first batch that the `arrived` lines affect."""
-        met_before = self._files.read(matching=arrived.select("file_name").distinct())
+        """The `batch_no` of every file from the first batch that the `arrived` files affect."""
+        met_before = self._files.read(matching=arrived.select("file_name"))
         oldest = arrived.union(met_before.drop("batch_no")).selectExpr("min(landed_at)").scalar()
-        older = self._log.read().where(F.col("first_landed") < oldest)
+        older = self._files.read().where(F.col("landed_at") < oldest)
         (first_batch,) = older.selectExpr("coalesce(max(batch_no), 0)").first()
         files = (
             arrived.union(self._files.read().where(f"batch_no >= {first_batch}").drop("batch_no"))

@@ -4,6 +4,7 @@ Run it on a new cluster or file system before trusting it with live events.
 """
 
 from dataclasses import replace
+from typing import NoReturn
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ _PLANNED_FAILURE = "planned failure of the recovery drill"
 class _UnacknowledgedTable(EventTable):
     """A table whose writes succeed but are reported as failed, as when a connection drops."""
 
-    def upsert(self, events: DataFrame, label: str = "") -> DataFrame:
+    def upsert(self, events: DataFrame, label: str = "") -> NoReturn:
         super().upsert(events, label)
         raise OSError(_PLANNED_FAILURE)
 

@@ -79,8 +79,8 @@ def drain(*queries: StreamingQuery) -> None:
 
 def stop_between_batches(query: StreamingQuery) -> None:
     """Let the batch in progress finish, stop the stream, and raise its failure if it had one."""
-    finished = _last_batch(query)
-    while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == finished:
+    finished = _last_trigger(query)
+    while query.isActive and query.status["isTriggerActive"] and _last_trigger(query) == finished:
         time.sleep(_POLL_S)
     failure = query.exception()
     query.stop()
@@ -88,17 +88,24 @@ def stop_between_batches(query: StreamingQuery) -> None:
         raise failure
 
 
-def run_until_stopped(query: StreamingQuery, on_tick: Callable[[], object] | None = None) -> None:
-    """Block the main thread until the stream ends or the process is interrupted or terminated."""
+def run_until_stopped(query: StreamingQuery, *chores: Callable[[], object]) -> None:
+    """Block the main thread until the stream ends or the process is interrupted or terminated.
+
+    Whenever the stream has moved on, `chores` are run on this thread without holding it up.
+    """
     asked_to_stop = threading.Event()
     handlers = {
         number: signal.signal(number, lambda *_: asked_to_stop.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        while query.isActive and not asked_to_stop.wait(5 * _POLL_S):
-            if on_tick:
-                on_tick()
+        is_active, attended = True, None
+        while is_active and not asked_to_stop.wait(5 * _POLL_S):
+            is_active, finished = query.isActive, _last_trigger(query)
+            if finished != attended:
+                attended = finished
+                for chore in chores:
+                    chore()
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
@@ -124,9 +131,10 @@ def background(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
         action.result()
 
 
-def _last_batch(query: StreamingQuery) -> int | None:
+def _last_trigger(query: StreamingQuery) -> str | None:
+    """When the last finished trigger began. Ids won't do: an idle trigger reports the next one."""
     progress = query.lastProgress
-    return progress.batchId if progress else None
+    return progress.timestamp if progress else None
 
 
 def _run_id(spark: SparkSession, checkpoint: str) -> int:

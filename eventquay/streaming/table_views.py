@@ -1,18 +1,22 @@
 """Live figures about the event table while a feed of inserts, resends and updates streams in."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from eventquay.functions.expressions import named
 from eventquay.functions.measures import MONEY
 from eventquay.functions.utc import utc_hour
 from eventquay.operators.screening import accepted_events
-from eventquay.operators.upsert import latest_by_key, with_arrival
+from eventquay.operators.upsert import good_deliveries, latest_by_key
 from eventquay.plans.sales.categories import CATEGORY_MEASURES, category_totals
-from eventquay.schema import ARRIVAL, EVENT_COLUMNS, EVENT_KEY
+from eventquay.schema import ARRIVAL, EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.keyed_table import KeyedTable
-from eventquay.storage.commits import CommitFolder
+from eventquay.sources.landing import TRIGGER_INTERVAL_S
+from eventquay.storage.commits import CommitFolder, Written
 from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming.runner import Batch
 from eventquay.streaming.views import LiveView
@@ -28,7 +32,6 @@ class RunningCount(LiveView):
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         super().__init__(spark, folder)
         self._stored_keys = stored.select(EVENT_KEY)
-        self._stored_count = stored.count()
         self._first_hours = KeyedTable(
             spark, f"{folder}/first_hours", "event_id string, landed_hour timestamp", [EVENT_KEY]
         )
@@ -56,6 +59,10 @@ class RunningCount(LiveView):
     def read(self) -> DataFrame:
         return self._counts.read_latest()
 
+    @cached_property
+    def _stored_count(self) -> int:
+        return self._stored_keys.count()
+
     def _earlier_than_known(self, landings: DataFrame) -> DataFrame:
         """The new events in `landings`, and those that landed before their `known_hour`."""
         earliest = landings.groupBy(EVENT_KEY).agg(*named(landed_hour="min(landed_hour)"))
@@ -86,26 +93,31 @@ class CategoryTotals(LiveView):
         self.table = EventTable(spark, f"{folder}/events").create(starting_from)
         self._totals = CommitFolder(spark, f"{folder}/totals", self._SCHEMA)
 
+    def start(
+        self, stream: DataFrame, interval_s: float | None = TRIGGER_INTERVAL_S
+    ) -> list[StreamingQuery]:
+        self._totals.write(category_totals(self.table.read()), label="opening")
+        return super().start(stream, interval_s)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _deliveries(stream)
+        return good_deliveries(stream)
 
     def apply(self, batch: Batch) -> None:
-        with cached(batch.rows) as events:
-            entries = self._adjustments(events).unionByName(self.read().selectExpr("*", "1 sign"))
-            sums = {name: f"sum(if(sign > 0, {name}, -{name}))" for name in CATEGORY_MEASURES}
-            totals = entries.groupBy("product_category").agg(*named(**sums))
-            self._totals.write(totals.where("event_count > 0"), batch.label)
-            self.table.upsert(events, batch.label)
+        adjustments = self._adjustments(self.table.upsert(batch.rows, batch.label))
+        entries = adjustments.unionByName(self.read().selectExpr("*", "1 AS sign"))
+        sums = {name: f"sum(if(sign > 0, {name}, -{name}))" for name in CATEGORY_MEASURES}
+        totals = entries.groupBy("product_category").agg(*named(**sums))
+        self._totals.write(totals.where("event_count > 0"), batch.label)
 
     def read(self) -> DataFrame:
-        latest = self._totals.latest()
-        return self._totals.read([latest]) if latest else category_totals(self.table.read())
+        return self._totals.read_latest()
 
-    def _adjustments(self, events: DataFrame) -> DataFrame:
-        """Totals of the rows that `events` bring (`sign` 1) and of those they replace (-1)."""
+    def _adjustments(self, upsert: Written) -> DataFrame:
+        """Totals of the rows that `upsert` brought (`sign` 1) and of those it replaced (-1)."""
         image = f"struct({ARRIVAL}, {self._COUNTED})"
-        new = events.groupBy(EVENT_KEY).agg(*named(new=f"max({image})"))
-        old = self.table.rows(matching=new.select(EVENT_KEY)).select(EVENT_KEY, *named(old=image))
+        new = upsert.read().select(EVENT_KEY, *named(new=image))
+        replaced = self.table.rows(matching=new.select(EVENT_KEY), before=upsert)
+        old = replaced.select(EVENT_KEY, *named(old=image))
         return (
             new.join(old, EVENT_KEY, "left")
             .where(f"old.{ARRIVAL} IS NULL OR new.{ARRIVAL} > old.{ARRIVAL}")
@@ -125,7 +137,7 @@ class LateOverwrites(LiveView):
         self.table = EventTable(spark, f"{folder}/events").create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _deliveries(stream)
+        return good_deliveries(stream)
 
     def apply(self, batch: Batch) -> None:
         self.table.upsert(batch.rows, batch.label)
@@ -165,7 +177,3 @@ def stream_late_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events for which an older event time streamed in later and overwrote a newer one."""
     view = LateOverwrites(spark, new_workspace(spark, "late-overwrites"))
     return view.catch_up(WIRE_EVENTS.stream(spark, data_dir))
-
-
-def _deliveries(feed: DataFrame) -> DataFrame:
-    return accepted_events(with_arrival(feed)).select(*EVENT_COLUMNS, ARRIVAL)

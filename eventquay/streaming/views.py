@@ -15,8 +15,8 @@ class LiveView(ABC):
     The result, its state and its checkpoint all live in `folder`, so a new object on the same
     folder resumes where the last one stopped. Rows may come in any order and in any batches.
 
-    Where a batch makes two writes, the result goes first and the state that it was derived from
-    second, each under the batch's label. A replay then finds either the old state or no work.
+    A write that builds on earlier state carries the batch's label, and comes before that state is
+    advanced or reads it as it was. So a replay finds either the old state or nothing left to do.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # Tests run many tiny queries, for which the JVM's optimising compiler only costs time.
     java_options = (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -Djdk.lang.Process.launchMechanism=VFORK"
         f" -Dderby.stream.error.file={scratch / 'derby.log'}"
     )
     session = build_session(

@@ -34,7 +34,8 @@ def test_ingest_repair_compact_and_query(spark, tmp_path, cli):
     cli("create-table", table="events")
     assert cli("count", table="events") == "0\n"
     folders = {"source": "landing", "table": "events", "checkpoint": "c", "audit": "a"}
-    cli("ingest", "--once", "--monitor", **folders)
+    cli("ingest", "--once", "--monitor", "--compact-after=1", **folders)
+    assert EventTable(spark, str(tmp_path / "events")).pending_upserts() == 0
     assert "applied" in cli("repair", table="events", quarantine="a/quarantine", verdicts="v")
     cli("compact", table="events")
 

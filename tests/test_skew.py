@@ -7,10 +7,11 @@ from random import Random
 
 import pytest
 
+from eventquay.operators import skew
 from eventquay.operators.cooccurrence import repeated_pairs
 from eventquay.operators.ordered import SLICE, SlicedWindow, following, overall, previous, running
 from eventquay.operators.ranking import exact_quantiles, value_counts
-from eventquay.operators.skew import find_hot_keys, salted_join
+from eventquay.operators.skew import filter_by_keys, find_hot_keys, salted_join
 from tests.support.builders import START, frame
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -73,6 +74,15 @@ def test_salted_join_equals_the_plain_join(spark, skewed, how):
     assert_same_rows(salted, rows_of(skewed.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("broadcast_limit", [1, 100])
+def test_filter_by_keys_is_the_same_for_short_and_long_lists(
+    spark, skewed, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+    kept = filter_by_keys(skewed, frame(spark, [("hot",), ("k1",)], "key string"), ["id"])
+    assert_same_rows(kept, rows_of(skewed.where("key IN ('hot', 'k1')")))
+
+
 def test_exact_quantiles_interpolate(skewed):
     histogram = value_counts(skewed.where("key = 'hot'"), ["key"], "n * bigint(substr(id, 3))")
     (found,) = rows_of(exact_quantiles(histogram, ["key"], {"low": 0, "mid": 0.5, "high": 0.95}))

@@ -13,7 +13,7 @@ from eventquay.operators.screening import accepted_events
 from eventquay.operators.upsert import with_arrival
 from eventquay.plans.table.merging import catch_up, merge_feed
 from eventquay.schema import EVENT_COLUMN_TYPES
-from eventquay.sources import event_table, keyed_table
+from eventquay.sources import keyed_table, snapshot
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.keyed_table import KeyedTable
@@ -135,8 +135,25 @@ def test_compaction_rewrites_only_the_dates_that_changed(spark, table):
     assert values_of(reader_of_old_state, "event_id", "timestamp") == expected
 
 
+def test_a_borrowed_date_still_beats_an_older_delivery(spark, table):
+    table.upsert(deliveries(spark, sent("a", price="2", landed_at=at(days=9))))
+    table.compact()
+    table.upsert(deliveries(spark, sent("b", timestamp=on_day(1))))
+    table.compact()
+    table.upsert(deliveries(spark, sent("a", price="1", landed_at=at(days=5))))
+    assert values_of(table.read(), "event_id", "price") == [("a", 2), ("b", None)]
+
+
+def test_rows_before_an_upsert_outlast_compaction(spark, table):
+    load_days(table, [0])
+    update = table.upsert(deliveries(spark, sent("day0", price="1"), sent("new", 2)))
+    table.compact()
+    assert table.pending_upserts() == 0
+    assert values_of(table.rows(before=update), "event_id", "price") == [("day0", 10)]
+
+
 def test_obsolete_folders_are_not_read(spark, table, monkeypatch):
-    monkeypatch.setattr(event_table, "MAX_LENDING_SNAPSHOTS", 1)
+    monkeypatch.setattr(snapshot, "MAX_LENDERS", 1)
     load_days(table, range(5))
     for day in range(2):
         table.upsert(deliveries(spark, sent(f"day{day}", timestamp=on_day(day), quantity="7")))
