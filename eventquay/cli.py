@@ -7,6 +7,7 @@ import os
 import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,6 +119,11 @@ def latest(spark: SparkSession, args: Arguments) -> None:
     _print(lookups.newest(_target(spark, args).read(), args.rows), args.rows)
 
 
+def between(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the events from one UTC time up to another, reading only those dates."""
+    _deliver(EventTable(spark, args.table).between(args.start, args.end), args)
+
+
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a Spark SQL query in which the table is called `events`."""
     _target(spark, args).read().createOrReplaceTempView("events")
@@ -167,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(replay, archive="the archive", folder=source)
     command(count, _target_options).add_argument("--watch", type=float, metavar="SECONDS")
     command(latest, _target_options).add_argument("--rows", type=int, default=5, metavar="N")
+    fetching = command(between, _output_options, table=table)
+    fetching.add_argument("start", type=datetime.fromisoformat)
+    fetching.add_argument("end", type=datetime.fromisoformat)
     command(sql, _target_options, _output_options).add_argument("query")
     running = command(run, _output_options, data="the folder of datasets")
     running.add_argument("job", choices=sorted(jobs()), metavar="JOB")

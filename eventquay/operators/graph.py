@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
+from eventquay.operators.skew import find_hot_keys, salted_join
 from eventquay.storage.workspace import cached, materialize
 
 # A node with more outgoing links than this has them dealt over several tasks.
@@ -120,14 +121,16 @@ def _routes(
     a node also sends that node's `pooled` part ahead to the pool. With the pool in the graph, an
     iteration is one join and one sum, and needs no total over all nodes.
     """
-    along_links = links.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source", "lanes", "target", f"{damping}D * weight / out_weight AS share"
-    )
-    from_pool = nodes.selectExpr(pool.node, str(pool.lanes), "node", f"1 / {node_count}")
+    senders = nodes.selectExpr("node AS source", "lanes", "out_weight")
     receivers = nodes.selectExpr("node AS target", "lanes AS target_lanes", "pooled")
+    sent = salted_join(links, senders, ["source"], spread_by=["target"])
+    hot_targets = find_hot_keys(links, ["target"])
+    along_links = salted_join(sent, receivers, ["target"], ["source"], hot=hot_targets).selectExpr(
+        *receivers.columns, "source", "lanes", f"{damping}D * weight / out_weight AS share"
+    )
+    from_pool = receivers.selectExpr("*", pool.node, str(pool.lanes), f"1 / {node_count}")
     return (
         along_links.union(from_pool)
-        .join(receivers, "target")
         .selectExpr(
             "array(source) AS place",
             "pmod(hash(target), lanes) AS lane",

@@ -12,7 +12,7 @@ The result is exactly that of the plain window, and without hot keys so is the p
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
@@ -152,18 +152,29 @@ class SlicedWindow:
         return summaries.select(named(**{f"_carried_{n}": sql for n, sql in columns.items()}))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the slice: for a hot key's row the number of cuts up to it, by bisection; else -1."""
-        cuts = [cut for of_key in self.hot.cuts.values() for cut in of_key]
+        """Add the slice: for a hot key's row the number of cuts up to it, and otherwise 0.
+
+        This is a bisection with one projection per step, which unlike a loop stays in generated
+        code. Each step finds one binary digit of the number, from the cuts that it can meet.
+        """
+        cuts = [cut for key_hash in sorted(self.hot.cuts) for cut in self.hot.cuts[key_hash]]
+        sliced = rows.selectExpr("*", f"0 AS {SLICE}")
         if not cuts:
-            return rows.withColumn(SLICE, F.lit(-1))
-        # Catalyst folds this subquery into a constant. Written inline, it would be evaluated for
-        # every row of a local DataFrame before constants are folded.
+            return sliced
+        point = f"CAST({self.hot.point} AS {self.hot.point_type})"
+        sliced = sliced.selectExpr("*", f"if({self.hot.condition}, {point}, NULL) AS _point")
+        next_digit = f"2 * {SLICE} + if(_point >= get(_cuts, {SLICE}), 1, 0) AS {SLICE}"
+        for digit in reversed(range(len(cuts).bit_length())):
+            within_reach = self._constant(rows, cuts[2**digit - 1 :: 2 ** (digit + 1)])
+            sliced = sliced.withColumn("_cuts", within_reach).selectExpr(
+                f"* EXCEPT (_cuts, {SLICE})", next_digit
+            )
+        return sliced.drop("_point")
+
+    def _constant(self, rows: DataFrame, cuts: list[str]) -> Column:
+        """`cuts` as an array, in a subquery that Catalyst folds into a constant.
+
+        Written inline, the JSON would be parsed for every row of a local DataFrame.
+        """
         parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self.hot.point_type}>")
-        points = rows.sparkSession.sql("SELECT 1").select(F.sort_array(parsed)).scalar()
-        strides = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length())))
-        passed = f"""aggregate(array({strides}), 0, (_passed, _stride) ->
-            if(try_element_at(_cuts, _passed + _stride) <= {self.hot.point},
-               _passed + _stride, _passed))"""
-        return rows.withColumn("_cuts", points).selectExpr(
-            "* EXCEPT (_cuts)", f"if({self.hot.condition}, {passed}, -1) AS {SLICE}"
-        )
+        return rows.sparkSession.sql("SELECT 1").select(parsed).scalar()

@@ -106,17 +106,18 @@ def bursts(
     Sweeping backwards through time, an event enters the count at its own time and leaves it one
     `span` earlier. That is linear however dense a burst is, where a sliding frame is quadratic.
     """
-    in_session = events.where(_IN_SESSION)
-    edges = in_session.selectExpr(
-        "session_id", "product_id", *EVENT_ORDER, "explode(array(-1, 1)) AS change"
-    )
+
+    def crossings(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "explode(array(-1, 1)) AS change")
+
+    steps = events.where(_IN_SESSION).select("session_id", "product_id", *EVENT_ORDER)
     # At one instant, leavers go first, so the count never passes its true value on the way.
     clock = f"if(change = 1, 0, {micros(span)}) - unix_micros(timestamp)"
-    sweep = SlicedWindow(edges, ["session_id"], [clock, "change", EVENT_KEY])
-    long_enough = in_session.groupBy("session_id").count().where(f"count >= {threshold}")
-    suspects = salted_join(edges, long_enough, ["session_id"], [EVENT_KEY], "left_semi", sweep.hot)
+    sweep = SlicedWindow(crossings(steps), ["session_id"], [clock, "change", EVENT_KEY])
+    long_enough = steps.groupBy("session_id").count().where(f"count >= {threshold}")
+    suspects = salted_join(steps, long_enough, ["session_id"], [EVENT_KEY], "left_semi", sweep.hot)
     return (
-        sweep.add(suspects, burst=running("sum", "change"))
+        sweep.add(crossings(suspects), burst=running("sum", "change"))
         .where("change = 1")
         .groupBy("session_id")
         .agg(

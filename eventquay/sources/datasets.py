@@ -26,17 +26,12 @@ class Dataset:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-        """Read the dataset's files as a stream, oldest first, however old they are.
-
-        A micro-batch takes `max_files` files, or by default as many bytes as suit the cluster.
-        """
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", KEEP_ALL_FILES)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        else:
-            cores = spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the dataset's files as a stream, oldest first, in batches that suit the cluster."""
+        reader = spark.readStream.schema(self.schema).options(
+            maxFileAge=KEEP_ALL_FILES,
+            maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        )
         # A plain path must be a folder, while a pattern also matches a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

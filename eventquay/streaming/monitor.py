@@ -42,6 +42,12 @@ class Reading:
     backlog_files: int
     backlog_bytes: int
 
+    def __str__(self) -> str:
+        return (
+            f"after batch {self.batch_id}: {self.input_rate:.0f} rows/s coming in,"
+            f" {self.processing_rate:.0f} rows/s processed, {self.backlog_files} files waiting"
+        )
+
 
 class ProgressMonitor:
     """Runs `job` for the duration of a `with` block, and takes a reading for each of its batches.

@@ -14,10 +14,8 @@ from tests.support.hostile import scaled_down, write_hostile_data
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    # Tests run many tiny queries, for which the JVM's optimising compiler only costs time.
     java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        " -Djdk.lang.Process.launchMechanism=VFORK"
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
         f" -Dderby.stream.error.file={scratch / 'derby.log'}"
     )
     session = build_session(

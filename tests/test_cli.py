@@ -41,6 +41,7 @@ def test_ingest_repair_compact_and_query(spark, tmp_path, cli):
 
     assert prices(spark, tmp_path / "events") == [("a", 2), ("b", None), ("c", None)]
     assert "|c " in cli("latest", "--rows=1", table="events")
+    assert "|c " in cli("between", "2030-01-01", "2030-01-01T00:01", table="events")
     assert "|3 " in cli("sql", "SELECT count(*) FROM events", table="events")
 
 

@@ -15,7 +15,7 @@ from eventquay.sources.datasets import LANDING_LINES
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.quarantine import Quarantine
 from eventquay.streaming import replays, runner
-from eventquay.streaming.ingest import Ingestion
+from eventquay.streaming.ingest import Ingestion, ingest
 from eventquay.streaming.monitor import ProgressMonitor, stream_progress_monitor
 from eventquay.streaming.recovery import ingest_with_interruptions, stream_checkpoint_resume
 from tests.support import brute_force
@@ -88,6 +88,21 @@ def test_interruptions_double_no_reject_and_a_further_restart_does_nothing(spark
     assert outages(job.batch_log.read()).isEmpty()
 
 
+def test_defaults_are_ten_files_every_five_seconds(spark, tmp_path, landing):
+    for number in range(11):
+        land(landing, f"f{number}", [line(f"e{number}")], at(seconds=number))
+    query = ingest(spark, str(landing), f"{tmp_path}/events", f"{tmp_path}/checkpoint")
+    while query.isActive and len(query.recentProgress) < 2:
+        query.awaitTermination(0.2)
+    runner.stop_between_batches(query)
+
+    first, second = query.recentProgress[:2]
+    assert (first.numInputRows, second.numInputRows) == (10, 1)
+    slots = [datetime.fromisoformat(batch.timestamp).timestamp() // 5 for batch in (first, second)]
+    assert slots[0] < slots[1]
+    assert EventTable(spark, f"{tmp_path}/events").read().count() == 11
+
+
 def test_batches_take_the_oldest_files_and_report_their_rows(job, landing):
     land(landing, "d", [line("a", price=1), line("a", price=2), "<html>"], at(seconds=1))
     land(landing, "c", [line("b", user_id="x" * 51), line(None)], at(seconds=2))
