@@ -1,3 +1,9 @@
 """Land a shop's JSON events in a keyed table, keep that table right, and report on it."""
 
+from eventquay.session import build_session
+from eventquay.sources.event_table import EventTable
+from eventquay.sources.jdbc import JdbcEventTable
+from eventquay.streaming.ingest import Ingestion, ingest
+
+__all__ = ["EventTable", "Ingestion", "JdbcEventTable", "build_session", "ingest"]
 __version__ = "0.1.0"

@@ -11,6 +11,7 @@ The result is exactly that of the plain window, and without hot keys so is the p
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from eventquay.functions.expressions import named
 from eventquay.operators.skew import find_hot_keys
 
-SLICE = "_slice"
+_WINDOW_NUMBERS = count()
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -107,25 +108,32 @@ class SlicedWindow:
     Construction samples `like` to place the cuts. It may be any DataFrame with the key and order
     columns and a similar distribution, so pass the cheapest one. Null is a key like any other,
     and without keys all rows form one sequence.
+
+    No cut can part rows that tie. If those are copies that the caller doesn't count, set
+    `fold_copies`: copies are then removed first, should the sample show a pile that fills a slice.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], fold_copies: bool = False
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self.hot = find_hot_keys(like, keys, order)
+        self.slice_column = f"_slice_{next(_WINDOW_NUMBERS)}"
+        self._cuts = [cut for key_hash in sorted(self.hot.cuts) for cut in self.hot.cuts[key_hash]]
+        self._must_fold = fold_copies and len(set(self._cuts)) < len(self._cuts)
 
     def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
 
-        The result also has the helper column `_slice`, which lets a further `add` on it reuse
-        the shuffle.
+        The result also has `slice_column`, which lets a further `add` on it reuse the shuffle.
         """
-        if SLICE not in rows.columns:
-            rows = self._with_slice(rows)
-        groups = [*self.keys, SLICE] if self.hot.cuts or not self.keys else self.keys
+        if self.slice_column not in rows.columns:
+            rows = self._with_slice(rows.distinct() if self._must_fold else rows)
+        groups = [*self.keys, self.slice_column] if self._cuts or not self.keys else self.keys
         window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(self.order)}"
         own = rows.select("*", *named(**{n: m.within_slice(window) for n, m in measures.items()}))
-        if not self.hot.cuts:
+        if not self._cuts:
             return own
 
         carried = self._carried(rows, measures)
@@ -139,14 +147,15 @@ class SlicedWindow:
 
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a hot key, what the key's other slices contribute to each measure."""
-        groups = [*self.keys, SLICE]
+        groups = [*self.keys, self.slice_column]
         position = f"struct({', '.join(self.order)})"
         summaries = (
             rows.where(self.hot.condition)
             .groupBy(*groups)
             .agg(*named(**{name: measure.summary(position) for name, measure in measures.items()}))
         )
-        window = f"PARTITION BY {', '.join(self.keys) or f'isnull({SLICE})'} ORDER BY {SLICE}"
+        by_key = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
+        window = f"{by_key} ORDER BY {self.slice_column}"
         columns = {name: name for name in groups}
         columns |= {name: measure.across_slices(name, window) for name, measure in measures.items()}
         return summaries.select(named(**{f"_carried_{n}": sql for n, sql in columns.items()}))
@@ -157,17 +166,17 @@ class SlicedWindow:
         This is a bisection with one projection per step, which unlike a loop stays in generated
         code. Each step finds one binary digit of the number, from the cuts that it can meet.
         """
-        cuts = [cut for key_hash in sorted(self.hot.cuts) for cut in self.hot.cuts[key_hash]]
-        sliced = rows.selectExpr("*", f"0 AS {SLICE}")
-        if not cuts:
+        number = self.slice_column
+        sliced = rows.selectExpr("*", f"0 AS {number}")
+        if not self._cuts:
             return sliced
         point = f"CAST({self.hot.point} AS {self.hot.point_type})"
         sliced = sliced.selectExpr("*", f"if({self.hot.condition}, {point}, NULL) AS _point")
-        next_digit = f"2 * {SLICE} + if(_point >= get(_cuts, {SLICE}), 1, 0) AS {SLICE}"
-        for digit in reversed(range(len(cuts).bit_length())):
-            within_reach = self._constant(rows, cuts[2**digit - 1 :: 2 ** (digit + 1)])
+        next_digit = f"2 * {number} + if(_point >= get(_cuts, {number}), 1, 0) AS {number}"
+        for digit in reversed(range(len(self._cuts).bit_length())):
+            within_reach = self._constant(rows, self._cuts[2**digit - 1 :: 2 ** (digit + 1)])
             sliced = sliced.withColumn("_cuts", within_reach).selectExpr(
-                f"* EXCEPT (_cuts, {SLICE})", next_digit
+                f"* EXCEPT (_cuts, {number})", next_digit
             )
         return sliced.drop("_point")
 

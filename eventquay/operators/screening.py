@@ -1,4 +1,4 @@
-"""Deciding which records become events. Each row is judged alone, so streams work too."""
+"""Deciding which records become events. Each row is screened alone, so streams work too."""
 
 from collections.abc import Mapping, Sequence
 
@@ -19,12 +19,12 @@ from eventquay.operators.normalize import CONVERSIONS, normalize
 from eventquay.schema import COLUMN_LIMITS, EVENT_COLUMNS, EVENT_TYPES, WIRE_FIELDS
 from eventquay.storage.commits import publish
 
-# In judged rows, the text of the fields that were converted.
+# In screened rows, the text of the fields that were converted.
 _AS_SENT = "as_sent"
 
 
 def has_reason(*reasons: str) -> str:
-    """A SQL condition on judged rows: any of `reasons` applies."""
+    """A SQL condition on screened rows: any of `reasons` applies."""
     return "(" + " OR ".join(f"find_in_set('{reason}', reasons) > 0" for reason in reasons) + ")"
 
 
@@ -41,7 +41,7 @@ def validate(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> Dat
     return events
 
 
-def judge(records: DataFrame, rules: Rules | None = None) -> DataFrame:
+def screen(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Type the records and add `reasons`: the rules that each breaks, comma-separated.
 
     `rules` are conditions on the typed columns, by default those of the event table. Pass the
@@ -53,31 +53,31 @@ def judge(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     return typed.withColumn("reasons", computed_once(labels_where(broken)))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged rows that broke no rule, typed."""
-    return judged.where(IS_ACCEPTED).drop(_AS_SENT, "reasons")
+def accepted(screened: DataFrame) -> DataFrame:
+    """The screened rows that broke no rule, typed."""
+    return screened.where(IS_ACCEPTED).drop(_AS_SENT, "reasons")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The judged rows that broke a rule, with every field as it was sent and their `reasons`."""
-    others = [name for name in judged.columns if name not in (*EVENT_COLUMNS, _AS_SENT)]
+def rejected(screened: DataFrame) -> DataFrame:
+    """The screened rows that broke a rule, with every field as it was sent and their `reasons`."""
+    others = [name for name in screened.columns if name not in (*EVENT_COLUMNS, _AS_SENT)]
     fields = [f"{_AS_SENT}.{name}" if name in CONVERSIONS else name for name in WIRE_FIELDS]
-    return judged.where(IS_REJECTED).select(*fields, *others)
+    return screened.where(IS_REJECTED).select(*fields, *others)
 
 
 def split_rejects(records: DataFrame, rules: Rules | None = None) -> tuple[DataFrame, DataFrame]:
     """The accepted and the rejected records. Every record is in exactly one of them."""
-    judged = judge(records, rules)
-    return accepted(judged), rejected(judged)
+    screened = screen(records, rules)
+    return accepted(screened), rejected(screened)
 
 
-def store_split(judged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Publish judged rows, and return the accepted and the rejected ones as written.
+def store_split(screened: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Publish screened rows, and return the accepted and the rejected ones as written.
 
     Both go out in one pass and one commit, as the partitions `verdict=accepted` and
     `verdict=rejected`, so the input is neither cached nor parsed twice.
     """
-    labelled = judged.withColumns(
+    labelled = screened.withColumns(
         {
             "verdict": F.expr(f"if({IS_ACCEPTED}, 'accepted', 'rejected')"),
             _AS_SENT: F.expr(f"if({IS_ACCEPTED}, NULL, {_AS_SENT})"),
@@ -93,7 +93,7 @@ def store_split(judged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def accepted_events(records: DataFrame) -> DataFrame:
     """The records that the table takes, typed, for callers with no use for the others."""
     # These two rules need no parsing, so the scan can apply them.
-    return accepted(judge(records.where(has_key() & allowed_type())))
+    return accepted(screen(records.where(has_key() & allowed_type())))
 
 
 def violations(events: DataFrame, limits: Mapping[str, int] = COLUMN_LIMITS) -> DataFrame:

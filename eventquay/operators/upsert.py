@@ -19,8 +19,11 @@ def with_arrival(feed: DataFrame) -> DataFrame:
 
 
 def arrival_window(feed: DataFrame) -> SlicedWindow:
-    """Each event's deliveries in their order of arrival. Only the raw `feed` is sampled."""
-    return SlicedWindow(feed.where(has_key()), [EVENT_KEY], ARRIVAL_COLUMNS)
+    """Each event's deliveries in their order of arrival. Only the raw `feed` is sampled.
+
+    Copies of a line that was read more than once stand side by side, or are folded into one.
+    """
+    return SlicedWindow(feed.where(has_key()), [EVENT_KEY], ARRIVAL_COLUMNS, fold_copies=True)
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], version: str, **totals: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH valid AS (SELECT DISTINCT * FROM {{judged_feed}} WHERE is_valid),
+WITH valid AS (SELECT DISTINCT * FROM {{screened_feed}} WHERE is_valid),
 marks AS (
     SELECT landed_at,
            max(max("timestamp") FILTER ("timestamp" <= landed_at))

@@ -11,7 +11,7 @@ from eventquay.operators.normalize import convert_fields
 from eventquay.operators.ordered import SlicedWindow, previous, running
 from eventquay.operators.ranking import exact_quantiles, value_counts
 from eventquay.operators.screening import validate
-from eventquay.operators.skew import salted_join
+from eventquay.operators.skew import find_hot_keys, salted_join
 from eventquay.schema import EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 
@@ -44,10 +44,14 @@ def latency(events: DataFrame, limit_s: float = LATENCY_GOAL_S) -> DataFrame:
 
 def trace_landings(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """For stored events that don't record it, when they last landed before they were written."""
-    landings = feed.where(has_key()).select(EVENT_KEY, "landed_at", "line_no")
+    landings = feed.where(has_key()).select(EVENT_KEY, "landed_at")
+    hot = find_hot_keys(landings, [EVENT_KEY])
+    if hot.cuts:
+        # Lanes can't part the deliveries that landed together.
+        landings = landings.distinct()
     stamps = stored.select(EVENT_KEY, "ingestion_timestamp")
     return (
-        salted_join(landings, stamps, [EVENT_KEY], spread_by=["landed_at", "line_no"])
+        salted_join(landings, stamps, [EVENT_KEY], spread_by=["landed_at"], hot=hot)
         .where("landed_at <= ingestion_timestamp")
         .groupBy(EVENT_KEY, "ingestion_timestamp")
         .agg(*named(landed_at="max(landed_at)"))
@@ -82,7 +86,7 @@ def lateness_profile(feed: DataFrame, limits_s: Sequence[int] = LATENESS_LIMITS_
     # are no newer than it, and can't make it late.
     order = ["landed_at", "timestamp", "file_name", "line_no"]
     typed = convert_fields(feed)
-    marked = SlicedWindow(typed, [], order).add(
+    marked = SlicedWindow(typed, [], order, fold_copies=True).add(
         validate(typed).select(*order),
         high_mark=running("max", "if(timestamp <= landed_at, timestamp, NULL)"),
         before=previous("file_name", "line_no"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from eventquay.functions.rules import Rules, allowed_type, has_key, has_time
 from eventquay.operators.normalize import convert_fields, lift_metadata
-from eventquay.operators.screening import judge, store_split, validate, violations
+from eventquay.operators.screening import screen, store_split, validate, violations
 from eventquay.schema import EVENT_TYPES
 from eventquay.sources.datasets import WIRE_EVENTS
 from eventquay.storage.workspace import new_workspace
@@ -21,7 +21,7 @@ def screen_feed(
 
     Raises if the two together don't have as many rows as the feed.
     """
-    good, rejects = store_split(judge(feed, rules), target)
+    good, rejects = store_split(screen(feed, rules), target)
     received, kept = feed.count(), good.select().union(rejects.select()).count()
     if received != kept:
         raise RuntimeError(f"{received} rows were screened, but {target} holds {kept}")

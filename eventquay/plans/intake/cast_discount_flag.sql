@@ -1,2 +1,2 @@
 SELECT file_name, line_no, event_id, sent.discount_applied AS sent, discount_applied
-FROM {{judged_feed}}
+FROM {{screened_feed}}

@@ -1,2 +1,2 @@
 SELECT file_name, line_no, event_id, sent.price AS sent, price
-FROM {{judged_feed}}
+FROM {{screened_feed}}

@@ -1,6 +1,6 @@
 SELECT DISTINCT file_name, line_no, column_name, event_id,
        length(content)::INT AS char_count, char_limit
-FROM {{judged_feed}},
+FROM {{screened_feed}},
      LATERAL (VALUES ('event_id', event_id, 50), ('user_id', user_id, 50),
                      ('product_id', product_id, 50), ('session_id', session_id, 50),
                      ('product_category', product_category, 50), ('event_type', event_type, 20),

@@ -1,3 +1,3 @@
 SELECT file_name, line_no, event_id, event_type, user_id, "timestamp"
-FROM {{judged_feed}}
+FROM {{screened_feed}}
 WHERE has_type

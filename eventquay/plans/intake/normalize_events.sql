@@ -1,4 +1,4 @@
 SELECT file_name, line_no,
        event_id, event_type, user_id, product_id, "timestamp", device, browser, location,
        metadata, price, quantity, discount_applied, product_category, session_id
-FROM {{judged_feed}}
+FROM {{screened_feed}}

@@ -1,2 +1,2 @@
 SELECT file_name, line_no, event_id, sent."timestamp" AS sent, "timestamp"
-FROM {{judged_feed}}
+FROM {{screened_feed}}

@@ -1 +1 @@
-SELECT file_name, line_no, event_id, reasons FROM {{judged_feed}} WHERE reasons <> ''
+SELECT file_name, line_no, event_id, reasons FROM {{screened_feed}} WHERE reasons <> ''

@@ -9,7 +9,7 @@ from eventquay.functions.conversions import parse_epoch_time
 from eventquay.functions.json_text import is_json
 from eventquay.functions.utc import to_utc_clock
 from eventquay.operators.normalize import convert_fields
-from eventquay.operators.screening import judge, store_split
+from eventquay.operators.screening import screen, store_split
 from eventquay.operators.upsert import with_arrival
 from eventquay.schema import ARRIVAL, EVENT_KEY, WIRE_FIELDS
 from eventquay.sources.datasets import WIRE_EVENTS
@@ -36,7 +36,7 @@ def replay_rejects(rejects: DataFrame, table: EventTable, target: str) -> DataFr
     Returns each record's arrival, id, type, time and `outcome`: applied, superseded or rejected.
     """
     repaired = repair(rejects.select(*WIRE_FIELDS, ARRIVAL).distinct())
-    mended, hopeless = store_split(judge(repaired), target)
+    mended, hopeless = store_split(screen(repaired), target)
     written = table.upsert(mended).read()
     winners = table.rows(matching=written.select(EVENT_KEY)).selectExpr(
         EVENT_KEY, ARRIVAL, "'applied' AS outcome"
@@ -52,7 +52,7 @@ def repair_and_replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a new table, then repair its rejects and say what became of each."""
     work = new_workspace(spark, "repair")
     feed = with_arrival(WIRE_EVENTS.read(spark, data_dir)).select(*WIRE_FIELDS, ARRIVAL)
-    good, rejects = store_split(judge(feed), f"{work}/screened")
+    good, rejects = store_split(screen(feed), f"{work}/screened")
     table = EventTable(spark, f"{work}/events").create()
     table.upsert(good)
     return replay_rejects(rejects, table, f"{work}/repaired").selectExpr(

@@ -1,4 +1,4 @@
-WITH feed AS (SELECT DISTINCT * FROM {{judged_feed}}),
+WITH feed AS (SELECT DISTINCT * FROM {{screened_feed}}),
 repaired AS (
     SELECT file_name, line_no, landed_at, event_id, reasons, is_too_long,
            translate(trim(event_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
@@ -9,7 +9,7 @@ repaired AS (
                 THEN make_timestamptz(TRY_CAST(sent."timestamp" AS BIGINT) * 1000)
                 ELSE "timestamp" END AS "timestamp"
     FROM feed
-), judged AS (
+), screened AS (
     SELECT *,
            coalesce(event_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT is_too_long
                     AND event_type IN ('view', 'click', 'purchase', 'add_to_cart'), false) AS passes
@@ -17,7 +17,7 @@ repaired AS (
 ), placed AS (
     SELECT *, row_number() OVER (PARTITION BY event_id, passes
                                  ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS place
-    FROM judged
+    FROM screened
 )
 SELECT file_name, line_no, event_id, event_type, "timestamp",
        CASE WHEN NOT passes THEN 'rejected' WHEN place = 1 THEN 'applied'

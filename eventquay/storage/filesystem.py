@@ -28,13 +28,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new, uniquely named folder that is removed when the application exits."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    make_folder(spark, path)
-    system, location = _resolve(spark, path)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder, removed after its `with` block or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        make_folder(spark, self.path)
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._location, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

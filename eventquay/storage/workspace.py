@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventquay.storage import filesystem
+from eventquay.storage.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,9 +28,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def temporary_workspace(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new, empty shared folder for a `with` block, for bulky files that no result reads."""
+    return TemporaryFolder(spark, shared_root(spark), f"eventquay-{label}")
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, shared_root(spark), f"eventquay-{label}")
+    return temporary_workspace(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

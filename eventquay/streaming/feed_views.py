@@ -11,7 +11,7 @@ from eventquay.functions.rules import REJECTION_REASONS
 from eventquay.functions.utc import micros, utc_hour
 from eventquay.operators.normalize import convert_fields
 from eventquay.operators.ordered import SlicedWindow, running
-from eventquay.operators.screening import IS_REJECTED, IS_VALID, has_reason, judge, validate
+from eventquay.operators.screening import IS_REJECTED, IS_VALID, has_reason, screen, validate
 from eventquay.operators.skew import salted_join
 from eventquay.schema import ARRIVAL_COLUMNS, EVENT_KEY
 from eventquay.sources.datasets import WIRE_EVENTS
@@ -41,7 +41,7 @@ class RejectRates(LiveView):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            judge(stream)
+            screen(stream)
             .groupBy(utc_hour("landed_at").alias("landed_hour"))
             .agg(*named(**self._COUNTS))
             .selectExpr("*", f"rejected_rows > {self.alert_share} * input_rows AS is_alert")
@@ -173,7 +173,7 @@ class BatchCounts(LiveView):
     def prepare(self, stream: DataFrame) -> DataFrame:
         verdict = named(is_valid=IS_VALID, written_id=f"if({IS_REJECTED}, NULL, {EVENT_KEY})")
         place = ("file_name", "line_no", *named(line_landed="landed_at"))
-        return judge(stream).select(*place, *verdict)
+        return screen(stream).select(*place, *verdict)
 
     def apply(self, batch: runner.Batch) -> None:
         lines = self._lines.upsert(batch.rows.distinct(), batch.label).read()

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from eventquay.sources.archive import Replay
 from eventquay.sources.datasets import LANDING_LINES
 from eventquay.sources.landing import TRIGGER_INTERVAL_S
 from eventquay.storage.journal import Journal
 from eventquay.streaming import runner
 from eventquay.streaming.ingest import INTAKE_METRICS, Ingestion
-from eventquay.streaming.replays import prepare_replay
+from eventquay.streaming.replays import prepared_replay
 
 logger = logging.getLogger(__name__)
 
@@ -128,17 +129,11 @@ class _Inbox(StreamingQueryListener):
         self.ended.put(str(event.runId))
 
 
-def stream_progress_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    interval_s: float = TRIGGER_INTERVAL_S,
-    load: float = 3.0,
-) -> DataFrame:
-    """Rates, duration and backlog of each batch while the landed lines keep coming in.
+def run_under_load(replay: Replay, job: Ingestion, interval_s: float, load: float) -> DataFrame:
+    """Ingest `replay` while its files land at `load` times the rate that the trigger admits.
 
-    Files land at `load` times the rate that the trigger admits, so a backlog builds and drains.
+    Returns the readings. With a load above 1, they show a backlog build up and drain.
     """
-    replay, job = prepare_replay(LANDING_LINES.read(spark, data_dir), min_batches=3)
     replay.land(job.files_per_batch)
     with ThreadPoolExecutor(1) as waiter, ProgressMonitor(job, interval_s) as monitor:
         while replay.waiting and monitor.query.isActive:
@@ -150,3 +145,11 @@ def stream_progress_monitor(
         while not idle.done() and all(reading.backlog_files for reading in monitor.poll()):
             wait([idle], timeout=0.1)
     return monitor.read()
+
+
+def stream_progress_monitor(
+    spark: SparkSession, data_dir: str, interval_s: float = TRIGGER_INTERVAL_S, load: float = 3.0
+) -> DataFrame:
+    """Rates, duration and backlog of each batch while the landed lines keep coming in."""
+    with prepared_replay(LANDING_LINES.read(spark, data_dir), min_batches=3) as (replay, job):
+        return run_under_load(replay, job, interval_s, load)

@@ -15,7 +15,7 @@ from eventquay.sources.archive import Replay
 from eventquay.sources.datasets import LANDING_LINES
 from eventquay.sources.event_table import EventTable
 from eventquay.streaming.ingest import Ingestion
-from eventquay.streaming.replays import prepare_replay
+from eventquay.streaming.replays import prepared_replay
 
 _PLANNED_FAILURE = "planned failure of the recovery drill"
 
@@ -49,8 +49,8 @@ def ingest_with_interruptions(replay: Replay, job: Ingestion) -> None:
 
 def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event after interrupted ingestion of the landed lines, with its recorded deliveries."""
-    replay, job = prepare_replay(LANDING_LINES.read(spark, data_dir))
-    ingest_with_interruptions(replay, job)
+    with prepared_replay(LANDING_LINES.read(spark, data_dir)) as (replay, job):
+        ingest_with_interruptions(replay, job)
     recorded = job.target.change_log().groupBy(EVENT_KEY).agg(*named(deliveries="sum(deliveries)"))
     columns = (EVENT_KEY, "event_type", "timestamp", "price", "quantity", "session_id")
     return job.target.read().select(*columns).join(recorded, EVENT_KEY)

@@ -1,4 +1,4 @@
-WITH feed AS (SELECT DISTINCT * FROM {{judged_feed}}),
+WITH feed AS (SELECT DISTINCT * FROM {{screened_feed}}),
 files AS (
     SELECT file_name, (row_number() OVER (ORDER BY min(landed_at), file_name) - 1) // 10 AS batch_no
     FROM feed

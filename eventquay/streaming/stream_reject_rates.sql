@@ -7,5 +7,5 @@ SELECT date_trunc('hour', landed_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS la
        count(*) FILTER (contains(reasons, 'too_long')) AS too_long,
        count(*) FILTER (contains(reasons, 'bad_metadata')) AS bad_metadata,
        10 * rejected_rows > input_rows AS is_alert
-FROM {{judged_feed}}
+FROM {{screened_feed}}
 GROUP BY landed_hour

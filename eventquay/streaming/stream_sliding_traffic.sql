@@ -1,6 +1,6 @@
 WITH events AS (
     SELECT DISTINCT event_id, event_type, "timestamp" AT TIME ZONE 'UTC' AS clock
-    FROM {{judged_feed}}
+    FROM {{screened_feed}}
     WHERE is_valid
       AND "timestamp" BETWEEN landed_at - INTERVAL 24 HOURS AND landed_at + INTERVAL 1 HOUR
 ), windows AS (

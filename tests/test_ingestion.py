@@ -76,9 +76,9 @@ def test_interrupted_ingestion_matches_brute_force(spark, data_dir):
 
 
 def test_interruptions_double_no_reject_and_a_further_restart_does_nothing(spark, hostile_dir):
-    replay, job = replays.prepare_replay(LANDING_LINES.read(spark, hostile_dir))
-    ingest_with_interruptions(replay, job)
-    job.catch_up()
+    with replays.prepared_replay(LANDING_LINES.read(spark, hostile_dir)) as (replay, job):
+        ingest_with_interruptions(replay, job)
+        job.catch_up()
 
     attempts = values_of(job.batch_log.read(), "batch_id", "outcome")
     assert attempts == [(0, "upserted"), (1, "failed"), (1, "upserted")]

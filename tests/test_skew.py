@@ -9,10 +9,13 @@ import pytest
 
 from eventquay.operators import skew
 from eventquay.operators.cooccurrence import repeated_pairs
-from eventquay.operators.ordered import SLICE, SlicedWindow, following, overall, previous, running
+from eventquay.operators.ordered import SlicedWindow, following, overall, previous, running
 from eventquay.operators.ranking import exact_quantiles, value_counts
 from eventquay.operators.skew import filter_by_keys, find_hot_keys, salted_join
-from tests.support.builders import START, frame
+from eventquay.operators.upsert import arrival_window
+from eventquay.plans.table.merging import deduplicate
+from eventquay.sources.datasets import WIRE_EVENTS
+from tests.support.builders import START, frame, sent
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -31,7 +34,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_window_equals_the_plain_window(skewed, keys):
-    sliced = SlicedWindow(skewed, keys, ["time", "id"]).add(
+    window = SlicedWindow(skewed, keys, ["time", "id"])
+    sliced = window.add(
         skewed,
         before=previous("n"),
         after=following("n"),
@@ -50,17 +54,31 @@ def test_sliced_window_equals_the_plain_window(skewed, keys):
         f"min(id) OVER ({group}) AS least",
         f"count(*) OVER ({group}) AS size",
     )
-    assert_same_rows(sliced.drop(SLICE), rows_of(plain))
-    assert max(Counter(values_of(sliced, *keys, SLICE)).values()) < 200
+    assert_same_rows(sliced.drop(window.slice_column), rows_of(plain))
+    assert max(Counter(values_of(sliced, *keys, window.slice_column)).values()) < 200
 
 
 def test_cuts_from_other_data_change_no_result(skewed):
     few = skewed.where("endswith(id, '77')")
-    sliced = SlicedWindow(skewed, ["key"], ["id"]).add(few, before=previous("id")).drop(SLICE)
+    window = SlicedWindow(skewed, ["key"], ["id"])
+    sliced = window.add(few, before=previous("id")).drop(window.slice_column)
     plain = few.selectExpr("*", "lag(struct(id)) OVER (PARTITION BY key ORDER BY id) AS before")
     assert_same_rows(sliced, rows_of(plain))
 
 
+def test_windows_on_different_keys_can_follow_each_other(skewed):
+    by_key = SlicedWindow(skewed, ["key"], ["id"]).add(skewed, in_key=running("sum", "1"))
+    both = SlicedWindow(skewed, [], ["id"]).add(by_key, place=running("sum", "1"))
+    assert [place for _, place in values_of(both, "id", "place")] == list(range(1, 3001))
+
+
+def test_a_pile_of_copies_is_folded_before_the_window(spark):
+    others = [sent(f"e{number % 50}", number) for number in range(1, 400)]
+    feed = frame(spark, others + [sent("e0", 0)] * 200, WIRE_EVENTS)
+    assert arrival_window(feed).add(feed, turn=running("sum", "1")).count() == 400
+    assert set(values_of(deduplicate(feed), "deliveries")) == {(8,)}
+
+
 def test_only_hot_keys_are_cut(skewed):
     assert len(find_hot_keys(skewed, ["key"]).cuts) == 2
     assert not find_hot_keys(skewed, ["id"]).cuts
