@@ -150,7 +150,7 @@ class SlicedWindow:
         groups = [*self.keys, self.slice_column]
         position = f"struct({', '.join(self.order)})"
         summaries = (
-            rows.where(self.hot.condition)
+            rows.where(self.hot.among(self.keys))
             .groupBy(*groups)
             .agg(*named(**{name: measure.summary(position) for name, measure in measures.items()}))
         )
@@ -171,7 +171,7 @@ class SlicedWindow:
         if not self._cuts:
             return sliced
         point = f"CAST({self.hot.point} AS {self.hot.point_type})"
-        sliced = sliced.selectExpr("*", f"if({self.hot.condition}, {point}, NULL) AS _point")
+        sliced = sliced.selectExpr("*", f"if({self.hot.among(self.keys)}, {point}, NULL) AS _point")
         next_digit = f"2 * {number} + if(_point >= get(_cuts, {number}), 1, 0) AS {number}"
         for digit in reversed(range(len(self._cuts).bit_length())):
             within_reach = self._constant(rows, self._cuts[2**digit - 1 :: 2 ** (digit + 1)])

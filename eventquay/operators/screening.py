@@ -19,7 +19,7 @@ from eventquay.operators.normalize import CONVERSIONS, normalize
 from eventquay.schema import COLUMN_LIMITS, EVENT_COLUMNS, EVENT_TYPES, WIRE_FIELDS
 from eventquay.storage.commits import publish
 
-# In screened rows, the text of the fields that were converted.
+# For rejected rows, the text of the fields that were converted.
 _AS_SENT = "as_sent"
 
 
@@ -50,7 +50,8 @@ def screen(records: DataFrame, rules: Rules | None = None) -> DataFrame:
     typed = normalize(records.withColumn(_AS_SENT, F.struct(*CONVERSIONS)))
     rules = acceptance_rules() if rules is None else rules
     broken = {reason: ~F.coalesce(rule, F.lit(False)) for reason, rule in rules.items()}
-    return typed.withColumn("reasons", computed_once(labels_where(broken)))
+    screened = typed.withColumn("reasons", computed_once(labels_where(broken)))
+    return screened.withColumn(_AS_SENT, F.expr(f"if({IS_REJECTED}, {_AS_SENT}, NULL)"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -77,13 +78,8 @@ def store_split(screened: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     Both go out in one pass and one commit, as the partitions `verdict=accepted` and
     `verdict=rejected`, so the input is neither cached nor parsed twice.
     """
-    labelled = screened.withColumns(
-        {
-            "verdict": F.expr(f"if({IS_ACCEPTED}, 'accepted', 'rejected')"),
-            _AS_SENT: F.expr(f"if({IS_ACCEPTED}, NULL, {_AS_SENT})"),
-        }
-    )
-    stored = publish(labelled, path, partition_by=["verdict"])
+    verdict = F.expr(f"if({IS_ACCEPTED}, 'accepted', 'rejected')")
+    stored = publish(screened.withColumn("verdict", verdict), path, partition_by=["verdict"])
     return (
         accepted(stored.where("verdict = 'accepted'").drop("verdict")),
         rejected(stored.where("verdict = 'rejected'").drop("verdict")),

@@ -28,19 +28,17 @@ MAX_BROADCAST_KEYS = 100_000
 class HotKeys:
     """The hot keys of a DataFrame, and where to cut each.
 
-    `cuts` maps a key's hash to its cut points, as JSON text of the type `point_type`. There are
-    about `MAX_SLICES` points at most, whatever the size of the data.
+    `point` is the SQL of a row's position, a struct of `point_type`. `cuts` maps a key's hash to
+    such positions as JSON text, about `MAX_SLICES` at most whatever the size of the data.
     """
 
-    key_hash: str
     point: str
     point_type: str
     cuts: dict[int, list[str]]
 
-    @property
-    def condition(self) -> str:
-        """A SQL condition that holds for the rows of hot keys."""
-        return f"{self.key_hash} IN ({', '.join(f'{value}L' for value in sorted(self.cuts))})"
+    def among(self, keys: Sequence[str]) -> str:
+        """A SQL condition that holds where the columns `keys` have one of the hot values."""
+        return f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in sorted(self.cuts))})"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
@@ -49,8 +47,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     This reads the key and order columns twice and shuffles only the sample. Without keys, all
     rows form one group.
     """
-    key_hash = f"xxhash64({', '.join(keys) or 0})"
-    fields = ", ".join(f"{sql} AS f{at}" for at, sql in enumerate([key_hash, *order]))
+    fields = ", ".join(f"{sql} AS f{at}" for at, sql in enumerate([_key_hash(keys), *order]))
     point = f"struct({fields})"
     points = rows.selectExpr(f"{point} AS point")
     point_type = points.schema["point"].dataType.simpleString()
@@ -60,7 +57,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     slice_rows = max(MIN_SLICE_ROWS, row_count // slices)
     if row_count <= 2 * slice_rows:
-        return HotKeys(key_hash, point, point_type, {})
+        return HotKeys(point, point_type, {})
 
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     cuts = (
@@ -74,7 +71,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
                     'timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')))""",
         )
     )
-    return HotKeys(key_hash, point, point_type, dict(cuts.collect()))
+    return HotKeys(point, point_type, dict(cuts.collect()))
 
 
 def salted_join(
@@ -95,7 +92,7 @@ def salted_join(
     hot = hot or find_hot_keys(rows, keys)
     if not hot.cuts:
         return rows.join(lookup, list(keys), how)
-    lanes = f"if({hot.condition}, {max(map(len, hot.cuts.values())) + 1}, 1)"
+    lanes = f"if({hot.among(keys)}, {max(map(len, hot.cuts.values())) + 1}, 1)"
     dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {lanes}) AS _lane")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
@@ -112,3 +109,7 @@ def filter_by_keys(
     if listed.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(listed), listed.columns, how)
     return salted_join(rows, listed, listed.columns, spread_by, how)
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys) or 0})"

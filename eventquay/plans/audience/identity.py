@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventquay.functions.expressions import named
-from eventquay.operators.graph import connected_components
+from eventquay.operators.components import connected_components
 from eventquay.operators.ordered import SlicedWindow, overall
 from eventquay.operators.skew import filter_by_keys
 from eventquay.sources.datasets import STORED_EVENTS

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventquay.functions.expressions import named
-from eventquay.operators.graph import page_rank
 from eventquay.operators.ordered import SlicedWindow, following, previous, running
+from eventquay.operators.page_rank import page_rank
 from eventquay.operators.subsequences import frequent_paths
 from eventquay.schema import EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS

@@ -47,29 +47,34 @@ def companions(events: DataFrame) -> DataFrame:
     )
 
 
+def popularity_charts(seen: DataFrame) -> DataFrame:
+    """Each product's `place` from 1 by its number of users, given distinct user-product pairs."""
+    audiences = materialize(seen.groupBy("product_id").count(), "audiences")
+    by_audience = SlicedWindow(audiences, [], ["-count", "product_id"])
+    charts = by_audience.add(audiences, place=running("sum", "1")).select("product_id", "place")
+    return materialize(charts, "charts")
+
+
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     """For each user in `events`, the `k` best products of those that they have no event for."""
     events = events.dropna(subset=["user_id", "product_id"])
     pairs = events.select("user_id", "product_id").distinct()
-    audiences = materialize(pairs.groupBy("product_id").count(), "audiences")
-    by_audience = SlicedWindow(audiences, [], ["-count", "product_id"])
-    charts = by_audience.add(audiences, place=running("sum", "1")).select("product_id", "place")
-    hot_products = find_hot_keys(events, ["product_id"])
-
-    def join_by_product(rows: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
-        return salted_join(rows, lookup, ["product_id"], [spread_by], hot=hot_products)
-
-    seen = materialize(join_by_product(pairs, charts, "user_id"), "seen")
-    ties = join_by_product(companions(events).toDF("origin", "product_id", "tie"), charts, "origin")
-    tied = (
-        join_by_product(seen.drop("place"), ties.withColumn("product_id", ties.origin), "user_id")
-        .select("user_id", "place", "tie")
-        .union(_first_unseen_places(seen, k).selectExpr("*", "0D"))
-        .union(seen.selectExpr("user_id", "place", "NULL"))
+    charts = popularity_charts(pairs)
+    hot = find_hot_keys(events, ["product_id"])
+
+    # From here on, a product that might be recommended goes by its place in the charts.
+    seen = materialize(salted_join(pairs, charts, ["product_id"], ["user_id"], hot=hot), "seen")
+    places = charts.toDF("companion", "place")
+    ties = salted_join(companions(events), places, ["companion"], ["product_id"], hot=hot)
+    tied = salted_join(seen.drop("place"), ties, ["product_id"], ["user_id"], hot=hot)
+    evidence = (
+        tied.selectExpr("user_id", "place", "tie", "false AS is_seen")
+        .union(_first_unseen_places(seen, k).selectExpr("user_id", "place", "0D", "false"))
+        .union(seen.selectExpr("user_id", "place", "0D", "true"))
     )
     unseen = (
-        tied.groupBy("user_id", "place")
-        .agg(*named(score=f"sum(tie) + {MIN_TIE}D / (1 + place)", is_seen="any(tie IS NULL)"))
+        evidence.groupBy("user_id", "place")
+        .agg(*named(score=f"sum(tie) + {MIN_TIE}D / (1 + place)", is_seen="any(is_seen)"))
         .where("NOT is_seen")
     )
     best = materialize(top_k(unseen, ["user_id"], "score DESC, place", k, "product_rank"), "best")

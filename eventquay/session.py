@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch is cached for seconds, too briefly to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A micro-batch runs more generated classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down each micro-batch.

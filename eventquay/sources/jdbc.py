@@ -197,6 +197,9 @@ def in_process_database(spark: SparkSession) -> str:
     """The URL of a new, empty Derby database in this JVM's memory, for trials and tests."""
     if not is_local(spark):
         raise RuntimeError("executors can't reach an in-process database; give a JDBC URL")
+    # Unless its log is sent elsewhere, Derby leaves one in the working directory.
+    settings = java_class(spark, "java.lang.System").getProperties()
+    settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return f"jdbc:derby:memory:events_{uuid4().hex};create=true"
 
 

@@ -67,7 +67,11 @@ class ProgressMonitor:
 
     def __enter__(self) -> "ProgressMonitor":
         self.job.spark.streams.addListener(self._inbox)
-        self.query = self.job.start(self.interval_s)
+        try:
+            self.query = self.job.start(self.interval_s)
+        except Exception:
+            self.job.spark.streams.removeListener(self._inbox)
+            raise
         return self
 
     def __exit__(self, *_) -> None:

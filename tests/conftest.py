@@ -10,19 +10,20 @@ from pyspark.sql import SparkSession
 from eventquay.session import build_session
 from tests.support.hostile import scaled_down, write_hostile_data
 
+# Without its native library, Hadoop starts a process for every local file; VFORK does it fastest.
+JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = (
-        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
-        f" -Dderby.stream.error.file={scratch / 'derby.log'}"
-    )
     session = build_session(
         "eventquay-tests",
         "local[*]",
         {
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and off the full hour, so that any reliance on the session's zone shows.

@@ -5,7 +5,8 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from eventquay.operators.graph import connected_components, page_rank
+from eventquay.operators.components import connected_components
+from eventquay.operators.page_rank import page_rank
 from eventquay.operators.subsequences import STEPS
 from eventquay.plans.audience.identity import identity_groups
 from eventquay.plans.audience.navigation import frequent_category_paths, product_navigation_rank
@@ -75,7 +76,7 @@ def test_category_paths_match_brute_force(spark, data_dir):
     assert_same_rows(frequent_category_paths(spark, data_dir), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, tiny_slices):
     edges = [*pairwise(range(200)), *((300, leaf) for leaf in range(301, 400)), (501, 500)]
     members = defaultdict(list)
     for node, label in values_of(connected_components(frame(spark, edges, "a int, b int"))):

@@ -1,5 +1,6 @@
 """The relational event table, on a Derby database inside the test's own process."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
@@ -74,14 +75,15 @@ def test_database_error_rolls_the_whole_batch_back(table, monkeypatch):
 
 @pytest.mark.parametrize(
     ("dialect", "refused"),
-    [(PostgreSQL(), ["escaped zero", "half pair", "zero"]), (Derby(), ["year 10000"])],
+    [(PostgreSQL(), ["escaped zero", "half pair", "huge", "zero"]), (Derby(), ["year 10000"])],
 )
 def test_rows_that_the_database_would_refuse_are_rejected(spark, dialect, refused):
     rows = [
         sent("zero", user_id="\0"),
         sent("escaped zero", metadata=r'{"a": "\u0000"}'),
         sent("half pair", metadata=r'{"a": "\ud83d"}'),
-        sent("whole pair", metadata=r'{"a": "😀 \\u0000"}'),
+        sent("whole pair", metadata=json.dumps({"a": "😀", "b": "\\u0000", "c": "1e999999"})),
+        sent("huge", metadata='{"a": 1e999999}'),
         sent("year 10000", timestamp="9999-12-31T23:00-02:00"),
     ]
     _, rejects = split_rejects(frame(spark, rows, WIRE_EVENTS), dialect.storage_rules())
