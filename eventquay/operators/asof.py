@@ -25,7 +25,8 @@ def asof_join(
 
     Backward takes the latest candidate at or before the probe's time, ties going to the greatest
     `tie_break`; forward takes the earliest at or after it, ties going to the smallest. `match` is
-    null if none is `within` reach. Both sides have the `keys`, `time` and `tie_break` columns.
+    null if none is `within` reach. Both sides have the `keys` and `time`. Probes may have a
+    `tie_break` too, which lets those of one instant be divided among tasks.
 
     The two sides are sorted into one sequence and swept once, so the work is linear however many
     probes and candidates share a key. `like` is sampled for hot keys in place of the inputs.

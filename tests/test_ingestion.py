@@ -194,5 +194,5 @@ def test_backfill_again_doubles_nothing(spark, tmp_path, landing):
     for _ in range(2):
         table = backfill(spark, str(landing), f"{tmp_path}/events", f"{tmp_path}/quarantine")
     assert values_of(table.rows(), "event_id", "event_date") == [("a", at().date())]
-    rejects = Quarantine(spark, f"{tmp_path}/quarantine").read_latest()
+    rejects = Quarantine(spark, f"{tmp_path}/quarantine").read()
     assert values_of(rejects, "reasons") == [("missing_key",)]
