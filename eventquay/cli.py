@@ -28,6 +28,7 @@ from eventquay.sources.landing import (
 from eventquay.sources.quarantine import Quarantine
 from eventquay.storage.commits import read_published
 from eventquay.streaming import runner
+from eventquay.streaming.feed import start_feed
 from eventquay.streaming.ingest import EventTarget, Ingestion
 from eventquay.streaming.monitor import ProgressMonitor
 
@@ -69,6 +70,12 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
         runner.run_until_stopped(job.start(interval_s), upkeep)
 
 
+def feed(spark: SparkSession, args: Arguments) -> None:
+    """Watch a landing folder and append its records, unchecked, to the dataset wire_events."""
+    pace = (None if args.once else args.trigger, args.files_per_batch)
+    runner.run_until_stopped(start_feed(spark, args.source, args.data, args.checkpoint, *pace))
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the table from a whole landing folder in one run."""
     loading.backfill(spark, args.source, args.table, args.quarantine, args.event_types)
@@ -154,16 +161,19 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     source, table = "the landing folder", "the Parquet event table"
+    data, checkpoint = "the folder of datasets", "where the job remembers the files it has read"
     command(create_table, _target_options)
     command(
         ingest,
         _target_options,
         _type_options,
         _trigger_options,
+        _upkeep_options,
         source=source,
-        checkpoint="where the job remembers which files it has read",
+        checkpoint=checkpoint,
         audit="where the quarantine and the batch log go",
     )
+    command(feed, _trigger_options, source=source, data=data, checkpoint=checkpoint)
     command(backfill, _type_options, source=source, table=table, quarantine="where rejects go")
     command(repair, table=table, quarantine="the rejects", verdicts="where the new verdicts go")
     command(compact, table=table)
@@ -177,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     fetching.add_argument("start", type=datetime.fromisoformat)
     fetching.add_argument("end", type=datetime.fromisoformat)
     command(sql, _target_options, _output_options).add_argument("query")
-    running = command(run, _output_options, data="the folder of datasets")
+    running = command(run, _output_options, data=data)
     running.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     running.epilog = "jobs:\n" + "\n".join(
         f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs().items())
@@ -208,6 +218,9 @@ def _trigger_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trigger", type=float, default=TRIGGER_INTERVAL_S, metavar="SECONDS")
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
     parser.add_argument("--once", action="store_true", help="stop when the backlog is worked off")
+
+
+def _upkeep_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--compact-after",
         type=int,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.json_text import STRICT_JSON, is_json_object
+from eventquay.operators.ordered import SlicedWindow, running
 from eventquay.schema import ARRIVAL, WIRE_FIELDS
 from eventquay.sources.datasets import KEEP_ALL_FILES
 from eventquay.storage import filesystem
@@ -68,6 +69,14 @@ def number_records(records: DataFrame) -> DataFrame:
     return records.withColumn(ARRIVAL, F.expr(arrival)).drop(*FILE_PLACE)
 
 
+def number_within_files(scanned: DataFrame) -> DataFrame:
+    """Give scanned rows a `line_no` from 1 in each file. They must not have been shuffled."""
+    placed = number_records(scanned).select("*", f"{ARRIVAL}.*")
+    by_file = SlicedWindow(placed, ["file_name"], ["split_start", "record_no"])
+    counted = by_file.add(placed, place=running("sum", "1"))
+    return counted.selectExpr(*scanned.columns, "int(place) AS line_no")
+
+
 def write_events(events: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Add typed `events` to a landing folder in the form in which senders write them.
 

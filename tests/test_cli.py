@@ -7,8 +7,10 @@ import time
 import pytest
 
 from eventquay.cli import main
+from eventquay.sources.datasets import WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.jdbc import in_process_database
+from eventquay.streaming.table_views import CategoryTotals
 from tests.support.builders import at, land, line
 from tests.support.compare import values_of
 
@@ -54,6 +56,19 @@ def test_archive_replay_export_and_backfill_keep_the_events(spark, tmp_path, cli
     assert prices(spark, tmp_path / "second") == [("a", 2), ("c", None)]
 
 
+def test_a_feed_carries_a_landing_folder_into_a_live_view(spark, tmp_path, cli):
+    for checkpoint in ("first", "again"):
+        cli("feed", "--once", source="landing", data="data", checkpoint=checkpoint)
+    feed = WIRE_EVENTS.read(spark, f"{tmp_path}/data")
+    places = values_of(feed.distinct(), "file_name", "line_no", "event_id")
+    assert places == [("a", 1, "a"), ("a", 2, "b"), ("b", 1, "a"), ("b", 2, "c")]
+
+    view = CategoryTotals(spark, f"{tmp_path}/view")
+    totals = view.catch_up(WIRE_EVENTS.stream(spark, f"{tmp_path}/data"))
+    assert values_of(totals, "event_count") == [(2,)]
+    assert prices(spark, view.table.path) == [("a", 2), ("c", None)]
+
+
 def test_ingest_into_a_database(spark, cli):
     database = f"--jdbc-url={in_process_database(spark)}"
     cli("ingest", "--once", database, source="landing", checkpoint="c", audit="a")
