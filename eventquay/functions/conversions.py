@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from eventquay.schema import EVENT_COLUMN_TYPES
 
-# ISO 8601, from a bare year down to fractions of a second. The group is all but the zone.
-_ISO_TIME = (
-    r"^(?!0000)(\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+)?+)?+)?+)"
-    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+# ISO 8601, from a bare year down to fractions of a second and a zone.
+_ISO_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
+_ISO_TIME = rf"^(?!0000)\d\d\d\d(?:-\d\d(?:-\d\d(?:{_ISO_CLOCK})?)?)?\z"
+
+# What such a time may lack, and how it is filled in: month, day, time of day, seconds and zone.
+_COMPLETIONS = (
+    (r"^.{4}$", "$0-01"),
+    (r"^.{7}$", "$0-01"),
+    (r"^.{10}$", "$0T00:00"),
+    (r"^.{16}(?!:)", "$0:00"),
+    (r"^.{19}[.\d]*+$", "$0Z"),
 )
-_START_OF_YEAR = "0000-01-01T00:00:00"
 
 # The spelling that nearly all times have. It only lacks a zone, which is much quicker to mend.
 _USUAL_TIME = r"^[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?\z"
@@ -26,11 +32,9 @@ def parse_time(text: Column | str) -> Column:
     year, and refuse a zone that follows the minutes. So the text is first checked, then
     completed to whole seconds and given a zone.
     """
-    trimmed = F.trim(text)
-    local = F.regexp_extract(trimmed, _ISO_TIME, 1)
-    rest = F.nullifzero(F.length(local)) + 1
-    zone = F.coalesce(F.nullif(F.substr(trimmed, rest), F.lit("")), F.lit("Z"))
-    completed = F.concat(local, F.substr(F.lit(_START_OF_YEAR), rest), zone)
+    completed = F.regexp_substr(F.trim(text), F.lit(_ISO_TIME))
+    for lacking, filled in _COMPLETIONS:
+        completed = F.regexp_replace(completed, lacking, filled)
     usual = F.when(F.rlike(text, F.lit(_USUAL_TIME)), F.concat(text, F.lit("Z")))
     return usual.otherwise(completed).try_cast("timestamp")
 

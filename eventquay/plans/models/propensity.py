@@ -76,10 +76,14 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
         "session-features",
     )
     hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=[*_FEATURES], outputCol="features")
-    past, present = sessions.where(is_past), sessions.where(~is_past)
-    if past.select("label").distinct().count() == 2:
-        learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
-        scored = learner.fit(hasher.transform(past)).transform(hasher.transform(present))
+    present = sessions.where(~is_past)
+    # Many sessions look alike, so each pass of the fit reads their counts and not all of them.
+    cases = materialize(sessions.where(is_past).groupBy("label", *_FEATURES).count(), "cases")
+    if cases.selectExpr("min(label) < max(label)").first()[0]:
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=0.01, tol=1e-3
+        )
+        scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(present))
     else:
         scored = present.selectExpr("*", "1 / (1 + exp(-habit)) AS prediction")
     bounded = f"least(greatest(prediction, {_MIN_PROBABILITY}), 1 - {_MIN_PROBABILITY})"
