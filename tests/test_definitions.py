@@ -28,7 +28,7 @@ def runs(spark, request):
         return jobs()[name](spark, data_dir).toArrow()
 
     with scaled_down() if request.param == "hostile_files" else nullcontext():
-        pool = ThreadPoolExecutor(4)
+        pool = ThreadPoolExecutor(6)
         yield data_dir, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 

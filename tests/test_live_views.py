@@ -1,6 +1,8 @@
 """Live views across restarts and replayed batches."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,45 +16,58 @@ from eventquay.streaming.shopping_views import CartMatches, SessionStates, Trend
 from eventquay.streaming.table_views import CategoryTotals, LateOverwrites, RunningCount
 from tests.support.builders import add_file, at, frame, sent, stored
 from tests.support.compare import assert_same_rows, run_sql, values_of
+from tests.support.hostile import scaled_down
 
-# For each job: its view, the dataset it follows, and the first table that each batch writes.
+# For each job: its view, the dataset it follows, and the tables that each batch writes.
 VIEWS = {
-    "stream_running_count": (RunningCount, WIRE_EVENTS, "counts"),
-    "stream_category_totals": (CategoryTotals, WIRE_EVENTS, "totals"),
-    "stream_late_overwrite": (LateOverwrites, WIRE_EVENTS, "events"),
-    "stream_reject_rates": (RejectRates, WIRE_EVENTS, "quality"),
-    "stream_sliding_traffic": (SlidingTraffic, WIRE_EVENTS, "windows"),
-    "stream_batch_counts": (BatchCounts, WIRE_EVENTS, "log"),
-    "stream_session_state": (SessionStates, STORED_EVENTS, "sessions"),
-    "stream_cart_purchase_match": (CartMatches, STORED_EVENTS, "actions"),
-    "stream_trending_products": (TrendingProducts, STORED_EVENTS, "leaderboard"),
+    "stream_running_count": (RunningCount, WIRE_EVENTS, ["counts", "first_hours"]),
+    "stream_category_totals": (CategoryTotals, WIRE_EVENTS, ["events", "totals"]),
+    "stream_late_overwrite": (LateOverwrites, WIRE_EVENTS, ["events"]),
+    "stream_reject_rates": (RejectRates, WIRE_EVENTS, ["quality"]),
+    "stream_sliding_traffic": (SlidingTraffic, WIRE_EVENTS, ["windows"]),
+    "stream_batch_counts": (BatchCounts, WIRE_EVENTS, ["lines", "files", "log"]),
+    "stream_session_state": (SessionStates, STORED_EVENTS, ["sessions", "lines"]),
+    "stream_cart_purchase_match": (CartMatches, STORED_EVENTS, ["actions"]),
+    "stream_trending_products": (TrendingProducts, STORED_EVENTS, ["leaderboard"]),
 }
 
 
-@pytest.mark.parametrize("name", VIEWS)
-def test_crash_in_the_middle_of_a_batch_changes_nothing(
-    spark, hostile_dir, tmp_path, monkeypatch, name
-):
-    view, dataset, result_table = VIEWS[name]
-    baseline = {
-        RunningCount: [STORED_EVENTS.read(spark, hostile_dir)],
-        CategoryTotals: [STORED_EVENTS.path(hostile_dir)],
-    }.get(view, [])
+@pytest.fixture(scope="module")
+def recovered(spark, hostile_files, tmp_path_factory):
+    """Each view's future result after crashing once behind each kind of write, and restarting."""
+    root = tmp_path_factory.mktemp("views")
+    doomed = tuple(f"{root}/{name}/{table}/" for name in VIEWS for table in VIEWS[name][2])
+    baselines = {
+        RunningCount: [STORED_EVENTS.read(spark, hostile_files)],
+        CategoryTotals: [STORED_EVENTS.path(hostile_files)],
+    }
     fill = CommitFolder.fill
 
     def fill_then_crash(folder, commit, *args):
         fill(folder, commit, *args)
-        if commit.number == 1 and commit.path.startswith(f"{tmp_path}/{result_table}/"):
+        if commit.number == 1 and commit.path.startswith(doomed):
             raise OSError("connection lost")
         return commit
 
-    def run():
-        return view(spark, str(tmp_path), *baseline).catch_up(dataset.stream(spark, hostile_dir))
+    def run(name):
+        view, dataset, _ = VIEWS[name]
+        started = view(spark, f"{root}/{name}", *baselines.get(view, []))
+        return started.catch_up(dataset.stream(spark, hostile_files))
+
+    def crash_and_restart(name):
+        for _ in VIEWS[name][2]:
+            with pytest.raises(StreamingQueryException, match="connection lost"):
+                run(name)
+        return run(name)
 
-    monkeypatch.setattr(CommitFolder, "fill", fill_then_crash)
-    with pytest.raises(StreamingQueryException, match="connection lost"):
-        run()
-    assert_same_rows(run(), run_sql(definition_of(jobs()[name]), hostile_dir).to_pylist())
+    with scaled_down(), patch.object(CommitFolder, "fill", fill_then_crash):
+        with ThreadPoolExecutor(5) as pool:
+            return {name: pool.submit(crash_and_restart, name) for name in VIEWS}
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_crash_in_the_middle_of_a_batch_changes_nothing(recovered, hostile_files, name):
+    expected = run_sql(definition_of(jobs()[name]), hostile_files)
+    assert_same_rows(recovered[name].result(), expected.to_pylist())
 
 
 @pytest.fixture
