@@ -5,38 +5,48 @@ by a constant factor each time, whatever its shape, so even a long chain takes l
 iterations. Each is written to shared storage, so a lost executor costs one of them at most.
 """
 
-from itertools import count
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
 from eventquay.operators.skew import HotKeys, find_hot_keys, salted_join
-from eventquay.storage.workspace import materialize
+from eventquay.storage.workspace import materialize, scratch_tables
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+class Finish(NamedTuple):
+    """How to label the graph once it has shrunk to `max_edges`."""
+
+    max_edges: int
+    label: Callable[[DataFrame], DataFrame]
+
+
+_WHEN_EMPTY = Finish(0, lambda edges: edges.toDF("node", "component").limit(0))
+
+
+def connected_components(edges: DataFrame, finish: Finish = _WHEN_EMPTY) -> DataFrame:
     """For undirected edges (`a`, `b`), each `node` on an edge and a label of its `component`."""
-    history = []
-    edges = materialize(edges.select("a", "b"), "edges")
-    for iteration in count():
-        ends = edges.selectExpr(
-            "explode(array(a, b)) AS node",
-            f"""least(struct(xxhash64({iteration}, a) AS luck, a AS id),
-                      struct(xxhash64({iteration}, b) AS luck, b AS id)) AS pick""",
-        )
-        merges = materialize(ends.groupBy("node").agg(*named(component="min(pick).id")), "merges")
-        hubs = find_hot_keys(ends, ["node"])
-        history.append((merges, hubs))
-        edges = materialize(_contracted(edges, merges, hubs), "edges")
-        if edges.isEmpty():
-            break
-
-    labels, _ = history.pop()
-    for merges, hubs in reversed(history):
-        later = labels.toDF("component", "final")
-        traced = salted_join(merges, later, ["component"], ["node"], "left", hubs)
-        labels = traced.selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+    with scratch_tables(edges.sparkSession, "contraction") as store:
+        history = []
+        edges = store(edges.select("a", "b"))
+        while edges.count() > finish.max_edges:
+            ends = edges.selectExpr(
+                "explode(array(a, b)) AS node",
+                f"""least(struct(xxhash64({len(history)}, a) AS luck, a AS id),
+                          struct(xxhash64({len(history)}, b) AS luck, b AS id)) AS pick""",
+            )
+            merges = store(ends.groupBy("node").agg(*named(component="min(pick).id")))
+            hubs = find_hot_keys(ends, ["node"])
+            history.append((merges, hubs))
+            edges = store(_contracted(edges, merges, hubs))
+
+        labels = finish.label(edges)
+        for merges, hubs in reversed(history):
+            later = labels.toDF("component", "final")
+            traced = salted_join(merges, later, ["component"], ["node"], "left", hubs)
+            labels = traced.selectExpr("node", "coalesce(final, component) AS component")
+        return materialize(labels, "components")
 
 
 def _contracted(edges: DataFrame, merges: DataFrame, hubs: HotKeys) -> DataFrame:

@@ -1,8 +1,9 @@
 """Working space for a job, in the shared folder that the cluster names for checkpoints."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from eventquay.storage.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -44,10 +47,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Compared with `checkpoint()` it
     computes the rows once and not twice, and later steps can prune columns and see the true size.
     """
-    spark = rows.sparkSession
-    path = f"{new_workspace(spark, label)}/rows"
+    return _written(rows, f"{new_workspace(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like `materialize`, whose tables are removed when the `with` block ends."""
+    with temporary_workspace(spark, label) as folder:
+        numbers = count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
