@@ -6,9 +6,16 @@ Results carry checksums in place of texts, so that runs can be audited and compa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventquay.functions.expressions import named
+from eventquay.llm.decontamination import find_leaks
+from eventquay.llm.language import fit_languages, identify_languages
 from eventquay.llm.line_dedup import drop_repeated_lines
 from eventquay.llm.near_duplicates import near_duplicate_groups
+from eventquay.llm.neighbours import build_index, search_index
 from eventquay.llm.packing import pack_documents
+from eventquay.llm.privacy.candidates import BASE_KINDS
+from eventquay.llm.privacy.spans import find_personal_data, fit_span_classifier
+from eventquay.llm.quality import fit_grades, grade_documents
 from eventquay.llm.sharding import assign_shards
 from eventquay.llm.token_counts import count_tokens
 from eventquay.llm.tokenizing import tokenizer_file
@@ -37,6 +44,21 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of the top grade, and whether to `keep` it.
+
+    Ratings make three grades: 0 for abusive documents, 1 for harmless junk and 2 for good ones. A
+    document is kept if it is more likely good than not.
+    """
+    docs = DOCUMENTS.read(spark, data_dir)
+    ratings = LABELS.read(spark, data_dir).selectExpr(
+        "doc_id", "CASE toxic WHEN 1 THEN 0 WHEN 0 THEN 1 + quality END AS grade"
+    )
+    return grade_documents(docs, fit_grades(docs, ratings), at_least=2).selectExpr(
+        "doc_id", "expected_grade", "tail_probability", "(tail_probability >= 0.5) IS TRUE AS keep"
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies, linked at 85% similarity of three-word shingles."""
     return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), shingle_words=3, similarity=0.85)
@@ -49,6 +71,52 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_documents(docs, vocabulary, CONTEXT_TOKENS, with_ids=False)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's `spans` of personal data as kind:start:end, with counts of the certain ones."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    found = find_personal_data(docs, fit_span_classifier(docs))
+    return found.selectExpr("doc_id", "spans", "filter(spans, s -> s.is_base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listing('base')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """The ten nearest other embeddings of those whose id is a multiple of `query_every`."""
+    # The schema is the file's, since embeddings come in single and in double precision.
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return search_index(build_index(vectors), queries).withColumnRenamed("distance", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds and the fewest edits to any of them."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    leaks = find_leaks(docs, BENCHMARK.read(spark, data_dir)).groupBy("doc_id")
+    found = leaks.agg(*named(items="sort_array(collect_set(item_id))", min_distance="min(distance)"))
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "min_distance IS NOT NULL AS contaminated",
+            "bigint(coalesce(array_size(items), 0)) AS n_items",
+            "concat_ws(',', CAST(items AS array<string>)) AS items",
+            "min_distance",
+        )
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third are `held_out` of the training, to judge it by."""
+    docs = DOCUMENTS.read(spark, data_dir).selectExpr("*", "crc32(string(doc_id)) % 3 = 1 AS held_out")
+    model = fit_languages(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a training sequence."""
     docs = DOCUMENTS.read(spark, data_dir)
