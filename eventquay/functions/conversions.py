@@ -21,8 +21,7 @@ _COMPLETIONS = (
 # The spelling that nearly all times have. It only lacks a zone, which is much quicker to mend.
 _USUAL_TIME = r"^[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?\z"
 
-# Exponents are held to four digits because Java would expand a longer one digit by digit.
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 
 def parse_time(text: Column | str) -> Column:
@@ -47,7 +46,11 @@ def parse_epoch_time(text: Column | str) -> Column:
 
 def to_price(text: Column | str) -> Column:
     """A decimal or exponent number in cents, halves going away from zero; null on overflow."""
-    number = F.regexp_substr(F.trim(text), F.lit(_DECIMAL))
+    plain = F.regexp_substr(F.trim(text), F.lit(rf"^{_MANTISSA}\z"))
+    scaled = F.regexp_substr(F.trim(text), F.lit(rf"^{_MANTISSA}[eE][+-]?\d++\z"))
+    # Java would expand a huge exponent digit by digit, so a double first tells the magnitude.
+    size = F.abs(scaled.try_cast("double"))
+    number = F.coalesce(plain, F.when(size < 1e-3, "0").when(size < 1e9, scaled))
     return number.try_cast(EVENT_COLUMN_TYPES["price"].simpleString())
 
 

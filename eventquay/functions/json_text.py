@@ -13,6 +13,14 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PLAIN_FIELDS = ", ?".join(rf'"{name}": ?"[^"\\\x00-\x1f]*+"' for name in METADATA_FIELDS)
 _USUAL_METADATA = rf"^\{{{_PLAIN_FIELDS}\}}\z"
 
+# A declared field, or one whose name has an escape, with a value that is or may hold a number.
+_NUMERIC_FIELD = rf'(?:"(?:{"|".join(METADATA_FIELDS)})|\\u00\w++)"\s*+:\s*+[-\d\[{{]'
+
+# In valid JSON: everything up to the next number, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+# Unicode sets these code points aside for use within a program.
+_MARK = "\ufdd0\ufdef\ufdd0"
+
 # For each SQL type, the JSON values that count as one, by the name Spark gives their type.
 _JSON_KINDS = {
     "string": "^STRING",
@@ -59,7 +67,7 @@ def is_json_object(text: Column | str) -> Column:
 def parse_metadata(text: Column | str) -> Column:
     """A struct of a document's declared fields as text, all null unless it is an object.
 
-    The struct itself is null if `text` isn't JSON.
+    Numbers keep their spelling. The struct itself is null if `text` isn't JSON.
     """
     cut = F.struct(
         *(
@@ -70,7 +78,13 @@ def parse_metadata(text: Column | str) -> Column:
     # from_json alone would keep the fields that it read before a document broke off.
     complete = F.when(is_json(text), F.col(text) if isinstance(text, str) else text)
     parsed = F.from_json(complete, ", ".join(f"{n} string" for n in METADATA_FIELDS), STRICT_JSON)
-    return F.when(is_usual_metadata(text), cut).otherwise(parsed)
+    has_numbers = F.rlike(text, F.lit(_NUMERIC_FIELD)) & is_json(text)
+    return F.when(is_usual_metadata(text), cut).when(has_numbers, _as_spelt(text)).otherwise(parsed)
+
+
+def without_byte_order_mark(line: Column | str) -> Column:
+    """A line as Spark's JSON reader sees it, which skips a mark that anything follows."""
+    return F.regexp_replace(line, "(?s)^\ufeff(?=.)", "")
 
 
 def metadata_value(document: Column | str, path: str, sql_type: str = "string") -> Column:
@@ -97,3 +111,14 @@ def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
     types = F.map_from_arrays(F.lit([*_TYPE_BY_OPENING]), F.lit([*_TYPE_BY_OPENING.values()]))
     return F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+
+
+def _as_spelt(text: Column | str) -> Column:
+    """The declared fields of valid JSON, whose numbers pass the parser as marked strings.
+
+    Left as they are, it would write `1.50` as `1.5` and `12345678.9` as `1.23456789E7`.
+    """
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    values = {name: F.get_json_object(marked, f"$.{name}") for name in METADATA_FIELDS}
+    number = rf'"?{_MARK}([\d.eE+-]++){_MARK}"?'
+    return F.struct(*(F.regexp_replace(v, number, "$1").alias(name) for name, v in values.items()))

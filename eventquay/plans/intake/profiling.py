@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
-from eventquay.functions.json_text import json_type
+from eventquay.functions.json_text import json_type, without_byte_order_mark
 from eventquay.schema import METADATA_FIELDS, WIRE_FIELDS
 from eventquay.sources.datasets import LANDING_LINES, WIRE_EVENTS
 
@@ -89,7 +89,8 @@ def _records(lines: DataFrame) -> DataFrame:
     """Each `record` of the well-formed lines as a variant, with its `landed_at`."""
     elements = "try_cast(parsed AS array<variant>)"
     return (
-        lines.selectExpr("*", "try_parse_json(line_text) AS parsed")
+        lines.withColumn("line_text", without_byte_order_mark("line_text"))
+        .selectExpr("*", "try_parse_json(line_text) AS parsed")
         .selectExpr(
             "landed_at",
             rf"""explode(CASE WHEN line_text RLIKE r'^\s*\{{' THEN array(parsed)

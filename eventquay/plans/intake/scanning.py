@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventquay.functions.json_text import STRICT_JSON
+from eventquay.functions.json_text import STRICT_JSON, without_byte_order_mark
 from eventquay.schema import WIRE_FIELDS
 from eventquay.sources.archive import restore_lines
 from eventquay.sources.datasets import LANDING_LINES
@@ -12,8 +12,9 @@ from eventquay.storage.commits import publish
 from eventquay.storage.workspace import new_workspace
 
 
-def is_well_formed(line: str) -> Column:
-    """Whether the column `line` is blank, a JSON object or an array of nothing but objects."""
+def is_well_formed(text: Column | str) -> Column:
+    """Whether a line is blank, a JSON object or an array of nothing but objects."""
+    line = without_byte_order_mark(text)
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "broken"}
     as_object = F.from_json(line, "event_id string, broken string", options)
     as_array = F.from_json(line, "array<struct<event_id: string>>", STRICT_JSON)

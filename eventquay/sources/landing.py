@@ -38,7 +38,8 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
 
     An object is one record and an array of objects several; a blank line is none. Any other line
     gives a row with its text in `malformed_line` and no fields. Unknown fields are ignored, and
-    numbers, booleans and nested values keep their text as written.
+    numbers, booleans and nested values keep their text as written. A byte-order mark at the start
+    of a line is skipped.
     """
     scan = spark.read.schema(_SCAN_SCHEMA).options(**_SCAN_OPTIONS).json(folder)
     return number_records(_placed_records(scan))

@@ -100,6 +100,27 @@ def test_metadata_fields_come_only_from_complete_objects(spark):
     assert applied(spark, lambda text: json_text.parse_metadata(text).device, expected) == expected
 
 
+def test_metadata_numbers_keep_their_spelling(spark):
+    numbers = ["12345678.9", "1.50", "1e2", "1e999", "-0", "0.12345678901234567890123", "-1.0E+05"]
+    expected = {f'{{"location": {number}}}': number for number in numbers} | {
+        '{"a": {"location": 1.10}, "b": "\\" 2.20", "location" : 3.30}': "3.30",
+        '{"l\\u006fcation": 1.50}': "1.50",
+        '{"location": [1.50, "2.50", {"a1": -3e0}]}': '[1.50,"2.50",{"a1":-3e0}]',
+        '{"device": 1, "location": "\\u0041 1.50"}': "A 1.50",
+        '{"device": 1, "location": true}': "true",
+    }
+    expected |= unreadable('{"device": 1, "location": null}', '{"location": 1', '[{"location": 1}]')
+    found = applied(spark, lambda text: json_text.parse_metadata(text).location, expected)
+    assert found == expected
+
+
+def test_prices_take_any_exponent(spark, ansi_mode):
+    expected = dict.fromkeys(["1e-99999", "0e50", "-0.0E99999999999", "4.9e-3"], Decimal(0))
+    expected |= {"5e-3": Decimal("0.01"), "0.00001e00012": Decimal(10**7)}
+    expected |= unreadable("1e8", "1e99999", "1e", "1e1d")
+    assert applied(spark, conversions.to_price, expected) == expected
+
+
 def test_metadata_values_are_not_converted(spark):
     def build(text):
         return json_text.metadata_value(F.try_parse_json(text), "$.build", "int")
