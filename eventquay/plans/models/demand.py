@@ -1,5 +1,6 @@
 """Forecasting each product's units for the coming week."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -13,15 +14,12 @@ from eventquay.functions.utc import epoch_micros, micros
 from eventquay.sources.datasets import STORED_EVENTS
 from eventquay.storage.workspace import materialize
 
-HISTORY_WEEKS = 4
-TRAINING_WEEKS = 3
-
 _WEEK_US = micros(timedelta(weeks=1))
 
-# Attention is events of any type: per week on average, and in the last week.
+# Attention is events of any type. What is usual is taken from a product's whole life.
 _FEATURES = (
-    "log1p(attention)",
-    "pow(log1p(attention), 2)",
+    "log1p(usual_attention)",
+    "pow(log1p(usual_attention), 2)",
     "log1p(recent_attention)",
     "pow(log1p(recent_attention), 2)",
     "log1p(usual_units)",
@@ -32,35 +30,51 @@ _FEATURES = (
 def weekly_cases(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Per product and `week`, the units sold and what was known when that week began.
 
-    Week 0 starts at `cutoff`, and the weeks before it are the ones to learn from. A product has
-    a case only for weeks that begin after its first event.
+    Week 0 starts at `cutoff`, and every earlier week with an event is one to learn from. A product
+    has a case for each week that begins after its first event.
+
+    Wrong clocks scatter a few events over years in which the shop didn't exist. So time is measured
+    by the shop's traffic: that is a case's `weight`, and the yardstick of what is usual.
     """
     week = f"floor((unix_micros(timestamp) - {epoch_micros(cutoff)}) / {_WEEK_US})"
     units = f"sum(if({IS_PURCHASE} AND quantity > 0, quantity, 0))"
-    long_ago = -(HISTORY_WEEKS + TRAINING_WEEKS + 1)
-    weekly = (
+    weekly = materialize(
         events.where(f"product_id IS NOT NULL AND {week} <= 0")
-        .groupBy("product_id", *named(seen_in=f"greatest({week}, {long_ago})"))
-        .agg(*named(events="count(*)", units=units))
+        .groupBy("product_id", *named(week=week))
+        .agg(*named(events="count(*)", units=units)),
+        "product-weeks",
+    )
+    # The calendar bounds the number of weeks.
+    traffic = dict(weekly.where("week < 0").groupBy("week").sum("events").collect()) | {0: 0}
+    calendar = F.map_entries(F.from_json(F.lit(json.dumps(traffic)), "map<string, long>"))
+    lives = (
+        weekly.groupBy("product_id")
+        .agg(*named(first_week="min(week)"))
+        .select("*", F.inline(calendar.cast("array<struct<week: long, traffic: long>>")))
+        .where("week >= first_week")
     )
 
-    def total(measure: str, first_lag: int, last_lag: int) -> str:
-        return f"sum(if(week - seen_in BETWEEN {first_lag} AND {last_lag}, {measure}, 0))"
+    def before(measure: str, weeks: int | str) -> str:
+        frame = f"ORDER BY week RANGE BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
+        return f"coalesce(sum({measure}) OVER (PARTITION BY product_id {frame}), 0)"
 
+    pace = f"try_divide({before('traffic', 1)}, {before('traffic', 'UNBOUNDED')})"
     return (
-        weekly.selectExpr("*", f"explode(sequence(greatest(seen_in, -{TRAINING_WEEKS}), 0)) week")
-        .groupBy("product_id", "week")
-        .agg(
+        lives.join(weekly, ["product_id", "week"], "left")
+        .select(
+            "product_id",
+            "week",
+            "first_week",
             *named(
-                is_known="any(seen_in < week)",
-                actual_units=total("units", 0, 0),
-                previous_units=total("units", 1, 1),
-                usual_units=f"{total('units', 1, HISTORY_WEEKS)} / {HISTORY_WEEKS}",
-                recent_attention=total("events", 1, 1),
-                attention=f"{total('events', 1, HISTORY_WEEKS)} / {HISTORY_WEEKS}",
-            )
+                weight=f"least(traffic, {before('traffic', 1)})",
+                actual_units="coalesce(units, 0)",
+                previous_units=before("units", 1),
+                usual_units=f"{before('units', 'UNBOUNDED')} * {pace}",
+                recent_attention=before("events", 1),
+                usual_attention=f"{before('events', 'UNBOUNDED')} * {pace}",
+            ),
         )
-        .where("is_known")
+        .where("week > first_week")
     )
 
 
@@ -77,9 +91,10 @@ def forecast_demand(events: DataFrame, cutoff: datetime) -> DataFrame:
             "label": F.log1p("actual_units"),
         }
     )
-    past, coming = cases.where("week < 0"), cases.where("week = 0")
+    past, coming = cases.where("weight > 0"), cases.where("week = 0")
     if past.selectExpr("min(label) < max(label)").first()[0]:
-        model = GeneralizedLinearRegression(family="gaussian", regParam=0.001).fit(past)
+        ridge = GeneralizedLinearRegression(family="gaussian", regParam=0.001, weightCol="weight")
+        model = ridge.fit(past)
         coming, forecast = model.transform(coming), "expm1(greatest(prediction, 0))"
     else:
         forecast = "double(previous_units)"

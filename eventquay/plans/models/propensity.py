@@ -18,7 +18,7 @@ from eventquay.storage.workspace import materialize
 # What is known when a session opens. A newcomer starts as if one session in four had bought.
 _FEATURES = {
     "habit": "ln((earlier_buys + 1) / (earlier_sessions - earlier_buys + 3))",
-    "experience": "ln(1 + least(earlier_sessions, 100))",
+    "experience": "ln(1 + earlier_sessions)",
     "opened_by": "event_type",
     "on_device": "device",
     "by_campaign": "campaign",

@@ -1,11 +1,15 @@
 """Recommending products from the way everyone moves between them.
 
-A product's companions are those that visitors commonly look at right before or after it. For a
-user, a product scores the sum of its ties to the products they have seen, plus a small term for
-popularity that orders everything else.
+A product's companions are all those that visitors look at right before or after it, each tied to
+it by its share of those moves. For a user, a product scores its strongest tie to a product that
+they have seen. Products without any tie follow, in order of popularity.
+
+Every tie counts, however weak. Yet no user is paired with all companions, or with the catalogue:
+a user's best k can only be among the first k unseen ones of each list, so only those are fetched.
 """
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +18,19 @@ from eventquay.functions.expressions import named
 from eventquay.functions.utc import instant
 from eventquay.operators.ordered import SlicedWindow, following, overall, running
 from eventquay.operators.ranking import top_k
-from eventquay.operators.skew import find_hot_keys, salted_join
+from eventquay.operators.skew import HotKeys, find_hot_keys, salted_join
 from eventquay.schema import EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS
 from eventquay.storage.workspace import materialize
 
-# A smaller share of a product's moves is taken for chance and not for a tie.
-MIN_TIE = 0.02
-
 # Added to a product's moves, so that a tie seen once or twice stays weak.
 _SHRINKAGE = 5
 
 
-def companions(events: DataFrame) -> DataFrame:
-    """Each product's `companion`s, with the share of its moves that go to or from each as `tie`."""
+def moves_between(events: DataFrame) -> DataFrame:
+    """How often a session went from each product to a `companion` or back, as `count`."""
     steps = events.where("session_id IS NOT NULL").select("session_id", "product_id", *EVENT_ORDER)
-    moves = (
+    return (
         SlicedWindow(steps, ["session_id"], EVENT_ORDER)
         .add(steps, after=following("product_id"))
         .where("after.product_id <> product_id")
@@ -37,13 +38,8 @@ def companions(events: DataFrame) -> DataFrame:
             """stack(2, product_id, after.product_id, after.product_id, product_id)
                AS (product_id, companion)"""
         )
-    )
-    counted = materialize(moves.groupBy("product_id", "companion").count(), "moves")
-    return (
-        SlicedWindow(counted, ["product_id"], ["companion"])
-        .add(counted, total=overall("sum", "count"))
-        .selectExpr("product_id", "companion", f"count / (total + {_SHRINKAGE}) AS tie")
-        .where(f"tie >= {MIN_TIE}")
+        .groupBy("product_id", "companion")
+        .count()
     )
 
 
@@ -65,19 +61,14 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     # From here on, a product that might be recommended goes by its place in the charts.
     seen = materialize(salted_join(pairs, charts, ["product_id"], ["user_id"], hot=hot), "seen")
     places = charts.toDF("companion", "place")
-    ties = salted_join(companions(events), places, ["companion"], ["product_id"], hot=hot)
-    tied = salted_join(seen.drop("place"), ties, ["product_id"], ["user_id"], hot=hot)
-    evidence = (
-        tied.selectExpr("user_id", "place", "tie", "false AS is_seen")
-        .union(_first_unseen_places(seen, k).selectExpr("user_id", "place", "0D", "false"))
-        .union(seen.selectExpr("user_id", "place", "0D", "true"))
+    moves = salted_join(moves_between(events), places, ["companion"], ["product_id"], hot=hot)
+    tied = _first_unseen_companions(seen, _pages(materialize(moves, "moves"), 2 * k), k, hot)
+    scored = (
+        tied.union(_first_unseen_places(seen, k).selectExpr("user_id", "place", "0D"))
+        .groupBy("user_id", "place")
+        .agg(*named(score="max(tie)"))
     )
-    unseen = (
-        evidence.groupBy("user_id", "place")
-        .agg(*named(score=f"sum(tie) + {MIN_TIE}D / (1 + place)", is_seen="any(is_seen)"))
-        .where("NOT is_seen")
-    )
-    best = materialize(top_k(unseen, ["user_id"], "score DESC, place", k, "product_rank"), "best")
+    best = materialize(top_k(scored, ["user_id"], "score DESC, place", k, "product_rank"), "best")
     # Places past the end of the charts rank last, and have no product to join.
     listed = salted_join(best, charts, ["place"], spread_by=["user_id"])
     return listed.select("user_id", "product_rank", "product_id", "score")
@@ -91,6 +82,48 @@ def product_recommendations(
     return recommend(events.where(F.col("timestamp") < instant(cutoff)))
 
 
+def _pages(moves: DataFrame, first_page: int) -> DataFrame:
+    """Each product's companions by `place`, with their `tie` and a `page`, the strongest first.
+
+    Page 0 has `first_page` companions, and each further page is four times as long as the last.
+    """
+
+    def page_of(rank: str) -> str:
+        return f"(length(bin(3 * ({rank} - 1) DIV {first_page} + 1)) - 1) DIV 2"
+
+    ranked = SlicedWindow(moves, ["product_id"], ["-count", "place"]).add(
+        moves, rank=running("sum", "1"), ranks=overall("sum", "1"), total=overall("sum", "count")
+    )
+    paged = ranked.select(
+        "product_id",
+        "place",
+        *named(tie=f"count / (total + {_SHRINKAGE})", page=page_of("rank"), last=page_of("ranks")),
+    )
+    return materialize(paged, "companions")
+
+
+def _first_unseen_companions(seen: DataFrame, pages: DataFrame, k: int, hot: HotKeys) -> DataFrame:
+    """For each product that a user has seen, at least its `k` strongest ties to unseen places.
+
+    All readers take the first page. Only those that have seen too much of it go on to the next.
+    """
+    taken = seen.selectExpr("user_id", "place", "true AS is_seen")
+    readers = seen.selectExpr("user_id", "product_id", f"{k}L AS wanted")
+    found = []
+    while not found or not readers.isEmpty():
+        page = pages.where(F.col("page") == len(found))
+        offered = salted_join(readers, page, ["product_id"], ["user_id"], hot=hot)
+        read = materialize(offered.join(taken, ["user_id", "place"], "left"), "offers")
+        found.append(read.where("is_seen IS NULL").select("user_id", "place", "tie"))
+        readers = (
+            read.where("page < last")
+            .groupBy("user_id", "product_id")
+            .agg(*named(wanted="max(wanted) - count_if(is_seen IS NULL)"))
+            .where("wanted > 0")
+        )
+    return reduce(DataFrame.union, found)
+
+
 def _first_unseen_places(seen: DataFrame, k: int) -> DataFrame:
     """The `k` best places in the popularity charts that each user has not seen.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventquay.functions.utc import instant
 from eventquay.plans.models.demand import forecast_demand, product_demand_forecast
 from eventquay.plans.models.propensity import purchase_propensity, score_sessions
-from eventquay.plans.models.recommendations import product_recommendations
+from eventquay.plans.models.recommendations import product_recommendations, recommend
 from eventquay.plans.models.segments import segment_users, user_segments
 from eventquay.sources.datasets import STORED_EVENTS
 from tests.support.builders import at, frame, stored
@@ -109,6 +109,24 @@ def test_every_user_gets_ten_unseen_products_or_all_there_are(spark, data_dir):
         assert list(scores) == sorted(filter(math.isfinite, scores), reverse=True)
 
 
+def test_even_the_weakest_ties_outrank_mere_popularity(spark):
+    def visit(user, session, *products):
+        return [
+            stored(f"{session} {step}", user_id=user, session_id=session, product_id=product)
+            for step, product in enumerate(products)
+        ]
+
+    # The hub has 100 equally common companions, and the regular has seen all but the last three.
+    events = [event for n in range(100) for event in visit(f"u{n}", f"s{n}", "hub", f"c{n:02}")]
+    events += [event for n in range(200) for event in visit(f"fan{n}", f"f{n}", "bestseller")]
+    events += visit("regular", None, "hub", *(f"c{n:02}" for n in range(97)))
+    lists = recommend(frame(spark, events, STORED_EVENTS), k=4).where("user_id = 'regular'")
+    assert values_of(lists, "product_rank", "product_id", "score") == [
+        *((rank, f"c{96 + rank}", pytest.approx(1 / 105)) for rank in (1, 2, 3)),
+        (4, "bestseller", 0),
+    ]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tighter_than_activity_quintiles(spark, data_root, scale):
     users = pd.DataFrame(rows_of(user_segments(spark, str(data_root / scale))))
@@ -162,6 +180,14 @@ def test_forecast_covers_every_known_product_and_ignores_the_future(spark, hosti
     assert_same_rows(altered.drop("actual_units"), rows_of(forecast.drop("actual_units")))
 
 
+def test_sales_of_long_ago_affect_the_forecast(spark, sample_dir):
+    long_ago = {"event_type": "purchase", "timestamp": at(weeks=-7)}
+    twins = [stored(key, product_id=key, quantity=n, **long_ago) for key, n in (("a", 1), ("b", 9))]
+    events = STORED_EVENTS.read(spark, sample_dir).union(frame(spark, twins, STORED_EVENTS))
+    forecasts = dict(values_of(forecast_demand(events, CUTOFF), "product_id", "forecast_units"))
+    assert forecasts["a"] != pytest.approx(forecasts["b"])
+
+
 def test_models_cope_with_a_single_event(spark):
     events = frame(spark, [stored("only")], STORED_EVENTS)
     assert values_of(score_sessions(events, at()), "probability") == [(pytest.approx(0.25),)]
