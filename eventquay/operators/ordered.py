@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
 from eventquay.operators.skew import find_hot_keys
+from eventquay.storage.workspace import materialize
 
 _WINDOW_NUMBERS = count()
 
@@ -111,10 +112,18 @@ class SlicedWindow:
 
     No cut can part rows that tie. If those are copies that the caller doesn't count, set
     `fold_copies`: copies are then removed first, should the sample show a pile that fills a slice.
+
+    With hot keys, `add` reads its rows twice. If they are costly to compute, as are those of an
+    earlier `add`, set `store_rows`: they are then written to shared storage first.
     """
 
     def __init__(
-        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], fold_copies: bool = False
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        fold_copies: bool = False,
+        store_rows: bool = False,
     ):
         self.keys = list(keys)
         self.order = list(order)
@@ -122,6 +131,7 @@ class SlicedWindow:
         self.slice_column = f"_slice_{next(_WINDOW_NUMBERS)}"
         self._cuts = [cut for key_hash in sorted(self.hot.cuts) for cut in self.hot.cuts[key_hash]]
         self._must_fold = fold_copies and len(set(self._cuts)) < len(self._cuts)
+        self._must_store = store_rows and bool(self._cuts)
 
     def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
@@ -130,6 +140,8 @@ class SlicedWindow:
         """
         if self.slice_column not in rows.columns:
             rows = self._with_slice(rows.distinct() if self._must_fold else rows)
+        if self._must_store:
+            rows = materialize(rows, "slices")
         groups = [*self.keys, self.slice_column] if self._cuts or not self.keys else self.keys
         window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(self.order)}"
         own = rows.select("*", *named(**{n: m.within_slice(window) for n, m in measures.items()}))

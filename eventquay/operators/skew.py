@@ -40,6 +40,12 @@ class HotKeys:
         """A SQL condition that holds where the columns `keys` have one of the hot values."""
         return f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in sorted(self.cuts))})"
 
+    def lanes(self, keys: Sequence[str]) -> str:
+        """SQL for the number of lanes over which to deal the rows of `keys`: 1 unless hot."""
+        if not self.cuts:
+            return "1"
+        return f"if({self.among(keys)}, {max(map(len, self.cuts.values())) + 1}, 1)"
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys:
     """Sample `rows` for hot `keys` and for points that cut each evenly along `order`.
@@ -92,7 +98,7 @@ def salted_join(
     hot = hot or find_hot_keys(rows, keys)
     if not hot.cuts:
         return rows.join(lookup, list(keys), how)
-    lanes = f"if({hot.among(keys)}, {max(map(len, hot.cuts.values())) + 1}, 1)"
+    lanes = hot.lanes(keys)
     dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {lanes}) AS _lane")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")

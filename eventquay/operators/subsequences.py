@@ -4,10 +4,14 @@ MLlib's PrefixSpan needs each sequence in one row, which a crawler's session doe
 sequence is reduced to two numbers per ordered pair of its items: the earliest position at which
 the pair can end, and the latest at which it can start. A longer path is held exactly if its
 first pair can end before the rest of it starts.
+
+Paths grow level by level, as in Apriori: two frequent paths that overlap in all but one item make
+a longer one. They meet on the sequence and the overlap, so a long sequence is spread over tasks.
 """
 
 import math
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -39,19 +43,18 @@ def frequent_paths(steps: DataFrame, min_support: float, min_count: int) -> Data
         # No part of a frequent path is rare, so rare parts can go before they are combined.
         return filter_by_keys(rows, frequent(rows, *path).select(*path), spread_by=["sequence"])
 
-    spans = only_frequent(spans, "item")
-    pairs = only_frequent(materialize(_pair_spans(steps, spans), "pair-spans"), "one", "other")
-    heads = pairs.selectExpr("sequence", "one AS step_1", "other AS step_2", "earliest_end")
-    tails = pairs.selectExpr("sequence", "one AS step_3", "other AS step_4", "latest_start").union(
-        spans.selectExpr("sequence", "item", "NULL", "last")
+    pairs = materialize(_pair_spans(steps, only_frequent(spans, "item")), "pairs")
+    triples = materialize(_triples(only_frequent(pairs, *STEPS[:2])), "triples")
+    paths = (
+        _quadruples(only_frequent(triples, *STEPS[:3]))
+        .union(triples.selectExpr(*STEPS[:3], "NULL"))
+        .union(pairs.selectExpr(*STEPS[:2], "NULL", "NULL"))
     )
-    longer = heads.join(tails, "sequence").where("earliest_end < latest_start")
-    paths = longer.select(*STEPS).union(heads.selectExpr("step_1", "step_2", "NULL", "NULL"))
     return frequent(paths, *STEPS).selectExpr("*", f"sequences / {max(total, 1)} AS support")
 
 
 def _pair_spans(steps: DataFrame, spans: DataFrame) -> DataFrame:
-    """For each sequence and pair (`one`, `other`) in it, its `earliest_end` and `latest_start`."""
+    """For each pair in each sequence: its `earliest_end`, `latest_start` and `latest_end`."""
     partners = spans.withColumnRenamed("item", "partner")
     return (
         salted_join(steps, partners, ["sequence"], spread_by=["position"])
@@ -59,9 +62,35 @@ def _pair_spans(steps: DataFrame, spans: DataFrame) -> DataFrame:
             "sequence",
             """stack(2, partner, item, if(position > first, position, NULL), NULL,
                         item, partner, NULL, if(position < last, position, NULL))
-               AS (one, other, ends, starts)""",
+               AS (step_1, step_2, ends, starts)""",
         )
         .where("ends IS NOT NULL OR starts IS NOT NULL")
-        .groupBy("sequence", "one", "other")
-        .agg(*named(earliest_end="min(ends)", latest_start="max(starts)"))
+        .groupBy("sequence", "step_1", "step_2")
+        .agg(*named(earliest_end="min(ends)", latest_start="max(starts)", latest_end="max(ends)"))
     )
+
+
+def _triples(pairs: DataFrame) -> DataFrame:
+    """With the `earliest_end` of each triple's first pair, and the `latest_start` of its last."""
+    heads = pairs.select("sequence", "step_1", "step_2", "earliest_end")
+    tails = _shifted(pairs).drop("earliest_end")
+    held = _overlapping(heads, tails, "sequence", "step_2").where("earliest_end < latest_end")
+    return held.drop("latest_end")
+
+
+def _quadruples(triples: DataFrame) -> DataFrame:
+    heads, tails = triples.drop("latest_start"), _shifted(triples).drop("earliest_end")
+    joined = _overlapping(heads, tails, "sequence", "step_2", "step_3")
+    return joined.where("earliest_end < latest_start").select(*STEPS)
+
+
+def _shifted(paths: DataFrame) -> DataFrame:
+    """`paths` with each step named as the next."""
+    later = dict(pairwise(STEPS))
+    return paths.toDF(*(later.get(name, name) for name in paths.columns))
+
+
+def _overlapping(heads: DataFrame, tails: DataFrame, *keys: str) -> DataFrame:
+    """A join at full width. Going by its small input, Spark would merge it into few tasks."""
+    partitions = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return heads.repartition(partitions, *keys).join(tails.repartition(partitions, *keys), [*keys])

@@ -23,7 +23,8 @@ def arrival_window(feed: DataFrame) -> SlicedWindow:
 
     Copies of a line that was read more than once stand side by side, or are folded into one.
     """
-    return SlicedWindow(feed.where(has_key()), [EVENT_KEY], ARRIVAL_COLUMNS, fold_copies=True)
+    keyed = feed.where(has_key())
+    return SlicedWindow(keyed, [EVENT_KEY], ARRIVAL_COLUMNS, fold_copies=True, store_rows=True)
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], version: str, **totals: str) -> DataFrame:

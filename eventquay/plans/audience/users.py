@@ -21,7 +21,7 @@ _HAS_USER = "user_id IS NOT NULL"
 def visits(events: DataFrame, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each user's events cut into visits wherever they pause for `silence` or longer."""
     steps = events.where(_HAS_USER).select("user_id", "session_id", "event_type", *EVENT_ORDER)
-    by_user = SlicedWindow(steps, ["user_id"], EVENT_ORDER)
+    by_user = SlicedWindow(steps, ["user_id"], EVENT_ORDER, store_rows=True)
     continues = f"unix_micros(timestamp) - unix_micros(before.timestamp) < {micros(silence)}"
     paced = by_user.add(steps, before=previous("timestamp"))
     return (

@@ -29,7 +29,7 @@ def price_periods(events: DataFrame) -> DataFrame:
     """Each product's runs of consecutive events at one price."""
     priced = events.dropna(subset=["product_id", "price"])
     seen = priced.select("product_id", "price", *EVENT_ORDER)
-    by_product = SlicedWindow(seen, ["product_id"], EVENT_ORDER)
+    by_product = SlicedWindow(seen, ["product_id"], EVENT_ORDER, store_rows=True)
     return value_periods(seen, by_product, ["price"], "timestamp").selectExpr(
         "product_id",
         "period_no",

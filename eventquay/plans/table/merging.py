@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
-from eventquay.operators.ordered import following, running
 from eventquay.operators.screening import accepted_events
-from eventquay.operators.upsert import arrival_window, good_deliveries, last_arrivals, upsert
+from eventquay.operators.upsert import good_deliveries, last_arrivals, latest_by_key, upsert
 from eventquay.schema import ARRIVAL, ARRIVAL_COLUMNS, EVENT_COLUMNS, EVENT_DATE, EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
@@ -19,13 +18,10 @@ def deduplicate(feed: DataFrame) -> DataFrame:
     A line that was read twice is one delivery.
     """
     columns = [name for name in EVENT_COLUMNS if name != "ingestion_timestamp"]
-    events = accepted_events(feed).select(*columns, *ARRIVAL_COLUMNS)
-    by_arrival = arrival_window(feed)
-    once = by_arrival.add(events, later=following("file_name", "line_no")).where(
-        "NOT later <=> struct(file_name, line_no)"
-    )
-    counted = by_arrival.add(once, deliveries=running("sum", "1"))
-    return counted.where("later IS NULL").select(*columns, "file_name", "line_no", "deliveries")
+    once = accepted_events(feed).select(*columns, *ARRIVAL_COLUMNS).distinct()
+    arrival = f"struct({', '.join(ARRIVAL_COLUMNS)})"
+    latest = latest_by_key(once, [EVENT_KEY], arrival, deliveries="count(*)")
+    return latest.select(*columns, "file_name", "line_no", "deliveries")
 
 
 def merge_feed(table: EventTable, feed: DataFrame) -> DataFrame:

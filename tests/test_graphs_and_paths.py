@@ -1,13 +1,15 @@
 """Components, PageRank and frequent paths against plain Python."""
 
 from collections import Counter, defaultdict
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
+from unittest.mock import Mock
 
 import pytest
 
+from eventquay.operators import subsequences
 from eventquay.operators.components import connected_components
 from eventquay.operators.page_rank import page_rank
-from eventquay.operators.subsequences import STEPS
+from eventquay.operators.subsequences import STEPS, frequent_paths
 from eventquay.plans.audience.identity import identity_groups
 from eventquay.plans.audience.navigation import frequent_category_paths, product_navigation_rank
 from eventquay.sources.datasets import STORED_EVENTS
@@ -76,6 +78,19 @@ def test_category_paths_match_brute_force(spark, data_dir):
     assert_same_rows(frequent_category_paths(spark, data_dir), expected)
 
 
+def test_a_crawler_extends_only_the_paths_that_others_take_too(spark, monkeypatch):
+    extend = Mock(wraps=subsequences._quadruples)
+    monkeypatch.setattr(subsequences, "_quadruples", extend)
+    # Every pair of 30 items is frequent, and the crawler holds all 810,000 paths of four.
+    trails = [[*range(30)] * 4, [0, 1, 2, 3], *product(range(30), repeat=2)]
+    steps = [(n, at, item) for n, trail in enumerate(trails) for at, item in enumerate(trail)]
+    paths = frequent_paths(frame(spark, steps, "sequence int, position int, item int"), 0, 2)
+
+    longer = paths.where("step_3 IS NOT NULL").selectExpr(f"concat_ws('', {', '.join(STEPS)})")
+    assert values_of(longer) == [("012",), ("0123",), ("013",), ("023",), ("123",)]
+    assert extend.call_args.args[0].count() == 2 * 4
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, tiny_slices):
     edges = [*pairwise(range(200)), *((300, leaf) for leaf in range(301, 400)), (501, 500)]
     members = defaultdict(list)

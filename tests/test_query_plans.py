@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventquay.catalog import jobs
 from eventquay.operators.screening import accepted_events
@@ -43,7 +44,7 @@ def shuffles(plan: str) -> int:
         ("events_in_time_range", 0),
         ("session_summary", 1),
         ("category_summary", 1),
-        ("dedup_latest_arrival", 1),
+        ("dedup_latest_arrival", 2),
         ("double_fired_events", 1),
         ("reconcile_source_sink", 2),
     ],
@@ -70,6 +71,29 @@ def test_work_is_cut_down_before_rows_move(job_plan, name, pattern):
     assert re.search(pattern, job_plan(name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedup_latest_arrival",
+        "event_version_history",
+        "sessionize_by_inactivity",
+        "product_price_history",
+    ],
+)
+def test_hot_keys_cost_no_further_scan_or_parse(spark, hostile_dir, plan_of, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    result = jobs()[name](spark, hostile_dir)
+    everything = "".join(plans) + plan_of(result)
+    assert everything.count(hostile_dir) == 1
+    assert everything.count("from_json(") <= 1
+
+
 def test_screening_parses_each_record_once(spark, sample_dir, plan_of):
     plan = plan_of(accepted_events(WIRE_EVENTS.read(spark, sample_dir)))
     assert plan.count("from_json(") == plan.count(" as timestamp)") == 1
