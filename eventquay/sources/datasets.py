@@ -28,12 +28,15 @@ class Dataset:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the dataset's files as a stream, oldest first, in batches that suit the cluster."""
-        reader = spark.readStream.schema(self.schema).options(
-            maxFileAge=KEEP_ALL_FILES,
-            maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
-        )
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return self.stream_path(spark, self.path(data_dir), maxBytesPerTrigger=batch_bytes)
+
+    def stream_path(self, spark: SparkSession, path: str, **options: object) -> DataFrame:
+        """Read a Parquet file or folder with the dataset's schema as a stream."""
+        reader = spark.readStream.schema(self.schema).options(maxFileAge=KEEP_ALL_FILES, **options)
         # A plain path must be a folder, while a pattern also matches a single file.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        folder, slash, name = path.rstrip("/").rpartition("/")
+        return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 _PLACE = "file_name string, line_no int, landed_at timestamp"
@@ -63,3 +66,11 @@ BATCH_LOG = Dataset(
     "run_id bigint, batch_id bigint, started_at timestamp, duration_ms bigint, input_rows bigint,"
     " valid_rows bigint, written_rows bigint, outcome string, error_text string",
 )
+
+# The log as it went on after the event table was taken.
+LATER_BATCH_LOG = Dataset("later_batch_log", BATCH_LOG.schema)
+
+# The files that each batch read, as its checkpoint recorded them.
+BATCH_FILES = Dataset(
+    "batch_files", "run_id bigint, batch_id bigint, file_name string, landed_at timestamp"
+)

@@ -11,11 +11,12 @@ batches nor on the order in which those were applied.
 import json
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.rules import Rules
 from eventquay.functions.utc import instant, utc_date
+from eventquay.operators.ranking import newest
 from eventquay.operators.upsert import latest_by_key
 from eventquay.schema import (
     ARRIVAL,
@@ -26,26 +27,33 @@ from eventquay.schema import (
     EVENT_KEY,
 )
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.snapshot import Snapshot
+from eventquay.sources.snapshot import LAYOUT, Snapshot
 from eventquay.storage import filesystem
 from eventquay.storage.change_log import ChangeLog, TableState
 from eventquay.storage.commits import Commit, Written
 
+# An hour's worth at the default trigger interval.
+COMPACT_AFTER_UPSERTS = 720
+
 _ROW_COLUMNS = (*EVENT_COLUMNS, ARRIVAL, EVENT_DATE)
-_ROW_SCHEMA = f"{STORED_EVENTS.schema}, {ARRIVAL} {ARRIVAL_TYPE.simpleString()}, {EVENT_DATE} date"
-_CHANGE_SCHEMA = f"{_ROW_SCHEMA}, deliveries bigint, newest_time timestamp"
+_SCHEMA = (
+    f"{STORED_EVENTS.schema}, {ARRIVAL} {ARRIVAL_TYPE.simpleString()},"
+    f" deliveries bigint, newest_time timestamp, {EVENT_DATE} date"
+)
 
 
 class EventTable:
     """The 15-column event table at `path`.
 
     Any number of jobs may read it. One may write, and one `compact` may run beside upserts.
+    Streams do that whenever `compact_after` upserts are pending, or never if it is 0.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER_UPSERTS):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._log = ChangeLog(spark, self.path, _ROW_SCHEMA, _CHANGE_SCHEMA)
+        self.compact_after = compact_after
+        self._log = ChangeLog(spark, self.path, _SCHEMA, LAYOUT)
         self._definition = f"{self.path}/_table.json"
 
     def exists(self) -> bool:
@@ -74,13 +82,35 @@ class EventTable:
         """The current events."""
         return self.rows().select(*EVENT_COLUMNS)
 
-    def rows(self, matching: DataFrame | None = None, before: Written | None = None) -> DataFrame:
+    def rows(self, before: Written | None = None) -> DataFrame:
         """The events with `arrival` and `event_date`, now or just `before` an upsert.
 
-        With `matching`, only the ids in it. Events that were loaded and not delivered have no
-        arrival, and any delivery replaces them.
+        Events that were loaded and not delivered have no arrival, and any delivery replaces them.
+        """
+        return self._merge(self._log.state(before and before.commit))
+
+    def with_deliveries(self) -> DataFrame:
+        """`rows` with the number of `deliveries` of each event, and the `newest_time` among them.
+
+        Both are null for an event that was only loaded, and both outlast compaction and cleanup.
         """
-        return self._merge(self._log.state(before and before.commit), matching)
+        return self._folded(self._log.state())
+
+    def count(self) -> int:
+        """The number of events."""
+        return self.read().count()
+
+    def newest(self, k: int = 5) -> DataFrame:
+        """The `k` events with the latest event time, ties going to the smaller id."""
+        return newest(self.read(), k)
+
+    def of_session(self, session_id: str | None) -> DataFrame:
+        """The events of one session. Row groups that lack it are skipped."""
+        return self.read().where(F.col("session_id") == session_id)
+
+    def of_category(self, category: str | None) -> DataFrame:
+        """The events of one product category. Pages of other categories are skipped."""
+        return self.read().where(F.col("product_category") == category)
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """The events from `start` up to but not including `end`.
@@ -93,10 +123,6 @@ class EventTable:
         on_dates = F.col(EVENT_DATE).between(utc_date(first), utc_date(limit))
         return self.rows().where(on_dates & in_range).select(*EVENT_COLUMNS)
 
-    def change_log(self) -> DataFrame:
-        """Every upsert so far: a row per event and batch, with `deliveries` and `newest_time`."""
-        return self._log.changes.read()
-
     def upsert(self, events: DataFrame, label: str = "") -> Written:
         """Insert or replace typed `events`, whole or not at all and once per `label`.
 
@@ -122,7 +148,12 @@ class EventTable:
 
     def pending_upserts(self) -> int:
         """How many upserts every reader has to merge until the next compaction."""
-        return len(self._log.state().pending)
+        return self._log.pending_count()
+
+    def tidy(self) -> None:
+        """Compact the table if that is due."""
+        if 0 < self.compact_after <= self.pending_upserts():
+            self.compact()
 
     def compact(self) -> None:
         """Fold the pending upserts into a new snapshot, rewriting only the dates they touch.
@@ -131,10 +162,12 @@ class EventTable:
         run again.
         """
         state = self._log.state()
-        if state.snapshot and not state.pending:
-            return
-        borrowed = state.snapshot and self._snapshot(state.snapshot).lendable(self._touched(state))
-        self._snapshot(self._log.reserve_snapshot(state)).write(self._merge(state), borrowed)
+        if state.pending or not state.snapshot:
+            self._rewrite(state, F.lit(False))
+
+    def delete(self, condition: Column) -> None:
+        """Compact the table without the events that meet `condition`, at once or not at all."""
+        self._rewrite(self._log.state(), F.coalesce(condition, F.lit(False)))
 
     def obsolete_folders(self) -> list[str]:
         """The snapshots and upserts that current readers no longer need.
@@ -160,34 +193,54 @@ class EventTable:
         """The rows without the pending upserts."""
         if state.snapshot:
             return self._snapshot(state.snapshot).read()
+        nothing = self._log.snapshots.read([])
         if origin := self._read_definition()["starting_from"]:
-            return _as_rows(self.spark.read.schema(STORED_EVENTS.schema).parquet(origin))
-        return self._log.snapshots.read([])
+            loaded = _as_rows(self.spark.read.schema(STORED_EVENTS.schema).parquet(origin))
+            return nothing.unionByName(loaded, allowMissingColumns=True)
+        return nothing
 
-    def _merge(self, state: TableState, matching: DataFrame | None = None) -> DataFrame:
+    def _merge(self, state: TableState) -> DataFrame:
         """The settled rows with the pending upserts laid over them.
 
         This takes anti-joins only, so the settled rows are not shuffled while changes are few.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, EVENT_KEY, "left_semi")
-
-        settled = self._settled(state)
+        settled = self._settled(state).select(*_ROW_COLUMNS)
         if not state.pending:
-            return wanted(settled)
+            return settled
         changed = self._log.changes.read(state.pending).select(*_ROW_COLUMNS)
         if state.snapshot:
             changed = _not_overtaken(changed, settled, self._snapshot(state.snapshot))
-        changed = wanted(changed)
         latest = latest_by_key(changed, [EVENT_KEY], ARRIVAL) if len(state.pending) > 1 else changed
-        return wanted(settled).join(changed, EVENT_KEY, "left_anti").unionByName(latest)
+        return settled.join(changed, EVENT_KEY, "left_anti").unionByName(latest)
+
+    def _folded(self, state: TableState) -> DataFrame:
+        """As `_merge`, but each changed event also inherits the account of its deliveries."""
+        settled, changed = self._settled(state), self._log.changes.read(state.pending)
+        replaced = settled.join(changed, EVENT_KEY, "left_semi")
+        versions = replaced.selectExpr("*", "false AS is_change").unionByName(
+            changed.selectExpr("*", "true AS is_change")
+        )
+        latest = latest_by_key(
+            versions.withColumnsRenamed({"deliveries": "counted", "newest_time": "time_seen"}),
+            [EVENT_KEY],
+            f"struct({ARRIVAL}, is_change)",
+            deliveries="sum(counted)",
+            newest_time="max(time_seen)",
+        )
+        return settled.join(changed, EVENT_KEY, "left_anti").union(latest.select(settled.columns))
+
+    def _rewrite(self, state: TableState, is_doomed: Column) -> None:
+        rows = self._folded(state)
+        borrowed = state.snapshot and self._snapshot(state.snapshot).lendable(
+            self._touched(state, is_doomed)
+        )
+        self._snapshot(self._log.reserve_snapshot(state)).write(rows.where(~is_doomed), borrowed)
 
-    def _touched(self, state: TableState) -> set[str]:
-        """The dates that changed events are on or were on. The calendar bounds their number."""
-        changed = self._log.changes.read(state.pending)
-        replaced = self._settled(state).join(changed, EVENT_KEY, "left_semi")
-        dates = replaced.select(EVENT_DATE).union(changed.select(EVENT_DATE)).distinct()
+    def _touched(self, state: TableState, is_doomed: Column) -> set[str]:
+        """The dates that changed or doomed events are or were on. The calendar bounds them."""
+        settled, changed = self._settled(state), self._log.changes.read(state.pending)
+        leaving = settled.join(changed, EVENT_KEY, "left_semi").union(settled.where(is_doomed))
+        dates = leaving.select(EVENT_DATE).union(changed.select(EVENT_DATE)).distinct()
         return {date for (date,) in dates.selectExpr(f"string({EVENT_DATE})").collect()}
 
 
@@ -214,7 +267,7 @@ def _not_overtaken(changed: DataFrame, settled: DataFrame, snapshot: Snapshot) -
     """
     oldest = changed.selectExpr(f"min({ARRIVAL}.landed_at)").scalar()
     recent = settled.where(F.col(f"{ARRIVAL}.landed_at") >= oldest)
-    if (newest := snapshot.newest_landing()) is not None:
-        recent = recent.where(F.unix_micros(oldest) <= newest)
+    if (last_landing := snapshot.newest_landing()) is not None:
+        recent = recent.where(F.unix_micros(oldest) <= last_landing)
     rivals = recent.selectExpr(f"{EVENT_KEY} AS rival_key", f"{ARRIVAL} AS rival")
     return changed.join(rivals, F.expr(f"{EVENT_KEY} = rival_key AND rival > {ARRIVAL}"), "anti")

@@ -1,12 +1,14 @@
 """The event table in a relational database.
 
 Spark's JDBC writer can only append, and commits each task by itself. So executors load a batch
-into a staging table in parallel, and one transaction inside the database then applies it.
+into a staging table in parallel, and one transaction inside the database then applies it. Counts
+and lookups go to the database as SQL, so only their answers leave it.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from datetime import datetime, timedelta
 from itertools import pairwise
 from uuid import uuid4
 
@@ -15,19 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.rules import Rules
-from eventquay.functions.utc import from_utc_clock, to_utc_clock
+from eventquay.functions.utc import epoch_micros, from_utc_clock, to_utc_clock
+from eventquay.operators.ranking import newest
 from eventquay.operators.upsert import latest_by_key
-from eventquay.schema import ARRIVAL, EVENT_COLUMNS, EVENT_KEY
+from eventquay.schema import ARRIVAL, ARRIVAL_TYPE, EVENT_COLUMNS, EVENT_KEY
 from eventquay.sources.dialects import dialect_for
 from eventquay.storage.filesystem import java_class
 from eventquay.storage.workspace import is_local
 
+# Session settings that name a database table: url, table, user and password.
+JDBC_SETTINGS = "spark.eventquay.jdbc"
+
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w{0,39}", re.ASCII)
 _TIME_COLUMNS = ("timestamp", "ingestion_timestamp")
 _KEY = f'"{EVENT_KEY}"'
 
-# The landing time and name of a row's file as hex digits, which sort alike in every collation.
-_ARRIVAL_TEXT = f"lpad(hex(unix_micros({ARRIVAL}.landed_at)), 16, '0') || hex({ARRIVAL}.file_name)"
+# A row's arrival as hex digits, which sort alike in every collation. A zero byte ends the file's
+# name, so that it sorts before longer names that begin alike. No arrival sorts before any.
+_ARRIVAL_TEXT = f"""coalesce(
+    lpad(hex(unix_micros({ARRIVAL}.landed_at)), 16, '0') || hex({ARRIVAL}.file_name) || '00'
+    || lpad(hex({ARRIVAL}.split_start), 16, '0') || lpad(hex({ARRIVAL}.record_no), 16, '0'), '')"""
 _ARRIVAL_TEXT_TYPE = "VARCHAR(2100)"
 
 # Unlike uuid(), this differs between two attempts at the same task.
@@ -40,8 +49,8 @@ class JdbcEventTable:
     `properties` go to the JDBC connection, for instance `user` and `password`. At most
     `connections` tasks talk to the database at once. Times are stored in UTC without a zone.
 
-    The table `<name>_arrivals` records the file that each row came from. It keeps a file that is
-    read late, or read again, from undoing a later one.
+    The table `<name>_arrivals` records the file and place that each row came from. It keeps a
+    line that is read late, or read again, from undoing a later one.
     """
 
     def __init__(
@@ -102,20 +111,61 @@ class JdbcEventTable:
             finally:
                 database.transact(f"DROP TABLE {stage}")
 
+    def load(self, events: DataFrame) -> None:
+        """Insert or replace typed `events` that have no arrival. They yield to any delivery."""
+        self.upsert(events.withColumn(ARRIVAL, F.lit(None).cast(ARRIVAL_TYPE)))
+
+    def tidy(self) -> None:
+        """The database looks after its own storage."""
+
     def read(self) -> DataFrame:
         """The current events, read in parallel by ranges of the primary key."""
         # Ids are mostly UUIDs, so hex prefixes divide them evenly; other ids fall in some range.
         bounds = sorted({f"'{256 * at // self.connections:02x}'" for at in range(self.connections)})
         ranges = [f"{_KEY} >= {low} AND {_KEY} < {high}" for low, high in pairwise(bounds)]
-        ranges.append(f"{_KEY} >= {bounds[-1]} OR {_KEY} < {bounds[0]}")
-        properties = {"fetchsize": "10000", **self._properties, "preferTimestampNTZ": "true"}
-        stored = self.spark.read.jdbc(self.url, self.name, predicates=ranges, properties=properties)
+        return self._where([*ranges, f"{_KEY} >= {bounds[-1]} OR {_KEY} < {bounds[0]}"])
+
+    def count(self) -> int:
+        """The number of events, as the database counts them."""
+        with self._connect() as database:
+            return database.number(f"SELECT COUNT(*) FROM {self.name}")
+
+    def newest(self, k: int = 5) -> DataFrame:
+        """The `k` events with the latest event time, ties going to the smaller id."""
+        return newest(self._where([self.dialect.among_newest(self.name, max(k, 1))]), k)
+
+    def between(self, start: datetime, end: datetime) -> DataFrame:
+        """The events from `start` up to but not including `end`, read in parallel by time."""
+        first, span = epoch_micros(start), max(epoch_micros(end) - epoch_micros(start), 0)
+        cuts = (first + span * at // self.connections for at in range(self.connections + 1))
+        within = '"timestamp" >= {} AND "timestamp" < {}'.format
+        return self._where([within(*times) for times in pairwise(map(_time_literal, cuts))])
+
+    def of_session(self, session_id: str | None) -> DataFrame:
+        """The events of one session."""
+        return self._having("session_id", session_id)
+
+    def of_category(self, category: str | None) -> DataFrame:
+        """The events of one product category."""
+        return self._having("product_category", category)
+
+    def _having(self, column: str, value: str | None) -> DataFrame:
+        # Spark passes the equality on to the database, which may ignore trailing spaces.
+        is_as_long = F.col(column).rlike(rf"(?s)^.{{{len(value or '')}}}\z")
+        return self.read().where((F.col(column) == value) & is_as_long)
+
+    def _where(self, conditions: Sequence[str]) -> DataFrame:
+        """The events that meet disjoint SQL `conditions`, with one task for each."""
+        options = {"fetchsize": "10000", **self._properties, "preferTimestampNTZ": "true"}
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=conditions, properties=options)
         decoded = {name: from_utc_clock(name) for name in _TIME_COLUMNS}
-        return stored.withColumns({**decoded, EVENT_KEY: F.expr(self.dialect.plain_key)})
+        return rows.withColumns({**decoded, EVENT_KEY: F.expr(self.dialect.plain_key)})
 
     def _load(self, events: DataFrame, stage: str) -> None:
         """Write each event's last delivery to the staging table."""
-        latest = latest_by_key(events.select(*EVENT_COLUMNS, ARRIVAL), [EVENT_KEY], ARRIVAL)
+        deliveries = events.select(*EVENT_COLUMNS, ARRIVAL)
+        # Inside a struct, a null arrival is the least and not a reason to skip the row.
+        latest = latest_by_key(deliveries, [EVENT_KEY], f"struct({ARRIVAL})")
         encoded = latest.withColumns(
             {
                 **{name: to_utc_clock(name) for name in _TIME_COLUMNS},
@@ -178,9 +228,14 @@ class _Database:
 
     def has_repeats(self, table: str) -> bool:
         """Whether an event id occurs more than once in `table`."""
+        return self.number(f"SELECT COUNT(*) - COUNT(DISTINCT {_KEY}) FROM {table}") > 0
+
+    def number(self, query: str) -> int:
+        """The result of a `query` for one whole number."""
         with self._transaction() as cursor:
-            surplus = cursor.executeQuery(f"SELECT COUNT(*) - COUNT(DISTINCT {_KEY}) FROM {table}")
-            return surplus.next() and surplus.getLong(1) > 0
+            result = cursor.executeQuery(query)
+            result.next()
+            return result.getLong(1)
 
     @contextmanager
     def _transaction(self):
@@ -193,6 +248,20 @@ class _Database:
             raise
 
 
+def configured_table(spark: SparkSession) -> JdbcEventTable:
+    """The table that the session's `spark.eventquay.jdbc.*` settings name.
+
+    A local session that names no database gets an empty one inside its own process.
+    """
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(f"{JDBC_SETTINGS}.{name}", None)
+
+    login = {name: value for name in ("user", "password") if (value := setting(name))}
+    url = setting("url") or in_process_database(spark)
+    return JdbcEventTable(spark, url, setting("table") or "events", login)
+
+
 def in_process_database(spark: SparkSession) -> str:
     """The URL of a new, empty Derby database in this JVM's memory, for trials and tests."""
     if not is_local(spark):
@@ -203,6 +272,11 @@ def in_process_database(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:events_{uuid4().hex};create=true"
 
 
+def _time_literal(micros: int) -> str:
+    clock = datetime(1970, 1, 1) + timedelta(microseconds=micros)
+    return f"CAST('{clock.isoformat(' ')}' AS TIMESTAMP)"
+
+
 def _create_table(name: str, types: Mapping[str, str], *constraints: str) -> str:
     columns = [f'"{column}" {kind}' for column, kind in types.items()]
     return f"CREATE TABLE {name} ({', '.join([*columns, *constraints])})"

@@ -1,69 +1,137 @@
-"""A Parquet table that takes upserts at a cost set by the batch and not by the table."""
+"""A Parquet table whose upserts and lookups cost as much as the batch, and not as the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventquay.functions.expressions import same_values
+from eventquay.functions.expressions import named, same_values
 from eventquay.operators.upsert import latest_by_key
-from eventquay.storage.change_log import ChangeLog, TableState
-from eventquay.storage.commits import Written
+from eventquay.storage.commits import Commit, CommitFolder, Written
+from eventquay.storage.workspace import cached
 
-# Reading merges the pending upserts, so it slows down as they pile up.
-MAX_PENDING_UPSERTS = 64
+# Reading opens every pending upsert, so it slows down as they pile up.
+MAX_PENDING_UPSERTS = 16
 
-_COMMIT = "_commit"
+# A lookup names up to this many shelves, or else aisles of 2 ** AISLE_BITS neighbouring shelves.
+MAX_LOOKUP_RANGES = 256
+AISLE_BITS = 20
+
+_COMMIT, _SHELF = "_commit", "_shelf"
+
+# Parquet skips whole pages by their least and greatest shelf, so small pages make lookups cheap.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
 
 
 class KeyedTable:
-    """One row per key, where the latest upsert wins. Null is a key value like any other."""
+    """One row per key, where the latest upsert wins. Null is a key value like any other.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    Each commit is sorted by `shelf`, a SQL expression that makes a 64-bit integer of some key
+    columns. By default it is a hash of the key. Where lookups cluster in time, lead with the time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        shelf: str | None = None,
+    ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
-        self._log = ChangeLog(spark, path, schema, f"{schema}, {_COMMIT} bigint")
+        self.shelf = shelf or f"xxhash64({', '.join(keys)})"
+        stored = f"{schema}, {_COMMIT} bigint, {_SHELF} bigint"
+        self._changes = CommitFolder(spark, f"{path}/changes", stored, _SMALL_PAGES)
+        # A merged commit's label names the first and the last of the changes that it holds.
+        self._merged = CommitFolder(spark, f"{path}/merged", stored, _SMALL_PAGES)
 
     def upsert(self, rows: DataFrame, label: str = "") -> Written:
         """Insert or replace `rows`, one per key, whole or not at all and once per `label`."""
-        changes = self._log.changes
-        commit = changes.find(label)
+        commit = self._changes.find(label)
         if not commit:
-            commit = changes.reserve(label)
-            changes.fill(commit, rows.withColumn(_COMMIT, F.expr(f"{commit.number}L")))
-        if len(self._log.state().pending) >= MAX_PENDING_UPSERTS:
-            self.compact()
+            commit = self._changes.reserve(label)
+            filed = rows.select("*", *named(**{_COMMIT: f"{commit.number}L", _SHELF: self.shelf}))
+            with cached(filed) as kept:
+                self._changes.fill(commit, kept.orderBy(_SHELF))
         return Written(self.spark, commit, self.schema)
 
     def has_applied(self, label: str) -> bool:
         """Whether an upsert with `label` is complete."""
-        return self._log.changes.find(label) is not None
+        return self._changes.find(label) is not None
+
+    def read(self, from_shelf: int | None = None) -> DataFrame:
+        """The current rows, or only those on `from_shelf` and beyond."""
+        return self._current("true" if from_shelf is None else f"{_SHELF} >= {from_shelf}L")
+
+    def lookup(self, matching: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `matching`, which is read more than once.
+
+        `matching` has the key columns of which the shelf is made, and maybe others. Only the pages
+        with its shelves are read, unless those are scattered over too many aisles to name.
+        """
+        if not self._changes.latest():
+            return self.read()
+        for bits in (0, AISLE_BITS):
+            places = matching.selectExpr(f"shiftright({self.shelf}, {bits})").distinct()
+            found = places.limit(MAX_LOOKUP_RANGES + 1).collect()
+            if len(found) <= MAX_LOOKUP_RANGES:
+                ranges = [(place << bits, (place + 1 << bits) - 1) for (place,) in found]
+                return self._current(_within(ranges), matching)
+        return self._current("true", matching)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching`.
+    def tidy(self) -> None:
+        """Merge the pending upserts once they are many. This may run beside upserts.
 
-        `matching` has some or all of the key columns. It is applied before versions are merged,
-        so a small lookup shuffles only the rows that it finds.
+        Earlier merged commits join in only while they hold no more upserts than the new one. As
+        in a binary counter, a row is thus rewritten once each time the table's age doubles.
         """
-        return self._merge(self._log.state(), matching)
+        merged, pending = self._parts()
+        if len(pending) < MAX_PENDING_UPSERTS:
+            return
+        first, last = pending[0].number, pending[-1].number
+        while merged and first - _span(merged[-1])[0] <= last - first + 1:
+            first = _span(merged[-1])[0]
+            pending.append(merged.pop())
+        rows = self._latest(self._changes.read(pending)).orderBy(_SHELF)
+        self._merged.write(rows, f"{first}-{last}")
 
-    def compact(self) -> None:
-        """Fold the pending upserts into a new snapshot."""
-        state = self._log.state()
-        if state.pending:
-            self._log.snapshots.fill(self._log.reserve_snapshot(state), self._merge(state))
+    def _parts(self) -> tuple[list[Commit], list[Commit]]:
+        """The merged commits that make up the table and the upserts after them, oldest first."""
+        merged = []
+        commit = self._merged.latest()
+        while commit:
+            merged.insert(0, commit)
+            before = _span(commit)[0]
+            commit = before and self._merged.latest(lambda other: _span(other)[1] < before)
+        return merged, self._changes.commits(after=_span(merged[-1])[1] if merged else -1)
 
-    def _merge(self, state: TableState, matching: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
+    def _current(self, on_shelves: str, matching: DataFrame | None = None) -> DataFrame:
+        """Rows are chosen before versions are merged, so only the wanted ones are shuffled."""
+
+        def wanted(commits: list[Commit]) -> DataFrame:
+            rows = self._changes.read(commits).where(on_shelves)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        changed = wanted(self._log.changes.read(state.pending))
-        if len(state.pending) > 1:
-            changed = latest_by_key(changed, self.keys, _COMMIT).select(changed.columns)
-        changed = changed.drop(_COMMIT)
-        if not state.snapshot:
-            return changed
-        settled = wanted(self._log.snapshots.read([state.snapshot])).alias("old")
-        same_key = same_values("old", "new", self.keys)
-        return settled.join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
+        merged, pending = self._parts()
+        parts = merged + pending
+        oldest, newer = wanted(parts[:1]).alias("old"), wanted(parts[1:])
+        if len(parts) > 2:
+            newer = self._latest(newer)
+        kept = oldest.join(newer.alias("new"), same_values("old", "new", self.keys), "left_anti")
+        return kept.unionByName(newer).drop(_COMMIT, _SHELF)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_by_key(versions, self.keys, _COMMIT).select(versions.columns)
+
+
+def _span(merged: Commit) -> tuple[int, int]:
+    first, last = merged.label.split("-")
+    return int(first), int(last)
+
+
+def _within(ranges: list[tuple[int, int]]) -> str:
+    """A condition on the shelf, nested evenly. Parquet would blur a long IN list to one range."""
+    if len(ranges) > 1:
+        return f"({_within(ranges[::2])} OR {_within(ranges[1::2])})"
+    return "({0} >= {1}L AND {0} <= {2}L)".format(_SHELF, *ranges[0]) if ranges else "false"

@@ -1,4 +1,8 @@
-"""Snapshots of the event table, partitioned by event date."""
+"""Snapshots of the event table, laid out for its three kinds of lookup.
+
+Partitions by event date serve time ranges. Within a date rows are sorted by category, so that
+Parquet's page statistics find one. Sessions are too many for that, and have Bloom filters.
+"""
 
 import json
 from functools import reduce
@@ -13,6 +17,13 @@ from eventquay.storage.commits import Commit, CommitFolder
 # Each earlier snapshot that dates are borrowed from is one more scan in every query's plan.
 MAX_LENDERS = 8
 
+# Each row group's filter shrinks from 1 MB to the size that its sessions need.
+LAYOUT = {
+    "parquet.bloom.filter.enabled#session_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#session_id": "9",
+}
+
 _BORROWED = "_borrowed.json"
 _NEWEST_LANDING = "_newest_landing.json"
 
@@ -43,7 +54,7 @@ class Snapshot:
         laid_out = (
             rows.hint("rebalance", EVENT_DATE)
             .observe(landings, newest)
-            .sortWithinPartitions(EVENT_DATE, "timestamp")
+            .sortWithinPartitions(EVENT_DATE, "product_category", "timestamp")
         )
         self.snapshots.fill(self.commit, laid_out, [EVENT_DATE])
         self._write_note(_NEWEST_LANDING, landings.get["newest"])

@@ -1,5 +1,6 @@
 """A table kept as a snapshot plus the changes that were committed after it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,9 @@ class TableState:
 class ChangeLog:
     """The `snapshots` and `changes` of the table at `path`."""
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_schema: str, change_schema: str):
-        self.snapshots = CommitFolder(spark, f"{path}/snapshots", snapshot_schema)
-        self.changes = CommitFolder(spark, f"{path}/changes", change_schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Mapping[str, str]):
+        self.snapshots = CommitFolder(spark, f"{path}/snapshots", schema, layout)
+        self.changes = CommitFolder(spark, f"{path}/changes", schema)
 
     def state(self, before: Commit | None = None) -> TableState:
         """What the table consists of now, or did just `before` one of its changes."""
@@ -33,6 +34,11 @@ class ChangeLog:
         pending = self.changes.commits(after=_first_pending(snapshot) - 1)
         return TableState(snapshot, [c for c in pending if not before or c.number < before.number])
 
+    def pending_count(self) -> int:
+        """The changes since the snapshot, by their numbers alone. Failed attempts count too."""
+        newest = self.changes.latest()
+        return newest.number + 1 - _first_pending(self.snapshots.latest()) if newest else 0
+
     def reserve_snapshot(self, state: TableState) -> Commit:
         """The folder for a snapshot that takes the place of `state`. Later changes stay pending."""
         boundary = state.pending[-1].number + 1 if state.pending else _first_pending(state.snapshot)

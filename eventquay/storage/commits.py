@@ -1,20 +1,31 @@
 """Writing Parquet so that readers see all of a write or none of it.
 
 Every write goes to a new numbered folder, and counts only once Spark has put its `_SUCCESS`
-marker there. Nothing is overwritten, renamed or removed, so this also holds on object stores, a
+marker there. No data is overwritten, renamed or removed, so this also holds on object stores, a
 failed write needs no cleaning up, and a reader of an earlier write is never disturbed.
+
+A small file names the most recent folders, so that a write costs the same however many came before
+it. The file is only a shortcut: where it is missing, torn or too short, the folders are listed.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import takewhile
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventquay.storage import filesystem
 
+# This many of the latest writes are found without a listing, and are recognised by their label.
+RECENT_COMMITS = 1024
+
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(\d{10})_([A-Za-z0-9-]*)_[0-9a-f]{8}")
 
 
@@ -52,13 +63,22 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class CommitFolder:
     """A folder of writes, read either all together as a log or by its latest as a versioned table.
 
-    Commit numbers give the order of writes as long as there is one writer at a time.
+    Commit numbers give the order of writes as long as there is one writer at a time. `options` go
+    to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._options = {_WRITE_MARKER: "true", **(options or {})}
+        self._shortcut = f"{path}/_recent.json"
 
     def write(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> Commit:
         """Write `rows` as the next commit, unless a commit with the non-empty `label` exists."""
@@ -66,31 +86,34 @@ class CommitFolder:
 
     def reserve(self, label: str = "") -> Commit:
         """Choose the folder of the next commit, for a caller with side files to put there."""
-        attempts = self._attempts()
+        attempts = self._recent()
         number = attempts[-1].number + 1 if attempts else 0
         name = f"{number:010d}_{label}_{uuid4().hex[:8]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a label has only letters, digits and hyphens, not {label!r}")
+        names = [*(attempt.name for attempt in attempts), name][-RECENT_COMMITS:]
+        filesystem.overwrite(self.spark, self._shortcut, json.dumps(names).encode())
         return Commit(number, label, f"{self.path}/{name}")
 
     def fill(self, commit: Commit, rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
         """Write the rows of a reserved commit, which completes it."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.options(**self._options)
         writer.parquet(commit.path, mode="append", partitionBy=list(partition_by) or None)
         return commit
 
     def find(self, label: str) -> Commit | None:
-        """The complete commit with the non-empty `label`, if there is one."""
-        labelled = (commit for commit in self._attempts() if label and commit.label == label)
+        """The complete commit with the non-empty `label`, if it is among the recent ones."""
+        labelled = (commit for commit in self._recent() if commit.label == label) if label else ()
         return next(filter(self._is_complete, labelled), None)
 
     def latest(self, condition: Callable[[Commit], bool] | None = None) -> Commit | None:
         """The newest complete commit, or the newest that meets `condition`, if there is one."""
-        return next(filter(self._is_complete, filter(condition, reversed(self._attempts()))), None)
+        return next(filter(self._is_complete, filter(condition, self._newest_first())), None)
 
     def commits(self, after: int = -1) -> list[Commit]:
         """The complete commits numbered above `after`, oldest first."""
-        return [c for c in self._attempts() if c.number > after and self._is_complete(c)]
+        later = takewhile(lambda commit: commit.number > after, self._newest_first())
+        return list(filter(self._is_complete, later))[::-1]
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of `commits`, by default of all."""
@@ -104,8 +127,22 @@ class CommitFolder:
         latest = self.latest()
         return self.read([latest] if latest else [])
 
-    def _attempts(self) -> list[Commit]:
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+    def _newest_first(self) -> Iterator[Commit]:
+        """All attempts at a commit. The folder is listed only if the recent ones aren't enough."""
+        recent = self._recent()
+        yield from reversed(recent)
+        if len(recent) >= RECENT_COMMITS:
+            listed = self._parsed(filesystem.list_names(self.spark, self.path))
+            yield from (commit for commit in reversed(listed) if commit.number < recent[0].number)
+
+    def _recent(self) -> list[Commit]:
+        with suppress(Py4JJavaError, ValueError):
+            if filesystem.exists(self.spark, self._shortcut):
+                return self._parsed(json.loads(filesystem.read_text(self.spark, self._shortcut)))
+        return self._parsed(filesystem.list_names(self.spark, self.path))[-RECENT_COMMITS:]
+
+    def _parsed(self, names: list[str]) -> list[Commit]:
+        matches = map(_FOLDER_NAME.fullmatch, names)
         return [Commit(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m]
 
     def _is_complete(self, commit: Commit) -> bool:

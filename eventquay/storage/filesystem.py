@@ -69,6 +69,12 @@ def move(spark: SparkSession, source: str, target: str, modified_ms: int | None
         raise OSError(f"could not move {source} to {target}")
 
 
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """A file's modification time in milliseconds since 1970."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -87,10 +93,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
-    system, location = _resolve(spark, draft)
-    stream = system.create(location, False)
+    overwrite(spark, draft, content)
+    move(spark, draft, path)
+
+
+def overwrite(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the content of a small file in place. A reader may catch it half-written."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    move(spark, draft, path)

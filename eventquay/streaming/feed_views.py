@@ -15,12 +15,11 @@ from eventquay.operators.screening import IS_REJECTED, IS_VALID, has_reason, scr
 from eventquay.operators.skew import salted_join
 from eventquay.schema import ARRIVAL_COLUMNS, EVENT_KEY
 from eventquay.sources.datasets import WIRE_EVENTS
-from eventquay.sources.keyed_table import KeyedTable
 from eventquay.sources.landing import FILES_PER_BATCH, TRIGGER_INTERVAL_S
 from eventquay.storage.commits import CommitFolder
 from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming import runner
-from eventquay.streaming.views import LiveView
+from eventquay.streaming.views import IS_NEW, LiveView, with_batch_time
 
 
 class RejectRates(LiveView):
@@ -37,7 +36,7 @@ class RejectRates(LiveView):
         self.alert_share = alert_share
         counts = ", ".join(f"{name} long" for name in self._COUNTS)
         schema = f"landed_hour timestamp, {counts}, is_alert boolean"
-        self._hours = KeyedTable(spark, f"{folder}/quality", schema, ["landed_hour"])
+        self._hours = self._table("quality", schema, ["landed_hour"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -78,11 +77,11 @@ class SlidingTraffic(LiveView):
     def __init__(self, spark: SparkSession, folder: str, max_disorder: timedelta | None = None):
         super().__init__(spark, folder)
         self.max_disorder = max_disorder
-        self._windows = KeyedTable(
-            spark,
-            f"{folder}/windows",
+        self._windows = self._table(
+            "windows",
             "window_start timestamp, window_end timestamp, event_type string, event_count long",
             self._WINDOW,
+            shelf="unix_seconds(window_start)",
         )
         self.set_aside = CommitFolder(
             spark,
@@ -104,24 +103,18 @@ class SlidingTraffic(LiveView):
         if self.max_disorder is not None:
             memory = self.MAX_LATE + self.MAX_EARLY + self.max_disorder + timedelta(seconds=1)
             rows = rows.withWatermark("timestamp", f"{micros(memory)} microseconds")
-        # dropDuplicates would send every copy of an event to one task; an aggregate folds them
-        # first. An event is new if all its copies so far bear the time of one batch.
-        return (
-            rows.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self._EVENT)
-            .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-            .where("is_new")
-        )
+        # dropDuplicates would send every copy of an event to one task; an aggregate folds them.
+        events = with_batch_time(rows).groupBy(*self._EVENT)
+        return events.agg(*named(is_new=IS_NEW)).where("is_new")
 
     def apply(self, batch: runner.Batch) -> None:
         if self._windows.has_applied(batch.label):
-            # The stream's own state advances only when the batch is read.
             batch.rows.count()
             return
         windowed = batch.rows.select(F.window("timestamp", "1 hour", "15 minutes"), "event_type")
         increments = windowed.groupBy("window.start", "window.end", "event_type").count()
         with cached(increments.toDF(*self._WINDOW, "event_count")) as added:
-            so_far = self._windows.read(matching=added.select(*self._WINDOW))
+            so_far = self._windows.lookup(added.select(*self._WINDOW))
             totals = added.union(so_far).groupBy(*self._WINDOW)
             self._windows.upsert(totals.agg(*named(event_count="sum(event_count)")), batch.label)
 
@@ -140,9 +133,13 @@ class BatchCounts(LiveView):
 
     These batches are set by the files and not by triggers: a trigger may bring part of one or
     many. Each trigger recounts from the first batch that it can affect, which for a feed in
-    landing order is the last, unfinished one.
+    landing order is the last, unfinished one. Lines and files are shelved by their landing time,
+    so nothing older is read.
     """
 
+    # How far before a trigger's oldest file the start of its batch is sought, attempt by attempt.
+    _REACHES = (timedelta(minutes=5), timedelta(hours=6), timedelta(days=7), None)
+
     _COUNTS = {
         "file_count": "count(DISTINCT file_name)",
         "input_rows": "count(*)",
@@ -154,21 +151,23 @@ class BatchCounts(LiveView):
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH):
         super().__init__(spark, folder)
         self.files_per_batch = files_per_batch
-        self._lines = KeyedTable(
-            spark,
-            f"{folder}/lines",
+        self._lines = self._table(
+            "lines",
             "file_name string, line_no int, line_landed timestamp, is_valid boolean,"
             " written_id string",
             ["file_name", "line_no", "line_landed"],
+            shelf="unix_micros(line_landed)",
         )
-        self._files = KeyedTable(
-            spark,
-            f"{folder}/files",
-            "file_name string, landed_at timestamp, batch_no long",
-            ["file_name"],
+        self._files = self._table("files", "file_name string, landed_at timestamp", ["file_name"])
+        # The files in landing order. A file that turns out to be older leaves a null place behind.
+        self._queue = self._table(
+            "queue",
+            "file_name string, landed_at timestamp, place long",
+            ["file_name", "landed_at"],
+            shelf="unix_micros(landed_at)",
         )
         counts = ", ".join(f"{name} long" for name in self._COUNTS)
-        self._log = KeyedTable(spark, f"{folder}/log", f"batch_no long, {counts}", ["batch_no"])
+        self._log = self._table("log", f"batch_no long, {counts}", ["batch_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         verdict = named(is_valid=IS_VALID, written_id=f"if({IS_REJECTED}, NULL, {EVENT_KEY})")
@@ -177,14 +176,17 @@ class BatchCounts(LiveView):
 
     def apply(self, batch: runner.Batch) -> None:
         lines = self._lines.upsert(batch.rows.distinct(), batch.label).read()
-        first_lines = lines.groupBy("file_name").agg(*named(landed_at="min(line_landed)"))
-        with cached(first_lines) as arrived:
-            files = self._files.upsert(self._admit(arrived), batch.label).read()
-        # No line of these files landed before this, so older parts of the table are skipped.
-        since = files.selectExpr("min(landed_at)").scalar()
-        recent = self._lines.read().where(F.col("line_landed") >= since)
+        by_file = lines.groupBy("file_name")
+        with cached(by_file.agg(*named(landed_at="min(line_landed)"))) as first_lines:
+            met_before = self._files.lookup(first_lines.select("file_name"))
+            earliest = first_lines.union(met_before).groupBy("file_name")
+            arrived = self._files.upsert(earliest.agg(*named(landed_at="min(landed_at)"))).read()
+        first_place, since = self._first_affected(arrived)
+        queued = self._queue.upsert(self._admit(arrived, first_place, since), batch.label).read()
+        batch_no = f"place DIV {self.files_per_batch} AS batch_no"
+        files = queued.where("place IS NOT NULL").selectExpr("file_name", batch_no)
         counts = (
-            salted_join(recent, files, ["file_name"], spread_by=["line_no"])
+            salted_join(self._lines.read(from_shelf=since), files, ["file_name"], ["line_no"])
             .groupBy("batch_no")
             .agg(*named(**self._COUNTS))
         )
@@ -193,20 +195,28 @@ class BatchCounts(LiveView):
     def read(self) -> DataFrame:
         return self._log.read()
 
-    def _admit(self, arrived: DataFrame) -> DataFrame:
-        """The `batch_no` of every file from the first batch that the `arrived` files affect."""
-        met_before = self._files.read(matching=arrived.select("file_name"))
-        oldest = arrived.union(met_before.drop("batch_no")).selectExpr("min(landed_at)").scalar()
-        older = self._files.read().where(F.col("landed_at") < oldest)
-        (first_batch,) = older.selectExpr("coalesce(max(batch_no), 0)").first()
-        files = (
-            arrived.union(self._files.read().where(f"batch_no >= {first_batch}").drop("batch_no"))
-            .groupBy("file_name")
-            .agg(*named(landed_at="min(landed_at)"))
+    def _first_affected(self, arrived: DataFrame) -> tuple[int, int | None]:
+        """The place and microsecond at which the last batch before the `arrived` files opens."""
+        (oldest,) = arrived.selectExpr(f"coalesce(unix_micros(min(landed_at)), {2**62})").first()
+        opens_batch = f"place % {self.files_per_batch} = 0 AND unix_micros(landed_at) < {oldest}"
+        for reach in self._REACHES:
+            recent = self._queue.read(from_shelf=reach and oldest - micros(reach))
+            openers = recent.where(opens_batch)
+            place, since = openers.selectExpr("max(place)", "unix_micros(max(landed_at))").first()
+            if place is not None:
+                return place, since
+        return 0, None
+
+    def _admit(self, arrived: DataFrame, first_place: int, since: int | None) -> DataFrame:
+        """The queue from `first_place` on, with the `arrived` files in it."""
+        waiting = self._queue.read(from_shelf=since).where(f"place >= {first_place}")
+        entries = arrived.union(waiting.drop("place"))
+        marked = entries.distinct().selectExpr(
+            "*", "landed_at = min(landed_at) OVER (PARTITION BY file_name) AS holds"
         )
-        oldest_first = SlicedWindow(files, [], ["landed_at", "file_name"])
-        return oldest_first.add(files, place=running("sum", "1")).selectExpr(
-            *files.columns, f"{first_batch} + (place - 1) DIV {self.files_per_batch} AS batch_no"
+        oldest_first = SlicedWindow(entries, [], ["landed_at", "file_name"])
+        return oldest_first.add(marked, count=running("sum", "int(holds)")).selectExpr(
+            *entries.columns, f"if(holds, {first_place} + count - 1, NULL) AS place"
         )
 
 

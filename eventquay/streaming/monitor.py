@@ -1,6 +1,7 @@
 """Watching a running ingestion job: its rates, batch durations and backlog."""
 
 import logging
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
@@ -12,10 +13,11 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from eventquay.sources.archive import Replay
 from eventquay.sources.datasets import LANDING_LINES
-from eventquay.sources.landing import TRIGGER_INTERVAL_S
+from eventquay.sources.landing import FILE_PLACE, FILES_PER_BATCH, TRIGGER_INTERVAL_S
+from eventquay.storage import filesystem
 from eventquay.storage.journal import Journal
 from eventquay.streaming import runner
-from eventquay.streaming.ingest import INTAKE_METRICS, Ingestion
+from eventquay.streaming.ingest import Ingestion
 from eventquay.streaming.replays import prepared_replay
 
 logger = logging.getLogger(__name__)
@@ -30,8 +32,8 @@ _SCHEMA = (
 class Reading:
     """The state of ingestion just after one batch. Rates are rows per second.
 
-    The backlog is the files that landed after the newest one that the batch read. The job keeps
-    up while the backlog doesn't grow.
+    The backlog is the files in the landing folder that no batch up to this one has read. The job
+    keeps up while the backlog doesn't grow.
     """
 
     batch_id: int
@@ -63,7 +65,6 @@ class ProgressMonitor:
         self.query: StreamingQuery | None = None
         self._readings = Journal(job.spark, f"{job.audit_folder}/progress", _SCHEMA)
         self._inbox = _Inbox()
-        self._newest_read_us = 0
 
     def __enter__(self) -> "ProgressMonitor":
         self.job.spark.streams.addListener(self._inbox)
@@ -101,10 +102,9 @@ class ProgressMonitor:
         return self._readings.read()
 
     def _take_reading(self, progress: StreamingQueryProgress) -> Reading:
-        if intake := progress.observedMetrics.get(INTAKE_METRICS):
-            self._newest_read_us = max(self._newest_read_us, intake.newest_landed_us or 0)
         listing = self.job.spark.read.format("binaryFile").load(self.job.source)
-        waiting = listing.where(f"modificationTime > timestamp_micros({self._newest_read_us})")
+        files = listing.selectExpr(f"{FILE_PLACE['file_name']} AS file_name", "length")
+        waiting = files.join(self._files_read(progress), "file_name", "left_anti")
         return Reading(
             progress.batchId,
             progress.timestamp,
@@ -115,6 +115,22 @@ class ProgressMonitor:
             *waiting.selectExpr("count(*)", "coalesce(sum(length), 0)").first(),
         )
 
+    def _files_read(self, progress: StreamingQueryProgress) -> DataFrame:
+        """The `file_name`s that the checkpoint holds for the batches up to that of `progress`.
+
+        Spark logs each batch's files as JSON lines, and at times repeats all in a compact entry.
+        """
+        spark, log = self.job.spark, f"{self.job.checkpoint}/sources/0"
+        last = int(re.search(r"\d+", progress.sources[0].endOffset)[0])
+        entries = []
+        for number in range(last, -1, -1):
+            if filesystem.exists(spark, f"{log}/{number}.compact"):
+                entries.append(f"{log}/{number}.compact")
+                break
+            entries.append(f"{log}/{number}")
+        name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+        return spark.read.schema("path string").json(entries).selectExpr(f"{name} AS file_name")
+
 
 class _Inbox(StreamingQueryListener):
     """Queues events for another thread, because a slow listener holds up Spark's event bus."""
@@ -152,8 +168,13 @@ def run_under_load(replay: Replay, job: Ingestion, interval_s: float, load: floa
 
 
 def stream_progress_monitor(
-    spark: SparkSession, data_dir: str, interval_s: float = TRIGGER_INTERVAL_S, load: float = 3.0
+    spark: SparkSession,
+    data_dir: str,
+    interval_s: float = TRIGGER_INTERVAL_S,
+    load: float = 3.0,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Rates, duration and backlog of each batch while the landed lines keep coming in."""
-    with prepared_replay(LANDING_LINES.read(spark, data_dir), min_batches=3) as (replay, job):
+    lines = LANDING_LINES.read(spark, data_dir)
+    with prepared_replay(lines, files_per_batch, min_batches=3) as (replay, job):
         return run_under_load(replay, job, interval_s, load)

@@ -9,11 +9,11 @@ from typing import NoReturn
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from eventquay.functions.expressions import named
 from eventquay.schema import EVENT_KEY
 from eventquay.sources.archive import Replay
 from eventquay.sources.datasets import LANDING_LINES
 from eventquay.sources.event_table import EventTable
+from eventquay.sources.landing import FILES_PER_BATCH
 from eventquay.streaming.ingest import Ingestion
 from eventquay.streaming.replays import prepared_replay
 
@@ -47,10 +47,11 @@ def ingest_with_interruptions(replay: Replay, job: Ingestion) -> None:
     job.catch_up()
 
 
-def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_checkpoint_resume(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each event after interrupted ingestion of the landed lines, with its recorded deliveries."""
-    with prepared_replay(LANDING_LINES.read(spark, data_dir)) as (replay, job):
+    with prepared_replay(LANDING_LINES.read(spark, data_dir), files_per_batch) as (replay, job):
         ingest_with_interruptions(replay, job)
-    recorded = job.target.change_log().groupBy(EVENT_KEY).agg(*named(deliveries="sum(deliveries)"))
     columns = (EVENT_KEY, "event_type", "timestamp", "price", "quantity", "session_id")
-    return job.target.read().select(*columns).join(recorded, EVENT_KEY)
+    return job.target.with_deliveries().select(*columns, "deliveries")

@@ -1,5 +1,6 @@
 """Starting, draining and stopping streams whose micro-batches are handled by a function."""
 
+import logging
 import signal
 import threading
 import time
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventquay.sources.landing import TRIGGER_INTERVAL_S
 from eventquay.storage import filesystem
 
+logger = logging.getLogger(__name__)
+
 # State that no watermark expires must not live on the heap. These apply unless set otherwise.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_DEFAULTS = {
@@ -42,6 +45,43 @@ class Batch:
         return f"{self.run_id}-{self.batch_id}"
 
 
+class Upkeep:
+    """A chore that follows batches on a thread of its own, so that no batch waits for it.
+
+    It runs once at a time. If it fails, that is logged and the next batch starts it again. As a
+    context manager, this waits at the end for a chore that is under way.
+    """
+
+    def __init__(self, chore: Callable[[], None]):
+        self._chore = chore
+        self._idle = threading.Lock()
+
+    def after(self, handle: Callable[[Batch], None]) -> Callable[[Batch], None]:
+        """`handle`, followed by the start of the chore."""
+
+        def handle_then_start(batch: Batch) -> None:
+            handle(batch)
+            if self._idle.acquire(blocking=False):
+                threading.Thread(target=self._run, name="upkeep").start()
+
+        return handle_then_start
+
+    def __enter__(self) -> "Upkeep":
+        return self
+
+    def __exit__(self, *_) -> None:
+        with self._idle:
+            pass
+
+    def _run(self) -> None:
+        try:
+            self._chore()
+        except Exception:
+            logger.exception("upkeep failed, and will be tried again after the next batch")
+        finally:
+            self._idle.release()
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[Batch], None],

@@ -11,7 +11,7 @@ from eventquay.operators.asof import asof_join
 from eventquay.operators.ranking import top_k
 from eventquay.schema import EVENT_KEY, EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.keyed_table import KeyedTable
+from eventquay.sources.keyed_table import AISLE_BITS
 from eventquay.storage.commits import CommitFolder
 from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming.runner import Batch
@@ -21,59 +21,48 @@ from eventquay.streaming.views import LiveView
 class SessionStates(LiveView):
     """Each session's size, latest action and what is still in its cart.
 
-    The state is one line per session and product that was added or bought, and one without a
-    product for all other events. So no row grows with the session, and lines merge in any order.
+    A session is kept as one line per product that was added or bought, and one without a product
+    for all other events. So no row grows with the session, and lines merge in any order. The state
+    store holds the lines, and those that a batch changes are upserted into the table of sessions.
     """
 
     _LINE = ("session_id", "product_id")
-    _MERGED = {"events": "sum(events)", "latest": "max(latest)", "touched": "bool_or(touched)"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = KeyedTable(
-            spark,
-            f"{folder}/lines",
+        self._sessions = self._table(
+            "sessions",
             "session_id string, product_id string, events long, latest struct<"
             f"timestamp: timestamp, event_id: string, event_type: string, value: {MONEY}>",
             self._LINE,
-        )
-        self._sessions = KeyedTable(
-            spark,
-            f"{folder}/sessions",
-            "session_id string, event_count long, last_time timestamp, last_event_type string,"
-            f" cart_products long, cart_value {MONEY}",
-            ["session_id"],
+            shelf="xxhash64(session_id)",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        value = f"CAST(price * quantity AS {MONEY}) AS value"
-        return stream.where("session_id IS NOT NULL").selectExpr(
-            "session_id",
-            f"if({IS_CART_ACTION}, product_id, NULL) AS product_id",
-            "1L AS events",
-            f"struct(timestamp, event_id, event_type, {value}) AS latest",
-            "true AS touched",
+        action = f"struct(timestamp, event_id, event_type, CAST(price * quantity AS {MONEY}) value)"
+        return (
+            stream.where("session_id IS NOT NULL")
+            .groupBy("session_id", *named(product_id=f"if({IS_CART_ACTION}, product_id, NULL)"))
+            .agg(*named(events="count(*)", latest=f"max({action})"))
         )
 
     def apply(self, batch: Batch) -> None:
-        known = self._lines.read(matching=batch.rows.select("session_id").distinct())
-        both = batch.rows.unionByName(known, allowMissingColumns=True)
+        # These are totals so far and not increments, so writing them twice is harmless.
+        self._sessions.upsert(batch.rows)
+
+    def read(self, sessions: DataFrame | None = None) -> DataFrame:
+        """All sessions, or only the `session_id`s in `sessions`, which reads just their lines."""
+        lines = self._sessions.read() if sessions is None else self._sessions.lookup(sessions)
         in_cart = "product_id IS NOT NULL AND latest.event_type = 'add_to_cart'"
-        with cached(both.groupBy(*self._LINE).agg(*named(**self._MERGED))) as lines:
-            sessions = lines.groupBy("session_id").agg(
-                *named(
-                    event_count="sum(events)",
-                    last_time="max(latest).timestamp",
-                    last_event_type="max(latest).event_type",
-                    cart_products=f"count_if({in_cart})",
-                    cart_value=money(f"sum(latest.value) FILTER (WHERE {in_cart})"),
-                )
+        return lines.groupBy("session_id").agg(
+            *named(
+                event_count="sum(events)",
+                last_time="max(latest).timestamp",
+                last_event_type="max(latest).event_type",
+                cart_products=f"count_if({in_cart})",
+                cart_value=money(f"sum(latest.value) FILTER (WHERE {in_cart})"),
             )
-            self._sessions.upsert(sessions, batch.label)
-            self._lines.upsert(lines.where("touched").drop("touched"), batch.label)
-
-    def read(self) -> DataFrame:
-        return self._sessions.read()
+        )
 
 
 class CartMatches(LiveView):
@@ -89,12 +78,12 @@ class CartMatches(LiveView):
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.within = within
-        self._actions = KeyedTable(
-            spark,
-            f"{folder}/actions",
+        self._actions = self._table(
+            "actions",
             "session_id string, product_id string, slot long, timestamp timestamp, event_id string,"
             " is_purchase boolean, bought struct<timestamp: timestamp, event_id: string>",
             [*self._ITEM, "slot", EVENT_KEY],
+            shelf=f"slot * {2**AISLE_BITS} + pmod(hash(session_id, product_id), {2**AISLE_BITS})",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -105,7 +94,7 @@ class CartMatches(LiveView):
 
     def apply(self, batch: Batch) -> None:
         nearby = batch.rows.selectExpr(*self._ITEM, "explode(sequence(slot - 1, slot + 1)) AS slot")
-        known = self._actions.read(matching=nearby.distinct())
+        known = self._actions.lookup(nearby.distinct())
         with cached(batch.rows.unionByName(known, allowMissingColumns=True)) as actions:
             purchases = actions.where("is_purchase")
             matched = asof_join(

@@ -1,132 +1,161 @@
 """Live figures about the event table while a feed of inserts, resends and updates streams in."""
 
-from functools import cached_property
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from eventquay.functions.expressions import named
 from eventquay.functions.measures import MONEY
+from eventquay.functions.rules import has_key
 from eventquay.functions.utc import utc_hour
 from eventquay.operators.screening import accepted_events
-from eventquay.operators.upsert import good_deliveries, latest_by_key
-from eventquay.plans.sales.categories import CATEGORY_MEASURES, category_totals
-from eventquay.schema import ARRIVAL, EVENT_KEY
+from eventquay.operators.upsert import good_deliveries
+from eventquay.plans.sales.categories import CATEGORY_MEASURES
+from eventquay.schema import ARRIVAL, EVENT_COLUMN_TYPES, EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
-from eventquay.sources.keyed_table import KeyedTable
-from eventquay.sources.landing import TRIGGER_INTERVAL_S
-from eventquay.storage.commits import CommitFolder, Written
+from eventquay.storage.commits import CommitFolder
 from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming.runner import Batch
-from eventquay.streaming.views import LiveView
+from eventquay.streaming.views import IS_NEW, LiveView, with_batch_time
 
 
-class RunningCount(LiveView):
-    """The size of a table that began as `stored`, by the hour in which new events landed.
+class _Tally(LiveView):
+    """Totals to which each event contributes an `entry` that later deliveries may revise.
 
-    An event counts once, in the hour of its earliest good delivery. If an earlier delivery turns
-    up later, the event moves to that hour.
+    The state store works out each event's entry, and a ledger records the entry that was counted.
+    Totals are adjusted and never recounted. Only an event that earlier batches have seen, and
+    whose entry may have changed, is looked up in the ledger; new events and resends cost no read.
+
+    The events in the Parquet data at `starting_from` join the stream once, in its first batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, starting_from: str | None, entry_type: str
+    ):
         super().__init__(spark, folder)
-        self._stored_keys = stored.select(EVENT_KEY)
-        self._first_hours = KeyedTable(
-            spark, f"{folder}/first_hours", "event_id string, landed_hour timestamp", [EVENT_KEY]
-        )
+        self.starting_from = starting_from
+        self._ledger = self._table("ledger", f"event_id string, entry {entry_type}", [EVENT_KEY])
+
+    def apply(self, batch: Batch) -> None:
+        with cached(batch.rows) as events:
+            revised = events.where("NOT is_new AND may_differ")
+            counted = self._ledger.lookup(revised.select(EVENT_KEY)).toDF(EVENT_KEY, "counted")
+            differing = revised.join(counted, EVENT_KEY).where("NOT entry <=> counted")
+            with cached(differing) as corrections:
+                entered = events.where("is_new").unionByName(corrections.drop("counted"))
+                entries = entered.selectExpr("entry", "1 AS sign")
+                self._publish(entries.union(corrections.selectExpr("counted", "-1")), batch.label)
+                recorded = entered.where(has_key()).select(EVENT_KEY, "entry")
+                self._ledger.upsert(recorded, batch.label)
+
+    @abstractmethod
+    def _publish(self, entries: DataFrame, label: str) -> None:
+        """Add each `entry` with `sign` 1 to the totals, and take back each with -1."""
+
+    def _with_starting_events(self, deliveries: DataFrame, *columns: str) -> DataFrame:
+        if self.starting_from:
+            stored = STORED_EVENTS.stream_path(self.spark, self.starting_from).selectExpr(*columns)
+            deliveries = deliveries.unionByName(stored, allowMissingColumns=True)
+        return with_batch_time(deliveries)
+
+
+class RunningCount(_Tally):
+    """The size of a table that began as `starting_from`, by the hour in which new events landed.
+
+    An event counts once, in the hour of its earliest good delivery. If an earlier delivery turns
+    up later, the event moves to that hour. The events that the table began with have no hour.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, starting_from: str | None = None):
+        super().__init__(spark, folder, starting_from, "struct<hour: timestamp, events: int>")
         self._counts = CommitFolder(
             spark, f"{folder}/counts", "landed_hour timestamp, new_events long, stored_count long"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return accepted_events(stream).select(EVENT_KEY, utc_hour("landed_at").alias("landed_hour"))
-
-    def apply(self, batch: Batch) -> None:
-        with cached(batch.rows) as landings, cached(self._earlier_than_known(landings)) as moved:
-            changes = (
-                moved.selectExpr("stack(2, landed_hour, 1, known_hour, -1) AS (landed_hour, gain)")
-                .where("landed_hour IS NOT NULL")
-                .union(landings.selectExpr("landed_hour", "0"))
-                .union(self.read().select("landed_hour", "new_events"))
+        landings = accepted_events(stream).withColumn("hour", utc_hour("landed_at"))
+        # Each hour also has a key of its own, so that it is listed even if it brought nothing new.
+        keyed = landings.selectExpr(
+            "landed_at", "hour", f"stack(2, {EVENT_KEY}, NULL, NULL, hour) ({EVENT_KEY}, own_hour)"
+        )
+        return (
+            self._with_starting_events(keyed, EVENT_KEY)
+            .groupBy(EVENT_KEY, "own_hour")
+            .agg(
+                *named(
+                    is_new=IS_NEW,
+                    is_stored="any(hour IS NULL)",
+                    first_hour="min(hour)",
+                    has_moved="min_by(batch_time, landed_at) = current_timestamp()",
+                )
             )
-            hourly = changes.groupBy("landed_hour").agg(*named(new_events="sum(gain)"))
-            # This window has one row per hour, however many events there are.
-            total = f"{self._stored_count} + sum(new_events) OVER (ORDER BY landed_hour)"
-            self._counts.write(hourly.select("*", *named(stored_count=total)), batch.label)
-            self._first_hours.upsert(moved.drop("known_hour"), batch.label)
+            .selectExpr(
+                EVENT_KEY,
+                "is_new",
+                "has_moved AND NOT is_stored AS may_differ",
+                "struct(if(is_stored, NULL, first_hour) hour, int(own_hour IS NULL) events) entry",
+            )
+        )
 
     def read(self) -> DataFrame:
-        return self._counts.read_latest()
-
-    @cached_property
-    def _stored_count(self) -> int:
-        return self._stored_keys.count()
-
-    def _earlier_than_known(self, landings: DataFrame) -> DataFrame:
-        """The new events in `landings`, and those that landed before their `known_hour`."""
-        earliest = landings.groupBy(EVENT_KEY).agg(*named(landed_hour="min(landed_hour)"))
-        keys = earliest.select(EVENT_KEY)
-        known = self._first_hours.read(matching=keys).toDF(EVENT_KEY, "known_hour")
-        return (
-            earliest.join(self._stored_keys.join(keys, EVENT_KEY, "left_semi"), EVENT_KEY, "anti")
-            .join(known, EVENT_KEY, "left")
-            .where("known_hour IS NULL OR landed_hour < known_hour")
+        return self._counts.read_latest().where("landed_hour IS NOT NULL")
+
+    def _publish(self, entries: DataFrame, label: str) -> None:
+        so_far = self._counts.read_latest().drop("stored_count")
+        hourly = (
+            so_far.union(entries.selectExpr("entry.hour", "sign * entry.events"))
+            .groupBy("landed_hour")
+            .agg(*named(new_events="sum(new_events)"))
         )
+        # This window has one row per hour, however many events there are.
+        total = "sum(new_events) OVER (ORDER BY landed_hour NULLS FIRST)"
+        self._counts.write(hourly.select("*", *named(stored_count=total)), label)
 
 
-class CategoryTotals(LiveView):
-    """Upserts a feed into an event table and keeps that table's category totals current.
+class CategoryTotals(_Tally):
+    """The category totals of a table that began as `starting_from` and has a feed upserted.
 
-    The totals are adjusted and never recounted: a batch adds what its rows bring and takes back
-    what the rows they overwrite had brought.
+    A batch adds what its rows bring and takes back what the rows they overwrite had brought.
     """
 
-    _COUNTED = "product_category, event_type, price, quantity, discount_applied"
+    _COUNTED = ("product_category", "event_type", "price", "quantity", "discount_applied")
     _SCHEMA = (
         f"product_category string, event_count long, units_bought long, revenue {MONEY},"
         " discounted_events long"
     )
 
     def __init__(self, spark: SparkSession, folder: str, starting_from: str | None = None):
-        super().__init__(spark, folder)
-        self.table = EventTable(spark, f"{folder}/events").create(starting_from)
+        fields = (f"{name}: {EVENT_COLUMN_TYPES[name].simpleString()}" for name in self._COUNTED)
+        super().__init__(spark, folder, starting_from, f"struct<{', '.join(fields)}>")
         self._totals = CommitFolder(spark, f"{folder}/totals", self._SCHEMA)
 
-    def start(
-        self, stream: DataFrame, interval_s: float | None = TRIGGER_INTERVAL_S
-    ) -> list[StreamingQuery]:
-        self._totals.write(category_totals(self.table.read()), label="opening")
-        return super().start(stream, interval_s)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return good_deliveries(stream)
-
-    def apply(self, batch: Batch) -> None:
-        adjustments = self._adjustments(self.table.upsert(batch.rows, batch.label))
-        entries = adjustments.unionByName(self.read().selectExpr("*", "1 AS sign"))
-        sums = {name: f"sum(if(sign > 0, {name}, -{name}))" for name in CATEGORY_MEASURES}
-        totals = entries.groupBy("product_category").agg(*named(**sums))
-        self._totals.write(totals.where("event_count > 0"), batch.label)
+        columns = (EVENT_KEY, f"struct({', '.join(self._COUNTED)}) AS version")
+        deliveries = good_deliveries(stream).selectExpr(*columns, ARRIVAL)
+        return (
+            self._with_starting_events(deliveries, *columns)
+            .groupBy(EVENT_KEY)
+            .agg(
+                *named(
+                    is_new=IS_NEW,
+                    may_differ="NOT min(version) <=> max(version)",
+                    entry=f"max_by(version, struct({ARRIVAL}))",
+                )
+            )
+        )
 
     def read(self) -> DataFrame:
         return self._totals.read_latest()
 
-    def _adjustments(self, upsert: Written) -> DataFrame:
-        """Totals of the rows that `upsert` brought (`sign` 1) and of those it replaced (-1)."""
-        image = f"struct({ARRIVAL}, {self._COUNTED})"
-        new = upsert.read().select(EVENT_KEY, *named(new=image))
-        replaced = self.table.rows(matching=new.select(EVENT_KEY), before=upsert)
-        old = replaced.select(EVENT_KEY, *named(old=image))
-        return (
-            new.join(old, EVENT_KEY, "left")
-            .where(f"old.{ARRIVAL} IS NULL OR new.{ARRIVAL} > old.{ARRIVAL}")
-            .selectExpr("explode(map(1, new, -1, old)) AS (sign, image)")
-            .where("image IS NOT NULL")
-            .select("sign", "image.*")
-            .groupBy("product_category", "sign")
-            .agg(*named(**CATEGORY_MEASURES))
+    def _publish(self, entries: DataFrame, label: str) -> None:
+        by_sign = entries.select("sign", "entry.*").groupBy("product_category", "sign")
+        parts = by_sign.agg(*named(**CATEGORY_MEASURES)).unionByName(
+            self.read().selectExpr("*", "1 AS sign")
         )
+        sums = {name: f"sum(if(sign > 0, {name}, -{name}))" for name in CATEGORY_MEASURES}
+        totals = parts.groupBy("product_category").agg(*named(**sums))
+        self._totals.write(totals.where("event_count > 0"), label)
 
 
 class LateOverwrites(LiveView):
@@ -135,6 +164,7 @@ class LateOverwrites(LiveView):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = EventTable(spark, f"{folder}/events").create()
+        self._tables.append(self.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return good_deliveries(stream)
@@ -143,25 +173,15 @@ class LateOverwrites(LiveView):
         self.table.upsert(batch.rows, batch.label)
 
     def read(self) -> DataFrame:
-        writes = self.table.change_log().select(
-            EVENT_KEY, "timestamp", "price", ARRIVAL, "newest_time"
-        )
-        return (
-            latest_by_key(writes, [EVENT_KEY], ARRIVAL, newest="max(newest_time)")
-            .where("timestamp < newest")
-            .selectExpr(
-                EVENT_KEY,
-                "timestamp AS stored_time",
-                "newest AS newest_time",
-                "price",
-                f"{ARRIVAL}.landed_at",
-            )
+        moved_back = self.table.with_deliveries().where("timestamp < newest_time")
+        return moved_back.selectExpr(
+            EVENT_KEY, "timestamp AS stored_time", "newest_time", "price", f"{ARRIVAL}.landed_at"
         )
 
 
 def stream_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of the event table, hour by hour, as the feed streams in."""
-    stored = STORED_EVENTS.read(spark, data_dir)
+    stored = STORED_EVENTS.path(data_dir)
     view = RunningCount(spark, new_workspace(spark, "running-count"), stored)
     return view.catch_up(WIRE_EVENTS.stream(spark, data_dir))
 

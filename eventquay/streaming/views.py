@@ -1,13 +1,25 @@
 """The common shape of results that a stream keeps current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventquay.sources.event_table import EventTable
+from eventquay.sources.keyed_table import KeyedTable
 from eventquay.sources.landing import TRIGGER_INTERVAL_S
 from eventquay.streaming import runner
 
+# An aggregate over rows from `with_batch_time`: no earlier batch had a row of the group.
+IS_NEW = "min(batch_time) = max(batch_time)"
+
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add `batch_time`, which differs from batch to batch and is the same when one is replayed."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
 
 class LiveView(ABC):
     """A stored result that is brought up to date after each micro-batch.
@@ -15,13 +27,17 @@ class LiveView(ABC):
     The result, its state and its checkpoint all live in `folder`, so a new object on the same
     folder resumes where the last one stopped. Rows may come in any order and in any batches.
 
-    A write that builds on earlier state carries the batch's label, and comes before that state is
-    advanced or reads it as it was. So a replay finds either the old state or nothing left to do.
+    What is known per key lives in Spark's state store, where a batch touches only its own keys. A
+    write that builds on an earlier one carries the batch's label, and comes before the write that
+    it reads from. So a replay finds either the old rows or nothing left to do. Tables are
+    compacted beside the stream, never within a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[KeyedTable | EventTable] = []
+        self._upkeep = runner.Upkeep(self._tidy)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -29,7 +45,10 @@ class LiveView(ABC):
 
     @abstractmethod
     def apply(self, batch: runner.Batch) -> None:
-        """Update the stored result. Applying a batch again must change nothing."""
+        """Update the stored result. Applying a batch again must change nothing.
+
+        The stream's own state advances only if the whole batch is read, also in a replay.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -39,10 +58,21 @@ class LiveView(ABC):
         self, stream: DataFrame, interval_s: float | None = TRIGGER_INTERVAL_S
     ) -> list[StreamingQuery]:
         """Follow `stream` until the returned queries are stopped."""
-        checkpoint = f"{self.folder}/checkpoint"
-        return [runner.start(self.prepare(stream), self.apply, checkpoint, interval_s)]
+        handle, checkpoint = self._upkeep.after(self.apply), f"{self.folder}/checkpoint"
+        return [runner.start(self.prepare(stream), handle, checkpoint, interval_s)]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what `stream` holds now, and return the result."""
-        runner.drain(*self.start(stream, interval_s=None))
+        with self._upkeep:
+            runner.drain(*self.start(stream, interval_s=None))
         return self.read()
+
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], shelf: str | None = None
+    ) -> KeyedTable:
+        self._tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, shelf))
+        return self._tables[-1]
+
+    def _tidy(self) -> None:
+        for table in self._tables:
+            table.tidy()

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.driver.memory": "4g",
+            # Vectored reads go past the counters by which tests measure what is read.
+            "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and off the full hour, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -84,6 +84,7 @@ def add_file(data_dir: Path | str, dataset: Dataset, rows: Iterable[dict]) -> No
     folder = Path(dataset.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    pq.write_table(arrow_table(rows, dataset.schema), path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    draft = folder / ".draft"
+    pq.write_table(arrow_table(rows, dataset.schema), draft)
+    os.utime(draft, (START.timestamp() + number,) * 2)
+    draft.rename(folder / f"part-{number}.parquet")

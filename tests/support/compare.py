@@ -8,7 +8,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-DATASETS = ("stored_events", "landing_lines", "landing_files", "wire_events", "batch_log")
+DATASETS = (
+    "stored_events",
+    "landing_lines",
+    "landing_files",
+    "wire_events",
+    "batch_log",
+    "later_batch_log",
+    "batch_files",
+)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[dict]:

@@ -19,11 +19,14 @@ from eventquay.operators import skew
 from eventquay.schema import WIRE_FIELDS
 from eventquay.sources import datasets
 from eventquay.sources.datasets import (
+    BATCH_FILES,
     BATCH_LOG,
     LANDING_FILES,
     LANDING_LINES,
+    LATER_BATCH_LOG,
     STORED_EVENTS,
     WIRE_EVENTS,
+    Dataset,
 )
 from tests.support.builders import add_file, at, stored
 
@@ -88,21 +91,35 @@ def scaled_down() -> Iterator[None]:
 
 
 def write_hostile_data(data_dir: Path, seed: int = 1) -> None:
-    """Write all five datasets."""
+    """Write all datasets."""
     random = Random(seed)
-    events = _stored_events(random)
-    lines = _landing_lines(random, _feed(random, events))
-    for dataset, rows in (
-        (STORED_EVENTS, events),
-        (WIRE_EVENTS, _with_repeats(random, _feed(random, events))),
-        (LANDING_LINES, lines),
-        (LANDING_FILES, _listing(random, lines)),
-        (BATCH_LOG, _with_repeats(random, _batch_log(random))),
-    ):
+
+    def scatter(dataset: Dataset, rows: list[dict]) -> None:
         scattered = random.sample(rows, len(rows))
         for part in range(FILES_PER_DATASET):
             add_file(data_dir, dataset, scattered[part::FILES_PER_DATASET])
 
+    events = _stored_events(random)
+    lines = _landing_lines(random, _feed(random, events))
+    feed = _with_repeats(random, _feed(random, events))
+    listing, log = _listing(random, lines), _with_repeats(random, _batch_log(random))
+    scatter(STORED_EVENTS, events)
+    scatter(WIRE_EVENTS, feed)
+    scatter(LANDING_LINES, lines)
+    scatter(LANDING_FILES, listing)
+    scatter(BATCH_LOG, log)
+    scatter(LATER_BATCH_LOG, _batch_log(random))
+    scatter(BATCH_FILES, _with_repeats(random, _batch_files(random, feed, log)))
+
+
+def _batch_files(random: Random, feed: list[dict], log: list[dict]) -> list[dict]:
+    batches = sorted({(attempt["run_id"], attempt["batch_id"]) for attempt in log} | {(9, 9)})
+    return [
+        {"run_id": run, "batch_id": batch, "file_name": name, "landed_at": at(seconds=batch)}
+        for name in sorted({row["file_name"] for row in feed} | set(_ODD_IDS))
+        for run, batch in random.sample(batches, random.choice([1, 1, 2, 3]))
+    ]
+
 
 def _key(random: Random, prefix: str, spread: int) -> str | None:
     draw = random.random()

@@ -116,7 +116,7 @@ def test_batches_take_the_oldest_files_and_report_their_rows(job, landing):
         (1, "empty", 1, 1, 0, 1, 0),
     ]
     assert values_of(job.target.read(), "event_id", "price") == [("a", 2)]
-    assert len(list(Path(job.target.path, "changes").iterdir())) == 1
+    assert len(list(Path(job.target.path).glob("changes/0*"))) == 1
     assert values_of(job.quarantine.read(), "arrival.file_name", "reasons", "malformed_line") == [
         ("b", "bad_type", None),
         ("c", "missing_key", None),
@@ -168,6 +168,34 @@ def test_monitor_sees_the_backlog_drain(job, landing):
     assert readings == [(0, 4, 3, 3 * size), (1, 4, 1, size), (2, 2, 0, 0)]
 
 
+def test_backlog_counts_files_of_equal_and_of_old_times(job, landing):
+    for name in ("a", "b b", "c+", "d%20", "é", "f"):
+        land(landing, name, [line("a")] if name != "a" else [""])
+    small = replace(job, files_per_batch=2)
+    job.spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    try:
+        with ProgressMonitor(small, interval_s=None) as monitor:
+            monitor.query.awaitTermination()
+    finally:
+        job.spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+    assert values_of(monitor.read(), "batch_id", "backlog_files") == [(0, 4), (1, 2), (2, 0)]
+
+    land(landing, "new", [line("a")], at(days=1))
+    with ProgressMonitor(small, interval_s=None) as monitor:
+        monitor.query.awaitTermination()
+        land(landing, "old", [line("a")], at(days=-1))
+    assert values_of(monitor.read(), "batch_id", "backlog_files")[-1] == (3, 1)
+
+
+def test_ingestion_compacts_its_table_beside_the_stream(job, landing):
+    job.target.compact_after = 2
+    for number in range(2):
+        land(landing, f"f{number}", [line("a", price=number)], at(seconds=number))
+        job.catch_up()
+        assert job.target.pending_upserts() == 1 - number
+    assert values_of(job.target.with_deliveries(), "price", "deliveries") == [(1, 2)]
+
+
 def test_monitor_accounts_for_every_record_under_load(spark, sample_dir):
     readings = rows_of(stream_progress_monitor(spark, sample_dir, interval_s=1).orderBy("batch_id"))
     records = list(brute_force.records(dataset_rows(sample_dir, "landing_lines")))

@@ -12,7 +12,7 @@ from eventquay.sources.landing import read_events, write_events
 from eventquay.storage.commits import read_published
 from eventquay.streaming.replays import stream_bounded_intake, stream_ndjson_source
 from tests.support import brute_force
-from tests.support.builders import START, at, frame, land, line, stored
+from tests.support.builders import START, add_file, at, frame, land, line, stored
 from tests.support.compare import assert_same_rows, dataset_rows, rows_of, values_of
 
 
@@ -33,11 +33,23 @@ def test_scan_matches_brute_force(spark, data_dir, job):
 def test_intake_is_bounded_and_complete(spark, sample_dir):
     batches = rows_of(stream_bounded_intake(spark, sample_dir))
     records = list(brute_force.records(dataset_rows(sample_dir, "landing_lines")))
-    assert len(batches) > 1
-    assert len({batch["file_count"] for batch in batches}) == 1
+    assert max(batch["file_count"] for batch in batches) == 10
     assert sum(batch["record_count"] for batch in batches) == len(records)
 
 
+def test_intake_takes_the_oldest_files_first_and_ends_with_a_short_batch(spark, tmp_path):
+    # Each file has its own power of two of lines, so a batch's total tells which files it took.
+    landings = {"e": 0, "c": 1, "d": 1, "b": 2, "a": 3}
+    lines = [
+        {"file_name": name, "line_no": number, "landed_at": at(hours=hour), "line_text": line("a")}
+        for power, (name, hour) in enumerate(landings.items())
+        for number in range(2**power)
+    ]
+    add_file(tmp_path, LANDING_LINES, lines)
+    batches = stream_bounded_intake(spark, str(tmp_path), files_per_batch=2)
+    assert values_of(batches) == [(0, 2, 1 + 2, 0, 1), (1, 2, 4 + 8, 2, 3), (2, 1, 16, 4, 4)]
+
+
 def test_values_keep_their_text_and_broken_lines_give_no_fields(spark, tmp_path):
     # The second line is cut off on purpose.
     cut = '{"event_id": "b", "metadata": {"device":'

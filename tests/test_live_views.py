@@ -1,5 +1,6 @@
 """Live views across restarts and replayed batches."""
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from unittest.mock import patch
@@ -14,19 +15,20 @@ from eventquay.storage.commits import CommitFolder
 from eventquay.streaming.feed_views import BatchCounts, RejectRates, SlidingTraffic
 from eventquay.streaming.shopping_views import CartMatches, SessionStates, TrendingProducts
 from eventquay.streaming.table_views import CategoryTotals, LateOverwrites, RunningCount
-from tests.support.builders import add_file, at, frame, sent, stored
+from tests.support.builders import add_file, at, sent, stored
 from tests.support.compare import assert_same_rows, run_sql, values_of
 from tests.support.hostile import scaled_down
+from tests.support.metering import bytes_read
 
 # For each job: its view, the dataset it follows, and the tables that each batch writes.
 VIEWS = {
-    "stream_running_count": (RunningCount, WIRE_EVENTS, ["counts", "first_hours"]),
-    "stream_category_totals": (CategoryTotals, WIRE_EVENTS, ["events", "totals"]),
+    "stream_running_count": (RunningCount, WIRE_EVENTS, ["counts", "ledger"]),
+    "stream_category_totals": (CategoryTotals, WIRE_EVENTS, ["totals", "ledger"]),
     "stream_late_overwrite": (LateOverwrites, WIRE_EVENTS, ["events"]),
     "stream_reject_rates": (RejectRates, WIRE_EVENTS, ["quality"]),
     "stream_sliding_traffic": (SlidingTraffic, WIRE_EVENTS, ["windows"]),
-    "stream_batch_counts": (BatchCounts, WIRE_EVENTS, ["lines", "files", "log"]),
-    "stream_session_state": (SessionStates, STORED_EVENTS, ["sessions", "lines"]),
+    "stream_batch_counts": (BatchCounts, WIRE_EVENTS, ["lines", "files", "queue", "log"]),
+    "stream_session_state": (SessionStates, STORED_EVENTS, ["sessions"]),
     "stream_cart_purchase_match": (CartMatches, STORED_EVENTS, ["actions"]),
     "stream_trending_products": (TrendingProducts, STORED_EVENTS, ["leaderboard"]),
 }
@@ -38,7 +40,7 @@ def recovered(spark, hostile_files, tmp_path_factory):
     root = tmp_path_factory.mktemp("views")
     doomed = tuple(f"{root}/{name}/{table}/" for name in VIEWS for table in VIEWS[name][2])
     baselines = {
-        RunningCount: [STORED_EVENTS.read(spark, hostile_files)],
+        RunningCount: [STORED_EVENTS.path(hostile_files)],
         CategoryTotals: [STORED_EVENTS.path(hostile_files)],
     }
     fill = CommitFolder.fill
@@ -64,6 +66,7 @@ def recovered(spark, hostile_files, tmp_path_factory):
         with ThreadPoolExecutor(5) as pool:
             return {name: pool.submit(crash_and_restart, name) for name in VIEWS}
 
+
 @pytest.mark.parametrize("name", VIEWS)
 def test_crash_in_the_middle_of_a_batch_changes_nothing(recovered, hostile_files, name):
     expected = run_sql(definition_of(jobs()[name]), hostile_files)
@@ -82,13 +85,57 @@ def follow(spark, tmp_path):
 
 
 def test_resends_and_updates_do_not_raise_the_count(spark, tmp_path, follow):
-    view = RunningCount(spark, str(tmp_path), frame(spark, [stored("old")], STORED_EVENTS))
+    add_file(tmp_path, STORED_EVENTS, [stored("old")])
+    view = RunningCount(spark, str(tmp_path), STORED_EVENTS.path(str(tmp_path)))
     first = follow(view, WIRE_EVENTS, sent("old"), sent("new", 2))
     assert values_of(first) == [(at(hours=1), 1, 2)]
     second = follow(view, WIRE_EVENTS, sent("new", landed_at=at(hours=2)))
     assert values_of(second) == [(at(hours=1), 1, 2), (at(hours=2), 0, 2)]
 
 
+@pytest.mark.parametrize(
+    "kind", [RunningCount, CategoryTotals, SessionStates, CartMatches, BatchCounts]
+)
+def test_a_small_batch_reads_as_little_at_twenty_times_the_state(spark, tmp_path, kind):
+    dataset = WIRE_EVENTS if kind in (RunningCount, CategoryTotals, BatchCounts) else STORED_EVENTS
+
+    def row(number, key, **changes):
+        moment, key = at(seconds=10 * number), hashlib.md5(str(key).encode()).hexdigest()
+        if dataset is WIRE_EVENTS:
+            return sent(key, file_name=f"f{number}", landed_at=moment, **changes)
+        return stored(f"e{number}", session_id=key, timestamp=moment, event_type="add_to_cart")
+
+    def cost(size):
+        data = tmp_path / str(size)
+        add_file(data, dataset, (row(number, number) for number in range(size)))
+        view = kind(spark, f"{data}/view")
+        (query,) = view.start(dataset.stream(spark, str(data)), interval_s=0.1)
+
+        def small_batch():
+            add_file(data, dataset, [row(size, size), row(size + 1, 7, product_category="other")])
+            while len([batch for batch in query.recentProgress if batch.numInputRows]) < 2:
+                query.processAllAvailable()
+
+        try:
+            query.processAllAvailable()
+            return bytes_read(spark, small_batch)
+        finally:
+            query.stop()
+
+    assert 0 < cost(100_000) < 2 * cost(5_000)
+
+
+def test_late_overwrites_outlast_compaction_and_cleanup(spark, tmp_path, follow):
+    view = LateOverwrites(spark, str(tmp_path))
+    follow(view, WIRE_EVENTS, sent("a", 1, timestamp=at(days=1).isoformat()))
+    before = values_of(follow(view, WIRE_EVENTS, sent("a", 2)))
+    view.table.compact()
+
+    (obsolete,) = view.table.obsolete_folders()
+    assert not any(obsolete in file for file in view.read().inputFiles())
+    assert values_of(view.read()) == before == [("a", at(), at(days=1), None, at(hours=1))]
+
+
 def test_an_emptied_category_vanishes(spark, tmp_path, follow):
     view = CategoryTotals(spark, str(tmp_path))
     sale = sent("a", event_type="purchase", price="2", quantity="3", product_category="first")

@@ -1,5 +1,6 @@
 """The Parquet event table, the keyed table, and the commits under both."""
 
+import hashlib
 from decimal import Decimal
 from pathlib import Path
 
@@ -17,9 +18,11 @@ from eventquay.sources import keyed_table, snapshot
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
 from eventquay.sources.keyed_table import KeyedTable
+from eventquay.storage import commits, filesystem
 from eventquay.storage.commits import CommitFolder
 from tests.support.builders import START, at, frame, sent, stored
 from tests.support.compare import values_of
+from tests.support.metering import bytes_read
 
 
 @pytest.fixture
@@ -82,7 +85,7 @@ def test_last_arrival_replaces_the_whole_row(spark, table):
 def test_a_label_is_applied_once(spark, table):
     for _ in range(2):
         table.upsert(deliveries(spark, sent("a", 1), sent("a", 2)), "run-0")
-    assert values_of(table.change_log(), "event_id", "deliveries") == [("a", 2)]
+    assert values_of(table.with_deliveries(), "event_id", "deliveries") == [("a", 2)]
 
 
 def test_failed_writes_are_invisible(spark, table):
@@ -128,7 +131,7 @@ def test_compaction_rewrites_only_the_dates_that_changed(spark, table):
     reader_of_old_state = table.read()
     table.compact()
 
-    _, snapshot = sorted(Path(table.path, "snapshots").iterdir())
+    _, snapshot = sorted(Path(table.path).glob("snapshots/0*"))
     assert [path.name for path in snapshot.glob("event_date=*")] == ["event_date=2025-03-25"]
     expected = [(f"day{day}", at(days=max(day, 1))) for day in range(4)]
     assert values_of(table.read(), "event_id", "timestamp") == expected
@@ -197,13 +200,68 @@ def test_second_catch_up_writes_nothing(spark, table):
     ]
 
 
-def test_keyed_table_takes_null_keys_and_compacts_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
+def test_lookups_find_events_by_their_current_values_only(spark, table):
+    events = [stored("a"), stored("b"), stored("c", session_id="s ", product_category="")]
+    table.replace(frame(spark, events, STORED_EVENTS))
+    table.upsert(deliveries(spark, sent("a", session_id="t")))
+    for _ in range(2):
+        found = [values_of(table.of_session(value), "event_id") for value in ("s", "t", "S", None)]
+        assert found == [[("b",)], [("a",)], [], []]
+        found = [values_of(table.of_category(value), "event_id") for value in ("c", "", None)]
+        assert found == [[("b",)], [("c",)], []]
+        table.compact()
+
+
+def test_lookups_read_a_small_part_of_a_large_table(spark, table):
+    one = frame(spark, [stored("a")], STORED_EVENTS)
+    values = {
+        "event_id": "md5(string(n))",
+        "metadata": "sha2(string(n), 512)",
+        "timestamp": "timestamp_seconds(n * 2)",
+        "session_id": "md5(string(n div 2))",
+        "product_category": "string(n % 8)",
+    }
+    many = one.selectExpr("*", "explode(sequence(0, 199999)) AS n")
+    spark.conf.set("parquet.page.row.count.limit", "2000")
+    table.replace(many.withColumns({name: F.expr(sql) for name, sql in values.items()}))
+    spark.conf.unset("parquet.page.row.count.limit")
+
+    everything = bytes_read(spark, table.read().toArrow)
+    session = table.of_session(hashlib.md5(b"99999").hexdigest())
+    assert session.count() == 2
+    assert bytes_read(spark, session.toArrow) < 0.25 * everything
+    assert bytes_read(spark, table.of_category("3").toArrow) < 0.25 * everything
+
+
+def test_a_write_lists_nothing_however_many_came_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "RECENT_COMMITS", 2)
+    log = CommitFolder(spark, str(tmp_path), "id long")
+    for number in range(3):
+        log.write(spark.range(number, number + 1), f"batch-{number}")
+    with monkeypatch.context() as blind:
+        blind.delattr(filesystem, "list_names")
+        assert log.write(spark.range(3, 4), "batch-3") == log.write(spark.range(9), "batch-3")
+    assert values_of(log.read()) == [(0,), (1,), (2,), (3,)]
+
+    # The shortcut is torn on purpose.
+    (tmp_path / "_recent.json").write_text('["00000')
+    assert log.write(spark.range(9), "batch-3").number == 3
+    assert log.write(spark.range(4, 5)).number == 4
+
+
+def test_keyed_table_takes_null_keys_and_merges_like_a_counter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 1)
     schema = "a string, b string, n int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["a", "b"])
+    table = KeyedTable(spark, str(tmp_path), schema, ["a", "b"], shelf="xxhash64(a)")
     for rows in ([("x", None, 1), ("y", "1", 1)], [("y", "1", 2), ("x", "", 2)], [("x", None, 3)]):
         table.upsert(frame(spark, rows, schema))
-
-    assert len(list(tmp_path.glob("snapshots/*"))) == 1
-    assert values_of(table.read()) == [("x", None, 3), ("x", "", 2), ("y", "1", 2)]
-    assert values_of(table.read(matching=frame(spark, [("y",)], "a string"))) == [("y", "1", 2)]
+        table.tidy()
+    table.upsert(frame(spark, [("x", None, 4)], schema))
+
+    spans = sorted(path.name.split("_")[1] for path in tmp_path.glob("merged/0*"))
+    assert spans == ["0-0", "0-1", "2-2"]
+    assert values_of(table.read()) == [("x", None, 4), ("x", "", 2), ("y", "1", 2)]
+    for ranges in (256, 1):
+        monkeypatch.setattr(keyed_table, "MAX_LOOKUP_RANGES", ranges)
+        found = table.lookup(frame(spark, [("y",), ("z",)], "a string"))
+        assert values_of(found) == [("y", "1", 2)]
