@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 import os
-import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -13,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventquay.catalog import jobs
 from eventquay.plans.intake.repair import replay_rejects
-from eventquay.plans.table import loading, lookups
+from eventquay.plans.table import loading, lookups, retention
 from eventquay.schema import EVENT_TYPES
 from eventquay.session import build_session
 from eventquay.sources.archive import Replay, archive_lines, read_lines
-from eventquay.sources.event_table import EventTable
+from eventquay.sources.datasets import WIRE_EVENTS
+from eventquay.sources.event_table import COMPACT_AFTER_UPSERTS, EventTable
 from eventquay.sources.jdbc import JdbcEventTable
 from eventquay.sources.landing import (
     FILES_PER_BATCH,
@@ -35,9 +35,6 @@ from eventquay.streaming.monitor import ProgressMonitor
 # A password on the command line would show in the process list.
 PASSWORD_VARIABLE = "EVENTQUAY_JDBC_PASSWORD"
 
-# An hour's worth at the default trigger interval.
-COMPACT_AFTER_UPSERTS = 720
-
 Arguments = argparse.Namespace
 
 
@@ -51,23 +48,19 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     job = Ingestion(
         spark,
         args.source,
-        _target(spark, args),
+        _target(spark, args, args.compact_after),
         args.checkpoint,
         args.audit,
         args.files_per_batch,
         args.event_types,
     )
-
-    def upkeep() -> None:
-        if args.table and args.compact_after and job.target.pending_upserts() >= args.compact_after:
-            job.target.compact()
-
     interval_s = None if args.once else args.trigger
-    if args.monitor:
-        with ProgressMonitor(job, interval_s) as monitor:
-            runner.run_until_stopped(monitor.query, monitor.poll, upkeep)
-    else:
-        runner.run_until_stopped(job.start(interval_s), upkeep)
+    with job.upkeep:
+        if args.monitor:
+            with ProgressMonitor(job, interval_s) as monitor:
+                runner.run_until_stopped(monitor.query, monitor.poll)
+        else:
+            runner.run_until_stopped(job.start(interval_s))
 
 
 def feed(spark: SparkSession, args: Arguments) -> None:
@@ -96,6 +89,18 @@ def compact(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Move the events that were last written before a UTC time into an archive."""
+    retention.archive_expired(EventTable(spark, args.table), args.archive, args.cutoff)
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Publish the table and the feed anew, without the users who are silent since a UTC time."""
+    table, retained = EventTable(spark, args.table), WIRE_EVENTS.read(spark, args.data)
+    homes = (args.new_table, args.new_feed)
+    _deliver(retention.erase_dormant(table, retained, *homes, args.cutoff), args)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the table's events as JSON-lines files."""
     write_events(_target(spark, args).read(), args.folder, args.lines_per_file)
@@ -115,20 +120,25 @@ def count(spark: SparkSession, args: Arguments) -> None:
     """Print the number of stored events, once or until interrupted."""
     target = _target(spark, args)
     with suppress(KeyboardInterrupt):
-        print(target.read().count(), flush=True)
-        while args.watch:
-            time.sleep(args.watch)
-            print(target.read().count(), flush=True)
+        for number in lookups.watch_count(target, args.watch) if args.watch else [target.count()]:
+            print(number, flush=True)
 
 
 def latest(spark: SparkSession, args: Arguments) -> None:
     """Print the newest events."""
-    _print(lookups.newest(_target(spark, args).read(), args.rows), args.rows)
+    _print(_target(spark, args).newest(args.rows), args.rows)
 
 
 def between(spark: SparkSession, args: Arguments) -> None:
-    """Fetch the events from one UTC time up to another, reading only those dates."""
-    _deliver(EventTable(spark, args.table).between(args.start, args.end), args)
+    """Fetch the events from one UTC time up to another, reading only those."""
+    _deliver(_target(spark, args).between(args.start, args.end), args)
+
+
+def lookup(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the events of one session or of one category."""
+    target = _target(spark, args)
+    fetch = target.of_session if args.by == "session" else target.of_category
+    _deliver(fetch(args.value), args)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -155,7 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         sub.set_defaults(action=action)
         for name, meaning in paths.items():
-            sub.add_argument(f"--{name}", required=True, metavar="PATH", help=meaning)
+            flag = f"--{name.replace('_', '-')}"
+            sub.add_argument(flag, required=True, metavar="PATH", help=meaning)
         for add_options in options:
             add_options(sub)
         return sub
@@ -177,15 +188,29 @@ def build_parser() -> argparse.ArgumentParser:
     command(backfill, _type_options, source=source, table=table, quarantine="where rejects go")
     command(repair, table=table, quarantine="the rejects", verdicts="where the new verdicts go")
     command(compact, table=table)
+    command(expire, _cutoff_option, table=table, archive="where expired events go")
+    command(
+        erase,
+        _cutoff_option,
+        _output_options,
+        table=table,
+        data=data,
+        new_table="a new folder for the table",
+        new_feed="a new folder for the feed",
+    )
     exporting = command(export, _target_options, folder="where the files go")
     exporting.add_argument("--lines-per-file", type=int, default=LINES_PER_FILE, metavar="N")
     command(archive, source=source, archive="where the archive goes")
     command(replay, archive="the archive", folder=source)
-    command(count, _target_options).add_argument("--watch", type=float, metavar="SECONDS")
+    counting = command(count, _target_options)
+    counting.add_argument("--watch", type=float, nargs="?", const=1.0, metavar="SECONDS")
     command(latest, _target_options).add_argument("--rows", type=int, default=5, metavar="N")
-    fetching = command(between, _output_options, table=table)
+    fetching = command(between, _target_options, _output_options)
     fetching.add_argument("start", type=datetime.fromisoformat)
     fetching.add_argument("end", type=datetime.fromisoformat)
+    finding = command(lookup, _target_options, _output_options)
+    finding.add_argument("by", choices=["session", "category"])
+    finding.add_argument("value")
     command(sql, _target_options, _output_options).add_argument("query")
     running = command(run, _output_options, data=data)
     running.add_argument("job", choices=sorted(jobs()), metavar="JOB")
@@ -231,14 +256,18 @@ def _upkeep_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--monitor", action="store_true", help="log rates and backlog per batch")
 
 
+def _cutoff_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("cutoff", type=datetime.fromisoformat)
+
+
 def _output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", metavar="PATH", help="a new folder for the result, as Parquet")
     parser.add_argument("--rows", type=int, default=20, metavar="N", help="rows to print otherwise")
 
 
-def _target(spark: SparkSession, args: Arguments) -> EventTarget:
+def _target(spark: SparkSession, args: Arguments, compact_after: int = 0) -> EventTarget:
     if args.table:
-        return EventTable(spark, args.table)
+        return EventTable(spark, args.table, compact_after)
     login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
     given = {name: value for name, value in login.items() if value}
     return JdbcEventTable(spark, args.jdbc_url, args.jdbc_table, given)

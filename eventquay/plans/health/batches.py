@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from eventquay.functions.expressions import named
 from eventquay.functions.utc import MICROS_PER_SECOND
 from eventquay.operators.ordered import SlicedWindow, running
-from eventquay.operators.upsert import latest_by_key
-from eventquay.sources.datasets import BATCH_LOG
+from eventquay.operators.screening import IS_ACCEPTED, screen
+from eventquay.operators.skew import filter_by_keys
+from eventquay.operators.upsert import last_arrivals, latest_by_key
+from eventquay.schema import ARRIVAL, EVENT_KEY
+from eventquay.sources.datasets import BATCH_FILES, BATCH_LOG, LATER_BATCH_LOG, WIRE_EVENTS
 from eventquay.sources.landing import TRIGGER_INTERVAL_S
+from eventquay.storage.workspace import materialize
 
 
 def last_attempts(log: DataFrame, *columns: str) -> DataFrame:
@@ -72,6 +76,57 @@ def outages(log: DataFrame) -> DataFrame:
     )
 
 
+def lost_files(log: DataFrame, files: DataFrame) -> DataFrame:
+    """The `files` of lost batches that no batch has loaded, earlier or later.
+
+    A batch's latest attempt decides. One that crashed, or was never logged, is neither lost nor
+    loaded: a restart will still replay it.
+    """
+    fate = """CASE WHEN outcome = 'failed' THEN 'lost'
+                   WHEN outcome IN ('upserted', 'empty') THEN 'done' END"""
+    batch = ["run_id", "batch_id"]
+    fates = log.groupBy(*batch).agg(*named(fate=f"max(struct(started_at, {fate} AS fate)).fate"))
+    return (
+        files.distinct()
+        .join(fates, batch, "left")
+        .groupBy("file_name")
+        .agg(
+            *named(
+                landed_at="min(landed_at)",
+                lost_batches="count_if(fate = 'lost')",
+                done_batches="count_if(fate = 'done')",
+            )
+        )
+        .where("lost_batches > 0 AND done_batches = 0")
+        .drop("done_batches")
+    )
+
+
+def replay_yield(files: DataFrame, feed: DataFrame) -> DataFrame:
+    """`files` with their rows that `feed` retains, those it accepts, and those that are current.
+
+    A row is current if no later delivery of its event is accepted, so that replaying it undoes no
+    correction. Only the files' own rows and the other deliveries of their events are parsed.
+    """
+    place = ["file_name", "line_no"]
+    own = screen(filter_by_keys(feed, files.select("file_name"), ["line_no"]))
+    rows = materialize(
+        own.selectExpr(*place, f"if({IS_ACCEPTED}, {EVENT_KEY}, NULL) AS {EVENT_KEY}").distinct(),
+        "retained-rows",
+    )
+    rivals = filter_by_keys(feed, rows.select(EVENT_KEY).distinct(), place)
+    winners = last_arrivals(rivals, [EVENT_KEY]).selectExpr(
+        f"{ARRIVAL}.file_name", f"{ARRIVAL}.record_no AS line_no", "true AS is_current"
+    )
+    counts = {
+        "retained_rows": "count(*)",
+        "accepted_rows": f"count({EVENT_KEY})",
+        "current_rows": "count(is_current)",
+    }
+    per_file = rows.join(winners, place, "left").groupBy("file_name").agg(*named(**counts))
+    return files.join(per_file, "file_name", "left").fillna(0, list(counts))
+
+
 def batch_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rate, processing rate and batch duration of each logged run, and whether it kept up."""
     return throughput(BATCH_LOG.read(spark, data_dir))
@@ -80,3 +135,10 @@ def batch_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_batch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged stretches in which batches were lost, and which must therefore be replayed."""
     return outages(BATCH_LOG.read(spark, data_dir))
+
+
+def files_to_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that lost batches left unloaded, and what replaying each would bring."""
+    log = BATCH_LOG.read(spark, data_dir).union(LATER_BATCH_LOG.read(spark, data_dir))
+    files = materialize(lost_files(log, BATCH_FILES.read(spark, data_dir)), "lost-files")
+    return replay_yield(files, WIRE_EVENTS.read(spark, data_dir))

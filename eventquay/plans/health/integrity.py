@@ -22,7 +22,7 @@ def check_table(events: DataFrame) -> DataFrame:
     faults = {
         "unknown_type": ~allowed_type(),
         "too_long": ~within_limits(),
-        "broken_metadata": F.expr("metadata IS NOT NULL AND parsed IS NULL"),
+        "bad_metadata": F.expr("metadata IS NOT NULL AND parsed IS NULL"),
         "columns_contradict_metadata": F.expr(f"NOT ({lifted})"),
         "blank_or_padded_id": F.expr("event_id = '' OR event_id <> trim(event_id)"),
         "stored_before_it_happened": F.expr("ingestion_timestamp < timestamp"),

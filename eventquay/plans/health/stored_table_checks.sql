@@ -8,7 +8,7 @@ WITH documents AS (
                      length(product_category)) > 50
             OR greatest(length(event_type), length(device), length(browser)) > 20
             OR length(location) > 10
-        WHEN 'broken_metadata' THEN NOT json_valid(metadata)
+        WHEN 'bad_metadata' THEN NOT json_valid(metadata)
         WHEN 'columns_contradict_metadata' THEN
             device IS DISTINCT FROM (document ->> '$.device')
             OR browser IS DISTINCT FROM (document ->> '$.browser')
@@ -19,7 +19,7 @@ WITH documents AS (
         WHEN 'quantity_not_positive' THEN quantity <= 0
         ELSE event_type IN ('add_to_cart', 'purchase') AND (price IS NULL OR quantity IS NULL)
     END AS fails
-    FROM unnest(['unknown_type', 'too_long', 'broken_metadata', 'columns_contradict_metadata',
+    FROM unnest(['unknown_type', 'too_long', 'bad_metadata', 'columns_contradict_metadata',
                  'blank_or_padded_id', 'stored_before_it_happened', 'price_not_positive',
                  'quantity_not_positive', 'cart_action_without_amount']) AS checks(check_name)
     LEFT JOIN documents ON true

@@ -23,8 +23,10 @@ def cli(spark, tmp_path, capsys):
         main([*arguments, *(f"--{name}={tmp_path / folder}" for name, folder in folders.items())])
         return capsys.readouterr().out
 
-    land(tmp_path / "landing", "a", [line("a", price=1), line("b", event_type=" VIEW")])
-    land(tmp_path / "landing", "b", [line("a", price=2), line("c", timestamp="2030")], at(hours=1))
+    first = line("a", price=1, product_category="first")
+    second = line("a", price=2, product_category="second", user_id="u")
+    land(tmp_path / "landing", "a", [first, line("b", event_type=" VIEW")])
+    land(tmp_path / "landing", "b", [second, line("c", timestamp="2030")], at(hours=1))
     return run
 
 
@@ -45,6 +47,17 @@ def test_ingest_repair_compact_and_query(spark, tmp_path, cli):
     assert "|c " in cli("latest", "--rows=1", table="events")
     assert "|c " in cli("between", "2030-01-01", "2030-01-01T00:01", table="events")
     assert "|3 " in cli("sql", "SELECT count(*) FROM events", table="events")
+    assert "|a " in cli("lookup", "category", "second", table="events")
+
+
+def test_erase_and_expire(spark, tmp_path, cli):
+    cli("backfill", source="landing", table="events", quarantine="q")
+    cli("feed", "--once", source="landing", data="data", checkpoint="c")
+    homes = {"new-table": "cleared", "new-feed": "feed"}
+    assert "|u " in cli("erase", "9000-01-01", table="events", data="data", **homes)
+    assert prices(spark, tmp_path / "cleared") == [("c", None)]
+    cli("expire", "9000-01-01", table="cleared", archive="archive")
+    assert prices(spark, tmp_path / "cleared") == []
 
 
 def test_archive_replay_export_and_backfill_keep_the_events(spark, tmp_path, cli):
@@ -65,14 +78,14 @@ def test_a_feed_carries_a_landing_folder_into_a_live_view(spark, tmp_path, cli):
 
     view = CategoryTotals(spark, f"{tmp_path}/view")
     totals = view.catch_up(WIRE_EVENTS.stream(spark, f"{tmp_path}/data"))
-    assert values_of(totals, "event_count") == [(2,)]
-    assert prices(spark, view.table.path) == [("a", 2), ("c", None)]
+    assert values_of(totals, "product_category", "event_count") == [(None, 1), ("second", 1)]
 
 
 def test_ingest_into_a_database(spark, cli):
     database = f"--jdbc-url={in_process_database(spark)}"
     cli("ingest", "--once", database, source="landing", checkpoint="c", audit="a")
     assert cli("count", database) == "2\n"
+    assert "|c " in cli("between", "2030-01-01", "2030-01-01T00:01", database)
 
 
 def test_ingest_runs_until_terminated_and_finishes_its_batch(spark, tmp_path, cli):

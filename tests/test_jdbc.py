@@ -2,17 +2,20 @@
 
 import json
 from datetime import UTC, datetime
+from itertools import islice
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from eventquay.operators.screening import accepted_events, split_rejects
 from eventquay.operators.upsert import with_arrival
+from eventquay.plans.table.loading import load_database
+from eventquay.plans.table.lookups import watch_count
 from eventquay.schema import EVENT_COLUMN_TYPES
-from eventquay.sources.datasets import WIRE_EVENTS
+from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.dialects import Derby, PostgreSQL
 from eventquay.sources.jdbc import JdbcEventTable, in_process_database
-from tests.support.builders import at, frame, sent
+from tests.support.builders import at, frame, sent, stored
 from tests.support.compare import values_of
 
 
@@ -55,6 +58,30 @@ def test_last_arrival_wins_within_and_across_batches(table):
     assert values_of(table.read(), "event_id", "price") == [("a", 2), ("b", None)]
 
 
+def test_the_later_line_of_a_file_wins_across_calls(table):
+    deliver(table, sent("a", 16, price="2"), sent("b", 1, price="2", file_name="f "))
+    deliver(table, sent("a", 9, price="1"), sent("b", 99, price="1"))
+    assert values_of(table.read(), "event_id", "price") == [("a", 2), ("b", 2)]
+
+
+def test_the_database_answers_reads_by_itself(table, tmp_path, monkeypatch):
+    tied = [stored(key, timestamp=at(days=9), session_id="s ") for key in ("😀", "～", "a ", "a")]
+    events = [*tied, *(stored(f"e{n}", timestamp=at(microseconds=n)) for n in range(20))]
+    events += [stored("x" * 51), stored("cut", metadata="{", device="mobile")]
+    assert table.count() == 0 and table.newest().isEmpty()
+    refused = load_database(table, frame(table.spark, events, STORED_EVENTS), str(tmp_path))
+    assert values_of(refused, "reasons") == [("bad_metadata",), ("too_long",)]
+    assert table.of_session("s").count() == 20 and table.of_category(None).isEmpty()
+
+    fetch, fetched = table._where, []
+    monkeypatch.setattr(table, "_where", lambda sql: fetched.append(fetch(sql)) or fetched[-1])
+    assert list(islice(watch_count(table, interval_s=0), 2)) == [24, 24]
+    assert values_of(table.newest(3), "event_id") == [("a",), ("a ",), ("～",)]
+    in_range = table.between(at(microseconds=3), at(microseconds=5))
+    assert values_of(in_range, "event_id") == [("e3",), ("e4",)]
+    assert [rows.count() for rows in fetched] == [4, 2]
+
+
 def test_rows_staged_twice_by_a_repeated_task_are_applied_once(table, monkeypatch):
     load = table._load
     monkeypatch.setattr(table, "_load", lambda *args: (load(*args), load(*args)))
