@@ -54,9 +54,8 @@ def find_leaks(
         raise ValueError(f"the error rate must be at least 0 and below 1, not {error_rate}")
     items = benchmark.select(F.col("item_id").cast("long"), readable_text()).distinct()
     blocks = (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // block_chars + 1
-    block_of = F.pmod(F.xxhash64("item_id"), blocks)
-    searches = (_search(docs, items.where(block_of == block), error_rate) for block in range(blocks))
-    return reduce(DataFrame.unionByName, searches)
+    parts = (items.where(F.pmod(F.xxhash64("item_id"), blocks) == block) for block in range(blocks))
+    return reduce(DataFrame.unionByName, (_search(docs, part, error_rate) for part in parts))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -41,7 +41,7 @@ class Forest:
     def grow(
         cls, ids: np.ndarray, vectors: np.ndarray, trees: int, k: int, recall: float
     ) -> "Forest":
-        """Index `vectors` with rising `ids`, to find the share `recall` of a query's `k` nearest."""
+        """Index `vectors` with rising `ids`, to find the share `recall` of the `k` nearest."""
         contents = np.ascontiguousarray(vectors + 0.0).view(f"V{vectors[0].nbytes}").ravel()
         _, first, copy_of = np.unique(contents, return_index=True, return_inverse=True)
         vectors, random = vectors[first], np.random.default_rng(0)

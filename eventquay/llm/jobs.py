@@ -21,7 +21,9 @@ from eventquay.llm.token_counts import count_tokens
 from eventquay.llm.tokenizing import tokenizer_file
 from eventquay.sources.datasets import Dataset
 
-DOCUMENTS = Dataset("documents", "doc_id long, text string, lang string, source string, n_chars long")
+DOCUMENTS = Dataset(
+    "documents", "doc_id long, text string, lang string, source string, n_chars long"
+)
 # Ratings of some documents: 1 where a document is well written, and 1 where it is abusive.
 LABELS = Dataset("labels", "doc_id long, quality int, toxic int")
 # Test items that must not be trained on.
@@ -39,9 +41,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     """
     docs = DOCUMENTS.read(spark, data_dir)
     summed = docs.selectExpr("*", "crc32(binary(coalesce(text, ''))) AS text_crc32")
-    return assign_shards(summed, shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    promise = named(law="'bytes'", grown_shard="int(NULL)")
+    placed = assign_shards(summed, shards).select("*", *promise)
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), shingle_words=3, similarity=0.85)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = DOCUMENTS.read(spark, data_dir)
     vocabulary = tokenizer_file(VOCABULARY, tokenizer_dir)
@@ -72,7 +76,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's `spans` of personal data as kind:start:end, with counts of the certain ones."""
+    """Each document's `spans` of personal data as kind:start:end, and counts of the base ones."""
     docs = DOCUMENTS.read(spark, data_dir)
     listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     found = find_personal_data(docs, fit_span_classifier(docs))
@@ -96,7 +100,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the benchmark items that it holds and the fewest edits to any of them."""
     docs = DOCUMENTS.read(spark, data_dir)
     leaks = find_leaks(docs, BENCHMARK.read(spark, data_dir)).groupBy("doc_id")
-    found = leaks.agg(*named(items="sort_array(collect_set(item_id))", min_distance="min(distance)"))
+    found = leaks.agg(
+        *named(items="sort_array(collect_set(item_id))", min_distance="min(distance)")
+    )
     return (
         docs.select("doc_id")
         .join(found, "doc_id", "left")
@@ -111,8 +117,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A third are `held_out` of the training, to judge it by."""
-    docs = DOCUMENTS.read(spark, data_dir).selectExpr("*", "crc32(string(doc_id)) % 3 = 1 AS held_out")
+    """Each document's predicted language. A third are `held_out` of training, as a test."""
+    is_held_out = F.expr("crc32(string(doc_id)) % 3 = 1")
+    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", is_held_out)
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 

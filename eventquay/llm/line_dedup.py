@@ -92,7 +92,7 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
         .withColumn("line", line)
         .where(F.length("line") >= min_length)
         .withColumn("key", key)
-        .select(*named(hash_high="xxhash64(key)", hash_low="xxhash64(1, key)"), "doc_id", "position")
+        .selectExpr("xxhash64(key) hash_high", "xxhash64(1, key) hash_low", "doc_id", "position")
     )
 
 

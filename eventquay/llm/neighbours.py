@@ -23,7 +23,9 @@ BLOCK_VALUES = 1 << 18
 _MIN_SEGMENTS = 8
 
 
-def build_index(vectors: DataFrame, trees: int = 12, k: int = 10, recall: float = 0.98) -> DataFrame:
+def build_index(
+    vectors: DataFrame, trees: int = 12, k: int = 10, recall: float = 0.98
+) -> DataFrame:
     """An index of all `vectors` (`vec_id`, `embedding`), in shared storage.
 
     How far a search has to go depends on the data. So each segment measures against brute force,
@@ -40,8 +42,8 @@ def build_index(vectors: DataFrame, trees: int = 12, k: int = 10, recall: float
     segments = max(-(-values // SEGMENT_VALUES), min(_MIN_SEGMENTS, rows // 256), 1)
 
     def grow(segment: pa.Table) -> pa.Table:
-        forest = Forest.grow(*_matrix(segment), trees, k, recall)
-        return segment.select(["segment", "dimension"])[:1].append_column("forest", [[forest.to_bytes()]])
+        forest = Forest.grow(*_matrix(segment), trees, k, recall).to_bytes()
+        return segment.select(["segment", "dimension"])[:1].append_column("forest", [[forest]])
 
     index = (
         usable.withColumn("segment", F.pmod(F.xxhash64("vec_id"), segments).cast("int"))

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
@@ -117,7 +117,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _numbered(pieces: DataFrame, histogram: np.ndarray, number: str) -> DataFrame:
     """`pieces` with the column `number`, which counts them from 0 in order of length."""
 
-    def by_length(values: np.ndarray):
+    def by_length(values: np.ndarray) -> Column:
         return F.from_json(F.lit(json.dumps(values.tolist())), "array<long>")[F.col("length")]
 
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,6 +132,5 @@ def _numbered(pieces: DataFrame, histogram: np.ndarray, number: str) -> DataFram
     ties = [name for name in ("doc_id", "piece", "ids_crc32") if name in pieces.columns]
     place = F.row_number().over(Window.partitionBy("length", lane).orderBy(*ties))
     # There is one lane per length, and `_LANES_PER_PARTITION` more per partition at most.
-    return dealt.join(F.broadcast(starts), ["length", lane]).select(
-        dealt["*"], (F.col(before) + place - 1).alias(number)
-    ).drop(lane)
+    located = dealt.join(F.broadcast(starts), ["length", lane])
+    return located.select(dealt["*"], (F.col(before) + place - 1).alias(number)).drop(lane)

@@ -7,7 +7,7 @@ No pattern starts again inside a run that has failed, so long texts take linear
 
 import ipaddress
 from bisect import bisect_right
-from itertools import accumulate
+from itertools import accumulate, filterfalse
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -132,8 +132,10 @@ def _candidates(text: str, rules: list[_Rule]) -> list[Candidate]:
         for hit in _PATTERNS[rule].finditer(text)
     }
     certain = sorted((span.start, span.end) for span in found if span.is_base)
-    starts, reach = [start for start, _ in certain], [0, *accumulate((e for _, e in certain), max)]
-    return sorted(
-        (span for span in found if span.is_base or span.end > reach[bisect_right(starts, span.start)]),
-        key=lambda span: (KINDS.index(span.kind), span.start, span.end),
-    )
+    starts = [start for start, _ in certain]
+    reach = [0, *accumulate((end for _, end in certain), max)]
+
+    def is_covered(span: Candidate) -> bool:
+        return not span.is_base and span.end <= reach[bisect_right(starts, span.start)]
+
+    return sorted(filterfalse(is_covered, found), key=lambda span: (KINDS.index(span.kind), span))

@@ -63,7 +63,8 @@ def valid_number(mention: Mention) -> int:
         case "phone" if mention.span.startswith("+"):
             is_valid = 8 <= len(digits) <= 15
         case "ssn":
-            is_valid = all(map(int, mention.span.split("-"))) and not digits.startswith(("666", "9"))
+            area, group, serial = map(int, mention.span.split("-"))
+            is_valid = 0 < area < 900 and area != 666 and group > 0 and serial > 0
         case _:
             return 0
     return 1 if is_valid else -1

@@ -18,12 +18,14 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from every candidate span of `docs`. Only the count of each profile is gathered."""
 
     def tally(_: pa.Array, texts: pa.Array) -> Columns:
-        seen = Counter(profile(text, span) for text, spans in propose(texts).values() for span in spans)
+        proposals = propose(texts).values()
+        seen = Counter(profile(text, span) for text, spans in proposals for span in spans)
         return {"profile": list(seen), "seen": list(seen.values())}
 
     tallies = scan_texts(docs, tally, "profile array<tinyint>, seen long")
     totals = sorted(tallies.groupBy("profile").sum("seen").collect())
-    return SpanClassifier.fit(_matrix([row[0] for row in totals]), np.array([row[1] for row in totals]))
+    counts = np.array([seen for _, seen in totals])
+    return SpanClassifier.fit(_matrix([row.profile for row in totals]), counts)
 
 
 def find_personal_data(
@@ -33,7 +35,7 @@ def find_personal_data(
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and the classifier's
     `probability`. A base match that passes its check `is_base`, and is always reported. The
-    classifier adds other candidates from `min_probability` on. Spans of different kinds may overlap.
+    classifier adds other candidates from `min_probability` on. Spans may overlap.
 
     Null and empty texts have no spans. Texts may have any length. Every row is searched by itself,
     whatever its id, and no documents give no rows.

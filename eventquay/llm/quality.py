@@ -108,7 +108,8 @@ def text_features(texts: pa.Array) -> SparseRows:
             ~mix(_repetitions(whole, rows)),
         ]
     )
-    cells, seen = np.unique(rows << FEATURE_BITS | traits >> (64 - FEATURE_BITS), return_counts=True)
+    columns = traits >> (64 - FEATURE_BITS)
+    cells, seen = np.unique(rows << FEATURE_BITS | columns, return_counts=True)
     owners, indices = np.divmod(cells.view(np.int64), 1 << FEATURE_BITS)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     shares = (seen / counts[owners]).astype(np.float32)

@@ -50,14 +50,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     turn = F.pmod(F.xxhash64("doc_id"), 2**40) / 2**40 * total
     drawn = labels.withColumn("turn", turn).where(F.col("turn") <= max_rows)
     drawn = drawn.groupBy("doc_id").agg(F.min("label").alias("label"), F.min("turn").alias("turn"))
-    chosen = (
+    candidates = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn.orderBy("turn", "doc_id").limit(max_rows)), "doc_id")
         .select("turn", "doc_id", "label", readable_text())
         .where(4 * F.octet_length("text").cast("long") <= max_bytes)
         .distinct()
     )
-    with cached(chosen):
+    with cached(candidates) as chosen:
         sizes = sorted(chosen.select("turn", F.octet_length("text")).collect())
         fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right")
         within = chosen.where(F.col("turn") < sizes[fitting].turn) if sizes[fitting:] else chosen
@@ -90,8 +90,8 @@ class SparseRows:
 
     def take(self, rows: np.ndarray) -> "SparseRows":
         lengths = np.diff(self.bounds)[rows]
-        entries = ranges(self.bounds[rows], lengths)
-        return SparseRows(self.indices[entries], self.values[entries], bounds_of(lengths), self.width)
+        entries, bounds = ranges(self.bounds[rows], lengths), bounds_of(lengths)
+        return SparseRows(self.indices[entries], self.values[entries], bounds, self.width)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's dot product with `weights`."""

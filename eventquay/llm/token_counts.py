@@ -7,7 +7,6 @@ misses goes to the second, each worker's own cache, and only what that misses to
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventquay.llm.support.arrays import SHORT_WORD, Words, sums
 from eventquay.llm.support.tasks import Columns, annotate, scan_texts
