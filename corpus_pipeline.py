@@ -19,7 +19,7 @@ from eventquay.storage.workspace import materialize
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like one of the languages with which the corpus is labelled.
 
     Null texts and texts without a letter go. A null `lang` only keeps its document out of the
@@ -28,7 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return keep_languages(docs, fit_languages(docs)).select(*DOCUMENT_COLUMNS)
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip the long lines that five or more documents share, and update `n_chars`.
 
     A document that had nothing else goes. One that was null or blank already passes as it is.
@@ -42,7 +42,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     )
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles.
 
     Documents without words are in no group, and stay.
@@ -50,17 +50,17 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8).select(*DOCUMENT_COLUMNS)
 
 
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, with up to a tenth of it edited.
 
     A long line of an item is enough, since line removal may have taken the others. Null and empty
     texts hold nothing, and stay.
     """
-    items = with_long_lines(BENCHMARK.read(spark, data_dir))
+    items = with_long_lines(BENCHMARK.read(spark, sf_dir))
     return drop_leaks(docs, items).select(*DOCUMENT_COLUMNS)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document, with its token ids and its place in a training sequence.
 
     A null or empty text is a piece of just the end id.
@@ -77,9 +77,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `data_dir`. No documents give no rows."""
-    rows = DOCUMENTS.read(spark, data_dir)
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of `sf_dir`. No documents give no rows."""
+    rows = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, data_dir), name)
+        rows = materialize(stage(spark, rows, sf_dir), name)
     return rows
