@@ -64,9 +64,9 @@ def near_duplicate_groups(
         originals = store(
             sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
             .groupBy("digest")
-            .agg(*named(doc_id="min(doc_id)"))
+            .agg(*named(doc_id="min(doc_id)", buckets="any_value(buckets)"))
         )
-        circles = store(_circles(sketches.join(originals, originals.columns, "left_semi"), store))
+        circles = store(_circles(originals, store))
         involved = store(circles.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct())
         sets = store(_sets(filter_by_ids(docs.select("doc_id", "text"), involved), shingle_words))
 
@@ -111,9 +111,10 @@ def _circles(sketches: DataFrame, store: Store) -> DataFrame:
     """Each `hub` with every other `doc_id` of its buckets."""
     entries = sketches.selectExpr("doc_id", "explode(buckets) AS bucket")
     hot = find_hot_keys(entries, ["bucket"])
-    members = store(
-        with_group_figures(entries, "bucket", ["doc_id"], "members > 1", hot, members="count(*)")
-    )
+    # A hot bucket is dealt into lanes, each of which stands for all in the count of its members.
+    lanes = hot.lanes(["bucket"])
+    in_lane = f"count(*) OVER (PARTITION BY bucket, pmod(hash(doc_id), {lanes}))"
+    members = store(entries.selectExpr("*", f"{lanes} * {in_lane} AS members").where("members > 1"))
     # A document is in one bucket per band, so this window is small.
     ranked = members.selectExpr("*", "sum(members) OVER (PARTITION BY doc_id) AS company")
     elected = with_group_figures(
@@ -133,7 +134,7 @@ def _similar(common, sizes, threshold: Fraction):
 def _links_to_hubs(
     circles: DataFrame, sets: DataFrame, threshold: Fraction, hubs: HotKeys
 ) -> DataFrame:
-    members = circles.hint("shuffle_hash").join(sets, "doc_id")
+    members = circles.hint("shuffle_hash").join(filter_by_ids(sets, circles), "doc_id")
     centres = filter_by_ids(sets, circles.selectExpr("hub AS doc_id").distinct())
     pairs = salted_join(members, centres.toDF("hub", "hub_shingles"), ["hub"], ["doc_id"], hot=hubs)
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
