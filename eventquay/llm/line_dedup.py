@@ -103,8 +103,8 @@ def _surplus(lines: DataFrame, min_documents: int, store: Store) -> DataFrame:
     if hot.cuts:
         # A hot line first runs in many lanes. A document with `min_documents` others ahead in its
         # lane has lost for sure, and the few at the head of each lane settle the rest.
-        lanes = max(map(len, hot.cuts.values())) + 1
-        dealt = lines.where(hot.among(_HASH)).withColumn("lane", F.pmod(F.hash("doc_id"), lanes))
+        lane = F.expr(f"pmod(hash(doc_id), {hot.lanes(_HASH)})")
+        dealt = lines.where(hot.among(_HASH)).withColumn("lane", lane)
         heats = store(_ranked(dealt, [*_HASH, "lane"]))
         beaten = heats.where(F.col("rank") > min_documents)
         leaders = heats.where(F.col("rank") <= min_documents).select(*lines.columns)

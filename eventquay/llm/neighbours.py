@@ -1,8 +1,8 @@
 """Approximate nearest neighbours in Euclidean space, from forests of random-projection trees.
 
 Vectors are dealt by id into segments of bounded size, and each segment gets its own `Forest`. The
-index is a DataFrame with a row per segment, which can be stored like any other. Queries go to the
-segments in blocks, each segment reranks its candidates exactly, and Spark merges the best.
+index is a DataFrame of their bytes, which can be stored like any other. Queries go to the segments
+in blocks, each segment reranks its candidates exactly, and Spark merges the best.
 """
 
 import numpy as np
@@ -21,6 +21,8 @@ BLOCK_VALUES = 1 << 18
 
 # A table that would fit fewer segments is still spread over this many, of 256 vectors at least.
 _MIN_SEGMENTS = 8
+# Parquet buffers thousands of rows at a time, so a forest is stored in chunks.
+_CHUNK_BYTES = 1 << 15
 
 
 def build_index(
@@ -40,16 +42,20 @@ def build_index(
     usable = _usable(vectors)
     rows, values = _extent(usable)
     segments = max(-(-values // SEGMENT_VALUES), min(_MIN_SEGMENTS, rows // 256), 1)
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def grow(segment: pa.Table) -> pa.Table:
         forest = Forest.grow(*_matrix(segment), trees, k, recall).to_bytes()
-        return segment.select(["segment", "dimension"])[:1].append_column("forest", [[forest]])
+        starts = range(0, len(forest), _CHUNK_BYTES)
+        names = segment.select(["segment", "dimension"]).take([0] * len(starts))
+        chunks = [forest[start : start + _CHUNK_BYTES] for start in starts]
+        return names.append_column("start", [list(starts)]).append_column("chunk", [chunks])
 
     index = (
         usable.withColumn("segment", F.pmod(F.xxhash64("vec_id"), segments).cast("int"))
-        .repartitionById(segments, "segment")
+        .repartitionById(min(segments, partitions), "segment")
         .groupBy("segment", "dimension")
-        .applyInArrow(grow, "segment int, dimension int, forest binary")
+        .applyInArrow(grow, "segment int, dimension int, start long, chunk binary")
     )
     return materialize(index, "forests")
 
@@ -72,7 +78,7 @@ def search_index(
     def search(segment: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if segment.num_rows and block.num_rows:
-            forest = Forest.from_bytes(segment["forest"][0].as_py())
+            forest = Forest.from_bytes(b"".join(segment.sort_by("start")["chunk"].to_pylist()))
             for query_id, query in zip(*_matrix(block)):
                 ids, distances = forest.nearest(query, k + exclude_own)
                 found.append((np.full(len(ids), query_id), ids, distances))

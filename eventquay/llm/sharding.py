@@ -20,8 +20,10 @@ from eventquay.functions.expressions import named
 from eventquay.llm.support.tasks import spare_name
 from eventquay.storage.workspace import scratch_tables
 
-# One pass cuts each bin that is too coarse into this many.
+# A pass cuts each bin that is too coarse into this many, or into fewer if such bins are so many
+# that the probes would outgrow their budget.
 FAN_OUT = 32
+PROBE_BUDGET = 1 << 17
 # Parts only spread the work, so they may be off by this share of their size.
 PART_TOLERANCE = 0.2
 
@@ -100,17 +102,17 @@ def find_splitters(
 ) -> list[Boundary]:
     """Where each part starts, for rows of `key`, `id` and `size`.
 
-    A pass returns `FAN_OUT` + 2 bins per part at most, whatever the number of rows.
+    A pass returns `PROBE_BUDGET` bins and six more per part at most, however many rows there are.
     """
     parts = shards * parts_per_shard
-    probes = {(key, _MIN_LONG) for key in _between(_MIN_LONG, _MAX_LONG, FAN_OUT * parts)}
+    probes = {(key, _MIN_LONG) for key in _between(_MIN_LONG, _MAX_LONG, _fan_out(parts) * parts)}
     while True:
         bins, edges = _histogram(keys, sorted(probes))
         if not bins:
             return edges * parts
         total = edges[-1].bytes_below
         largest = max(found.largest for found in bins)
-        starts, probes, finer = [], set(), set()
+        starts, probes, coarse = [], set(), set()
         for number in range(parts):
             target = total * number // parts
             at = bisect_right(edges, target, key=lambda edge: edge.bytes_below) - 1
@@ -123,10 +125,11 @@ def find_splitters(
             if bins[at].low_key == bins[at].high_key:
                 slack = max(slack, largest)
             if 2 * abs(nearest.bytes_below - target) > slack:
-                finer.update(_inside(bins[at]))
-        if not finer:
+                coarse.add(at)
+        if not coarse:
             return starts
-        probes |= finer
+        for at in coarse:
+            probes.update(_inside(bins[at], _fan_out(len(coarse))))
 
 
 def _histogram(keys: DataFrame, probes: list[Point]) -> tuple[list[Row], list[Boundary]]:
@@ -144,11 +147,15 @@ def _histogram(keys: DataFrame, probes: list[Point]) -> tuple[list[Row], list[Bo
     return bins, [*edges, Boundary(None, rows, size)]
 
 
-def _inside(found: Row) -> list[Point]:
+def _fan_out(coarse_bins: int) -> int:
+    return max(min(FAN_OUT, PROBE_BUDGET // coarse_bins), 4)
+
+
+def _inside(found: Row, count: int) -> list[Point]:
     """Points that cut a bin between its keys or, if it has only one, between its ids."""
     if found.low_key < found.high_key:
-        return [(key, _MIN_LONG) for key in _between(found.low_key, found.high_key, FAN_OUT)]
-    return [(found.low_key, cut) for cut in _between(found.low_id, found.high_id, FAN_OUT)]
+        return [(key, _MIN_LONG) for key in _between(found.low_key, found.high_key, count)]
+    return [(found.low_key, cut) for cut in _between(found.low_id, found.high_id, count)]
 
 
 def _between(low: int, high: int, count: int) -> set[int]:
