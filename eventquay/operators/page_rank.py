@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from eventquay.functions.expressions import named
 from eventquay.operators.skew import find_hot_keys, salted_join
-from eventquay.storage.workspace import cached, materialize
+from eventquay.storage.workspace import Store, cached, materialize, scratch_tables
 
 LINKS_PER_LANE = 10_000
 
@@ -46,15 +46,22 @@ def page_rank(
     target only says that its source is a node. Nodes without outgoing links spread their score
     over all nodes, so scores always add up to 1.
     """
-    links = materialize(links, "links")
-    nodes = materialize(_nodes(links, damping, links_per_lane), "nodes")
+    with scratch_tables(links.sparkSession, "page-rank") as store:
+        scores = _iterate(store(links), iterations, damping, links_per_lane, store)
+        return materialize(scores, "scores")
+
+
+def _iterate(
+    links: DataFrame, iterations: int, damping: float, links_per_lane: int, store: Store
+) -> DataFrame:
+    nodes = store(_nodes(links, damping, links_per_lane))
     size, first_pool = nodes.selectExpr("greatest(count(*), 1)", "coalesce(avg(pooled), 0)").first()
     pool = _Pool(f"CAST(NULL AS {dict(nodes.dtypes)['node']})", size, 1 + size // links_per_lane)
 
     scores = nodes.selectExpr("array(node) AS place", "lanes", f"1 / {size} AS score").union(
         links.sparkSession.sql(f"SELECT array({pool.node}), {pool.lanes}, {first_pool!r}D")
     )
-    routes = materialize(_routes(links.where("target IS NOT NULL"), nodes, pool, damping), "routes")
+    routes = store(_routes(links.where("target IS NOT NULL"), nodes, pool, damping))
     # Partitioned once and kept, the routes stay in place while the scores come to them.
     with cached(routes.repartition(*_ORIGIN).sortWithinPartitions(*_ORIGIN)) as routes:
         for iteration in range(1, iterations + 1):
@@ -64,8 +71,8 @@ def page_rank(
                 .groupBy(*named(place="target", lanes="target_lanes"))
                 .agg(*named(score="sum(score * share)"))
             )
-            if iteration == iterations or iteration % ITERATIONS_PER_WRITE == 0:
-                scores = materialize(scores, "scores")
+            if iteration < iterations and iteration % ITERATIONS_PER_WRITE == 0:
+                scores = store(scores)
     final = scores.selectExpr("place[0] AS node", "score")
     return final.join(nodes, "node").select("node", "score", "in_links")
 

@@ -82,12 +82,13 @@ class EventTable:
         """The current events."""
         return self.rows().select(*EVENT_COLUMNS)
 
-    def rows(self, before: Written | None = None) -> DataFrame:
+    def rows(self, matching: DataFrame | None = None, before: Written | None = None) -> DataFrame:
         """The events with `arrival` and `event_date`, now or just `before` an upsert.
 
-        Events that were loaded and not delivered have no arrival, and any delivery replaces them.
+        With `matching`, only the ids in it. Events that were loaded and not delivered have no
+        arrival, and any delivery replaces them.
         """
-        return self._merge(self._log.state(before and before.commit))
+        return self._merge(self._log.state(before and before.commit), matching)
 
     def with_deliveries(self) -> DataFrame:
         """`rows` with the number of `deliveries` of each event, and the `newest_time` among them.
@@ -199,19 +200,24 @@ class EventTable:
             return nothing.unionByName(loaded, allowMissingColumns=True)
         return nothing
 
-    def _merge(self, state: TableState) -> DataFrame:
+    def _merge(self, state: TableState, matching: DataFrame | None) -> DataFrame:
         """The settled rows with the pending upserts laid over them.
 
         This takes anti-joins only, so the settled rows are not shuffled while changes are few.
         """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, EVENT_KEY, "left_semi")
+
         settled = self._settled(state).select(*_ROW_COLUMNS)
         if not state.pending:
-            return settled
+            return wanted(settled)
         changed = self._log.changes.read(state.pending).select(*_ROW_COLUMNS)
         if state.snapshot:
             changed = _not_overtaken(changed, settled, self._snapshot(state.snapshot))
+        changed = wanted(changed)
         latest = latest_by_key(changed, [EVENT_KEY], ARRIVAL) if len(state.pending) > 1 else changed
-        return settled.join(changed, EVENT_KEY, "left_anti").unionByName(latest)
+        return wanted(settled).join(changed, EVENT_KEY, "left_anti").unionByName(latest)
 
     def _folded(self, state: TableState) -> DataFrame:
         """As `_merge`, but each changed event also inherits the account of its deliveries."""

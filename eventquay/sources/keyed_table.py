@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventquay.functions.expressions import named, same_values
 from eventquay.operators.upsert import latest_by_key
 from eventquay.storage.commits import Commit, CommitFolder, Written
-from eventquay.storage.workspace import cached
+from eventquay.storage.workspace import cached, unordered
 
 # Reading opens every pending upsert, so it slows down as they pile up.
 MAX_PENDING_UPSERTS = 16
@@ -22,11 +22,16 @@ _COMMIT, _SHELF = "_commit", "_shelf"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000", "parquet.enable.dictionary": "false"}
 
 
+def in_aisle(aisle: str, *columns: str) -> str:
+    """SQL for a shelf in the numbered `aisle`, at a place that a hash of `columns` picks."""
+    return f"{aisle} * {2**AISLE_BITS} + pmod(hash({', '.join(columns)}), {2**AISLE_BITS})"
+
+
 class KeyedTable:
     """One row per key, where the latest upsert wins. Null is a key value like any other.
 
     Each commit is sorted by `shelf`, a SQL expression that makes a 64-bit integer of some key
-    columns. By default it is a hash of the key. Where lookups cluster in time, lead with the time.
+    columns. By default it is a hash of the key. Where lookups cluster in time, see `in_aisle`.
     """
 
     def __init__(
@@ -52,7 +57,7 @@ class KeyedTable:
         if not commit:
             commit = self._changes.reserve(label)
             filed = rows.select("*", *named(**{_COMMIT: f"{commit.number}L", _SHELF: self.shelf}))
-            with cached(filed) as kept:
+            with cached(unordered(filed)) as kept:
                 self._changes.fill(commit, kept.orderBy(_SHELF))
         return Written(self.spark, commit, self.schema)
 

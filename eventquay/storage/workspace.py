@@ -65,10 +65,14 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """A copy of `rows` that is kept while several actions read it. Lost blocks are recomputed."""
-    # Spark 4.1 can't cache a micro-batch that is known to be sorted. This only forgets the order.
-    rows = rows.coalesce(2**31 - 1).persist()
+    """Keep `rows` while several actions read them. Lost blocks are recomputed."""
+    rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def unordered(rows: DataFrame) -> DataFrame:
+    """The same rows, not known to be sorted. Spark 4.1 can't cache a sorted micro-batch."""
+    return rows.coalesce(2**31 - 1)

@@ -11,7 +11,7 @@ from eventquay.operators.asof import asof_join
 from eventquay.operators.ranking import top_k
 from eventquay.schema import EVENT_KEY, EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS
-from eventquay.sources.keyed_table import AISLE_BITS
+from eventquay.sources.keyed_table import in_aisle
 from eventquay.storage.commits import CommitFolder
 from eventquay.storage.workspace import cached, new_workspace
 from eventquay.streaming.runner import Batch
@@ -83,7 +83,7 @@ class CartMatches(LiveView):
             "session_id string, product_id string, slot long, timestamp timestamp, event_id string,"
             " is_purchase boolean, bought struct<timestamp: timestamp, event_id: string>",
             [*self._ITEM, "slot", EVENT_KEY],
-            shelf=f"slot * {2**AISLE_BITS} + pmod(hash(session_id, product_id), {2**AISLE_BITS})",
+            shelf=in_aisle("slot", *self._ITEM),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from eventquay.plans.sales.categories import CATEGORY_MEASURES
 from eventquay.schema import ARRIVAL, EVENT_COLUMN_TYPES, EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
+from eventquay.sources.keyed_table import in_aisle
 from eventquay.storage.commits import CommitFolder
-from eventquay.storage.workspace import cached, new_workspace
+from eventquay.storage.workspace import cached, new_workspace, unordered
 from eventquay.streaming.runner import Batch
 from eventquay.streaming.views import IS_NEW, LiveView, with_batch_time
 
@@ -26,27 +27,37 @@ class _Tally(LiveView):
     The state store works out each event's entry, and a ledger records the entry that was counted.
     Totals are adjusted and never recounted. Only an event that earlier batches have seen, and
     whose entry may have changed, is looked up in the ledger; new events and resends cost no read.
+    The ledger is shelved by the day on which an event was first seen, so a few corrections read
+    their own pages, and many read their own days.
 
     The events in the Parquet data at `starting_from` join the stream once, in its first batch.
     """
 
+    _LEDGER_KEY = (EVENT_KEY, "first_day")
+    _SEEN = {"is_new": IS_NEW, "first_day": "unix_seconds(min(seen_at)) DIV 86400"}
+
     def __init__(
         self, spark: SparkSession, folder: str, starting_from: str | None, entry_type: str
     ):
         super().__init__(spark, folder)
         self.starting_from = starting_from
-        self._ledger = self._table("ledger", f"event_id string, entry {entry_type}", [EVENT_KEY])
+        self._ledger = self._table(
+            "ledger",
+            f"event_id string, first_day long, counted {entry_type}",
+            self._LEDGER_KEY,
+            shelf=in_aisle("first_day", EVENT_KEY),
+        )
 
     def apply(self, batch: Batch) -> None:
-        with cached(batch.rows) as events:
+        with cached(unordered(batch.rows)) as events:
             revised = events.where("NOT is_new AND may_differ")
-            counted = self._ledger.lookup(revised.select(EVENT_KEY)).toDF(EVENT_KEY, "counted")
-            differing = revised.join(counted, EVENT_KEY).where("NOT entry <=> counted")
+            counted = self._ledger.lookup(revised.select(*self._LEDGER_KEY))
+            differing = revised.join(counted, [*self._LEDGER_KEY]).where("NOT entry <=> counted")
             with cached(differing) as corrections:
                 entered = events.where("is_new").unionByName(corrections.drop("counted"))
                 entries = entered.selectExpr("entry", "1 AS sign")
                 self._publish(entries.union(corrections.selectExpr("counted", "-1")), batch.label)
-                recorded = entered.where(has_key()).select(EVENT_KEY, "entry")
+                recorded = entered.where(has_key()).selectExpr(*self._LEDGER_KEY, "entry counted")
                 self._ledger.upsert(recorded, batch.label)
 
     @abstractmethod
@@ -54,10 +65,12 @@ class _Tally(LiveView):
         """Add each `entry` with `sign` 1 to the totals, and take back each with -1."""
 
     def _with_starting_events(self, deliveries: DataFrame, *columns: str) -> DataFrame:
-        if self.starting_from:
-            stored = STORED_EVENTS.stream_path(self.spark, self.starting_from).selectExpr(*columns)
-            deliveries = deliveries.unionByName(stored, allowMissingColumns=True)
-        return with_batch_time(deliveries)
+        rows = with_batch_time(deliveries).selectExpr("*", "batch_time AS seen_at")
+        if not self.starting_from:
+            return rows
+        stored = with_batch_time(STORED_EVENTS.stream_path(self.spark, self.starting_from))
+        seen = ("batch_time", "least(ingestion_timestamp, batch_time) AS seen_at")
+        return rows.unionByName(stored.selectExpr(*columns, *seen), allowMissingColumns=True)
 
 
 class RunningCount(_Tally):
@@ -84,7 +97,7 @@ class RunningCount(_Tally):
             .groupBy(EVENT_KEY, "own_hour")
             .agg(
                 *named(
-                    is_new=IS_NEW,
+                    **self._SEEN,
                     is_stored="any(hour IS NULL)",
                     first_hour="min(hour)",
                     has_moved="min_by(batch_time, landed_at) = current_timestamp()",
@@ -92,7 +105,7 @@ class RunningCount(_Tally):
             )
             .selectExpr(
                 EVENT_KEY,
-                "is_new",
+                *self._SEEN,
                 "has_moved AND NOT is_stored AS may_differ",
                 "struct(if(is_stored, NULL, first_hour) hour, int(own_hour IS NULL) events) entry",
             )
@@ -138,7 +151,7 @@ class CategoryTotals(_Tally):
             .groupBy(EVENT_KEY)
             .agg(
                 *named(
-                    is_new=IS_NEW,
+                    **self._SEEN,
                     may_differ="NOT min(version) <=> max(version)",
                     entry=f"max_by(version, struct({ARRIVAL}))",
                 )
