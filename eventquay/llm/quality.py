@@ -23,7 +23,7 @@ FEATURE_BITS = 20
 _STEM_BYTES = 6
 _PENALTY = 1e-6
 _FIT_STEPS = 100
-# A feature whose grades are this many standard errors from the mean gets half the full prior.
+# A feature that leans to some grade by this many standard errors gets half the full prior.
 _TELLING = 5.0
 
 # Bytes as a word's shape sees them: letters by case and digits are alike, signs stay apart.
@@ -171,12 +171,14 @@ def _rising(spacing: np.ndarray) -> np.ndarray:
 
 
 def _prior_scales(rows: SparseRows, classes: np.ndarray) -> np.ndarray:
-    """How freely each weight may grow, by how clearly its feature goes with high or low grades.
+    """How freely each weight may grow, by how clearly its feature goes with some grade.
 
     Most words are rare and say nothing. Under an even penalty the model would learn the sample by
     heart from them, and not the few words that do give a document away.
     """
-    deviations = (classes - classes.mean()) / (classes.std() or 1)
     variances = np.bincount(rows.indices, rows.values**2, rows.width)
-    evidence = rows.weighted_sum(deviations) ** 2 / variances
+    evidence = np.zeros(rows.width)
+    for has_grade in classes == np.unique(classes)[:, None]:
+        deviations = (has_grade - has_grade.mean()) / (has_grade.std() or 1)
+        evidence = np.maximum(evidence, rows.weighted_sum(deviations) ** 2 / variances)
     return evidence / (evidence + _TELLING**2)

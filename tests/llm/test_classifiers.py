@@ -54,6 +54,16 @@ def test_five_grades_share_one_scale():
     assert (chances.argmax(axis=1) == classes).mean() > 0.9
 
 
+def test_a_middle_grade_is_learned_from_its_own_words():
+    def reviews(seeds):
+        texts = [f"{prose(n, 60)} {['awful', 'middling', ''][n % 3]}" for n in seeds]
+        return pa.array(texts), np.array(seeds) % 3
+
+    model = fit_sample(Sample(*reviews(range(600)), [0, 1, 2], np.array([1, 1, 8])))
+    texts, classes = reviews(range(600, 900))
+    assert (model.chances(texts).argmax(axis=1) == classes).mean() > 0.98
+
+
 def test_every_sample_document_is_graded(spark, sample_dir):
     graded = values_of(jobs.quality_grades(spark, sample_dir))
     assert len(graded) == DOCUMENTS.read(spark, sample_dir).count()
