@@ -39,7 +39,7 @@ class _Rule(NamedTuple):
 _LOCAL = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,20}+"
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof)\. "
-_DIGITS = "[0-9]{3}"
+_DIGITS, _MANY_DIGITS = "[0-9]{3}", "(?:[0-9][ -]?){13}"
 
 _RULES = (
     _Rule(
@@ -49,7 +49,7 @@ _RULES = (
         is_base=True,
     ),
     _Rule("ip", r"\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", is_base=True),
-    _Rule("card", "(?:[0-9][ -]?){13}", "[0-9](?:[ -]?[0-9]){12,}+", is_base=True),
+    _Rule("card", _MANY_DIGITS, "[0-9](?:[ -]?[0-9]){12,}+", is_base=True),
     _Rule("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", is_base=True),
     _Rule(
         "email",
@@ -57,6 +57,7 @@ _RULES = (
         r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63}){1,5}",
     ),
     _Rule("ip", ":[0-9A-Fa-f]*:", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b"),
+    _Rule("card", _MANY_DIGITS, r"\b[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b"),
     _Rule("phone", _DIGITS, r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
     _Rule("phone", "0[1-9]", r"\b0[1-9](?:[ ./-]?[0-9]){7,11}\b"),
     _Rule("ssn", _DIGITS, r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),

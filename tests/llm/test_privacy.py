@@ -87,6 +87,7 @@ def test_votes_add_what_the_base_rules_miss_and_spare_lookalikes(spark):
         "😀 write to jo@example.org or jo [at] example [dot] org": "😀 write to <EMAIL> or <EMAIL>",
         "call (415) 555-0134 or +1 415 555 0134.": "call <PHONE> or <PHONE>.",
         "her card 4111 1111 1111 1112 has a typo": "her card <CARD> has a typo",
+        "paid in 2024 4111111111111111": "paid in 2024 <CARD>",
         "ask Dr. Quenby, or else Maria Garcia": "ask Dr. <NAME>, or else <NAME>",
         "she lives at 12 Tumbledown Lane": "she lives at <ADDRESS>",
         "ssn 123-45-6789, password: q8w7e6r5t4y3u2i1o0p9z": "ssn <SSN>, password: <SECRET>",
