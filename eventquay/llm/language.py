@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventquay.llm.support.arrays import SLICE_BYTES, bounds_of
+from eventquay.llm.support.columns import spare_name
 from eventquay.llm.support.fitting import Sample, SparseRows, labelled_sample, minimize
-from eventquay.llm.support.tasks import annotate, spare_name
+from eventquay.llm.support.tasks import annotate
 
 UNDETERMINED = "und"
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
-from eventquay.llm.support.tasks import spare_name
+from eventquay.llm.support.columns import spare_name
 from eventquay.operators.skew import find_hot_keys
 from eventquay.storage.workspace import Store, materialize, scratch_tables
 

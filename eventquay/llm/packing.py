@@ -4,7 +4,6 @@ The plan is made from the histogram of piece lengths; see `patterns`. Spark then
 in order of length, and a piece's number alone tells its sequence and its place there.
 """
 
-import json
 import zlib
 from itertools import pairwise
 
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from eventquay.functions.expressions import named
 from eventquay.llm.patterns import Seating, plan_packing
 from eventquay.llm.support.arrays import bounds_of, ranges, to_lists
-from eventquay.llm.support.tasks import Columns, scan_texts, spare_name, supply_library
+from eventquay.llm.support.columns import constant, spare_name
+from eventquay.llm.support.tasks import Columns, scan_texts, supply_library
 from eventquay.llm.tokenizing import SharedTokenizer
 from eventquay.storage.workspace import materialize
 
@@ -118,7 +118,7 @@ def _numbered(pieces: DataFrame, histogram: np.ndarray, number: str) -> DataFram
     """`pieces` with the column `number`, which counts them from 0 in order of length."""
 
     def by_length(values: np.ndarray) -> Column:
-        return F.from_json(F.lit(json.dumps(values.tolist())), "array<long>")[F.col("length")]
+        return constant(values.tolist(), "array<long>")[F.col("length")]
 
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane_size = histogram.sum() // (_LANES_PER_PARTITION * partitions) + 1

@@ -9,7 +9,6 @@ sets the parallelism. The rows below each part are known from the last pass, so
 in its shard takes no more than a sort within its part. Everything is a built-in expression.
 """
 
-import json
 from bisect import bisect_right
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
-from eventquay.llm.support.tasks import spare_name
+from eventquay.llm.support.columns import constant, spare_name
 from eventquay.storage.workspace import scratch_tables
 
 # A pass cuts each bin that is too coarse into this many, or into fewer if such bins are so many
@@ -83,7 +82,7 @@ def assign_shards(
         sized.withColumn(part, _points_up_to(F.col(point), splitters))
         .repartitionById(len(starts), part)
         .withColumn("shard", F.expr(f"int({part} div {parts_per_shard})"))
-        .withColumn("slot", _constant(first_slots, "array<long>")[F.col(part)] + place - 1)
+        .withColumn("slot", constant(first_slots, "array<long>")[F.col(part)] + place - 1)
         .drop(point, part)
     )
 
@@ -165,12 +164,12 @@ def _between(low: int, high: int, count: int) -> set[int]:
 
 def _points_up_to(point: Column, points: list[Point]) -> Column:
     """How many of the sorted `points` are at or below `point`, by binary search."""
-    listed = _constant(
+    listed = constant(
         [{"key": key, "id": tie} for key, tie in points], "array<struct<key: long, id: long>>"
     )
     strides = [1 << bit for bit in reversed(range(len(points).bit_length()))]
     return F.aggregate(
-        _constant(strides, "array<int>"),
+        constant(strides, "array<int>"),
         F.lit(0),
         lambda found, stride: F.when(
             F.try_element_at(listed, found + stride) <= point, found + stride
@@ -178,10 +177,5 @@ def _points_up_to(point: Column, points: list[Point]) -> Column:
     )
 
 
-def _constant(values: list, array_type: str) -> Column:
-    """An array literal, passed to the JVM in one call and not in one per element."""
-    return F.from_json(F.lit(json.dumps(values)), array_type)
-
-
 def _null_first(value: Column) -> Column:
     return F.coalesce(value.cast("long"), F.lit(_MIN_LONG))

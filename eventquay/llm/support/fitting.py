@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventquay.llm.support.arrays import bounds_of, ranges, sums
-from eventquay.llm.support.tasks import readable_text
+from eventquay.llm.support.columns import readable_text
 from eventquay.storage.workspace import cached
 
 MAX_LABELS = 500

@@ -9,13 +9,14 @@ from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import eventquay
 from eventquay.llm.support.arrays import slices
+from eventquay.llm.support.columns import readable_text, spare_name
 from eventquay.storage import filesystem
 from eventquay.storage.workspace import new_workspace
 
@@ -45,16 +46,6 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
-def spare_name() -> str:
-    """A name for a working column that no column of the caller's has."""
-    return f"_{uuid4().hex}"
-
-
-def readable_text() -> Column:
-    """`text` as tasks get it: empty for null, and with U+FFFD for bytes that aren't UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
-
-
 def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """`docs` with the columns of `schema`, which `compute` gives for a slice of texts.
 
