@@ -23,9 +23,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that read like one of the languages with which the corpus is labelled.
 
     Null texts and texts without a letter go. A null `lang` only keeps its document out of the
-    training; if no document has one, no language is known and none stays.
+    training; if no document has one, there is nothing to judge by and all stay.
     """
-    return keep_languages(docs, fit_languages(docs)).select(*DOCUMENT_COLUMNS)
+    model = fit_languages(docs)
+    return (keep_languages(docs, model) if model.within else docs).select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
