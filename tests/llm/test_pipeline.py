@@ -78,3 +78,8 @@ def test_stages_take_odd_rows_and_no_rows(spark, folder, name, gone):
     expected = Counter((doc_id,) for doc_id, _ in ODD_ROWS if doc_id not in gone)
     assert Counter(values_of(result, "doc_id")) == expected
     assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+def test_an_unlabelled_corpus_passes_the_language_stage(spark, folder):
+    docs = frame(spark, [{"doc_id": 1, "text": ARTICLE}], DOCUMENTS)
+    assert values_of(corpus_pipeline.filter_languages(spark, docs, folder)) == values_of(docs)
