@@ -16,6 +16,7 @@ DATASETS = (
     "batch_log",
     "later_batch_log",
     "batch_files",
+    "documents",
 )
 
 
