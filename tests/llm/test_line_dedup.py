@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
 
+from eventquay.definitions import definition_of
 from eventquay.llm.jobs import repeated_lines
 from eventquay.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, run_sql, values_of
 
 FOOTER = "All rights reserved by a made-up company."
 RESULT = ("doc_id", "n_lines", "n_dropped", "text")
@@ -29,11 +30,13 @@ def brute_force(rows, min_length=40, min_documents=5):
         yield doc_id, len(lines), len(lines) - len(kept), text and "\n".join(kept)
 
 
-def test_sample_corpus_matches_brute_force(spark, sample_dir):
+def test_sample_corpus_matches_brute_force_and_plain_sql(spark, sample_dir):
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     expected = [(*head, sha256(text.encode()).hexdigest()) for *head, text in brute_force(rows)]
     assert any(dropped for _, _, dropped, _ in expected)
-    assert values_of(repeated_lines(spark, sample_dir)) == sorted(expected)
+    result = repeated_lines(spark, sample_dir)
+    assert values_of(result) == sorted(expected)
+    assert_same_rows(result, run_sql(definition_of(repeated_lines), sample_dir).to_pylist())
 
 
 def test_bounds_case_and_spacing(spark):
