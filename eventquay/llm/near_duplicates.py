@@ -33,9 +33,10 @@ from eventquay.operators.components import Finish, connected_components
 from eventquay.operators.skew import HotKeys, find_hot_keys, salted_join
 from eventquay.storage.workspace import Store, materialize, scratch_tables
 
-# A tile compares two blocks of about this many shingles. A document weighs some more than its own.
+# A tile compares two blocks of about this many shingles. A document weighs more than its own, so
+# that a block also has 128 documents or so at most.
 BLOCK_SHINGLES = 1 << 17
-_DOCUMENT_WEIGHT = 256
+_DOCUMENT_WEIGHT = 1024
 
 # The link graph is contracted across the cluster until it has this many edges, 4 MB, at most.
 FINAL_EDGES = 250_000
@@ -201,6 +202,7 @@ def _links_in_tiles(
         """if(component = core, rim_blocks + pmod(xxhash64(doc_id), core_blocks),
               pmod(xxhash64(doc_id), rim_blocks)) AS block""",
         "if(component = core, rim_blocks, rim_blocks + core_blocks) AS partners",
+        "rim_blocks",
     )
     tiles = (
         placed.hint("shuffle_hash")
@@ -208,8 +210,13 @@ def _links_in_tiles(
         .selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
-    return tiles.groupBy("hub", "low", "high").applyInArrow(
-        lambda tile: _joining_links(tile, threshold), "a long, b long"
+    # The tiles of a circle go to consecutive tasks. Hashing would give some tasks several.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        tiles.selectExpr("*", f"int(pmod(hash(hub) + high * rim_blocks + low, {tasks})) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "hub", "low", "high")
+        .applyInArrow(lambda tile: _joining_links(tile, threshold), "a long, b long")
     )
 
 
