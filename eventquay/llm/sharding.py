@@ -125,10 +125,10 @@ def find_splitters(
                 slack = max(slack, largest)
             if 2 * abs(nearest.bytes_below - target) > slack:
                 coarse.add(at)
-        if not coarse:
+        finer = {point for at in coarse for point in _inside(bins[at], _fan_out(len(coarse)))}
+        if not finer:
             return starts
-        for at in coarse:
-            probes.update(_inside(bins[at], _fan_out(len(coarse))))
+        probes |= finer
 
 
 def _histogram(keys: DataFrame, probes: list[Point]) -> tuple[list[Row], list[Boundary]]:

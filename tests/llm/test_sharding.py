@@ -62,5 +62,10 @@ def test_odd_rows_all_get_a_slot_and_other_columns_stay(spark):
     assert Counter(values_of(placed, "doc_id", "size", "key")) == Counter(expected)
 
 
+def test_copies_of_one_row_stay_together_though_that_spoils_the_balance(spark):
+    placed = values_of(assign_shards(documents(spark, [(1, "same")] * 9), 3), "shard", "slot")
+    assert placed == [(placed[0][0], slot) for slot in range(9)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert assign_shards(documents(spark, []), 8).isEmpty()
