@@ -121,8 +121,7 @@ def fit_sample(sample: Sample) -> GradeModel:
     rows = SparseRows.stack(text_features(sample.texts[part]) for part in slices(sample.texts))
     classes = sample.classes
     row_weights = (sample.totals / sample.totals.sum() / np.bincount(classes))[classes]
-    used, indices = np.unique(rows.indices, return_inverse=True)
-    rows = replace(rows, indices=indices, width=len(used))
+    rows, used = rows.without_empty_columns()
     scales = _prior_scales(rows, classes)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:

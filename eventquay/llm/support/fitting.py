@@ -93,6 +93,14 @@ class SparseRows:
         entries, bounds = ranges(self.bounds[rows], lengths), bounds_of(lengths)
         return SparseRows(self.indices[entries], self.values[entries], bounds, self.width)
 
+    def without_empty_columns(self) -> tuple["SparseRows", np.ndarray]:
+        """The matrix of the columns that have an entry, and their former indexes."""
+        is_used = np.zeros(self.width, dtype=bool)
+        is_used[self.indices] = True
+        renumbered = np.cumsum(is_used, dtype=self.indices.dtype) - 1
+        used = np.flatnonzero(is_used)
+        return SparseRows(renumbered[self.indices], self.values, self.bounds, len(used)), used
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's dot product with `weights`."""
         products = weights[self.indices]
