@@ -20,8 +20,10 @@ from eventquay.llm.support.tasks import Columns, scan_texts, supply_library
 from eventquay.llm.tokenizing import SharedTokenizer
 from eventquay.storage.workspace import materialize
 
-# Pieces of one length are numbered in lanes, of which a shuffle partition gets about this many.
-_LANES_PER_PARTITION = 8
+# Pieces of one length are numbered in lanes of even weight, which go to the partitions in turn. A
+# piece weighs its tokens and a little more.
+_LANES_PER_PARTITION = 16
+_PIECE_WEIGHT = 512
 
 
 def pack_documents(
@@ -121,16 +123,17 @@ def _numbered(pieces: DataFrame, histogram: np.ndarray, number: str) -> DataFram
         return constant(values.tolist(), "array<long>")[F.col("length")]
 
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_size = histogram.sum() // (_LANES_PER_PARTITION * partitions) + 1
+    weights = histogram * (np.arange(len(histogram)) + _PIECE_WEIGHT)
+    lanes = weights // (weights.sum() // (_LANES_PER_PARTITION * partitions) + 1) + 1
+    own_lane = F.pmod(F.xxhash64("doc_id", "piece"), by_length(lanes))
     lane, before = spare_name(), spare_name()
-    lanes = by_length(histogram // lane_size + 1)
-    dealt = pieces.withColumn(lane, F.pmod(F.xxhash64("doc_id", "piece"), lanes))
+    dealt = pieces.withColumn(lane, (by_length(bounds_of(lanes)) + own_lane).cast("int"))
 
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy(lane)) - F.col("count")
     starts = dealt.groupBy("length", lane).count()
-    starts = starts.select("length", lane, (by_length(bounds_of(histogram)) + so_far).alias(before))
-    ties = [name for name in ("doc_id", "piece", "ids_crc32") if name in pieces.columns]
-    place = F.row_number().over(Window.partitionBy("length", lane).orderBy(*ties))
+    starts = starts.select(lane, (by_length(bounds_of(histogram)) + so_far).alias(before))
     # There is one lane per length, and `_LANES_PER_PARTITION` more per partition at most.
-    located = dealt.join(F.broadcast(starts), ["length", lane])
-    return located.select(dealt["*"], (F.col(before) + place - 1).alias(number)).drop(lane)
+    located = dealt.join(F.broadcast(starts), lane).repartitionById(partitions, lane)
+    ties = [name for name in ("doc_id", "piece", "ids_crc32") if name in pieces.columns]
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*ties))
+    return located.withColumn(number, F.col(before) + place - 1).drop(lane, before)
