@@ -23,6 +23,9 @@ from eventquay.storage.workspace import new_workspace
 # Result columns by name, as anything that Arrow can make an array of.
 Columns = dict[str, object]
 
+# Several copies of a batch are alive at once, outside the JVM's heap. By default each has 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _supplied_contexts = WeakSet()
 _supplying = threading.Lock()
 
@@ -51,7 +54,7 @@ def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: st
 
     Nothing is shuffled, and only the texts leave the JVM.
     """
-    supply_library(docs.sparkSession)
+    _prepare_for_texts(docs.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
@@ -70,7 +73,7 @@ def scan_texts(
     docs: DataFrame, compute: Callable[[pa.Array, pa.Array], Columns], schema: str
 ) -> DataFrame:
     """The rows, however many, that `compute` gives for slices of ids and texts."""
-    supply_library(docs.sparkSession)
+    _prepare_for_texts(docs.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,3 +82,10 @@ def scan_texts(
                 yield pa.record_batch(compute(batch["doc_id"][part], batch["text"][part]), fields)
 
     return docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(evaluate, schema)
+
+
+def _prepare_for_texts(spark: SparkSession) -> None:
+    """Supply the library, and give the session small Arrow batches unless it has chosen a size."""
+    supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

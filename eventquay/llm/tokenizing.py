@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 from eventquay.llm.support.arrays import Words, bounds_of, ranges
 
-# A worker starts its cache afresh beyond this many pre-tokens or ids, which take 100 MB together.
-CACHE_WORDS = 1 << 21
-CACHE_IDS = 1 << 23
+# A worker starts its cache afresh beyond this many pre-tokens or ids, which take 55 MB together.
+CACHE_WORDS = 1 << 20
+CACHE_IDS = 1 << 22
 
 _ENCODED_AT_ONCE = 256
 _PROBE = "It's  a probe:\n12 small\twords,\r\nmore or less. "
