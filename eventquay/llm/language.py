@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventquay.llm.support.arrays import SLICE_BYTES, bounds_of
 from eventquay.llm.support.columns import spare_name
-from eventquay.llm.support.fitting import Sample, SparseRows, labelled_sample, minimize
+from eventquay.llm.support.fitting import Sample, SparseRows, dot, labelled_sample, minimize
 from eventquay.llm.support.tasks import annotate
 
 UNDETERMINED = "und"
@@ -188,7 +188,7 @@ def _fit_machine(rows: SparseRows, is_first: np.ndarray) -> np.ndarray:
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         slack = np.maximum(1 - signs * rows.times(weights), 0)
-        value = row_weights @ slack**2 + _PENALTY / 2 * (weights @ weights)
+        value = row_weights @ slack**2 + _PENALTY / 2 * dot(weights, weights)
         return value, rows.weighted_sum(-2 * row_weights * signs * slack) + _PENALTY * weights
 
     return minimize(objective, np.zeros(rows.width), _FIT_STEPS).astype(np.float32)

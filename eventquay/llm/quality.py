@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventquay.llm.support.arrays import Words, mix, slices
-from eventquay.llm.support.fitting import Sample, SparseRows, labelled_sample, minimize, sigmoid
+from eventquay.llm.support.fitting import (
+    Sample,
+    SparseRows,
+    dot,
+    labelled_sample,
+    minimize,
+    sigmoid,
+)
 from eventquay.llm.support.tasks import Columns, annotate
 
 FEATURE_BITS = 20
@@ -138,7 +145,7 @@ def fit_sample(sample: Sample) -> GradeModel:
         by_threshold = np.bincount(classes, pull_up)[1:] - np.bincount(classes, pull_down)[:-1]
         by_spacing = np.cumsum(by_threshold[::-1])[::-1]
         by_spacing[1:] *= sigmoid(spacing[1:])
-        value = row_weights @ losses + _PENALTY / 2 * (weights @ weights)
+        value = row_weights @ losses + _PENALTY / 2 * dot(weights, weights)
         return value, np.concatenate([by_weight, by_spacing])
 
     best = minimize(objective, np.zeros(len(used) + len(sample.labels) - 1), _FIT_STEPS)

@@ -119,6 +119,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product without BLAS, whose threads stall each other on a machine that Spark fills."""
+    return np.einsum("i,i", one, other)
+
+
 def minimize(objective: Objective, start: np.ndarray, max_steps: int) -> np.ndarray:
     """The minimum of a smooth function, by L-BFGS with a backtracking line search."""
     point, (value, gradient) = start, objective(start)
@@ -126,14 +131,14 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int) -> np.ndar
     for _ in range(max_steps):
         step = _newton_step(gradient, memory)
         new_value, new_gradient = objective(point + step)
-        while not new_value <= value + 1e-4 * (gradient @ step):
+        while not new_value <= value + 1e-4 * dot(gradient, step):
             step = step / 2
             if not np.abs(step).max() > 1e-12:
                 return point
             new_value, new_gradient = objective(point + step)
         change = new_gradient - gradient
-        if step @ change > 0:
-            memory.append((step, change, step @ change))
+        if dot(step, change) > 0:
+            memory.append((step, change, dot(step, change)))
         has_settled = value - new_value <= 1e-5 * abs(value)
         point, value, gradient = point + step, new_value, new_gradient
         if has_settled:
@@ -144,13 +149,13 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int) -> np.ndar
 def _newton_step(gradient: np.ndarray, memory: deque) -> np.ndarray:
     """The step that the curvature along the remembered steps suggests."""
     if not memory:
-        return -gradient / max(np.linalg.norm(gradient), 1e-12)
+        return -gradient / max(dot(gradient, gradient) ** 0.5, 1e-12)
     step, shares = -gradient, []
     for earlier, change, curvature in reversed(memory):
-        shares.append(earlier @ step / curvature)
+        shares.append(dot(earlier, step) / curvature)
         step -= shares[-1] * change
     _, change, curvature = memory[-1]
-    step *= curvature / (change @ change)
+    step *= curvature / dot(change, change)
     for (earlier, change, curvature), share in zip(memory, reversed(shares)):
-        step += (share - change @ step / curvature) * earlier
+        step += (share - dot(change, step) / curvature) * earlier
     return step
