@@ -32,7 +32,7 @@ def count_tokens(
     first_tier = spark.sparkContext.broadcast(frequent or frequent_lengths(docs, tokenizer))
 
     def count(texts: pa.Array) -> Columns:
-        words = Words.of(texts)
+        words = tokenizer.encoder().pre_tokens(texts)
         hashes = words.hashes()
         known, missing = first_tier.value.get(hashes)
         lengths = known.astype(np.int64)
@@ -55,7 +55,7 @@ def frequent_lengths(
     """
 
     def commonest(_: pa.Array, texts: pa.Array) -> Columns:
-        words = Words.of(texts)
+        words = tokenizer.encoder().pre_tokens(texts)
         short = np.flatnonzero(words.lengths <= SHORT_WORD)
         _, first, counts = np.unique(words.hashes()[short], return_index=True, return_counts=True)
         top = np.argsort(-counts)[: _WORDS_PER_SAMPLE * len(texts)]

@@ -1,10 +1,12 @@
 """Tokenizing a corpus by looking its pre-tokens up, so that each worker encodes each one once.
 
 A pre-token here is a run of bytes between ASCII white space. A tokenizer that drops white space
-never looks across it, so the ids of a text are exactly those of its pre-tokens in turn.
+never looks across it, so the ids of a text are exactly those of its pre-tokens in turn. If it also
+ignores case and splits at punctuation, "Word", "word," and "word" share one entry of the cache.
 """
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -15,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from eventquay.llm.support.arrays import Words, bounds_of, ranges
+from eventquay.llm.support.arrays import Words, bounds_of, lower_ascii, ranges
 
 # A worker starts its cache afresh beyond this many pre-tokens or ids, which take 55 MB together.
 CACHE_WORDS = 1 << 20
@@ -24,6 +26,10 @@ CACHE_IDS = 1 << 22
 _ENCODED_AT_ONCE = 256
 _PROBE = "It's  a probe:\n12 small\twords,\r\nmore or less. "
 
+_CLOSING_MARKS = ",.;:!?"
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(_CLOSING_MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -75,8 +81,14 @@ class CachedEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._takes_plain_forms = self._encodes_plain_forms_alike()
         self._forget()
 
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        """The runs of bytes whose ids, taken in turn, are those of `texts`."""
+        words = Words.of(texts)
+        return _plain_forms(words) if self._takes_plain_forms else words
+
     def encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `strings` and the number for each, straight from the tokenizer."""
         ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -93,7 +105,7 @@ class CachedEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, and their bounds."""
-        words = Words.of(texts)
+        words = self.pre_tokens(texts)
         hashes = words.hashes()
         ids, counts = [], []
         for part in _parts(np.arange(len(hashes))):
@@ -102,6 +114,15 @@ class CachedEncoder:
             counts.append(lengths)
         return np.concatenate(ids), bounds_of(np.concatenate(counts))[words.bounds]
 
+    def _encodes_plain_forms_alike(self) -> bool:
+        """Try each capital, each letter before each closing mark, and each added token."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [2 * letter + mark for letter in string.ascii_letters for mark in _CLOSING_MARKS]
+        probes += [*added, *(token[:1].upper() + token[1:] for token in added)]
+        plain = _plain_forms(Words.of(pa.array(probes)))
+        forms = plain.strings(np.arange(len(plain.starts)))
+        return np.array_equal(self.encode_strings(probes)[0], self.encode_strings(forms)[0])
+
     def _locate(
         self, words: Words, hashes: np.ndarray, which: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -156,6 +177,24 @@ def _encoder(definition: str) -> CachedEncoder:
     return CachedEncoder(definition)
 
 
+def _plain_forms(words: Words) -> Words:
+    """`words` with a first capital in lower case, and a closing mark as a word of its own.
+
+    Either is changed only beside an ASCII letter, where Unicode normalisation has no say.
+    """
+    data, lasts = words.data.copy(), words.starts + words.lengths - 1
+    firsts = words.starts[_IS_LETTER[data[words.starts + 1]]]
+    data[firsts] = lower_ascii(data[firsts])
+    is_closed = _IS_CLOSING_MARK[data[lasts]] & _IS_LETTER[data[lasts - 1]]
+    closed = np.flatnonzero(is_closed)
+    return Words(
+        data,
+        np.insert(words.starts, closed + 1, lasts[closed]),
+        np.insert(words.lengths - is_closed, closed + 1, 1),
+        words.bounds + np.searchsorted(closed, words.bounds),
+    )
+
+
 def _parts(which: np.ndarray) -> list[np.ndarray]:
     """At least one part, each of which fits into the cache with room to spare."""
     return np.array_split(which, 4 * len(which) // CACHE_WORDS + 1)

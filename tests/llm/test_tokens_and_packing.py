@@ -1,5 +1,6 @@
 """Token counts and packed pieces against the tokenizer itself."""
 
+import json
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -23,7 +24,7 @@ from tests.support.compare import values_of
 
 # Special strings, contractions, combining marks, unusual spaces and letters with an odd lower case.
 TRICKY = [*"aJİΣßé'=<7😀 \n\v\x1c\x85\xa0\u2028\u0301\u030c\u0338\0"]
-TRICKY += ["'ll", "<|endoftext|>", "<|END"]
+TRICKY += ["'ll", "<|endoftext|>", "<|END", "<|ENDOFTEXT|>", "'S", "The", *",.;?"]
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,30 @@ def test_encoding_word_by_word_is_exact(encoder, ids_of, texts):
     assert to_lists(*encoder.encode(pa.array(texts))).to_pylist() == list(map(ids_of, texts))
 
 
+def test_spellings_of_a_word_share_one_pre_token(encoder):
+    words = encoder.pre_tokens(pa.array(["Word word, Word.", "", "? I 3. word..."]))
+    found = words.strings(np.arange(len(words.starts)))
+    assert to_lists(pa.array(found), words.bounds).to_pylist() == [
+        ["word", "word", ",", "word", "."],
+        [],
+        ["?", "I", "3.", "word..."],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("without", "added"),
+    [(["normalizer"], []), (["pre_tokenizer"], []), ([], ["etc."]), ([], ["Stop"]), ([], ["stop"])],
+)
+def test_spellings_stay_apart_for_a_tokenizer_that_tells_them_apart(vocabulary, without, added):
+    definition = json.loads(Path(vocabulary).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_str(json.dumps(definition | dict.fromkeys(without)))
+    tokenizer.add_special_tokens(added)
+    texts = ["Word", "word,", "etc.", "Stop", "stop"]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoded = CachedEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert to_lists(*encoded).to_pylist() == expected
+
+
 def test_a_full_cache_starts_afresh(vocabulary, ids_of, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_WORDS", 64)
     text = prose(0, 3000, "ab")
@@ -84,9 +109,9 @@ def test_sample_corpus_is_counted_exactly_without_a_shuffle(spark, sample_dir, i
 
 
 def test_first_tier_holds_the_frequent_words_only(spark, vocabulary):
-    docs = documents(spark, enumerate(["often often often twice, twice, once"]))
+    docs = documents(spark, enumerate(["Often often often. (twice (twice once"]))
     table = frequent_lengths(docs, SharedTokenizer.load(spark, vocabulary), entries=2)
-    lengths, missing = table.get(Words.of(pa.array(["often twice, once"])).hashes())
+    lengths, missing = table.get(Words.of(pa.array(["often (twice once"])).hashes())
     assert (lengths[:2].tolist(), missing.tolist()) == ([1, 2], [2])
 
 
