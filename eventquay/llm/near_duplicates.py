@@ -69,7 +69,7 @@ def near_duplicate_groups(
         )
         circles = store(_circles(originals, store))
         involved = store(circles.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct())
-        sets = store(_sets(filter_by_ids(docs.select("doc_id", "text"), involved), shingle_words))
+        sets = _sets(docs, involved, shingle_words, store)
 
         hubs = find_hot_keys(circles, ["hub"])
         links = store(_links_to_hubs(circles, sets, threshold, hubs))
@@ -100,12 +100,16 @@ def _sketches(docs: DataFrame, width: int, scheme: CirculantMinHash) -> DataFram
     )
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
+def _sets(docs: DataFrame, wanted: DataFrame, width: int, store: Store) -> DataFrame:
+    """The `shingles` of each `wanted` id, once. They are shuffled only if rows are repeated."""
+
     def shingle(ids: pa.Array, texts: pa.Array) -> Columns:
         hashes, bounds = shingle_sets(texts, width)
         return {"doc_id": ids, "shingles": to_lists(hashes.view(np.int64), bounds)}
 
-    return scan_texts(docs.distinct(), shingle, "doc_id long, shingles array<long>")
+    chosen = filter_by_ids(docs.select("doc_id", "text"), wanted)
+    sets = store(scan_texts(chosen, shingle, "doc_id long, shingles array<long>"))
+    return store(sets.distinct()) if sets.count() > wanted.count() else sets
 
 
 def _circles(sketches: DataFrame, store: Store) -> DataFrame:

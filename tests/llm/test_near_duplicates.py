@@ -112,6 +112,12 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     ]
 
 
+def test_repeated_rows_of_near_copies_get_one_result(spark):
+    text = prose(3, 100)
+    groups = near_duplicate_groups(documents(spark, [(1, text)] * 2 + [(2, f"{text} more")] * 3))
+    assert values_of(groups) == [(1, 96, 1, True)] * 2 + [(2, 97, 1, False)] * 3
+
+
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     kept = drop_near_duplicates(docs)
