@@ -1,6 +1,10 @@
-"""Measuring how much a piece of work reads."""
+"""Measuring how much a piece of work reads and shuffles."""
 
+import json
+from collections import Counter, defaultdict
 from collections.abc import Callable
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +30,36 @@ def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
         return so_far() - before
     finally:
         settings.set(_READ_AHEAD, usual)
+
+
+def shuffle_writes(spark: SparkSession, work: Callable[[], object]) -> list[Counter]:
+    """The `rows` and `bytes` that each stage of `work` shuffles, by an event log of just that."""
+    context = spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        location = java_class(spark, "java.net.URI")(Path(folder).as_uri())
+        new_log = java_class(spark, "org.apache.spark.scheduler.EventLoggingListener")
+        log = new_log("work", context.applicationAttemptId(), location, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            work()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "work").read_bytes().splitlines())
+
+    stages = defaultdict(Counter)
+    for event in events:
+        if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+            rows, size = written["Shuffle Records Written"], written["Shuffle Bytes Written"]
+            stages[event["Stage ID"]].update(rows=rows, bytes=size)
+    return list(stages.values())
+
+
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that go into shuffles while `work` runs."""
+    return sum(stage["bytes"] for stage in shuffle_writes(spark, work))

@@ -14,6 +14,7 @@ from eventquay.streaming.replays import stream_bounded_intake, stream_ndjson_sou
 from tests.support import brute_force
 from tests.support.builders import START, add_file, at, frame, land, line, stored
 from tests.support.compare import assert_same_rows, dataset_rows, rows_of, values_of
+from tests.support.metering import shuffle_writes
 
 
 @pytest.fixture
@@ -50,6 +51,24 @@ def test_intake_takes_the_oldest_files_first_and_ends_with_a_short_batch(spark,
     assert values_of(batches) == [(0, 2, 1 + 2, 0, 1), (1, 2, 4 + 8, 2, 3), (2, 1, 16, 4, 4)]
 
 
+def test_further_batches_of_intake_shuffle_nothing(spark, tmp_path):
+    lines = [
+        {"file_name": name, "line_no": 1, "landed_at": START, "line_text": text}
+        for name, text in {"a": line("a"), "b": "", "c": line("c")}.items()
+    ]
+    add_file(tmp_path, LANDING_LINES, lines)
+    reports = []
+
+    def shuffles(files_per_batch: int) -> int:
+        def admit() -> None:
+            reports.append(stream_bounded_intake(spark, str(tmp_path), files_per_batch))
+
+        return sum(stage["rows"] > 0 for stage in shuffle_writes(spark, admit))
+
+    assert shuffles(files_per_batch=1) == shuffles(files_per_batch=3)
+    assert values_of(reports[0]) == [(0, 1, 1, 0, 0), (1, 0, 0, None, None), (2, 1, 1, 2, 2)]
+
+
 def test_values_keep_their_text_and_broken_lines_give_no_fields(spark, tmp_path):
     # The second line is cut off on purpose.
     cut = '{"event_id": "b", "metadata": {"device":'
