@@ -6,6 +6,7 @@ they have seen. Products without any tie follow, in order of popularity.
 
 Every tie counts, however weak. Yet no user is paired with all companions, or with the catalogue:
 a user's best k can only be among the first k unseen ones of each list, so only those are fetched.
+For most users the first page of each list settles it, and those pages travel as one row each.
 """
 
 from datetime import UTC, datetime
@@ -18,7 +19,7 @@ from eventquay.functions.expressions import named
 from eventquay.functions.utc import instant
 from eventquay.operators.ordered import SlicedWindow, following, overall, running
 from eventquay.operators.ranking import top_k
-from eventquay.operators.skew import HotKeys, find_hot_keys, salted_join
+from eventquay.operators.skew import HotKeys, filter_by_keys, find_hot_keys, salted_join
 from eventquay.schema import EVENT_ORDER
 from eventquay.sources.datasets import STORED_EVENTS
 from eventquay.storage.workspace import materialize
@@ -26,6 +27,9 @@ from eventquay.storage.workspace import materialize
 # Added to a product's moves, so that a tie seen once or twice stays weak.
 _SHRINKAGE = 5
 
+# The most first pages that are gathered in one row. Users with more are served by joins.
+MAX_GATHERED_PAGES = 1000
+
 
 def moves_between(events: DataFrame) -> DataFrame:
     """How often a session went from each product to a `companion` or back, as `count`."""
@@ -62,7 +66,7 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     seen = materialize(salted_join(pairs, charts, ["product_id"], ["user_id"], hot=hot), "seen")
     places = charts.toDF("companion", "place")
     moves = salted_join(moves_between(events), places, ["companion"], ["product_id"], hot=hot)
-    tied = _first_unseen_companions(seen, _pages(materialize(moves, "moves"), 2 * k), k, hot)
+    tied = _strongest_ties(seen, _pages(materialize(moves, "moves"), 2 * k), k, hot)
     scored = (
         tied.union(_first_unseen_places(seen, k).selectExpr("user_id", "place", "0D"))
         .groupBy("user_id", "place")
@@ -102,6 +106,63 @@ def _pages(moves: DataFrame, first_page: int) -> DataFrame:
     return materialize(paged, "companions")
 
 
+def _strongest_ties(seen: DataFrame, pages: DataFrame, k: int, hot: HotKeys) -> DataFrame:
+    """For each user, at least the `k` unseen places with the strongest ties, or all there are."""
+    broad = seen.groupBy("user_id").count().where(F.col("count") > MAX_GATHERED_PAGES)
+    broad = materialize(broad.select("user_id"), "broad-users")
+    narrow = filter_by_keys(seen, broad, ["place"], "left_anti")
+    lists = materialize(_best_of_first_pages(narrow, pages, k, hot), "shortlists")
+
+    unsettled = broad.union(lists.where("NOT is_settled").select("user_id"))
+    rest = materialize(filter_by_keys(seen, unsettled, ["place"]), "unsettled")
+    settled = lists.where("is_settled").selectExpr("user_id", "inline(best)")
+    return settled.union(_first_unseen_companions(rest, pages, k, hot))
+
+
+def _best_of_first_pages(seen: DataFrame, pages: DataFrame, k: int, hot: HotKeys) -> DataFrame:
+    """Each user's `k` `best` unseen places on the first pages of their products, with their ties.
+
+    The list `is_settled` if no further page can change it: every page that has a successor ends
+    on an entry that is no better than the list's `k`-th.
+    """
+    packed = (
+        pages.where("page = 0")
+        .groupBy("product_id", "last")
+        .agg(*named(entries="sort_array(collect_list(struct(-tie AS weakness, place)))"))
+        .selectExpr(
+            "product_id",
+            "entries.weakness AS weaknesses",
+            "entries.place AS places",
+            "if(last > 0, element_at(entries, -1), NULL) AS page_end",
+        )
+    )
+    # A task holds few pages of any one user, so gathering before the shuffle would only sort them.
+    gathered = (
+        salted_join(seen, packed, ["product_id"], ["user_id"], "left", hot)
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(
+            *named(
+                taken="collect_list(place)",
+                weakness="flatten(collect_list(weaknesses))",
+                place="flatten(collect_list(places))",
+                frontier="min(page_end)",
+            )
+        )
+    )
+    ranked = gathered.selectExpr("*", "sort_array(arrays_zip(weakness, place)) AS offers")
+    chosen = ranked.selectExpr(
+        "*",
+        f"""transform(slice(array_except(offers.place, taken), 1, {k}),
+                unseen -> offers[int(array_position(offers.place, unseen)) - 1]) AS chosen""",
+    )
+    return chosen.selectExpr(
+        "user_id",
+        "transform(chosen, entry -> struct(entry.place AS place, -entry.weakness AS tie)) AS best",
+        f"frontier IS NULL OR coalesce(get(chosen, {k - 1}) <= frontier, false) AS is_settled",
+    )
+
+
 def _first_unseen_companions(seen: DataFrame, pages: DataFrame, k: int, hot: HotKeys) -> DataFrame:
     """For each product that a user has seen, at least its `k` strongest ties to unseen places.
 

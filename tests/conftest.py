@@ -64,6 +64,14 @@ def tiny_slices() -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Plans joins as for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def hostile_dir(hostile_files: str, tiny_slices: None) -> str:
     """The hostile data, with hot keys split and streams reading one file per batch."""

@@ -3,7 +3,8 @@
 import math
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import islice, pairwise
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventquay.functions.utc import instant
+from eventquay.plans.models import recommendations
 from eventquay.plans.models.demand import forecast_demand, product_demand_forecast
 from eventquay.plans.models.propensity import purchase_propensity, score_sessions
 from eventquay.plans.models.recommendations import product_recommendations, recommend
@@ -18,6 +20,7 @@ from eventquay.plans.models.segments import segment_users, user_segments
 from eventquay.sources.datasets import STORED_EVENTS
 from tests.support.builders import at, frame, stored
 from tests.support.compare import assert_same_rows, dataset_rows, rows_of, run_sql, values_of
+from tests.support.metering import shuffle_writes
 
 CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
 COUNTS = ["view_count", "click_count", "cart_count", "purchases"]
@@ -127,6 +130,34 @@ def test_even_the_weakest_ties_outrank_mere_popularity(spark):
     ]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_recommendations_are_exact_without_shuffling_a_row_per_offer(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "MAX_GATHERED_PAGES", 55, raising=False)
+    random, catalogue = Random(1), [f"p{n:02}" for n in range(60)]
+    lengths = [1, 52, 55, 58, *[20] * 200]
+    visits = {f"u{n}": random.sample(catalogue, length) for n, length in enumerate(lengths)}
+    events = [
+        stored(f"{user} {step:02}", user_id=user, session_id=user, product_id=product)
+        for user, products in visits.items()
+        for step, product in enumerate(products)
+    ]
+    audience, moves = Counter(event["product_id"] for event in events), defaultdict(Counter)
+    for products in visits.values():
+        for one, other in (*pairwise(products), *pairwise(reversed(products))):
+            moves[one][other] += 1
+    expected = []
+    for user, seen in visits.items():
+        unseen = set(catalogue) - set(seen)
+        ties = {new: max(moves[p][new] / (moves[p].total() + 5) for p in seen) for new in unseen}
+        best = sorted((-tie, -audience[new], new) for new, tie in ties.items())[:10]
+        expected += [(user, rank, new, ties[new]) for rank, (*_, new) in enumerate(best, 1)]
+
+    found, events = [], frame(spark, events, STORED_EVENTS)
+    stages = shuffle_writes(spark, lambda: found.extend(values_of(recommend(events))))
+    assert sorted(found) == sorted(expected)
+    assert max(stage["rows"] for stage in stages) < 3 * sum(lengths)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tighter_than_activity_quintiles(spark, data_root, scale):
     users = pd.DataFrame(rows_of(user_segments(spark, str(data_root / scale))))
