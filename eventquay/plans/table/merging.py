@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
+from eventquay.operators.key_filter import may_repeat
 from eventquay.operators.screening import accepted_events
 from eventquay.operators.upsert import good_deliveries, last_arrivals, latest_by_key, upsert
 from eventquay.schema import ARRIVAL, ARRIVAL_COLUMNS, EVENT_COLUMNS, EVENT_DATE, EVENT_KEY
@@ -62,10 +63,16 @@ def fold_in_feed(table: EventTable, feed: DataFrame) -> DataFrame:
     so the two confirm each other.
     """
     before = table.rows().selectExpr(EVENT_KEY, f"{EVENT_DATE} AS old_date", f"{ARRIVAL} AS held")
-    changes = table.upsert(good_deliveries(feed)).read()
+    changes = table.upsert(good_deliveries(feed), repeats=may_repeat(EVENT_KEY, feed)).read()
     table.compact()
 
-    applied = changes.join(before, EVENT_KEY, "left").where(f"held IS NULL OR {ARRIVAL} >= held")
+    in_both = may_repeat(EVENT_KEY, before, changes)
+    applied = (
+        changes.where(in_both)
+        .join(before.where(in_both), EVENT_KEY, "left")
+        .where(f"held IS NULL OR {ARRIVAL} >= held")
+        .unionByName(changes.where(~in_both), allowMissingColumns=True)
+    )
     movements = applied.selectExpr(
         f"""stack(2,
             {EVENT_DATE}, CASE WHEN old_date IS NULL THEN 'inserted'
