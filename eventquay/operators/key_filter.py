@@ -26,6 +26,11 @@ def is_large(rows: DataFrame) -> bool:
     return rows.count() > MAX_UNFILTERED_ROWS
 
 
+def may_be_among(key: str, rows: DataFrame) -> Column:
+    """A condition on the column `key` that is false only for values that none of `rows` has."""
+    return _filter(rows.select(F.xxhash64(key).alias("hash")), rows.count(), key)
+
+
 def may_repeat(key: str, first: DataFrame, *others: DataFrame) -> Column:
     """A condition on the column `key` that is false only for values that no two rows share.
 

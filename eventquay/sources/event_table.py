@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventquay.functions.rules import Rules
 from eventquay.functions.utc import instant, utc_date
-from eventquay.operators.key_filter import is_large, may_repeat
+from eventquay.operators.key_filter import is_large, may_be_among, may_repeat
 from eventquay.operators.ranking import newest
 from eventquay.operators.upsert import latest_by_key
 from eventquay.schema import (
@@ -210,6 +210,7 @@ class EventTable:
         """The settled rows with the pending upserts laid over them.
 
         This takes anti-joins only, so the settled rows are not shuffled while changes are few.
+        When they are many, only the rows of events that may have several versions are shuffled.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -219,11 +220,17 @@ class EventTable:
         if not state.pending:
             return wanted(settled)
         changed = self._log.changes.read(state.pending).select(*_ROW_COLUMNS)
+        is_changed, repeats = F.lit(True), F.lit(len(state.pending) > 1)
+        if matching is None and is_large(changed):
+            is_changed = may_be_among(EVENT_KEY, changed)
+            repeats &= may_repeat(EVENT_KEY, changed)
         if state.snapshot:
             changed = _not_overtaken(changed, settled, self._snapshot(state.snapshot))
         changed = wanted(changed)
-        latest = latest_by_key(changed, [EVENT_KEY], ARRIVAL) if len(state.pending) > 1 else changed
-        return wanted(settled).join(changed, EVENT_KEY, "left_anti").unionByName(latest)
+        latest = latest_by_key(changed.where(repeats), [EVENT_KEY], ARRIVAL)
+        kept = wanted(settled).where(is_changed).join(changed, EVENT_KEY, "left_anti")
+        single = settled.where(~is_changed).unionByName(changed.where(~repeats))
+        return kept.unionByName(latest).unionByName(single)
 
     def _folded(self, state: TableState) -> DataFrame:
         """As `_merge`, but each changed event also inherits the account of its deliveries.

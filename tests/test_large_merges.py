@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from eventquay.operators import key_filter
+from eventquay.operators.upsert import good_deliveries
 from eventquay.plans.table.merging import fold_in_feed
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
@@ -76,3 +77,11 @@ def test_folding_in_a_feed_shuffles_most_rows_only_by_date(spark, table, feed):
     deliveries = dict(values_of(table.with_deliveries(), "event_id", "deliveries"))
     assert [deliveries[key] for key in ("new0", "new1", "old0", "old2")] == [2, 1, 1, None]
     assert shuffled < 1.3 * EVERY_ROW_ONCE
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_reading_after_large_upserts_leaves_most_rows_in_place(spark, table, feed, batches):
+    for batch in range(batches):
+        table.upsert(good_deliveries(feed.where(f"line_no DIV {ROWS} % {batches} = {batch}")))
+    assert_merged(table.read())
+    assert bytes_shuffled(spark, lambda: table.read().toArrow()) < 0.2 * EVERY_ROW_ONCE
