@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventquay.functions.expressions import named
 from eventquay.functions.rules import has_key
+from eventquay.operators.key_filter import may_repeat
 from eventquay.operators.ordered import SlicedWindow
 from eventquay.operators.screening import accepted_events
 from eventquay.schema import ARRIVAL, ARRIVAL_COLUMNS, EVENT_COLUMNS, EVENT_KEY
@@ -69,3 +70,15 @@ def upsert(target: DataFrame, updates: DataFrame, key: str = EVENT_KEY) -> DataF
                 ELSE 'updated' END AS merge_action""",
     )
     return merged.select(key, "_row.*", "merge_action")
+
+
+def upsert_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
+    """The `upsert` of a raw feed's `last_arrivals` into typed `events`.
+
+    A row that shares its id with no other, on either side, has no rival and is not shuffled.
+    """
+    repeats = may_repeat(EVENT_KEY, events, feed)
+    merged = upsert(events.where(repeats), last_arrivals(feed.where(repeats)))
+    kept = events.where(~repeats).withColumn("merge_action", F.lit("kept"))
+    inserted = good_deliveries(feed.where(~repeats)).withColumn("merge_action", F.lit("inserted"))
+    return merged.unionByName(kept).unionByName(inserted.select(merged.columns))

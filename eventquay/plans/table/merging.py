@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventquay.functions.expressions import named
 from eventquay.operators.key_filter import may_repeat
 from eventquay.operators.screening import accepted_events
-from eventquay.operators.upsert import good_deliveries, last_arrivals, latest_by_key, upsert
+from eventquay.operators.upsert import good_deliveries, last_arrivals, latest_by_key, upsert_feed
 from eventquay.schema import ARRIVAL, ARRIVAL_COLUMNS, EVENT_COLUMNS, EVENT_DATE, EVENT_KEY
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
@@ -30,7 +30,7 @@ def merge_feed(table: EventTable, feed: DataFrame) -> DataFrame:
 
     For feeds that are large next to the table. Returns the merged table with `merge_action`.
     """
-    merged = upsert(table.rows().drop(EVENT_DATE), last_arrivals(feed))
+    merged = upsert_feed(table.rows().drop(EVENT_DATE), feed)
     return table.replace(merged).read().select(*EVENT_COLUMNS, "merge_action")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from eventquay.operators import key_filter
 from eventquay.operators.upsert import good_deliveries
-from eventquay.plans.table.merging import fold_in_feed
+from eventquay.plans.table.merging import fold_in_feed, merge_feed
 from eventquay.sources.datasets import STORED_EVENTS, WIRE_EVENTS
 from eventquay.sources.event_table import EventTable
 from tests.support.builders import START, add_file, at, frame, sent, stored
@@ -85,3 +85,13 @@ def test_reading_after_large_upserts_leaves_most_rows_in_place(spark, table, fee
         table.upsert(good_deliveries(feed.where(f"line_no DIV {ROWS} % {batches} = {batch}")))
     assert_merged(table.read())
     assert bytes_shuffled(spark, lambda: table.read().toArrow()) < 0.2 * EVERY_ROW_ONCE
+
+
+def test_merging_a_feed_shuffles_most_rows_only_by_date(spark, table, feed):
+    merged = []
+    shuffled = bytes_shuffled(spark, lambda: merged.append(merge_feed(table, feed)))
+    actions = {f"old{n}": "updated" if n < 2 else "kept" for n in range(ROWS)}
+    actions |= {f"new{n}": "inserted" for n in range(ROWS)}
+    assert sorted(values_of(merged[0], "event_id", "merge_action")) == sorted(actions.items())
+    assert_merged(table.read())
+    assert shuffled < 1.3 * EVERY_ROW_ONCE
